@@ -11,8 +11,7 @@ from gymfold.plans.maintenance import (
     BACKFILLED_ALERTS,
     THRESHOLD,
     admissions_with_maintenance,
-    backfill_alerts,
-    record_alerts,
+    plan_backfill,
 )
 from gymfold.schema import MACHINE_ACTIVE, MACHINE_IN_MAINTENANCE
 from gymfold.sources.database import Database, Source
@@ -78,6 +77,5 @@ def schedule_maintenance_statements(
     db = store.current()
     if BACKFILLED_ALERTS not in db:
         with staging_scope(spark):
-            alerts = backfill_alerts(db, threshold)
-            db = store.publish(db, record_alerts(db, alerts, BACKFILLED_ALERTS))
+            db = store.publish(db, plan_backfill(db, threshold))
     return db[BACKFILLED_ALERTS]

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` in such a way that Spark can split a hot key of ``rows``.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A
-    table that was just aggregated by the join key needs no further shuffle, which would leave all
-    rows of a hot key to one task. Restating the key as ``greatest(key, key)`` gives the table a
-    shuffle of its own. Whether it is broadcast instead is left to Spark, which checks its size.
+    Adaptive execution spreads a hot key only if both sides come straight from a shuffle and no
+    later step counts on the join's partitioning. An aggregate by the join key, right before or
+    after the join, would leave all rows of that key to one task. Restating the key hides the shared
+    partitioning. Whether ``table`` is broadcast instead is left to Spark, which checks its size.
     """
-    restated = table.withColumns({key: F.greatest(key, key) for key in on})
-    return rows.join(restated, list(on), how)
+    restated = {key: F.greatest(key, key) for key in on}
+    return rows.join(table.withColumns(restated), list(on), how).withColumns(restated)
 
 
 def named_in(table: DataFrame, rows: DataFrame, *on: str) -> DataFrame:

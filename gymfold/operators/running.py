@@ -66,6 +66,7 @@ def with_preceding(
     sliced = rows.withColumn(_SLICE, hot.slice_of_row(order))
     keys = [*by, _SLICE]
     earlier_slices = _preceding(by, [_SLICE])
+    # Safe to broadcast: one row per hot group and one per cut, and both have a fixed bound.
     carried = (
         sliced.where(hot.contain_row())
         .groupBy(*keys)
@@ -75,9 +76,9 @@ def with_preceding(
             *(t.aggregate(n).over(earlier_slices).alias(_carried(n)) for n, t in totals.items()),
         )
     )
-    # One row per hot group and one per cut, and both numbers have a fixed bound.
     same_slice = [F.col(key).eqNullSafe(F.col(_carried(key))) for key in keys]
-    joined = sliced.join(F.broadcast(carried), same_slice, "left")
+    # Rows that arrive partitioned by their group would otherwise keep all its slices together.
+    joined = sliced.repartition(*keys).join(F.broadcast(carried), same_slice, "left")
     results = _totals_over(_preceding(keys, order), totals, lambda name: F.col(_carried(name)))
     return joined.withColumns(results).drop(_SLICE, *carried.columns)
 

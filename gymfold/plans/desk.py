@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.functions.outcomes import OK, is_ok
-from gymfold.operators.joins import lookup, union_all
+from gymfold.operators.joins import union_all
 from gymfold.operators.numbering import with_serial
 from gymfold.operators.seating import CLAIM, NOTHING, RELEASE, seat_in_order
 from gymfold.plans.admission import PAIR, booking_outcome, is_well_formed, screen_bookings
@@ -67,7 +67,7 @@ def _seat_moves(db: Database, bookings: DataFrame, cancelled: DataFrame) -> Data
         .otherwise(NOTHING)
     )
     return (
-        lookup(screen_bookings(db, both, "tipo", "id_reserva"), releases, *PAIR)
+        screen_bookings(db, both, "tipo", "id_reserva", per_pair=releases)
         .withColumn("holding", (F.col("held") > 0) & ~let_go.eqNullSafe(True))
         .withColumn("move", move)
         .drop("held", "released", "released_by")

@@ -15,9 +15,11 @@ from gymfold.sources.database import Source, open_database
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2000
+_PERCENTILE_ACCURACY = 1000
 # A frequent-items sketch with k counters is off by at most 3.5 / k of all rows.
 _COUNTER_ERROR = 3.5
+# The sketches of all input partitions are merged in this many tasks before they are merged in one.
+_MERGE_LANES = 256
 
 
 def approx_active_members(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,16 +67,17 @@ def approx_request_hot_spots(
     requests = open_database(spark, source)[REQUEST_LOG].where(F.col("tipo") == BOOKING)
     margin = share / 4
     counters = math.ceil(_COUNTER_ERROR / margin)
-    most_that_can_qualify = math.ceil(2 / share)
-    frequent = F.call_function(
-        "approx_top_k", F.col("id"), F.lit(most_that_can_qualify + 1), F.lit(counters)
-    )
+    sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})")
     return (
         requests.select(F.col("id_horario").alias("horario"), F.col("id_usuario").alias("usuario"))
         .unpivot([], ["horario", "usuario"], "entidad", "id")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("entidad", "lane")
+        .agg(F.count("*").alias("requests"), sketch.alias("sketch"))
         .groupBy("entidad")
-        .agg(F.count("*").alias("all"), frequent.alias("frequent"))
-        .select("entidad", "all", F.inline("frequent").alias("id", "solicitudes"))
-        .where(F.isnotnull("id") & (F.col("solicitudes") >= F.col("all") * (share - margin)))
-        .drop("all")
+        .agg(F.sum("requests").alias("requests"), frequent.alias("frequent"))
+        .select("entidad", "requests", F.inline("frequent").alias("id", "solicitudes"))
+        .where(F.isnotnull("id") & (F.col("solicitudes") >= F.col("requests") * (share - margin)))
+        .drop("requests")
     )

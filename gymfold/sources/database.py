@@ -22,13 +22,17 @@ class Database:
     folder: str
     version: Version
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
         if name in schema.LOOKUPS and name not in self.version.tables:
             return inline_lookup(self.spark, name)
-        return self.version.tables[name].read(self.spark)
+        # Opening a table lists its files, which is slow for a large one.
+        if name not in self._opened:
+            self._opened[name] = self.version.tables[name].read(self.spark)
+        return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
         return name in self.overrides or name in self.version.tables or name in schema.LOOKUPS
@@ -70,6 +74,11 @@ def open_database(spark: SparkSession, source: Source) -> Database:
     return Database(spark, str(folder), Version.latest(folder) or Version.of_plain_folder(folder))
 
 
+def read_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:
+    """One table as it now stands: a stored one, or a log, alert or quarantine table."""
+    return open_database(spark, source)[table]
+
+
 def inline_lookup(spark: SparkSession, name: str) -> DataFrame:
     """Build the table of staff roles or of machine states from its list of labels."""
     column, labels = schema.LOOKUPS[name]
