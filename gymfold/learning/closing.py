@@ -10,7 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymfold.learning import demand, recommendation, renewal, segments
+from gymfold.learning import backtests, demand, recommendation, renewal, segments
+from gymfold.operators.joins import union_all
 from gymfold.reports.closing import CLOSING_DAY
 from gymfold.sources.database import Source
 
@@ -37,3 +38,14 @@ def recommend_classes(spark: SparkSession, source: Source) -> DataFrame:
 def segment_members(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of the members at the close."""
     return segments.segment_members(spark, source, as_of=CLOSING_DAY)
+
+
+def model_backtests(spark: SparkSession, source: Source) -> DataFrame:
+    """How the three predictions have turned out by the close, each next to its naive baseline."""
+    return union_all(
+        [
+            backtests.backtest_renewal(spark, source, cutoff=RENEWAL_CUTOFF),
+            backtests.backtest_demand(spark, source, cutoff=DEMAND_CUTOFF, as_of=CLOSING_DAY),
+            backtests.backtest_recommendations(spark, source, cutoff=RECOMMENDATION_CUTOFF),
+        ]
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gymfold.facts import audiences
 from gymfold.functions.clock import report_day
 from gymfold.operators.cooccurrence import cooccurrences
-from gymfold.sources.database import Source, open_database
+from gymfold.sources.database import Database, Source, open_database
 from gymfold.sources.scratch import stage
 
 MAX_CLASSES = 2000
@@ -30,14 +30,19 @@ def recommend_classes(
 ) -> DataFrame:
     """The best untried classes for each member who made a booking before ``cutoff``."""
     db = open_database(spark, source)
-    midnight = F.lit(report_day(cutoff)).cast("timestamp_ntz")
-    earlier = db["reserva_clases"].where(F.col("fecha_reserva") < midnight)
-    history = stage(audiences(db.with_tables(reserva_clases=earlier)))
     if db["clases"].count() > MAX_CLASSES:
         raise ValueError(f"The model is meant for catalogues of up to {MAX_CLASSES} classes.")
+    history = history_before(db, report_day(cutoff))
     return _suggest(history, *_fit(history), count)
 
 
+def history_before(db: Database, cutoff: date) -> DataFrame:
+    """How often each member had booked each class when the day ``cutoff`` began."""
+    midnight = F.lit(cutoff).cast("timestamp_ntz")
+    earlier = db["reserva_clases"].where(F.col("fecha_reserva") < midnight)
+    return stage(audiences(db.with_tables(reserva_clases=earlier)))
+
+
 def _fit(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The class ids in ascending order, and how much having booked each speaks for each other."""
     shared = cooccurrences(history, "id_usuario", "id_clase").toArrow()
