@@ -1,0 +1,18 @@
+"""Session settings for the length of a test."""
+
+from contextlib import contextmanager
+
+
+@contextmanager
+def settings(spark, values: dict):
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
