@@ -24,9 +24,10 @@ TOO_LATE = "TOO_LATE"
 NO_MEMBERSHIP = "NO_MEMBERSHIP"
 
 
-def first_failure(failures: dict[str, Column]) -> Column:
+def first_failure(*rule_sets: dict[str, Column]) -> Column:
     """The code of the first condition that is true, or ``OK``. An unknown condition passes."""
-    return F.coalesce(*(F.when(failed, code) for code, failed in failures.items()), F.lit(OK))
+    codes = (F.when(failed, code) for rules in rule_sets for code, failed in rules.items())
+    return F.coalesce(*codes, F.lit(OK))
 
 
 def is_ok() -> Column:

@@ -32,10 +32,10 @@ def predict_renewal(spark: SparkSession, source: Source, *, cutoff: date | None
     db, cutoff = open_database(spark, source), report_day(cutoff)
     days = [cutoff - timedelta(days=back) for back in (0, *_TRAINING_DAYS_BACK)]
     begun = db["usuarios_membresias"].where(F.col("fecha_inicio") <= cutoff)
-    examples = stage(_with_features(db, members_due(begun, days), days)).withColumn(
-        "features", array_to_vector("features")
-    )
-    past, due = examples.where(F.col("day") < cutoff), examples.where(F.col("day") == cutoff)
+    described = stage(_with_features(db, members_due(begun, days), days))
+    examples = described.withColumn("features", array_to_vector("features"))
+    past = examples.where(F.col("day") < cutoff).where("fecha_registro <= day")
+    due = examples.where(F.col("day") == cutoff)
     if past.isEmpty():
         return due.select("id", "fecha_fin", F.lit(_WITHOUT_HISTORY).alias("probabilidad"))
     model = LogisticRegression(labelCol="renewed", regParam=_REGULARISATION, maxIter=30).fit(past)
@@ -76,7 +76,7 @@ def _with_features(db: Database, due: DataFrame, days: list[date]) -> DataFrame:
     def payments(day: date) -> list[Column]:
         return [F.count_if(F.to_date("fecha_pago") <= day).alias("payments")]
 
-    keys = ["id_usuario", "day"]
+    keys, paid = ["id_usuario", "day"], db.payments("id_usuario", "fecha_pago")
     sizes = (
         "booked_in_month",
         "booked_in_quarter",
@@ -89,10 +89,10 @@ def _with_features(db: Database, due: DataFrame, days: list[date]) -> DataFrame:
     features = F.array(*(F.log1p(F.greatest(size, F.lit(0))) for size in sizes))
     return (
         due.join(db.keyed("usuarios", "id_usuario", "fecha_registro"), "id_usuario")
-        .where("fecha_registro <= day")
         .join(_per_member_and_day(db["reserva_clases"], days, attendance), keys, "left")
-        .join(_per_member_and_day(db.payments("id_usuario", "fecha_pago"), days, payments), keys, "left")
-        .select(F.col("id_usuario").alias("id"), "day", "fecha_fin", "renewed", features.alias("features"))
+        .join(_per_member_and_day(paid, days, payments), keys, "left")
+        .withColumns({"id": F.col("id_usuario"), "features": features})
+        .select("id", "day", "fecha_registro", "fecha_fin", "renewed", "features")
     )
 
 

@@ -69,18 +69,18 @@ def judge_rows(
     limited = [field for field in table.fields if field.max_length]
     rows = rows.withColumns({field.name: _without_excess_spaces(field) for field in limited})
 
-    early = {
-        **(first or {}),
+    own_values = {
         outcomes.TOO_LONG: any_of(F.length(field.name) > field.max_length for field in limited),
         outcomes.NULL_VALUE: any_of(F.isnull(f.name) for f in table.fields if f.required),
         outcomes.CHECK: any_of(~F.expr(check) for check in table.checks),
     }
-    late = {outcomes.FOREIGN_KEY: any_of(map(F.col, flags.values())), **(last or {})}
+    early = [first or {}, own_values]
+    late = [{outcomes.FOREIGN_KEY: any_of(map(F.col, flags.values()))}, last or {}]
     if table.unique:
-        sound = rows.where(outcomes.first_failure(early | late) == outcomes.OK)
+        sound = rows.where(outcomes.first_failure(*early, *late) == outcomes.OK)
         rows = lookup(rows, _key_owners(table, sound, order, stored), *table.unique)
-        early[outcomes.DUPLICATE] = F.col("_key_owner") < F.col(order)
-    judged = rows.withColumn("outcome", outcomes.first_failure(early | late))
+        early.append({outcomes.DUPLICATE: F.col("_key_owner") < F.col(order)})
+    judged = rows.withColumn("outcome", outcomes.first_failure(*early, *late))
     return judged.drop("_key_owner", *flags.values())
 
 
