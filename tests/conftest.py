@@ -6,11 +6,9 @@ from pathlib import Path
 import pytest
 
 from gymfold import build_session
-from gymfold.session import GROUP_LIMIT
 from gymfold.sources.scratch import CHECKPOINT_DIR
 from tests.support.club import Club
 from tests.support.scenarios import unruly_club
-from tests.support.settings import settings
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +16,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         **{
+            "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/Santiago",
@@ -26,7 +28,7 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
-        session.conf.set(CHECKPOINT_DIR, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
@@ -38,27 +40,16 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def sample(data_dir) -> Path:
+    """Small but realistic tables."""
     return data_dir / "sf0.001"
 
 
 @pytest.fixture(scope="session")
 def unruly(tmp_path_factory) -> Path:
+    """Tables that are full of nulls, copies, hot keys and edge cases."""
     return unruly_club(seed=1).write(tmp_path_factory.mktemp("unruly"))
 
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return Club().write(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "unruly"])
-def source(request) -> Path:
-    """Realistic tables, and then small ones that are full of nulls, copies and edge cases."""
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def tiny_groups(spark):
-    """Treat groups of a few rows as too large for a task, so that the large-scale paths run."""
-    with settings(spark, {GROUP_LIMIT: 12}):
-        yield

@@ -19,6 +19,11 @@ def values_of(frame: DataFrame, column: str, order: str = "seq") -> list:
     return [row[column] for row in sorted(rows_of(frame), key=lambda row: row[order])]
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that actually ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_duckdb(folder: Path, query: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

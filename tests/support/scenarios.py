@@ -105,7 +105,7 @@ class _Maker(Random):
                 fecha=self.choice(past) if number % 2 else self.day(3, 5),
                 hora_inicio=start,
                 hora_fin=(start + self.mostly(3600, [0, 1, 7200])) % 86400,
-                cupo_max=self.choice([-1, 0, 1, 4, 5, 6, 8, 12]),
+                cupo_max=self.choice([-1, 0, 4, 5, 6, 8, 9, 12, 12]),
             )
         for number in self.sample(range(400), 150):
             self.club.add(
@@ -154,7 +154,7 @@ class _Maker(Random):
         return {
             "id_usuario": self.link("usuarios"),
             "id_horario": self.link("horarios"),
-            "lote": self.choice([None, self.randint(1, 50)]),
+            "lote": self.choice([None, self.randint(1, 70), self.randint(1, 70)]),
             "con_fecha": self.choice([True, False, None]),
             "fecha_reserva": self.mostly(self.moment(_CLOSE), [None]),
         }

@@ -1,18 +1,34 @@
-"""Session settings for the length of a test."""
+"""Running jobs under other settings, and side by side."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
+
+from gymfold.session import GROUP_LIMIT
+
+# Treats groups of a few rows as too large for a task, so that the large-scale paths run.
+TINY_GROUPS = {GROUP_LIMIT: 12}
+
+
+def session_with(spark: SparkSession, settings: dict | None = None) -> SparkSession:
+    """A separate session, with its own settings and its own temporary views."""
+    session = spark.newSession()
+    for name, value in (settings or {}).items():
+        session.conf.set(name, str(value))
+    return session
+
 
 @contextmanager
-def settings(spark, values: dict):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
+def started(
+    spark: SparkSession, jobs: dict[str, Callable], settings: dict | None = None
+) -> Iterator[dict[str, Future]]:
+    """Start each job in its own session. On small tables jobs mostly wait, so this saves minutes."""
+    pool = ThreadPoolExecutor(4)
     try:
-        yield
+        yield {name: pool.submit(job, session_with(spark, settings)) for name, job in jobs.items()}
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)

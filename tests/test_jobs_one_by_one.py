@@ -2,66 +2,87 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
-from gymfold import open_database
+from gymfold import Database, open_database
 from gymfold.jobs import appends, bookings, loading, maintenance, members, request_log
 from gymfold.plans.insertion import QUARANTINE
 from gymfold.plans.loading import quarantine_of
 from gymfold.plans.maintenance import ALERTS
-from gymfold.schema import TABLES
+from gymfold.schema import INSERTABLE, TABLES
 from tests.support.club import Club
 from tests.support.compare import assert_rows, rows_of
 from tests.support.one_by_one import OneByOne
 from tests.support.scenarios import unruly_club
-
-
-@pytest.fixture(params=["sample", "unruly", "unruly in slices"])
-def source(request, tmp_path):
-    if request.param != "unruly in slices":
-        return request.getfixturevalue(request.param)
-    request.getfixturevalue("tiny_groups")
-    return unruly_club(seed=2).write(tmp_path / "in")
-
-
-@pytest.fixture
-def club(source):
-    return Club.read(source)
-
-
-@pytest.fixture
-def model(club):
-    return OneByOne(club)
+from tests.support.sessions import TINY_GROUPS, started
+
+JOBS = {
+    "load": loading.load_database,
+    "whole log": request_log.process_request_log,
+    "registration": members.register_members,
+    "cancellation": bookings.cancel_bookings,
+    "admission": bookings.admit_bookings,
+    "statements": bookings.admit_booking_statements,
+    "desk": bookings.replay_booking_desk,
+    "maintenance": maintenance.schedule_maintenance,
+    "pagos": appends.append_payments,
+    "horarios": appends.append_sessions,
+    "usuarios_membresias": appends.append_subscriptions,
+}
+
+
+@dataclass
+class Runs:
+    club: Club
+    folder: Path
+    results: dict[str, Future]
+
+    def check(self, job: str, expected: list[dict], model: OneByOne, *tables: str) -> Database:
+        """The job returned the expected rows and published the model's tables."""
+        result = self.results[job].result()
+        assert_rows(result, expected)
+        db = open_database(result.sparkSession, self.folder / job)
+        for name in tables:
+            assert db[name].schema == TABLES[name].schema
+            assert_rows(db[name], model.rows(name))
+        return db
+
+
+@pytest.fixture(scope="module", params=["sample", "unruly", "unruly in slices", "empty"])
+def runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
+    if request.param == "unruly in slices":
+        source, settings = unruly_club(seed=2).write(folder / "source"), TINY_GROUPS
+    else:
+        source, settings = request.getfixturevalue(request.param), {}
+    jobs = {name: partial(job, source=source, output=folder / name) for name, job in JOBS.items()}
+    with started(spark, jobs, settings) as results:
+        yield Runs(Club.read(source), folder, results)
 
 
 @pytest.fixture
-def output(tmp_path):
-    return tmp_path / "out"
-
+def model(runs):
+    return OneByOne(runs.club)
 
-def assert_tables(spark, output, model, *names):
-    db = open_database(spark, output)
-    for name in names:
-        assert db[name].columns == TABLES[name].columns
-        assert_rows(db[name], model.rows(name))
 
-
-def test_load(spark, source, club, output):
+def test_load(runs):
     model = OneByOne(Club())
     by_outcome = itemgetter("table_name", "outcome")
-    verdicts = sorted(model.load(club), key=by_outcome)
+    verdicts = sorted(model.load(runs.club), key=by_outcome)
     summary = []
     for (name, outcome), rows in groupby(verdicts, by_outcome):
         ids = [row["id"] for row in rows]
         figures = {"filas": len(ids), "min_id": min(ids), "max_id": max(ids)}
         summary.append({"table_name": name, "outcome": outcome, **figures})
 
-    assert_rows(loading.load_database(spark, source, output), summary)
-    assert_tables(spark, output, model, *TABLES)
-    db = open_database(spark, output)
+    db = runs.check("load", summary, model, *TABLES)
     for name in TABLES:
         kept = [row for row in rows_of(db[quarantine_of(name)]) for _ in range(row["filas"])]
         refused = [row for row in verdicts if row["table_name"] == name and row["outcome"] != "OK"]
@@ -69,61 +90,46 @@ def test_load(spark, source, club, output):
         assert sorted(map(identify, kept)) == sorted(map(identify, refused))
 
 
-def test_registration(spark, source, club, model, output):
-    expected = [model.register(request) for request in club.requests("alta")]
-    assert_rows(members.register_members(spark, source, output), expected)
-    assert_tables(spark, output, model, "usuarios", "usuarios_membresias", "pagos")
+def test_registration(runs, model):
+    expected = [model.register(request) for request in runs.club.requests("alta")]
+    runs.check("registration", expected, model, "usuarios", "usuarios_membresias", "pagos")
 
 
-def test_cancellation(spark, source, club, model, output):
-    expected = [model.cancel(request) for request in club.requests("cancelacion")]
-    assert_rows(bookings.cancel_bookings(spark, source, output), expected)
-    assert_tables(spark, output, model, "reserva_clases")
+def test_cancellation(runs, model):
+    expected = [model.cancel(request) for request in runs.club.requests("cancelacion")]
+    runs.check("cancellation", expected, model, "reserva_clases")
 
 
-def test_admission(spark, source, club, model, output):
-    expected = [model.book(request) for request in club.requests("reserva")]
-    assert_rows(bookings.admit_bookings(spark, source, output), expected)
-    assert_tables(spark, output, model, "reserva_clases")
+def test_admission(runs, model):
+    expected = [model.book(request) for request in runs.club.requests("reserva")]
+    runs.check("admission", expected, model, "reserva_clases")
 
 
-def test_statements(spark, source, club, model, output):
-    expected = model.book_statements(club.requests("reserva"))
-    assert_rows(bookings.admit_booking_statements(spark, source, output), expected)
-    assert_tables(spark, output, model, "reserva_clases")
+def test_statements(runs, model):
+    expected = model.book_statements(runs.club.requests("reserva"))
+    runs.check("statements", expected, model, "reserva_clases")
 
 
-def test_desk(spark, source, club, model, output):
-    expected = [model.serve_desk(request) for request in club.requests("reserva", "cancelacion")]
-    assert_rows(bookings.replay_booking_desk(spark, source, output), expected)
-    assert_tables(spark, output, model, "reserva_clases")
+def test_desk(runs, model):
+    expected = [model.serve_desk(r) for r in runs.club.requests("reserva", "cancelacion")]
+    runs.check("desk", expected, model, "reserva_clases")
 
 
-def test_maintenance(spark, source, club, model, output):
-    for request in club.requests("reserva"):
+def test_maintenance(runs, model):
+    for request in runs.club.requests("reserva"):
         model.book_with_maintenance(request)
-    assert_rows(maintenance.schedule_maintenance(spark, source, output), model.alerts)
-    assert_tables(spark, output, model, "reserva_clases", "maquinas")
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (appends.append_payments, "pagos"),
-        (appends.append_sessions, "horarios"),
-        (appends.append_subscriptions, "usuarios_membresias"),
-    ],
-)
-def test_appends(spark, source, club, model, output, job, table):
-    expected = [model.insert_text(r) for r in club.requests("insercion") if r["tabla"] == table]
-    assert_rows(job(spark, source, output), expected)
-    assert_tables(spark, output, model, table)
-    refused = [row for row in expected if row["outcome"] != "OK"]
-    assert_rows(open_database(spark, output)[QUARANTINE], refused)
-
-
-def test_whole_request_log(spark, source, club, model, output):
-    expected = [model.apply(request) for request in club.requests()]
-    assert_rows(request_log.process_request_log(spark, source, output), expected)
-    assert_tables(spark, output, model, *TABLES)
-    assert_rows(open_database(spark, output)[ALERTS], model.alerts)
+    runs.check("maintenance", model.alerts, model, "reserva_clases", "maquinas")
+
+
+@pytest.mark.parametrize("table", INSERTABLE)
+def test_appends(runs, model, table):
+    requests = [request for request in runs.club.requests("insercion") if request["tabla"] == table]
+    expected = [model.insert_text(request) for request in requests]
+    db = runs.check(table, expected, model, table)
+    assert_rows(db[QUARANTINE], [row for row in expected if row["outcome"] != "OK"])
+
+
+def test_whole_request_log(runs, model):
+    expected = [model.apply(request) for request in runs.club.requests()]
+    db = runs.check("whole log", expected, model, *TABLES)
+    assert_rows(db[ALERTS], model.alerts)

@@ -20,15 +20,14 @@ from gymfold.operators.running import count_of, max_of, min_of, sum_of, with_pre
 from gymfold.operators.seating import CLAIM, NOTHING, RELEASE, seat_in_order
 from gymfold.session import GROUP_LIMIT
 from tests.support.compare import assert_rows, rows_of
-from tests.support.settings import settings
+from tests.support.sessions import TINY_GROUPS, session_with
 
 WIDE = 2**62
 
 
-@pytest.fixture(params=["whole groups", "slices"])
-def any_groups(request):
-    if request.param == "slices":
-        request.getfixturevalue("tiny_groups")
+@pytest.fixture(params=[{}, TINY_GROUPS], ids=["whole groups", "slices"])
+def either_path(request, spark):
+    return session_with(spark, request.param)
 
 
 def frame(spark, rows: list[dict]):
@@ -36,8 +35,7 @@ def frame(spark, rows: list[dict]):
     return spark.createDataFrame(pa.Table.from_pylist(shuffled))
 
 
-@pytest.mark.usefixtures("any_groups")
-def test_running_totals(spark):
+def test_running_totals(either_path):
     random, groups = Random(1), defaultdict(list)
     for number in range(600):
         key = random.choice([("a", 1)] * 4 + [(None, 1), ("a", None), ("b", number)])
@@ -50,7 +48,7 @@ def test_running_totals(spark):
         )
     expected = [row for rows in groups.values() for row in rows]
     totals = with_preceding(
-        frame(spark, expected).select("name", "part", "at", "id", "value"),
+        frame(either_path, expected).select("name", "part", "at", "id", "value"),
         ["name", "part"],
         ["at", "id"],
         earlier=count_of(),
@@ -65,16 +63,15 @@ def test_serial_numbers_run_on_across_partitions(spark):
     rows = [{"seq": n**3 - 500, "wanted": [True, True, False, None][n % 4]} for n in range(400)]
     serials = iter(range(WIDE + 1, WIDE + 400))
     expected = [row | {"id": next(serials) if row["wanted"] else None} for row in rows]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = with_serial(
-            frame(spark, rows), "id", order=["seq"], where=F.col("wanted"), after=F.lit(WIDE)
-        )
+    spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = with_serial(
+        frame(spark, rows), "id", order=["seq"], where=F.col("wanted"), after=F.lit(WIDE)
+    )
     assert len(numbered.inputFiles()) == 8
     assert_rows(numbered, expected)
 
 
-@pytest.mark.usefixtures("any_groups")
-def test_overlaps(spark):
+def test_overlaps(either_path):
     random, rows = Random(2), []
     for number in range(150):
         start = random.randrange(60)
@@ -86,16 +83,15 @@ def test_overlaps(spark):
         if a["room"] == b["room"] and (length := min(a["end"], b["end"]) - b["start"]) > 0
     ]
     overlaps = Counter(pair[side] for pair in pairs for side in ("earlier", "later"))
-    arguments = (frame(spark, rows), ["room"], "id", "start", "end")
+    arguments = (frame(either_path, rows), ["room"], "id", "start", "end")
     assert_rows(overlapping_pairs(*arguments), pairs)
     assert_rows(overlap_counts(*arguments), [row | {"overlaps": overlaps[row["id"]]} for row in rows])
 
 
-@pytest.mark.usefixtures("any_groups")
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
+def test_components_of_a_long_chain_a_hub_and_a_ring(either_path):
     chain, hub, ring = range(WIDE, WIDE + 300), range(-80, 0), range(3)
     edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in hub), (0, 1), (1, 2), (2, 0), (9, 9)]
-    labelled = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges * 2]))
+    labelled = connected_components(frame(either_path, [{"a": a, "b": b} for a, b in edges * 2]))
     components = defaultdict(set)
     for row in rows_of(labelled):
         components[row["component"]].add(row["node"])
@@ -109,12 +105,11 @@ def test_cooccurrences(spark):
     rows = [{"basket": number, "item": item} for number, items in enumerate(baskets) for item in items]
     counts = Counter(p for b in baskets for p in combinations_with_replacement(sorted(set(b)), 2))
     expected = [{"a": a, "b": b, "baskets": count} for (a, b), count in counts.items()]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert_rows(cooccurrences(frame(spark, rows), "basket", "item"), expected)
+    spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert_rows(cooccurrences(frame(spark, rows), "basket", "item"), expected)
 
 
-@pytest.mark.usefixtures("any_groups")
-def test_seating(spark):
+def test_seating(either_path):
     random, scripts = Random(4), []
     for _ in range(40):
         members = [None, *range(WIDE, WIDE + random.randint(1, 25))]
@@ -133,7 +128,7 @@ def test_seating(spark):
                 free += 1
             elif move == CLAIM and free > 0 and member not in seated:
                 free, seated = free - 1, (seated | {member}) - {None}
-    events = frame(spark, expected).drop("free", "seated").withColumnRenamed("outset", "free")
+    events = frame(either_path, expected).drop("free", "seated").withColumnRenamed("outset", "free")
     assert_rows(seat_in_order(events), expected)
 
 
@@ -173,6 +168,6 @@ def test_packing(spark, statements, free, limit):
         if not repeats and all(load[session] <= free[session] for session in load):
             taken += seats
             expected.append({"statement": number})
+    spark = session_with(spark, {GROUP_LIMIT: limit})
     typed = frame(spark, claims).withColumn("id_usuario", F.col("id_usuario").cast("long"))
-    with settings(spark, {GROUP_LIMIT: limit}):
-        assert_rows(grant_statements(typed), expected)
+    assert_rows(grant_statements(typed), expected)
