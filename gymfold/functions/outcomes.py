@@ -36,5 +36,9 @@ def is_ok() -> Column:
 
 def message(template: str, *columns: str) -> Column:
     """Fill each ``%s`` of the template with a column's value, showing a null as ``<NULL>``."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit("<NULL>")) for name in columns)
-    return F.format_string(template, *values)
+    # ``concat`` is several times faster than ``format_string``, which parses its template per row.
+    opening, *texts = template.split("%s")
+    pieces = [F.lit(opening)]
+    for name, text in zip(columns, texts, strict=True):
+        pieces += [F.coalesce(F.col(name).cast("string"), F.lit("<NULL>")), F.lit(text)]
+    return F.concat(*pieces)

@@ -15,9 +15,7 @@ from gymfold.sources.store import Change, Store
 Requests = DataFrame | str | os.PathLike | None
 
 
-def apply_requests(
-    store: Store, workflow: Workflow, requests: Requests = None, max_patches: int = 0
-) -> Database:
+def apply_requests(store: Store, workflow: Workflow, requests: Requests = None) -> Database:
     """Decide the requests that have no outcome yet, and publish outcomes and changes together."""
     db = store.current()
     pending = _read(store, requests).where(workflow.handles)
@@ -27,8 +25,7 @@ def apply_requests(
             if workflow.log in db and pending.isEmpty():
                 return db
         outcomes, changes = workflow.decide(db, pending)
-        plan = {workflow.log: Change(append=outcomes), **changes}
-        return store.publish(db, plan, max_patches=max_patches)
+        return store.publish(db, {workflow.log: Change(append=outcomes), **changes})
 
 
 def _read(store: Store, requests: Requests) -> DataFrame:

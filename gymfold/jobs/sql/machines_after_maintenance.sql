@@ -19,7 +19,8 @@ queue AS (
 ),
 counted AS (
     SELECT seq, id_clase, kind.nombre AS clase,
-           (SELECT count(*) FROM reserva_clases stored JOIN horarios held ON held.id = stored.id_horario
+           (SELECT count(*) FROM reserva_clases stored
+            JOIN horarios held ON held.id = stored.id_horario
             WHERE held.id_clase = kind.id)
            + row_number() OVER (PARTITION BY id_clase ORDER BY seq) AS total_reservas,
            slot.id_sede

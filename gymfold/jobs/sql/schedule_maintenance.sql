@@ -19,7 +19,8 @@ queue AS (
 ),
 counted AS (
     SELECT seq, id_clase, kind.nombre AS clase,
-           (SELECT count(*) FROM reserva_clases stored JOIN horarios held ON held.id = stored.id_horario
+           (SELECT count(*) FROM reserva_clases stored
+            JOIN horarios held ON held.id = stored.id_horario
             WHERE held.id_clase = kind.id)
            + row_number() OVER (PARTITION BY id_clase ORDER BY seq) AS total_reservas,
            slot.id_sede
@@ -34,7 +35,8 @@ active AS (
     SELECT id AS id_maquina, id_sede, row_number() OVER (PARTITION BY id_sede ORDER BY id) AS turn
     FROM maquinas WHERE estado = 1
 )
-SELECT seq, id_clase, clase, total_reservas, id_sede, id_maquina IS NOT NULL AS asignada, id_maquina,
+SELECT seq, id_clase, clase, total_reservas, id_sede,
+       id_maquina IS NOT NULL AS asignada, id_maquina,
        printf('MANTENIMIENTO PROGRAMADO: La clase %s ha alcanzado %d reservas. '
               || 'Se ha programado mantenimiento para máquinas en la sede %s',
               clase, total_reservas, coalesce(id_sede::VARCHAR, '<NULL>')) AS message

@@ -42,8 +42,8 @@ def backtest_demand(
 ) -> DataFrame:
     """The mean absolute error on the sessions held since. The baseline fills all seats alike."""
     db = open_database(spark, source)
-    sessions = db.keyed("horarios", "id_horario", "fecha", "cupo_max")
-    demand = with_booking_count(sessions, db["reserva_clases"]).withColumnRenamed("id_horario", "id")
+    sessions = db.keyed("horarios", "id_horario", "id", "fecha", "cupo_max")
+    demand = with_booking_count(sessions, db["reserva_clases"])
     before = demand.where(F.col("fecha") < cutoff)
     fill_rate = before.agg(F.try_divide(F.sum("reservas"), F.sum("cupo_max"))).scalar()
     held = (
@@ -59,7 +59,7 @@ def backtest_demand(
 def backtest_recommendations(
     spark: SparkSession, source: Source, *, cutoff: date, count: int = 3
 ) -> DataFrame:
-    """The share of first-time classes that had been suggested. The baseline suggests popular ones."""
+    """The share of first-time classes that were suggested. The baseline suggests popular ones."""
     db = open_database(spark, source)
     pair, history = ["id_usuario", "id_clase"], history_before(db, cutoff)
     ranking = history.groupBy("id_clase").count().orderBy(F.desc("count"), "id_clase")

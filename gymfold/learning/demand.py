@@ -2,8 +2,8 @@
 
 Demand is modelled as seats times a fill rate, and the rate as a product of one factor each for the
 class, the hour, the weekday, the branch and the instructor. The factors are fitted by iterative
-proportional fitting, which for counts is a Poisson regression. Each is drawn towards 1 when it rests
-on few bookings, and is exactly 1 for a value never seen before.
+proportional fitting, which for counts is a Poisson regression. Each is drawn towards 1 when it
+rests on few bookings, and is exactly 1 for a value never seen before.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def forecast_session_demand(
 
 
 def _sessions(db: Database, cutoff: date) -> DataFrame:
-    """Every session with its ``slot``; those to learn from have seats ``offered`` and ``booked``."""
+    """Every session with its ``slot``; past ones have seats ``offered`` and ``booked``."""
     sessions = db["horarios"].withColumns(
         {
             "id_horario": F.col("id"),
@@ -83,7 +83,8 @@ def _fit_slots(sessions: DataFrame) -> DataFrame:
     for factor in _SLOT_FACTORS * _SWEEPS:
         alike = Window.partitionBy(f"slot.{factor}")
         expected = F.sum(F.col("offered") * F.col("rate")).over(alike)
-        slots = slots.withColumn("rate", F.col("rate") * _factor(F.sum("booked").over(alike), expected))
+        correction = _factor(F.sum("booked").over(alike), expected)
+        slots = slots.withColumn("rate", F.col("rate") * correction)
     return slots.select("slot", "rate", "usual_seats")
 
 

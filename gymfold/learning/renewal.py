@@ -27,7 +27,9 @@ _REGULARISATION = 0.005
 _WITHOUT_HISTORY = 0.5
 
 
-def predict_renewal(spark: SparkSession, source: Source, *, cutoff: date | None = None) -> DataFrame:
+def predict_renewal(
+    spark: SparkSession, source: Source, *, cutoff: date | None = None
+) -> DataFrame:
     """The chance of renewal of each member whose membership ends in the month after ``cutoff``."""
     db, cutoff = open_database(spark, source), report_day(cutoff)
     days = [cutoff - timedelta(days=back) for back in (0, *_TRAINING_DAYS_BACK)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.functions import outcomes
-from gymfold.operators.joins import lookup
+from gymfold.operators.joins import lookup, union_all
 from gymfold.schema import Field, Table
 from gymfold.sources.database import Database
 
@@ -25,12 +25,19 @@ def created_by(table: DataFrame) -> Column:
     return F.coalesce(*added, F.lit(_BEFORE_ALL)).alias(CREATED_BY)
 
 
+def is_new() -> Column:
+    """On rows with ``created_by``: whether the current run adds the row."""
+    return F.col(CREATED_BY) > _BEFORE_ALL
+
+
 def exists_by(order: str) -> Column:
     """After a left join to rows with ``created_by``: whether the match exists by now."""
     return (F.col(CREATED_BY) <= F.col(order)).eqNullSafe(True)
 
 
-def with_unknown(rows: DataFrame, column: str, parent: DataFrame, order: str, name: str) -> DataFrame:
+def with_unknown(
+    rows: DataFrame, column: str, parent: DataFrame, order: str, name: str
+) -> DataFrame:
     """Add the flag ``name``: ``column`` is not null and is no id of ``parent``."""
     ids = parent.select(F.col("id").alias(column), created_by(parent))
     unknown = F.col(column).isNotNull() & ~exists_by(order)
@@ -77,8 +84,8 @@ def judge_rows(
     early = [first or {}, own_values]
     late = [{outcomes.FOREIGN_KEY: any_of(map(F.col, flags.values()))}, last or {}]
     if table.unique:
-        sound = rows.where(outcomes.first_failure(*early, *late) == outcomes.OK)
-        rows = lookup(rows, _key_owners(table, sound, order, stored), *table.unique)
+        sound = outcomes.first_failure(*early, *late) == outcomes.OK
+        rows = lookup(rows, _key_owners(table, rows, sound, order, stored), *table.unique)
         early.append({outcomes.DUPLICATE: F.col("_key_owner") < F.col(order)})
     judged = rows.withColumn("outcome", outcomes.first_failure(*early, *late))
     return judged.drop("_key_owner", *flags.values())
@@ -89,8 +96,17 @@ def _without_excess_spaces(field: Field) -> Column:
     return F.when(fits, F.substring(field.name, 1, field.max_length)).otherwise(F.col(field.name))
 
 
-def _key_owners(table: Table, sound: DataFrame, order: str, stored: DataFrame | None) -> DataFrame:
-    claims = sound.select(*table.unique, order)
+def _key_owners(
+    table: Table, rows: DataFrame, sound: Column, order: str, stored: DataFrame | None
+) -> DataFrame:
+    """The place in ``order`` of the row that holds each key, for keys that a later row wants."""
+    claims = rows.select(*table.unique, order, F.when(sound, F.col(order)).alias("claim"))
     if stored is not None:
-        claims = claims.union(stored.select(*table.unique, created_by(stored)))
-    return claims.groupBy(*table.unique).agg(F.min(order).alias("_key_owner"))
+        held = stored.select(*table.unique, created_by(stored).alias("claim"))
+        claims = union_all([claims, held])
+    return (
+        claims.groupBy(*table.unique)
+        .agg(F.min("claim").alias("_key_owner"), F.max(order).alias("last"))
+        .where("_key_owner < last")
+        .drop("last")
+    )

@@ -15,7 +15,7 @@ _INDEX_BITS = 33
 
 
 def with_serial(
-    rows: DataFrame, name: str, *, order: Sequence[str], where: Column, after: Column
+    rows: DataFrame, name: str, *, order: Sequence[str], where: Column, after: int
 ) -> DataFrame:
     """Give the rows that meet ``where`` the numbers ``after + 1, after + 2, ...`` by ``order``.
 
@@ -35,7 +35,7 @@ def with_serial(
 
     # At most one count per shuffle partition.
     sizes = dict(placed.where("_numbered").groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=0)
+    starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after + 1)
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), partition)
-    serial = F.when(F.col("_numbered"), after + start + index + 1)
+    serial = F.when(F.col("_numbered"), start + index)
     return placed.withColumn(name, serial).drop("_numbered", "_place")

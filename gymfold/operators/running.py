@@ -56,14 +56,14 @@ def with_preceding(
     """Add one column per total, taken over the rows that precede each row in its group.
 
     ``order`` must not tie within a group. A null in ``by`` is a key like any other. Looking for hot
-    groups reads ``rows`` once more; where that is dear, pass as ``shaped_like`` a cheaper frame with
-    the same ``by`` and ``order`` values, such as the table that ``rows`` was made from.
+    groups reads ``rows`` once more; where that is dear, pass as ``shaped_like`` a cheaper frame
+    with the same ``by`` and ``order`` values, such as the table that ``rows`` was made from.
     """
     hot = find_hot_groups(rows if shaped_like is None else shaped_like, by)
     if not hot:
         return rows.withColumns(_totals_over(_preceding(by, order), totals, lambda _: F.lit(None)))
 
-    sliced = rows.withColumn(_SLICE, hot.slice_of_row(order))
+    sliced = hot.with_slice(rows, order, _SLICE)
     keys = [*by, _SLICE]
     earlier_slices = _preceding(by, [_SLICE])
     # Safe to broadcast: one row per hot group and one per cut, and both have a fixed bound.

@@ -37,33 +37,34 @@ class HotGroups:
     def contain_row(self) -> Column:
         return self.key_hash.isin(self.hashes)
 
-    def slice_of_row(self, order: Sequence[str]) -> Column:
+    def with_slice(self, rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
         """Cut the hot groups into even slices, numbered along ``order``. Other rows get null."""
         place = F.struct(self.key_hash.alias("_group"), *order)
-        cuts, count = self._cuts(place)
-        halving_steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-        cuts_passed = F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda at, step: F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at),
-        )
-        return F.when(self.contain_row(), cuts_passed)
-
-    def _cuts(self, place: Column) -> tuple[Column, int]:
-        """A sorted array literal of fewer than ``_MAX_SLICES`` places, and its length."""
+        place_type = rows.select(place).schema[0].dataType.toNullable()
+        chosen = self._choose_cuts(place)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(place_type)))
+        rows = rows.withColumn("_place", place.cast(place_type))
+        rows = rows.withColumn(name, F.when(self.contain_row(), 0))
+        # A binary search among the cuts, unrolled so that it stays within generated code.
+        for step in (1 << bit for bit in reversed(range(len(chosen).bit_length()))):
+            passed = F.get(cuts, F.col(name) + step - 1) <= F.col("_place")
+            rows = rows.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
+        return rows.drop("_place")
+
+    def _choose_cuts(self, place: Column) -> list[str]:
+        """Evenly spaced places, as JSON, from a sample whose size the slice budget bounds."""
         needed = math.ceil(self.estimated_rows / group_limit(self.source.sparkSession))
         wanted = min(needed, _slice_budget(self.source)) * _SAMPLES_PER_SLICE
         sample = (
             self.source.where(self.contain_row())
-            .select(place.alias("place"))
             .sample(min(1.0, wanted / self.estimated_rows), _SEED)
+            .select(place.alias("place"))
             .orderBy("place")
             .limit(2 * wanted)
+            .select(F.to_json("place"))
+            .collect()
         )
-        places = [row[0] for row in sample.select(F.to_json("place")).collect()]
-        chosen = places[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-        cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema[0].dataType))
-        return F.sort_array(cuts), len(chosen)
+        return [row[0] for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups:

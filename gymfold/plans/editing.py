@@ -1,6 +1,7 @@
 """Inserting, updating and deleting rows of any table, under its declared rules.
 
-These are for an administrator's bulk changes. As in a load, seat limits and maintenance don't apply.
+These are for an administrator's bulk changes. As in a load, seat limits and maintenance don't
+apply.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def plan_insert(db: Database, table: Table, rows: DataFrame, now: datetime) -> D
     }
     typed = _converted(table, rows.withColumns(omitted), "seq")
     numbered = with_new_ids(db, table, _judge(db, table, typed, "seq"))
-    return Decision(numbered.select("seq", "outcome", *table.columns), append_accepted(table, numbered))
+    log = numbered.select("seq", "outcome", *table.columns)
+    return Decision(log, append_accepted(table, numbered))
 
 
 def plan_update(db: Database, table: Table, where: str, values: dict[str, str]) -> Decision:

@@ -1,4 +1,4 @@
-"""Loading raw tables under all declared rules. Seat limits and maintenance don't apply to a load."""
+"""Loading raw tables under all declared rules. Seat limits and maintenance don't apply."""
 
 from __future__ import annotations
 
@@ -41,7 +41,9 @@ def plan_load(raw: Database) -> Plan:
     summary = (
         union_all(verdicts)
         .groupBy("table_name", "outcome")
-        .agg(F.sum("filas").alias("filas"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(
+            F.sum("filas").alias("filas"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+        )
     )
     return plan | {SUMMARY: Change(replace=summary)}
 

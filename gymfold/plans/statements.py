@@ -45,7 +45,9 @@ def _in_statements(screened: DataFrame) -> DataFrame:
         {"statement": F.col("seq"), "filas": F.lit(1), "needed": F.lit(1), "duplicate": stored}
     )
     grouped = screened.where(F.isnotnull("lote"))
-    sizes = grouped.groupBy("lote").agg(F.min("seq").alias("statement"), F.count("*").alias("filas"))
+    sizes = grouped.groupBy("lote").agg(
+        F.min("seq").alias("statement"), F.count("*").alias("filas")
+    )
     firsts = grouped.groupBy("lote", *PAIR).agg(F.min("seq").alias("first"))
     placed = with_position(grouped, ["lote", "id_horario"], ["seq"], "needed")
     repeated = (F.col("first") < F.col("seq")).eqNullSafe(True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gymfold.operators.constraints import any_of, stored_length
 from gymfold.operators.joins import lookup, union_all
-from gymfold.schema import TABLES, Table
+from gymfold.schema import TABLES, Field, Table
 from gymfold.sources.database import Database, Source, open_database
 
 # A condition under which a row is at fault, and the columns that describe the fault.
@@ -37,12 +37,13 @@ def check_predicates(spark: SparkSession, source: Source) -> DataFrame:
 def check_type_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Texts with more code points than their column allows, not counting trailing spaces."""
 
+    def too_long(field: Field) -> RowRule:
+        length, limit = stored_length(field), field.max_length
+        details = {"column_name": field.name, "found_length": length, "max_length": limit}
+        return length > limit, details
+
     def rules(table: Table) -> list[RowRule]:
-        lengths = {field: stored_length(field) for field in table.fields if field.max_length}
-        return [
-            (n > f.max_length, {"column_name": f.name, "found_length": n, "max_length": f.max_length})
-            for f, n in lengths.items()
-        ]
+        return [too_long(field) for field in table.fields if field.max_length]
 
     return _row_faults(open_database(spark, source), rules)
 

@@ -25,7 +25,8 @@ WITH cells (table_name, id, column_name, missing) AS (
     UNION ALL SELECT 'horarios', id, 'hora_inicio', hora_inicio IS NULL FROM horarios
     UNION ALL SELECT 'horarios', id, 'hora_fin', hora_fin IS NULL FROM horarios
     UNION ALL SELECT 'horarios', id, 'cupo_max', cupo_max IS NULL FROM horarios
-    UNION ALL SELECT 'reserva_clases', id, 'fecha_reserva', fecha_reserva IS NULL FROM reserva_clases
+    UNION ALL SELECT 'reserva_clases', id, 'fecha_reserva', fecha_reserva IS NULL
+        FROM reserva_clases
     UNION ALL SELECT 'pagos', id, 'monto', monto IS NULL FROM pagos
     UNION ALL SELECT 'pagos', id, 'fecha_pago', fecha_pago IS NULL FROM pagos
     UNION ALL SELECT 'maquinas', id, 'nombre', nombre IS NULL FROM maquinas

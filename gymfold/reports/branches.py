@@ -26,8 +26,10 @@ def machines_by_state(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def branch_scorecard(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
-    """One row per branch: its members and what they paid, staff, sessions, bookings and machines."""
+def branch_scorecard(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
+    """One row per branch: its members, their payments, staff, sessions, bookings and machines."""
     db = open_database(spark, source)
     members = (
         db.keyed("usuarios", "id_usuario", "id_sede")
@@ -46,12 +48,13 @@ def branch_scorecard(spark: SparkSession, source: Source, *, as_of: date | None
         .groupBy("id_sede")
         .agg(F.count("*").alias("sesiones"), F.sum("reservas").alias("reservas"))
     )
+    state = F.col("estado")
     machines = (
         db["maquinas"]
         .groupBy("id_sede")
         .agg(
-            F.count_if(F.col("estado") == MACHINE_ACTIVE).alias("maquinas_activas"),
-            F.count_if(F.col("estado") == MACHINE_IN_MAINTENANCE).alias("maquinas_en_mantenimiento"),
+            F.count_if(state == MACHINE_ACTIVE).alias("maquinas_activas"),
+            F.count_if(state == MACHINE_IN_MAINTENANCE).alias("maquinas_en_mantenimiento"),
         )
     )
     scorecard = db.keyed("sedes", "id_sede", "nombre")

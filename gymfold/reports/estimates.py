@@ -68,7 +68,8 @@ def approx_request_hot_spots(
     margin = share / 4
     counters = math.ceil(_COUNTER_ERROR / margin)
     sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
-    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    frequent = F.expr(f"approx_top_k_estimate({merged}, {counters})")
     return (
         requests.select(F.col("id_horario").alias("horario"), F.col("id_usuario").alias("usuario"))
         .unpivot([], ["horario", "usuario"], "entidad", "id")

@@ -74,6 +74,7 @@ def earned_revenue(spark: SparkSession, source: Source) -> DataFrame:
     start, end, month = F.col("fecha_inicio"), F.col("fecha_fin"), F.col("mes")
     days_in_month = F.datediff(F.least(end, F.add_months(month, 1)), F.greatest(start, month))
     days = F.col("count") * days_in_month
+    daily_price = F.col("precio").cast("double") / F.datediff(end, start)
     return (
         db["usuarios_membresias"]
         .where(end > start)
@@ -85,7 +86,7 @@ def earned_revenue(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.sum("count").alias("suscripciones"),
             F.sum(days).alias("dias"),
-            F.sum(F.col("precio").cast("double") * days / F.datediff(end, start)).alias("devengado"),
+            F.sum(days * daily_price).alias("devengado"),
         )
     )
 
@@ -121,5 +122,5 @@ def double_charges(spark: SparkSession, source: Source, *, seconds: int = 600) -
     return (
         with_previous(charges, alike, ["fecha_pago", "id"], shaped_like=db["pagos"])
         .where(seconds_between(F.col("previous.fecha_pago"), F.col("fecha_pago")) <= seconds)
-        .select("id", "id_usuario", "monto", "fecha_pago", F.col("previous.id").alias("id_anterior"))
+        .selectExpr("id", "id_usuario", "monto", "fecha_pago", "previous.id AS id_anterior")
     )

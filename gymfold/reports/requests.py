@@ -11,6 +11,7 @@ from gymfold.plans.admission import ADMISSIONS, judge_bookings
 from gymfold.plans.registration import REGISTRATIONS, judge_registrations, with_payment_method
 from gymfold.plans.request_log import target_table
 from gymfold.schema import BOOKINGS, INSERTABLE, MEMBERS, REQUEST_LOG
+from gymfold.session import concurrently
 from gymfold.sources.database import Source, open_database
 
 
@@ -51,6 +52,7 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     draws = db[REQUEST_LOG].select("seq", target_table().alias("tabla")).where("tabla IS NOT NULL")
     tables = (MEMBERS.name, BOOKINGS.name, *INSERTABLE)
-    last_id = F.coalesce(*(F.when(F.col("tabla") == name, db.last_id(name)) for name in tables))
+    last_ids = zip(tables, concurrently(spark, db.last_id, tables))
+    last_id = F.coalesce(*(F.when(F.col("tabla") == name, last) for name, last in last_ids))
     numbered = with_position(draws.distinct(), ["tabla"], ["seq"], "id", shaped_like=draws)
     return numbered.withColumn("id", last_id + F.col("id"))

@@ -1,7 +1,7 @@
 """How memberships develop over time.
 
-Subscriptions are first reduced to one row per member and day. A window over a member is then bounded
-by the calendar, however many subscriptions the member has.
+Subscriptions are first reduced to one row per member and day. A window over a member is then
+bounded by the calendar, however many subscriptions the member has.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ def membership_status_history(
     before they are spread over their months.
     """
     db, day = open_database(spark, source), F.lit(report_day(as_of))
-    registrations = db.keyed(
-        "usuarios", "id_usuario", F.col("fecha_registro").alias("fecha_inicio"), F.lit(True).alias("joined")
+    registrations = db["usuarios"].selectExpr(
+        "id AS id_usuario", "fecha_registro AS fecha_inicio", "true AS joined"
     )
     so_far = Window.partitionBy("id_usuario").orderBy("since")
     stretches = (
@@ -141,15 +141,16 @@ def plan_changes(spark: SparkSession, source: Source) -> DataFrame:
     moves_from_plan = F.sum("cambios").over(Window.partitionBy("id_desde"))
     return (
         moves.where(F.isnotnull("previous"))
-        .groupBy(
-            F.col("previous.id_membresia").alias("id_desde"), F.col("id_membresia").alias("id_hacia")
-        )
+        .selectExpr("previous.id_membresia AS id_desde", "id_membresia AS id_hacia", "id_usuario")
+        .groupBy("id_desde", "id_hacia")
         .agg(F.count("*").alias("cambios"), F.count_distinct("id_usuario").alias("usuarios"))
         .withColumn("proporcion", F.col("cambios") / moves_from_plan)
     )
 
 
-def cohort_retention(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
     """The share of each month's new members who make a booking in each later month."""
     db = open_database(spark, source)
     members = db.keyed("usuarios", "id_usuario", month_of("fecha_registro").alias("cohorte"))

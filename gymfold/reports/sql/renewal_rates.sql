@@ -2,7 +2,8 @@
 WITH valid AS (SELECT * FROM usuarios_membresias WHERE fecha_fin > fecha_inicio),
 expired AS (
     SELECT *, EXISTS (FROM valid later
-                      WHERE later.id_usuario = valid.id_usuario AND later.fecha_fin > valid.fecha_fin
+                      WHERE later.id_usuario = valid.id_usuario
+                        AND later.fecha_fin > valid.fecha_fin
                         AND later.fecha_inicio <= valid.fecha_fin + 30) AS renewed
     FROM valid WHERE fecha_fin <= DATE '2025-05-01'
 )

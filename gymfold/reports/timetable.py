@@ -27,7 +27,9 @@ def session_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def slot_utilisation(spark: SparkSession, source: Source, *, as_of: date | None = None) -> DataFrame:
+def slot_utilisation(
+    spark: SparkSession, source: Source, *, as_of: date | None = None
+) -> DataFrame:
     """How full past sessions were by branch, weekday (Monday is 1) and starting hour."""
     db = open_database(spark, source)
     sessions = db.keyed("horarios", "id_horario", "id_sede", "fecha", "hora_inicio", "cupo_max")
@@ -51,8 +53,8 @@ def instructor_clashes(spark: SparkSession, source: Source) -> DataFrame:
     """Each two sessions that need one instructor at the same time, and for how many seconds."""
     sessions = open_database(spark, source)["horarios"]
     staffed = sessions.where("id_trabajador IS NOT NULL AND hora_fin > hora_inicio")
-    clashes = overlapping_pairs(staffed, ["id_trabajador", "fecha"], "id", "hora_inicio", "hora_fin")
-    return clashes.select(
+    pairs = overlapping_pairs(staffed, ["id_trabajador", "fecha"], "id", "hora_inicio", "hora_fin")
+    return pairs.select(
         F.least("earlier", "later").alias("id_horario_a"),
         F.greatest("earlier", "later").alias("id_horario_b"),
         "id_trabajador",

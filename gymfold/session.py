@@ -1,4 +1,4 @@
-"""Spark session set-up and the library's one tuning setting."""
+"""Spark session set-up and the library's tuning settings."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_PATCHES = "spark.gymfold.maxPatches"
 GROUP_LIMIT = "spark.gymfold.groupLimit"
 DEFAULT_GROUP_LIMIT = 50_000
 

@@ -23,6 +23,7 @@ class Database:
     version: Version
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _last_ids: dict[str, int] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -54,12 +55,20 @@ class Database:
         """The id and the given columns of every payment, once, however often it was resent."""
         return self["pagos"].select("id", *columns).distinct()
 
-    def last_id(self, name: str) -> Column:
-        """The highest id that the table has ever held, or 0, as a scalar subquery."""
-        files = self.version.tables.get(name)
-        before_removals = F.lit(files.last_id if files else None).cast("long")
-        highest = F.coalesce(F.greatest(F.max("id"), before_removals), F.lit(0))
-        return self[name].agg(highest).scalar()
+    def last_id(self, name: str) -> int:
+        """The highest id that the stored table has ever held, or 0. Ids are never used twice."""
+        files = self.version.tables[name]
+        if files.last_id is not None:
+            return files.last_id
+        if name not in self._last_ids:
+            self._last_ids[name] = highest_id(files.read(self.spark), default=0)
+        return self._last_ids[name]
+
+    def is_up_to_date(self, name: str, *made_from: str) -> bool:
+        """Whether a derived table is there, and its inputs haven't changed since it was written."""
+        tables = self.version.tables
+        newest_input = max(tables[source].generation for source in made_from)
+        return name in tables and tables[name].generation >= newest_input
 
 
 Source = str | os.PathLike | Database
@@ -79,6 +88,10 @@ def read_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:
     return open_database(spark, source)[table]
 
 
+def highest_id(rows: DataFrame, default: int) -> int:
+    return rows.agg(F.coalesce(F.max("id"), F.lit(default))).head()[0]
+
+
 def inline_lookup(spark: SparkSession, name: str) -> DataFrame:
     """Build the table of staff roles or of machine states from its list of labels."""
     column, labels = schema.LOOKUPS[name]

@@ -11,11 +11,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymfold.session import concurrently
-from gymfold.sources.database import Database, Source, open_database
+from gymfold.schema import TABLES
+from gymfold.session import MAX_PATCHES, concurrently
+from gymfold.sources.database import Database, Source, highest_id, open_database
 from gymfold.sources.files import SharedPath
 from gymfold.sources.scratch import scratch_path
-from gymfold.sources.versions import WRITTEN_IN, TableFiles, Version, patch
+from gymfold.sources.versions import GENERATION, TableFiles, Version, patch
 
 Output = str | os.PathLike | None
 
@@ -47,10 +48,16 @@ class Store:
     The first job starts from the tables in ``source``, which are never written to. Later jobs, and
     reruns, go on from the newest version in ``output``. Without an ``output`` the job is a trial
     run, whose tables last as long as the application.
+
+    Upserts and removals are kept as patches until a table has ``max_patches`` of them, and then the
+    table is written afresh. The session's setting, if there is one, overrides that number.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: Output = None):
+    def __init__(
+        self, spark: SparkSession, source: Source, output: Output = None, max_patches: int = 0
+    ):
         self.spark = spark
+        self.max_patches = int(spark.conf.get(MAX_PATCHES, str(max_patches)))
         self.source = open_database(spark, source)
         if self.source.overrides:
             raise ValueError("A write job starts from stored tables, not from DataFrames.")
@@ -61,25 +68,22 @@ class Store:
         return Database(self.spark, str(self.folder), version)
 
     def publish(
-        self,
-        base: Database,
-        plan: Plan,
-        batches: dict[str, int] | None = None,
-        max_patches: int = 0,
+        self, base: Database, plan: Plan, batches: dict[str, int] | None = None
     ) -> Database:
         """Write a plan that was made from ``base``, then show all of it at once.
 
-        Upserts and removals are kept as patches until a table has ``max_patches`` of them, and then
-        the table is written afresh. A job that stops early leaves only unlisted folders behind.
+        A job that stops before the end leaves only folders behind that no version lists.
         """
-        names = list(plan)
-        written = concurrently(
-            self.spark, lambda name: self._write(base, name, plan[name], max_patches), names
-        )
+        generation = 1 + max(files.generation for files in base.version.tables.values())
+
+        def write(name: str) -> TableFiles:
+            files = self._write(name, base.version.tables.get(name), plan[name], generation)
+            return replace(files, generation=generation, last_id=_last_id(base, name, plan[name]))
+
         version = Version(
             base.version.number + 1,
-            {**base.version.tables, **dict(zip(names, written))},
-            {**base.version.batches, **(batches or {})},
+            base.version.tables | dict(zip(plan, concurrently(self.spark, write, plan))),
+            base.version.batches | (batches or {}),
         )
         version.publish(self.folder)
         published = Database(self.spark, str(self.folder), version)
@@ -88,19 +92,18 @@ class Store:
             on_publish(published)
         return published
 
-    def _write(self, base: Database, name: str, change: Change, max_patches: int) -> TableFiles:
-        files = base.version.tables.get(name)
-        if change.remove is not None:
-            files = replace(files, last_id=self.spark.range(1).select(base.last_id(name)).head()[0])
-        patches = change.upsert is not None or change.remove is not None
-        if files is None or change.replace is not None or patches and files.patches >= max_patches:
+    def _write(
+        self, name: str, files: TableFiles | None, change: Change, generation: int
+    ) -> TableFiles:
+        is_patch = change.upsert is not None or change.remove is not None
+        starts_afresh = files is None or change.replace is not None
+        if starts_afresh or (is_patch and files.patches >= self.max_patches):
             rows = self._whole_table(files, change)
-            fresh = TableFiles.of(rows.schema, self._save(name, rows))
-            return replace(fresh, key=change.key, last_id=files and files.last_id)
+            return replace(TableFiles.of(rows.schema, self._save(name, rows)), key=change.key)
         if change.append is not None:
             files = replace(files, rows=[*files.rows, self._save(name, change.append)])
         if change.upsert is not None:
-            stamped = change.upsert.withColumn(WRITTEN_IN, F.lit(base.version.number + 1))
+            stamped = change.upsert.withColumn(GENERATION, F.lit(generation))
             files = replace(files, updates=[*files.updates, self._save(name, stamped)])
         if change.remove is not None:
             files = replace(files, removals=[*files.removals, self._save(name, change.remove)])
@@ -121,3 +124,13 @@ class Store:
         path = f"{self.folder}/{name}/{uuid4().hex}"
         rows.write.parquet(path)
         return path
+
+
+def _last_id(base: Database, name: str, change: Change) -> int | None:
+    """The mark to keep for a stored table, which spares later jobs a scan for its highest id."""
+    if name not in TABLES:
+        return None
+    if change.append is None and change.remove is None:
+        return base.version.tables[name].last_id
+    before = base.last_id(name)
+    return before if change.append is None else max(before, highest_id(change.append, before))

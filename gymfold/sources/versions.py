@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from gymfold import schema
 from gymfold.sources.files import SharedPath
 
-WRITTEN_IN = "_version"
+# The column of an update patch that says how recent it is.
+GENERATION = "_generation"
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class TableFiles:
     """Where one table lies.
 
     ``updates`` and ``removals`` are patches by ``key``, which spare a stream from rewriting a large
-    table for each small batch. ``last_id`` keeps the ids of removed rows from being used again.
+    table for each small batch. ``last_id`` is the highest id that the table has ever held, once a
+    job has added or removed rows. ``generation`` is higher the more recently a table was changed.
     """
 
     ddl: str
@@ -34,6 +36,7 @@ class TableFiles:
     removals: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=lambda: ["id"])
     last_id: int | None = None
+    generation: int = 0
 
     @classmethod
     def of(cls, struct: StructType, *rows: str) -> TableFiles:
@@ -47,13 +50,13 @@ class TableFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         updated = removed = None
         if self.updates:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(WRITTEN_IN))
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(GENERATION))
             updated = (
-                spark.read.schema(f"{self.ddl}, {WRITTEN_IN} int")
+                spark.read.schema(f"{self.ddl}, {GENERATION} int")
                 .parquet(*self.updates)
-                .withColumn(WRITTEN_IN, F.row_number().over(newest_first))
-                .where(F.col(WRITTEN_IN) == 1)
-                .drop(WRITTEN_IN)
+                .withColumn(GENERATION, F.row_number().over(newest_first))
+                .where(F.col(GENERATION) == 1)
+                .drop(GENERATION)
             )
         if self.removals:
             removed = spark.read.schema(self.ddl).parquet(*self.removals)

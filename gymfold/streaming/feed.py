@@ -16,18 +16,23 @@ from gymfold.sources.scratch import stage, staging_scope
 from gymfold.sources.store import Store
 
 # A stream patches a table this many times before it writes the table afresh.
-MAX_PATCHES = 16
+STREAM_PATCHES = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
 class Feed:
     """Where a stream's files arrive, and at what pace they are taken.
 
-    By default a job reads the table's own files, takes all that are there in one batch, and returns.
-    With ``every``, an interval such as ``"1 minute"``, it keeps watching until it is stopped.
+    By default a job reads the table's own files, takes all that are there in one batch, and
+    returns. With ``every``, an interval such as ``"1 minute"``, it keeps watching until it is
+    stopped.
     """
 
     inbox: str | os.PathLike | None = None
@@ -35,8 +40,9 @@ class Feed:
     every: str | None = None
 
     def read(self, db: Database, table: str) -> DataFrame:
+        reader = db.spark.readStream.schema(db.version.tables[table].ddl)
         # Spark would otherwise skip a late file that is dated a week before the newest one.
-        reader = db.spark.readStream.schema(db.version.tables[table].ddl).option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(os.fspath(self.inbox or _own_files(db, table)))
@@ -54,9 +60,10 @@ class Feed:
                 apply(stage(batch, store.spark), number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
+        checkpoint = f"{store.folder}/_streams/{table}"
         with _state_on_disk(store.spark):
-            query = writer.start(checkpointLocation=f"{store.folder}/_streams/{table}")
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:
@@ -69,8 +76,8 @@ class Feed:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Pass each distinct row on once, in the batch in which it first arrives.
 
-    This is ``dropDuplicates`` written as an aggregate, which merges copies before the shuffle. A row
-    that is resent millions of times thus doesn't swamp the task that holds its state.
+    This is ``dropDuplicates`` written as an aggregate, which merges copies before the shuffle. A
+    row that is resent millions of times thus doesn't swamp the task that holds its state.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -95,12 +102,12 @@ def _own_files(db: Database, table: str) -> str:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    """Keep the state of streams started here off the heap, unless the session says otherwise."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

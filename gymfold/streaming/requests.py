@@ -2,8 +2,8 @@
 
 The rules span several keys (member, session, class and branch), so their state is the published
 tables themselves and not one keyed state store. A request that already has an outcome is skipped,
-which covers late copies and replayed batches alike. As long as first copies arrive in ``seq`` order,
-the results don't depend on where the batches are cut; a straggler queues where it arrives.
+which covers late copies and replayed batches alike. As long as first copies arrive in ``seq``
+order, the results don't depend on where the batches are cut; a straggler queues where it arrives.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from gymfold.plans.workflow import Workflow
 from gymfold.schema import REQUEST_LOG
 from gymfold.sources.database import Database, Source
 from gymfold.sources.store import Output, Store
-from gymfold.streaming.feed import MAX_PATCHES, Feed
+from gymfold.streaming.feed import STREAM_PATCHES, Feed
 
 
 def stream_admit_bookings(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Admit booking requests as they arrive, up to each session's capacity."""
-    db = _apply_continuously(Store(spark, source, output), ADMISSIONS, feed)
+    db = _apply_continuously(spark, source, output, ADMISSIONS, feed)
     return db[ADMISSIONS.log].select("seq", "id_usuario", "id_horario", "outcome")
 
 
@@ -35,7 +35,7 @@ def stream_cancel_bookings(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Process cancellations as they arrive, each by the time at which it was made."""
-    db = _apply_continuously(Store(spark, source, output), CANCELLATIONS, feed)
+    db = _apply_continuously(spark, source, output, CANCELLATIONS, feed)
     return db[CANCELLATIONS.log].select("seq", "id_reserva", "outcome")
 
 
@@ -43,7 +43,7 @@ def stream_register_members(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Register members as their requests arrive, each with a subscription and a first payment."""
-    db = _apply_continuously(Store(spark, source, output), REGISTRATIONS, feed)
+    db = _apply_continuously(spark, source, output, REGISTRATIONS, feed)
     return db[REGISTRATIONS.log].select("seq", "outcome", "id_usuario")
 
 
@@ -57,7 +57,7 @@ def stream_schedule_maintenance(
 ) -> DataFrame:
     """Admit bookings as they arrive, raising alerts and moving machines along with them."""
     workflow = admissions_with_maintenance(threshold)
-    db = _apply_continuously(Store(spark, source, output), workflow, feed)
+    db = _apply_continuously(spark, source, output, workflow, feed)
     return db[ALERTS].drop("clase", "message")
 
 
@@ -69,14 +69,17 @@ def stream_request_log(
     feed: Feed = Feed(),
     threshold: int = THRESHOLD,
 ) -> DataFrame:
-    """Apply every kind of request as it arrives. Later batches can cancel earlier ones' bookings."""
+    """Apply every kind of request as it arrives. A booking can be cancelled in a later batch."""
     workflow = all_requests(threshold)
-    return _apply_continuously(Store(spark, source, output), workflow, feed)[workflow.log]
+    return _apply_continuously(spark, source, output, workflow, feed)[workflow.log]
 
 
-def _apply_continuously(store: Store, workflow: Workflow, feed: Feed) -> Database:
+def _apply_continuously(
+    spark: SparkSession, source: Source, output: Output, workflow: Workflow, feed: Feed
+) -> Database:
     def apply(batch: DataFrame, _number: int) -> None:
-        apply_requests(store, workflow, batch, MAX_PATCHES)
+        apply_requests(store, workflow, batch)
 
+    store = Store(spark, source, output, STREAM_PATCHES)
     requests = feed.read(store.source, REQUEST_LOG).where(workflow.handles)
     return feed.run(requests, store, workflow.log, apply)

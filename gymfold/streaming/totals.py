@@ -1,4 +1,4 @@
-"""Reports kept current as rows arrive, in any order. A batch writes only the keys that it changes."""
+"""Reports kept current as rows arrive, in any order. A batch writes only its changed keys."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from gymfold.reports.classes import class_popularity
 from gymfold.schema import REQUEST_LOG
 from gymfold.sources.database import Database, Source
 from gymfold.sources.store import Change, Output, Store
-from gymfold.streaming.feed import MAX_PATCHES, Feed, first_arrivals
+from gymfold.streaming.feed import STREAM_PATCHES, Feed, first_arrivals
 
 MEMBERSHIP_STATUS = "estado_membresias"
 
@@ -48,7 +48,7 @@ class RunningTotals:
                 change = Change(upsert=self._merged(db, summarise(batch)), key=self.key)
             else:
                 return
-            store.publish(db, {self.table: change}, {self.table: number}, MAX_PATCHES)
+            store.publish(db, {self.table: change}, {self.table: number})
 
         return feed.run(stream, store, self.table, add)[self.table]
 
@@ -64,7 +64,9 @@ PAYMENT_TOTALS = RunningTotals(
     {"pagos": F.sum, "total_pagado": money.total, "ultimo_pago": F.max},
 )
 CLASS_POPULARITY = RunningTotals("reservas_por_clase", ["clase"], {"total_reservas": F.sum})
-REQUEST_RATES = RunningTotals("carga_solicitudes", ["inicio", "fin", "tipo"], {"solicitudes": F.sum})
+REQUEST_RATES = RunningTotals(
+    "carga_solicitudes", ["inicio", "fin", "tipo"], {"solicitudes": F.sum}
+)
 
 
 def stream_payment_totals(
@@ -79,7 +81,7 @@ def stream_payment_totals(
             F.max("fecha_pago").alias("ultimo_pago"),
         )
 
-    store = Store(spark, source, output)
+    store = Store(spark, source, output, STREAM_PATCHES)
     payments = feed.read(store.source, "pagos").drop("metodo_pago").where("id_usuario IS NOT NULL")
     return PAYMENT_TOTALS.keep(store, feed, first_arrivals(payments), per_member)
 
@@ -92,7 +94,7 @@ def stream_class_popularity(
     def per_class(bookings: DataFrame) -> DataFrame:
         return class_popularity(spark, store.current().with_tables(reserva_clases=bookings))
 
-    store = Store(spark, source, output)
+    store = Store(spark, source, output, STREAM_PATCHES)
     return CLASS_POPULARITY.keep(store, feed, feed.read(store.source, "reserva_clases"), per_class)
 
 
@@ -105,10 +107,12 @@ def stream_request_rates(
         return (
             requests.groupBy(F.window("momento", "1 hour", "15 minutes"), "tipo")
             .count()
-            .selectExpr("window.start AS inicio", "window.end AS fin", "tipo", "count AS solicitudes")
+            .selectExpr(
+                "window.start AS inicio", "window.end AS fin", "tipo", "count AS solicitudes"
+            )
         )
 
-    store = Store(spark, source, output)
+    store = Store(spark, source, output, STREAM_PATCHES)
     requests = feed.read(store.source, REQUEST_LOG).select("seq", "tipo", "momento")
     return REQUEST_RATES.keep(store, feed, first_arrivals(requests), per_window)
 
@@ -126,14 +130,14 @@ def stream_membership_status(
     Each run first restates all members for its own day, since memberships also lapse on days when
     no subscription arrives.
     """
-    store = Store(spark, source, output)
+    store = Store(spark, source, output, STREAM_PATCHES)
     state = membership_state(F.col("fecha_fin"), report_day(as_of)).alias("estado_membresia")
     expiries = latest_expiry(feed.read(store.source, "usuarios_membresias"))
 
     def upsert(changed: DataFrame, _number: int) -> None:
         db = store.current()
         rows = db["usuarios"].join(changed, "id").select("id", "fecha_fin", state)
-        store.publish(db, {MEMBERSHIP_STATUS: Change(upsert=rows)}, max_patches=MAX_PATCHES)
+        store.publish(db, {MEMBERSHIP_STATUS: Change(upsert=rows)})
 
     _restate_members(store, state)
     stream = expiries.withColumnRenamed("id_usuario", "id")

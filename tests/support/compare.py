@@ -39,7 +39,11 @@ def assert_rows(frame: DataFrame, expected: list[dict]) -> None:
     wanted = _sorted(expected, frame.columns)
     assert len(actual) == len(wanted)
     for got, want in zip(actual, wanted):
-        assert got == {n: pytest.approx(v, rel=1e-9) if type(v) is float else v for n, v in want.items()}
+        assert got == {name: _about(value) for name, value in want.items()}
+
+
+def _about(value: object) -> object:
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def _sorted(rows: list[dict], columns: list[str]) -> list[dict]:

@@ -52,7 +52,8 @@ class _Maker(Random):
         return _CLOSE + timedelta(days=self.randint(first, last))
 
     def moment(self, day: date) -> datetime:
-        offset = timedelta(minutes=self.choice([0, 530, 540, 550]), microseconds=self.mostly(0, [1]))
+        minutes = self.choice([0, 530, 540, 550])
+        offset = timedelta(minutes=minutes, microseconds=self.mostly(0, [1]))
         return datetime.combine(day, time()) + offset
 
     def contact(self) -> dict:
@@ -195,16 +196,19 @@ class _Maker(Random):
                 "id_usuario": self.link("usuarios"),
                 "id_membresia": self.link("membresias"),
                 "fecha_inicio": self.day(-5, 5),
-                "fecha_fin": self.mostly(self.day(3, 40), ["2025-02-30", "2025-7-1", self.day(-9, 0)]),
+                "fecha_fin": self.mostly(
+                    self.day(3, 40), ["2025-02-30", "2025-7-1", self.day(-9, 0)]
+                ),
             },
         }
         table = self.choice(list(rows))
         row = {name: None if value is None else str(value) for name, value in rows[table].items()}
-        return {"tabla": self.mostly(table, [table] * 4 + ["sedes", None]), "fila": self.mangle(row)}
+        named = self.mostly(table, [table] * 4 + ["sedes", None])
+        return {"tabla": named, "fila": self.mangle(row)}
 
     def mangle(self, row: dict) -> str | None:
         name = self.choice(list(row))
         omitted = {key: value for key, value in row.items() if key not in (name, "fecha_pago")}
         changed = [row | {name: value} for value in (None, "", f" {row[name]} ", 5)]
-        texts = [json.dumps(variant) for variant in (omitted, omitted, row | {"caja": "1"}, *changed)]
+        texts = map(json.dumps, (omitted, omitted, row | {"caja": "1"}, *changed))
         return self.mostly(json.dumps(row), [*texts, json.dumps(row)[:-4], "[]", None])

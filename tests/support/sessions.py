@@ -26,7 +26,7 @@ def session_with(spark: SparkSession, settings: dict | None = None) -> SparkSess
 def started(
     spark: SparkSession, jobs: dict[str, Callable], settings: dict | None = None
 ) -> Iterator[dict[str, Future]]:
-    """Start each job in its own session. On small tables jobs mostly wait, so this saves minutes."""
+    """Start each job in its own session. Small jobs mostly wait, so this saves minutes."""
     pool = ThreadPoolExecutor(4)
     try:
         yield {name: pool.submit(job, session_with(spark, settings)) for name, job in jobs.items()}

@@ -1,4 +1,4 @@
-"""A key with a third of all rows is really spread over tasks, and scans read only what they need."""
+"""A key with a third of all rows is spread over tasks, and scans read only what they need."""
 
 from __future__ import annotations
 

@@ -42,7 +42,8 @@ def test_inserted_amounts_are_rounded_and_omitted_times_default(spark, edit):
 
 
 def test_inserted_text_is_converted_and_an_explicit_null_is_no_default(spark, edit):
-    members = [(1, "a", "2025-01-02"), (2, "x", None), (3, "x", "2025-01-02"), (4, "x", "2025-01-02")]
+    day = "2025-01-02"
+    members = [(1, "a", day), (2, "x", None), (3, "x", day), (4, "x", day)]
     rows = spark.createDataFrame(members, "seq long, correo string, fecha_registro string")
     rows = rows.selectExpr("*", "'Eva' AS nombre", "'1990-01-01' AS fecha_nacimiento")
     outcomes, table = edit(insert_rows, "usuarios", rows=rows)

@@ -45,7 +45,9 @@ def evaluate(spark, expression, inputs: list, kind: str = "string") -> list:
         ),
         (
             PAYMENTS["fecha_pago"],
-            {"2025-06-01": datetime(2025, 6, 1), "2024-09-08 00:30:05": datetime(2024, 9, 8, 0, 30, 5)},
+            {
+                "2025-06-01": datetime(2025, 6, 1), "2024-09-08 00:30:05": datetime(2024, 9, 8, 0, 30, 5)
+            },
             ["2025-06-01 24:00:00", "2025-06-01 10:00", "2025-06-01T10:00:00", "2025-06-31"],
         ),
         (
@@ -84,7 +86,8 @@ def test_only_objects_of_strings_and_nulls_are_read(spark):
 def test_a_membership_is_expiring_for_one_calendar_month(spark, day, first_safe_day):
     one_day = date.resolution
     ends = [None, day - one_day, day, first_safe_day - one_day, first_safe_day]
-    both = F.array(membership_state(F.col("given"), day), membership_state(F.col("given"), day, LABELS))
+    expiry = F.col("given")
+    both = F.array(membership_state(expiry, day), membership_state(expiry, day, LABELS))
     assert evaluate(spark, both, ends, "date") == [
         ["SIN MEMBRESIA", "Sin Membresia"],
         ["VENCIDA", "Cliente Inactivo"],

@@ -29,7 +29,9 @@ KNOWN = {
         "reserva_clases": "fecha_reserva < '2025-04-01'",
         "pagos": "fecha_pago < '2025-04-01'",
     },
-    "demand": {"reserva_clases": "id_horario IN (SELECT id FROM sessions WHERE fecha < '2025-04-01')"},
+    "demand": {
+        "reserva_clases": "id_horario IN (SELECT id FROM sessions WHERE fecha < '2025-04-01')"
+    },
     "classes": {"reserva_clases": "fecha_reserva < '2025-03-01'"},
 }
 
@@ -55,7 +57,8 @@ def results(spark, sources):
     history = sources["history"]
     jobs = {"backtests": partial(run, model=closing.model_backtests, source=history)}
     for tables, source in sources.items():
-        jobs |= {(n, tables): partial(run, model=model, source=source) for n, model in MODELS.items()}
+        for name, model in MODELS.items():
+            jobs[name, tables] = partial(run, model=model, source=source)
     jobs |= {(n, "blind"): partial(run_without_the_future, name=n, source=history) for n in KNOWN}
     with started(spark, jobs) as futures:
         yield futures
@@ -99,7 +102,8 @@ def test_demand(results, sources, tables):
         SELECT id, fecha <= '2025-05-31' AS held, booked,
                cupo_max * sum(booked) FILTER (fecha < '2025-04-01') OVER ()
                         / sum(cupo_max) FILTER (fecha < '2025-04-01') OVER () AS naive
-        FROM (SELECT *, (SELECT count(*) FROM reserva_clases WHERE id_horario = horarios.id) AS booked
+        FROM (SELECT *, (SELECT count(*) FROM reserva_clases
+                         WHERE id_horario = horarios.id) AS booked
               FROM horarios)
         QUALIFY fecha >= '2025-04-01' ORDER BY id
     """
@@ -153,7 +157,8 @@ def test_segments(results, sources, tables):
                ln(1 + (SELECT greatest(sum(monto), 0) FROM (SELECT DISTINCT * FROM pagos)
                        WHERE id_usuario = member.id)),
                greatest(0, DATE '2025-05-31' - coalesce(
-                   (SELECT max(fecha_reserva)::DATE FROM reserva_clases WHERE id_usuario = member.id),
+                   (SELECT max(fecha_reserva)::DATE FROM reserva_clases
+                    WHERE id_usuario = member.id),
                    fecha_registro))
         FROM usuarios member ORDER BY id
     """

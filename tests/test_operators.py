@@ -44,7 +44,8 @@ def test_running_totals(either_path):
         groups[key].append(
             {"name": key[0], "part": key[1], "at": moment, "id": WIDE + number}
             | {"value": random.choice([None, *range(-5, number)]), "earlier": len(groups[key])}
-            | {"sum": sum(values), "low": min(values, default=None), "high": max(values, default=None)}
+            | {"sum": sum(values), "low": min(values, default=None)}
+            | {"high": max(values, default=None)}
         )
     expected = [row for rows in groups.values() for row in rows]
     totals = with_preceding(
@@ -65,7 +66,7 @@ def test_serial_numbers_run_on_across_partitions(spark):
     expected = [row | {"id": next(serials) if row["wanted"] else None} for row in rows]
     spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = with_serial(
-        frame(spark, rows), "id", order=["seq"], where=F.col("wanted"), after=F.lit(WIDE)
+        frame(spark, rows), "id", order=["seq"], where=F.col("wanted"), after=WIDE
     )
     assert len(numbered.inputFiles()) == 8
     assert_rows(numbered, expected)
@@ -76,7 +77,8 @@ def test_overlaps(either_path):
     for number in range(150):
         start = random.randrange(60)
         room = random.choice([0, 0, number % 9])
-        rows.append({"room": room, "id": number, "start": start, "end": start + random.randint(1, 4)})
+        end = start + random.randint(1, 4)
+        rows.append({"room": room, "id": number, "start": start, "end": end})
     pairs = [
         {"room": a["room"], "earlier": a["id"], "later": b["id"], "length": length}
         for a, b in combinations(sorted(rows, key=lambda row: row["start"]), 2)
@@ -85,7 +87,8 @@ def test_overlaps(either_path):
     overlaps = Counter(pair[side] for pair in pairs for side in ("earlier", "later"))
     arguments = (frame(either_path, rows), ["room"], "id", "start", "end")
     assert_rows(overlapping_pairs(*arguments), pairs)
-    assert_rows(overlap_counts(*arguments), [row | {"overlaps": overlaps[row["id"]]} for row in rows])
+    counted = [row | {"overlaps": overlaps[row["id"]]} for row in rows]
+    assert_rows(overlap_counts(*arguments), counted)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(either_path):
@@ -101,8 +104,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(either_path):
 
 def test_cooccurrences(spark):
     random = Random(3)
-    baskets = [random.choices([-1, 5, 6, WIDE, WIDE + 1], k=random.randint(1, 4)) for _ in range(80)]
-    rows = [{"basket": number, "item": item} for number, items in enumerate(baskets) for item in items]
+    catalogue = [-1, 5, 6, WIDE, WIDE + 1]
+    baskets = [random.choices(catalogue, k=random.randint(1, 4)) for _ in range(80)]
+    rows = [{"basket": n, "item": item} for n, items in enumerate(baskets) for item in items]
     counts = Counter(p for b in baskets for p in combinations_with_replacement(sorted(set(b)), 2))
     expected = [{"a": a, "b": b, "baskets": count} for (a, b), count in counts.items()]
     spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
@@ -122,8 +126,9 @@ def test_seating(either_path):
         free = outset = random.randint(-3, 6) if script in scripts else 0
         seated = set()
         for move, member in script:
-            event = {"seq": len(expected), "id_horario": session, "id_usuario": member, "move": move}
-            expected.append(event | {"outset": outset, "free": free, "seated": member in seated})
+            event = {"seq": len(expected), "id_horario": session, "id_usuario": member}
+            event |= {"move": move, "outset": outset}
+            expected.append(event | {"free": free, "seated": member in seated})
             if move == RELEASE:
                 free += 1
             elif move == CLAIM and free > 0 and member not in seated:
@@ -137,7 +142,8 @@ def _random_statements(random: Random) -> tuple[list[list[tuple]], dict[int, int
     statements = []
     for _ in range(250):
         nearby = random.randrange(38)
-        sessions = random.choices([0, nearby, nearby + 1, nearby + 2], k=random.choice([1, 1, 2, 3]))
+        size = random.choice([1, 1, 2, 3])
+        sessions = random.choices([0, nearby, nearby + 1, nearby + 2], k=size)
         members = random.sample([None, None, *range(WIDE, WIDE + 40)], len(sessions))
         statements.append(list(zip(sessions, members)))
     return statements, free
@@ -150,7 +156,11 @@ def _one_long_chain() -> tuple[list[list[tuple]], dict[int, int]]:
 
 @pytest.mark.parametrize(
     ("statements", "free", "limit"),
-    [(*_random_statements(Random(5)), 10_000), (*_random_statements(Random(6)), 12), (*_one_long_chain(), 50)],
+    [
+        (*_random_statements(Random(5)), 10_000),
+        (*_random_statements(Random(6)), 12),
+        (*_one_long_chain(), 50),
+    ],
     ids=["one walk", "passes", "chain"],
 )
 def test_packing(spark, statements, free, limit):
@@ -160,7 +170,8 @@ def test_packing(spark, statements, free, limit):
         for session, member in seats:
             needed[session] += 1
             claims.append(
-                {"statement": number, "seq": len(claims), "id_horario": session, "id_usuario": member}
+                {"statement": number, "seq": len(claims)}
+                | {"id_horario": session, "id_usuario": member}
                 | {"free": free[session], "needed": needed[session], "alone": len(seats) == 1}
             )
         load = Counter(session for session, _ in taken + seats)

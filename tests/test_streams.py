@@ -47,7 +47,7 @@ def deliver(inbox: Path, number: int, table: str, rows: list[dict]) -> None:
 
 
 def run_with_a_crash(spark, source: Path, folder: Path, name: str):
-    """Stream three files, the last with late copies, and stop just after the second is published."""
+    """Stream three files, the last with late copies, and stop once the second is published."""
     job, table = STREAMS[name]
     club = Club.read(source)
     rows = club.requests() if table == REQUEST_LOG else club[table]

@@ -36,8 +36,9 @@ def club() -> Club:
 def test_a_misspelt_method_is_cash_and_a_refusal_takes_no_email(spark, club, tmp_path):
     club.add("metodos_pagos", nombre="Tarjeta")
     cash = club.add("metodos_pagos", nombre="Efectivo")
+    applicant = {"nombre": "Eva", "correo": "e@example.test", "metodo_pago": "tarjeta"}
     for plan in (9, 1, 1):
-        club.ask("alta", nombre="Eva", correo="e@example.test", id_membresia=plan, metodo_pago="tarjeta")
+        club.ask("alta", id_membresia=plan, **applicant)
 
     result = register_members(spark, club.write(tmp_path), tmp_path / "out")
     assert values_of(result, "message") == [
