@@ -23,6 +23,9 @@ def process_request_log(
 
     Returns one row per request: ``seq``, ``tipo``, the ``tabla`` it concerns, its ``outcome``, the
     ``id`` of the row that it added or removed, and the ``message`` for its caller, if any.
+
+    Bookings are handled as at the desk: one by one, whatever their ``lote``, and open to
+    cancellation from the next run on.
     """
     workflow = all_requests(threshold)
     return apply_requests(Store(spark, source, output), workflow, requests)[workflow.log]

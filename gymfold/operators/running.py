@@ -41,10 +41,6 @@ def max_of(value: Column | str) -> Total:
     return Total(value, F.max, F.greatest)
 
 
-def min_of(value: Column | str) -> Total:
-    return Total(value, F.min, F.least)
-
-
 def with_preceding(
     rows: DataFrame,
     by: Sequence[str],

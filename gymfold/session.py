@@ -14,9 +14,7 @@ MAX_PATCHES = "spark.gymfold.maxPatches"
 GROUP_LIMIT = "spark.gymfold.groupLimit"
 DEFAULT_GROUP_LIMIT = 50_000
 
-# Without this, Spark leaves a skewed join whole when splitting it would cost another shuffle.
-_ALWAYS_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -38,9 +36,24 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> None:
-    """Have Spark split every skewed join, unless the session already says otherwise."""
-    if spark.conf.get(_ALWAYS_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEWED_JOINS, "true")
+    """Fill in the settings that the jobs count on. What the session already says is respected."""
+    # Without this, Spark leaves a skewed join whole when splitting it would cost another shuffle.
+    defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    if is_local(spark):
+        defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    set_defaults(spark, defaults)
+
+
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves unset, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -49,7 +62,7 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def concurrently(

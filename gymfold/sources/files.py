@@ -29,6 +29,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gymfold.session import is_local
 from gymfold.sources.files import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -52,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     return tempfile.gettempdir()
 

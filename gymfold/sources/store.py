@@ -20,6 +20,8 @@ from gymfold.sources.versions import GENERATION, TableFiles, Version, patch
 
 Output = str | os.PathLike | None
 
+_PATCH_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Change:
@@ -49,8 +51,9 @@ class Store:
     reruns, go on from the newest version in ``output``. Without an ``output`` the job is a trial
     run, whose tables last as long as the application.
 
-    Upserts and removals are kept as patches until a table has ``max_patches`` of them, and then the
-    table is written afresh. The session's setting, if there is one, overrides that number.
+    An upsert or removal rewrites its table, unless ``max_patches`` or the session's setting allows
+    patches. A table's patches are merged when there are that many, and the table is rewritten only
+    once they have grown to a fair share of it, so the cost follows the changes and not the table.
     """
 
     def __init__(
@@ -96,10 +99,12 @@ class Store:
         self, name: str, files: TableFiles | None, change: Change, generation: int
     ) -> TableFiles:
         is_patch = change.upsert is not None or change.remove is not None
-        starts_afresh = files is None or change.replace is not None
-        if starts_afresh or (is_patch and files.patches >= self.max_patches):
-            rows = self._whole_table(files, change)
-            return replace(TableFiles.of(rows.schema, self._save(name, rows)), key=change.key)
+        if files is None or change.replace is not None or (is_patch and not self.max_patches):
+            return self._rewrite(name, files, change)
+        if is_patch and files.patches >= self.max_patches:
+            if self._size(files.updates + files.removals) > _PATCH_SHARE * self._size(files.rows):
+                return self._rewrite(name, files, change)
+            files = self._merge_patches(name, files)
         if change.append is not None:
             files = replace(files, rows=[*files.rows, self._save(name, change.append)])
         if change.upsert is not None:
@@ -109,7 +114,7 @@ class Store:
             files = replace(files, removals=[*files.removals, self._save(name, change.remove)])
         return files
 
-    def _whole_table(self, files: TableFiles | None, change: Change) -> DataFrame:
+    def _rewrite(self, name: str, files: TableFiles | None, change: Change) -> TableFiles:
         if change.replace is not None:
             rows = change.replace
         elif files is not None:
@@ -118,7 +123,18 @@ class Store:
             rows = (change.append if change.append is not None else change.upsert).limit(0)
         if change.append is not None:
             rows = rows.unionByName(change.append)
-        return patch(rows, change.key, change.upsert, change.remove)
+        rows = patch(rows, change.key, change.upsert, change.remove)
+        return replace(TableFiles.of(rows.schema, self._save(name, rows)), key=change.key)
+
+    def _merge_patches(self, name: str, files: TableFiles) -> TableFiles:
+        updates, removals = (
+            [] if rows is None else [self._save(name, rows)]
+            for rows in (files.updated_rows(self.spark), files.removed_keys(self.spark))
+        )
+        return replace(files, updates=updates, removals=removals)
+
+    def _size(self, paths: list[str]) -> int:
+        return sum(SharedPath(self.spark, path).size() for path in paths)
 
     def _save(self, name: str, rows: DataFrame) -> str:
         path = f"{self.folder}/{name}/{uuid4().hex}"

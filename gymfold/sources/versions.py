@@ -48,19 +48,26 @@ class TableFiles:
         return len(self.updates) + len(self.removals)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        updated = removed = None
-        if self.updates:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(GENERATION))
-            updated = (
-                spark.read.schema(f"{self.ddl}, {GENERATION} int")
-                .parquet(*self.updates)
-                .withColumn(GENERATION, F.row_number().over(newest_first))
-                .where(F.col(GENERATION) == 1)
-                .drop(GENERATION)
-            )
-        if self.removals:
-            removed = spark.read.schema(self.ddl).parquet(*self.removals)
-        return patch(spark.read.schema(self.ddl).parquet(*self.rows), self.key, updated, removed)
+        rows = spark.read.schema(self.ddl).parquet(*self.rows)
+        return patch(rows, self.key, self.updated_rows(spark), self.removed_keys(spark))
+
+    def updated_rows(self, spark: SparkSession) -> DataFrame | None:
+        """The newest update of each key, with its generation."""
+        if not self.updates:
+            return None
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(GENERATION))
+        return (
+            spark.read.schema(f"{self.ddl}, {GENERATION} int")
+            .parquet(*self.updates)
+            .withColumn("_rank", F.row_number().over(newest_first))
+            .where("_rank = 1")
+            .drop("_rank")
+        )
+
+    def removed_keys(self, spark: SparkSession) -> DataFrame | None:
+        if not self.removals:
+            return None
+        return spark.read.schema(self.ddl).parquet(*self.removals).select(*self.key)
 
 
 def patch(
@@ -69,7 +76,7 @@ def patch(
     """Upsert ``updated`` into ``rows`` by ``key``, then take out the keys in ``removed``."""
     columns = rows.columns
     if updated is not None:
-        rows = rows.join(updated, key, "left_anti").unionByName(updated)
+        rows = rows.join(updated, key, "left_anti").unionByName(updated.select(*columns))
     if removed is not None:
         rows = rows.join(removed, key, "left_anti")
     return rows.select(*columns)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gymfold.session import set_defaults
 from gymfold.sources.database import Database
 from gymfold.sources.files import SharedPath
 from gymfold.sources.scratch import stage, staging_scope
@@ -103,11 +104,9 @@ def _own_files(db: Database, table: str) -> str:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started here off the heap, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+    filled_in = set_defaults(spark, _STATE_ON_DISK)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled_in:
             spark.conf.unset(name)

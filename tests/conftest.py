@@ -10,22 +10,25 @@ from gymfold.sources.scratch import CHECKPOINT_DIR
 from tests.support.club import Club
 from tests.support.scenarios import unruly_club
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving time, on which no result may depend.
+    "spark.sql.session.timeZone": "America/Santiago",
+    # The rest makes thousands of tiny queries cheaper.
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        **{
-            "spark.driver.memory": "6g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.retainedExecutions": "20",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving time, on which no result may depend.
-            "spark.sql.session.timeZone": "America/Santiago",
-        },
-    )
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = build_session("local[*]", **SETTINGS, **warehouse)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

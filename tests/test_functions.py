@@ -46,7 +46,8 @@ def evaluate(spark, expression, inputs: list, kind: str = "string") -> list:
         (
             PAYMENTS["fecha_pago"],
             {
-                "2025-06-01": datetime(2025, 6, 1), "2024-09-08 00:30:05": datetime(2024, 9, 8, 0, 30, 5)
+                "2025-06-01": datetime(2025, 6, 1),
+                "2024-09-08 00:30:05": datetime(2024, 9, 8, 0, 30, 5),
             },
             ["2025-06-01 24:00:00", "2025-06-01 10:00", "2025-06-01T10:00:00", "2025-06-31"],
         ),

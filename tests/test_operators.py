@@ -16,7 +16,7 @@ from gymfold.operators.cooccurrence import cooccurrences
 from gymfold.operators.intervals import overlap_counts, overlapping_pairs
 from gymfold.operators.numbering import with_serial
 from gymfold.operators.packing import grant_statements
-from gymfold.operators.running import count_of, max_of, min_of, sum_of, with_preceding
+from gymfold.operators.running import count_of, max_of, sum_of, with_preceding
 from gymfold.operators.seating import CLAIM, NOTHING, RELEASE, seat_in_order
 from gymfold.session import GROUP_LIMIT
 from tests.support.compare import assert_rows, rows_of
@@ -44,8 +44,7 @@ def test_running_totals(either_path):
         groups[key].append(
             {"name": key[0], "part": key[1], "at": moment, "id": WIDE + number}
             | {"value": random.choice([None, *range(-5, number)]), "earlier": len(groups[key])}
-            | {"sum": sum(values), "low": min(values, default=None)}
-            | {"high": max(values, default=None)}
+            | {"sum": sum(values), "high": max(values, default=None)}
         )
     expected = [row for rows in groups.values() for row in rows]
     totals = with_preceding(
@@ -54,7 +53,6 @@ def test_running_totals(either_path):
         ["at", "id"],
         earlier=count_of(),
         sum=sum_of("value"),
-        low=min_of("value"),
         high=max_of("value"),
     )
     assert_rows(totals.drop("at"), expected)
