@@ -12,6 +12,7 @@ from gymfold.sources.scratch import stage
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
+_MAX_SERIAL = 2**63 - 1
 
 
 def with_serial(
@@ -35,6 +36,8 @@ def with_serial(
 
     # At most one count per shuffle partition.
     sizes = dict(placed.where("_numbered").groupBy(partition).count().collect())
+    if after + sum(sizes.values()) > _MAX_SERIAL:
+        raise OverflowError(f"The numbers after {after} don't fit into 64 bits.")
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after + 1)
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), partition)
     serial = F.when(F.col("_numbered"), start + index)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gymfold.operators.skew import find_hot_groups
+from gymfold.sources.scratch import stage
 
 _SLICE = "_slice"
 
@@ -51,15 +52,19 @@ def with_preceding(
 ) -> DataFrame:
     """Add one column per total, taken over the rows that precede each row in its group.
 
-    ``order`` must not tie within a group. A null in ``by`` is a key like any other. Looking for hot
-    groups reads ``rows`` once more; where that is dear, pass as ``shaped_like`` a cheaper frame
-    with the same ``by`` and ``order`` values, such as the table that ``rows`` was made from.
+    ``order`` must not tie within a group. A null in ``by`` is a key like any other.
+
+    ``rows`` is read several times. If it takes a shuffle to compute, pass as ``shaped_like`` a
+    cheap frame with the same ``by`` and ``order`` values, such as the table that it was made from.
+    Hot groups are then looked for there, and ``rows`` is computed only once.
     """
     hot = find_hot_groups(rows if shaped_like is None else shaped_like, by)
     if not hot:
         return rows.withColumns(_totals_over(_preceding(by, order), totals, lambda _: F.lit(None)))
 
     sliced = hot.with_slice(rows, order, _SLICE)
+    if shaped_like is not None:
+        sliced = stage(sliced)
     keys = [*by, _SLICE]
     earlier_slices = _preceding(by, [_SLICE])
     # Safe to broadcast: one row per hot group and one per cut, and both have a fixed bound.

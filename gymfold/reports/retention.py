@@ -135,9 +135,7 @@ def plan_changes(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     subscriptions = db["usuarios_membresias"]
     known = subscriptions.join(db.keyed("membresias", "id_membresia"), "id_membresia", "left_semi")
-    moves = with_previous(
-        known, ["id_usuario"], ["fecha_inicio", "id"], "id_membresia", shaped_like=subscriptions
-    )
+    moves = with_previous(known, ["id_usuario"], ["fecha_inicio", "id"], "id_membresia")
     moves_from_plan = F.sum("cambios").over(Window.partitionBy("id_desde"))
     return (
         moves.where(F.isnotnull("previous"))

@@ -1,6 +1,6 @@
 """The tables of a chain of fitness clubs: their columns, types and declared rules.
 
-Table and column names are Spanish because they are the data contract. Parquet enforces none of the
+Table and column names are Spanish, as they are in the clubs' own data. Parquet enforces none of the
 rules, so they are stated here once and enforced by the load, the write jobs and the checks.
 """
 

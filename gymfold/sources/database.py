@@ -28,7 +28,9 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        if name in schema.LOOKUPS and name not in self.version.tables:
+        if name not in self:
+            raise KeyError(f"No table {name} in {self.folder}, only {sorted(self.version.tables)}.")
+        if name not in self.version.tables:
             return inline_lookup(self.spark, name)
         # Opening a table lists its files, which is slow for a large one.
         if name not in self._opened:

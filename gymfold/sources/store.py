@@ -143,10 +143,10 @@ class Store:
 
 
 def _last_id(base: Database, name: str, change: Change) -> int | None:
-    """The mark to keep for a stored table, which spares later jobs a scan for its highest id."""
+    """The highest id so far, even if its row is removed or quarantined by this change."""
     if name not in TABLES:
         return None
-    if change.append is None and change.remove is None:
+    if change.replace is None and change.append is None and change.remove is None:
         return base.version.tables[name].last_id
     before = base.last_id(name)
     return before if change.append is None else max(before, highest_id(change.append, before))

@@ -16,7 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/Santiago",
     # The rest makes thousands of tiny queries cheaper.
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -57,6 +57,13 @@ def test_slices_are_spread_even_if_the_rows_arrive_partitioned_by_key(skewed):
     assert largest_share(with_position(skewed.repartition("key"), ["key"], ["seq"], "n")) < 0.1
 
 
+def test_a_costly_input_is_not_joined_again_for_its_hot_rows_alone(skewed):
+    """Such a join would have a single key, and Spark may run all of it in one task."""
+    joined = lookup(skewed, skewed.groupBy("key").count(), "key")
+    plan = final_plan(with_position(joined, ["key"], ["seq"], "position", shaped_like=skewed))
+    assert plan.count("Join") == 1
+
+
 def scans(spark, report, source) -> dict[str, str]:
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
     lines = re.finditer(r"FileScan.*/(\w+)\.parquet.*", final_plan(report(session, source)))

@@ -70,6 +70,11 @@ def test_serial_numbers_run_on_across_partitions(spark):
     assert_rows(numbered, expected)
 
 
+def test_serial_numbers_never_wrap_around(spark):
+    with pytest.raises(OverflowError):
+        with_serial(spark.range(2), "serial", order=["id"], where=F.lit(True), after=2**63 - 2)
+
+
 def test_overlaps(either_path):
     random, rows = Random(2), []
     for number in range(150):
