@@ -54,6 +54,7 @@ class Store:
     An upsert or removal rewrites its table, unless ``max_patches`` or the session's setting allows
     patches. A table's patches are merged when there are that many, and the table is rewritten only
     once they have grown to a fair share of it, so the cost follows the changes and not the table.
+    Small appends are then merged at the same pace.
     """
 
     def __init__(
@@ -107,6 +108,8 @@ class Store:
             files = self._merge_patches(name, files)
         if change.append is not None:
             files = replace(files, rows=[*files.rows, self._save(name, change.append)])
+            if 0 < self.max_patches < len(files.rows):
+                files = self._merge_small_appends(name, files)
         if change.upsert is not None:
             stamped = change.upsert.withColumn(GENERATION, F.lit(generation))
             files = replace(files, updates=[*files.updates, self._save(name, stamped)])
@@ -133,6 +136,15 @@ class Store:
         )
         return replace(files, updates=updates, removals=removals)
 
+    def _merge_small_appends(self, name: str, files: TableFiles) -> TableFiles:
+        """Merge the newest folders, leaving alone those that outweigh all that came after them."""
+        sizes = [self._size([path]) for path in files.rows]
+        for first, size in enumerate(sizes):
+            if size <= sum(sizes[first + 1 :]):
+                newest = self.spark.read.schema(files.ddl).parquet(*files.rows[first:])
+                return replace(files, rows=[*files.rows[:first], self._save(name, newest)])
+        return files
+
     def _size(self, paths: list[str]) -> int:
         return sum(SharedPath(self.spark, path).size() for path in paths)
 
