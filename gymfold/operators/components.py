@@ -8,31 +8,32 @@ passes than a chain of a thousand. No step gathers a node's neighbours, so hubs
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.operators.joins import lookup
-from gymfold.session import group_limit
 from gymfold.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges ``a``, ``b`` with one node of their ``component``.
+    """Label each ``node`` of the undirected edges ``a``, ``b`` with its ``component``.
 
-    A node that is linked only to itself gets no row.
+    A component is known by its lowest node. A node that is linked only to itself gets no row.
     """
-    limit = group_limit(edges.sparkSession)
     edges = _tidy(edges)
     merges: list[DataFrame] = []
-    while edges.count() > limit:
+    while not edges.isEmpty():
         merges.append(_merge_into_neighbours(edges, seed=len(merges)))
         edges = _tidy(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]))
+    if not merges:
+        return edges.toDF("node", "component")
 
-    labels = _label_small_graph(edges)
+    labels = merges.pop()
     for merged in reversed(merges):
         labels = relabel(merged, "component", labels)
-    return stage(labels)
+    labels = stage(labels) if merges else labels
+    lowest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return stage(relabel(labels, "component", lowest))
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -49,29 +50,11 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = F.array("a", "b")
+    # The first pass goes by the nodes themselves, which settles a star around its lowest at once.
+    priority = F.xxhash64("near", F.lit(seed)) if seed else F.col("near")
     return stage(
         edges.withColumn("node", F.explode(ends))
         .select("node", F.explode(ends).alias("near"))
         .groupBy("node")
-        .agg(F.min_by("near", F.xxhash64("near", F.lit(seed))).alias("component"))
+        .agg(F.min_by("near", priority).alias("component"))
     )
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Finish with union-find, once the edges have been counted and found to fit one task."""
-
-    # Nested, so that it travels to the executors by value and they need not have the package.
-    def union_find(graph: pa.Table) -> pa.Table:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(graph["a"].to_numpy().tolist(), graph["b"].to_numpy().tolist()):
-            parent[root(a)] = root(b)
-        return pa.table({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.groupBy().applyInArrow(union_find, "node long, component long")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gymfold.operators.skew import find_hot_groups
+from gymfold.session import shuffle_partitions
+
+_SALT = "_salt"
+_SALTS_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` in such a way that Spark can split a hot key of ``rows``.
@@ -21,6 +27,32 @@ def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> Da
     return rows.join(table.withColumns(restated), list(on), how).withColumns(restated)
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *on: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    shaped_like: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, but a key with more rows than the group limit is spread over all tasks.
+
+    Spark judges skew by compressed bytes, and so overlooks a key whose rows look alike. Here hot
+    keys are found by row count. Their rows are salted by the columns ``spread_by``, which should
+    vary within a key, and their rows in ``table`` are repeated once per salt.
+
+    Hot keys are looked for in ``shaped_like``, if given: a cheaper frame with the same keys.
+    """
+    hot = find_hot_groups(rows if shaped_like is None else shaped_like, on)
+    if not hot:
+        return lookup(rows, table, *on, how=how)
+    salts = F.when(hot.contain_row(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salts = salts.otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, *on, _SALT, how=how).drop(_SALT)
+
+
 def named_in(table: DataFrame, rows: DataFrame, *on: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``rows``.
 

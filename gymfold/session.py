@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_PATCHES = "spark.gymfold.maxPatches"
 GROUP_LIMIT = "spark.gymfold.groupLimit"
 DEFAULT_GROUP_LIMIT = 50_000
@@ -52,6 +55,31 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def defaults_within(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset, until the block ends."""
+    applied = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach.
+
+    A cluster must name one. A session on a single machine that names none is given one.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return named
+    if not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gymfold-"))
+    return context.getCheckpointDir()
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

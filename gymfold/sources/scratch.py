@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import lru_cache
+from contextvars import ContextVar, copy_context
+from functools import lru_cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gymfold.session import is_local
+from gymfold.session import defaults_within, shared_folder
 from gymfold.sources.files import ScratchFolder
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("staging_scope", default=None)
 
@@ -26,7 +25,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     steps prune its columns and plan their joins from its real size.
     """
     spark = spark or rows.sparkSession
-    folder = _scope.get() or _application_folder(spark, _shared_folder(spark))
+    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
     path = f"{folder}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -35,7 +34,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within the block as it ends, instead of with the application."""
-    folder = ScratchFolder(spark, _shared_folder(spark))
+    folder = ScratchFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
         yield
@@ -44,18 +43,21 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, whose contents last as long as the application."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step over a DataFrame run at once, and leave nothing on disk but its staged result."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        caller, spark = copy_context(), rows.sparkSession
+        with staging_scope(spark), defaults_within(spark, _DROP_SHUFFLE_FILES):
+            return caller.run(stage, step(rows, *args, **options))
 
+    return run
 
-def _shared_folder(spark: SparkSession) -> str:
-    named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if not is_local(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    return tempfile.gettempdir()
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose contents last as long as the application."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 @lru_cache(maxsize=8)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymfold.session import set_defaults
+from gymfold.session import defaults_within
 from gymfold.sources.database import Database
 from gymfold.sources.files import SharedPath
 from gymfold.sources.scratch import stage, staging_scope
@@ -63,7 +62,7 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
         checkpoint = f"{store.folder}/_streams/{table}"
-        with _state_on_disk(store.spark):
+        with defaults_within(store.spark, _STATE_ON_DISK):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
@@ -99,14 +98,3 @@ def _own_files(db: Database, table: str) -> str:
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     folder, _, name = path.rpartition("/")
     return f"{folder}/{{{name}}}"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here off the heap, unless the session says otherwise."""
-    filled_in = set_defaults(spark, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        for name in filled_in:
-            spark.conf.unset(name)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from gymfold import build_session
-from gymfold.sources.scratch import CHECKPOINT_DIR
+from gymfold.session import CHECKPOINT_DIR
 from tests.support.club import Club
 from tests.support.scenarios import unruly_club
 
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
