@@ -34,8 +34,8 @@ def scan_licenses(
 
     ``licenses`` lists those that the whole ``text`` grants, each once, in order of appearance. A
     reservation of all rights is listed only if nothing is granted. ``category`` is the most
-    restrictive of theirs; without any it is ``unknown`` if some sentence speaks of licensing in
-    words that aren't known, or else ``none``. ``sentence_ids`` is the evidence.
+    restrictive of theirs. ``sentence_ids`` lists the legal sentences found. If there are some but
+    no rule matches them, the category is ``unknown``, and without any it is ``none``.
 
     A null or empty text has category ``none``. Repeated rows each get a row, and input columns
     with the three names are replaced.
@@ -55,12 +55,13 @@ def scan_licenses(
     grants = F.filter("found", lambda name: rank_of[name] != CATEGORIES.index(PROPRIETARY))
     licenses = F.when(F.size(grants) > 0, grants).otherwise(F.col("found"))
     strictest = F.array_max(F.transform(licenses, lambda name: rank_of[name]))
-    unmatched = F.when(F.array_contains("ids", UNKNOWN), "unknown").otherwise("none")
+    evidence = F.array_remove("ids", _PROSE)
+    unmatched = F.when(F.size(evidence) > 0, "unknown").otherwise("none")
     return scanned.select(
         "row.*",
         licenses.alias("licenses"),
         F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), unmatched).alias("category"),
-        F.array_remove("ids", _PROSE).alias("sentence_ids"),
+        evidence.alias("sentence_ids"),
     )
 
 
