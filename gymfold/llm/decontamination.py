@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from gymfold.llm.corpus import map_texts
 from gymfold.llm.ragged import Ragged
+from gymfold.llm.summaries import bit_filter
 from gymfold.llm.words import ALPHANUMERIC, Words, gram_hashes, mix, split_words
 from gymfold.operators.joins import salted_lookup
 from gymfold.sources.scratch import self_contained, stage
 
 _MARKS = "marks array<struct<fingerprint: long, span: long, at: long, context: array<string>>>"
 _FILTER_WORDS_PER_MARK = 64
-_MAX_FILTER_WORDS = 1 << 22
 
 
 @self_contained
@@ -53,7 +53,8 @@ def find_contamination(
     wanted = stage(marked_items.select("item_id", F.inline("marks")).drop("at").distinct())
     # There are at most as many different spans as a window has words.
     spans = wanted.agg(F.collect_set("span")).head()[0]
-    bits = _bit_filter(wanted)
+    summary, _ = bit_filter(wanted, F.col("fingerprint"), _FILTER_WORDS_PER_MARK)
+    bits = summary.toArrow()["values"][0].values.to_numpy()
 
     def mark(texts: pa.StringArray) -> list[pa.Array | np.ndarray]:
         return winnower.mark_documents(texts, spans or [window], bits)
@@ -128,18 +129,6 @@ class _Winnower:
         return pa.ListArray.from_arrays(np.searchsorted(places, bounds).astype(np.int32), structs)
 
 
-def _bit_filter(wanted: DataFrame) -> np.ndarray:
-    size = min(_MAX_FILTER_WORDS, 1 + _FILTER_WORDS_PER_MARK * wanted.count())
-    filled = (
-        wanted.groupBy(F.pmod(F.shiftright("fingerprint", 6), F.lit(size)).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, CAST(fingerprint & 63 AS INT)))").alias("bits"))
-        .toArrow()
-    )
-    bits = np.zeros(size, np.int64)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bits
-
-
 def _extend_matches(marks: DataFrame, wanted: DataFrame, winnower: _Winnower) -> DataFrame:
     def agreeing(places: Sequence[int]) -> Column:
         equal = [F.get("context", at) == F.get("item_context", at) for at in places]

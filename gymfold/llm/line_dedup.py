@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from gymfold.llm import prefix_filter
 from gymfold.llm.corpus import columns_except
 from gymfold.llm.prefix_filter import as_other, candidate_pairs, may_be_similar, similar_pairs
-from gymfold.session import group_limit
+from gymfold.llm.summaries import as_array, sieved
+from gymfold.operators.constraints import any_of
+from gymfold.session import defaults_within, group_limit
 from gymfold.sources.scratch import self_contained, stage
 
-_PAGE_BITS = 12
-_MAX_SLOT_BITS = 24
+_MIN_SLOT_BITS, _MAX_SLOT_BITS = 12, 24
+_LEVEL = 1 << 33
 _SAMPLE_LINES = 16
+_WRITE_HASHES_PLAINLY = {"parquet.enable.dictionary": "false"}
 _COUNTS = ("n_lines", "n_removed")
 
 
@@ -63,23 +66,22 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 @self_contained
 def _original_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Each ``document`` with the numbers of the non-blank lines that are ``kept``."""
-    hashes = F.transform(_tokens(), lambda token: F.hash(token))
-    firsts = _lines(docs).groupBy("line").agg(F.min("place").alias("place"))
-    hashed = prefix_filter.with_parity(firsts.select("place", hashes.alias("hashes")), "hashes")
-    lines = stage(hashed.withColumn("id", F.monotonically_increasing_id()))
+    with defaults_within(docs.sparkSession, _WRITE_HASHES_PLAINLY):
+        lines = stage(_distinct_lines(docs))
     places = lines.select("id", "place")
+    entries = stage(_contested(_entries(lines, percent), percent).join(places, "id", "left"))
+    suspects = stage(entries.select("id", "place").distinct())
+    spelt = suspects.join(sieved(_lines(docs), suspects, "place"), "place").distinct()
+    sets = stage(spelt.select("id", F.col("line").alias("tokens")))
 
-    entries = stage(_contested(_entries(lines, percent), percent).join(places, "id"))
-    suspects = entries.select("id", "place").distinct().join(_lines(docs), "place").distinct()
-    sets = stage(suspects.select("id", _tokens().alias("tokens")))
+    def verified(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs, sets, percent, _tokens).select("id")
 
     earlier = F.col("other_place") < F.col("place")
-    likeliest = _likeliest_matches(entries, earlier & may_be_similar(percent))
-    matched = stage(similar_pairs(likeliest, sets, percent).select("id"))
+    matched = stage(verified(_likeliest_matches(entries, earlier & may_be_similar(percent))))
     candidates = candidate_pairs(entries.join(matched, "id", "anti"), entries, earlier, percent)
-    repeated = matched.union(similar_pairs(candidates, sets, percent).select("id"))
     return (
-        places.join(repeated, "id", "anti")
+        places.join(matched.union(verified(candidates)), "id", "anti")
         .groupBy(F.col("place.document").alias("document"))
         .agg(F.collect_list("place.number").alias("kept"))
     )
@@ -93,8 +95,11 @@ def _has_token(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _tokens() -> Column:
-    return F.array_except(F.split("line", r"\s"), F.array(F.lit("")))
+def _tokens(line: Column) -> Column:
+    # Splitting at plain spaces needs no regular expression, and takes half the time.
+    other_space = any_of(line.contains(space) for space in "\t\v\f\r")
+    words = F.when(other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    return F.array_except(words, F.array(F.lit("")))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -106,26 +111,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    firsts = _lines(docs).groupBy("line").agg(F.min("place").alias("place"))
+    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
+    hashed = prefix_filter.with_parity(firsts.select("place", hashes.alias("hashes")), "hashes")
+    return hashed.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("hashes")})
+
+
 def _entries(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line's rarest tokens, with ``lines``, an upper bound on the lines that hold the token."""
-    slots = 1 << min(max(lines.count().bit_length(), _PAGE_BITS), _MAX_SLOT_BITS)
+    """Each line's rarest tokens. A ``token`` is a hash, with its frequency level in the high bits."""
+    slots = 1 << min(max(lines.count().bit_length() - 1, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
 
     def by_rarity(token: Column) -> Column:
-        level = F.coalesce(F.get("levels", token.bitwiseAND(slots - 1)), F.lit(0).cast("byte"))
-        return F.shiftleft(level.cast("long"), 33) + token
+        return F.get("levels", token.bitwiseAND(slots - 1)) * _LEVEL + token
 
     ordered = F.sort_array(F.transform("hashes", by_rarity))
     described = ["id", "size", *prefix_filter.PARITY]
-    level = F.shiftright(F.col("token") + (1 << 31), 33)
     return (
-        lines.withColumns({"size": F.size("hashes"), "levels": _frequency_levels(lines, slots)})
+        lines.withColumn("levels", _frequency_levels(lines, slots))
         .withColumn("prefix", F.slice(ordered, 1, prefix_filter.prefix_length(percent)))
         .select(*described, F.posexplode_outer("prefix").alias("position", "token"))
         .select("token", *described, prefix_filter.reach(percent))
-        .withColumn("lines", F.pow(2.0, level / 2))
     )
 
 
+def _lines_with_token() -> Column:
+    """An upper bound on the number of lines that hold an entry's token."""
+    return F.pow(2.0, F.rint(F.col("token") / _LEVEL) / 2)
+
+
 def _frequency_levels(lines: DataFrame, slots: int) -> Column:
     """One byte per hash slot: twice the logarithm of the number of lines with a token in it.
 
@@ -133,30 +147,23 @@ def _frequency_levels(lines: DataFrame, slots: int) -> Column:
     more common than they are, which does no harm, as the join is exact under any fixed order.
     """
     tokens = lines.select(F.explode("hashes").alias("token"))
-    used = tokens.select(F.col("token").bitwiseAND(slots - 1).alias("slot"))
-    every = lines.sparkSession.range(slots).select(F.col("id").cast("int"))
-    levels = used.union(every).groupBy("slot").agg(F.ceil(2 * F.log2(F.count("*"))).alias("level"))
-    in_page = F.sort_array(F.collect_list(F.col("slot").cast("long") * 128 + F.col("level")))
-    pages = levels.groupBy(F.shiftright("slot", _PAGE_BITS).alias("page")).agg(
-        F.transform(in_page, lambda packed: (packed % 128).cast("byte")).alias("levels")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("page", "levels")))
-    return pages.agg(F.flatten(in_order["levels"])).scalar()
+    uses = tokens.select(F.col("token").bitwiseAND(slots - 1).alias("slot"), F.lit(1).alias("value"))
+    return as_array(uses, slots, F.ceil(2 * F.log2(F.sum("value") + 1)).cast("byte")).scalar()
 
 
 def _contested(entries: DataFrame, percent: int) -> DataFrame:
     """Drop entries that have no candidate. Those of a token too common for one task all stay."""
-    is_common = F.col("lines") > group_limit(entries.sparkSession)
-    keyed = entries.withColumn("alone", F.when(is_common, F.col("id")).otherwise(-1))
-    others = as_other(keyed)
-    same_key = F.expr("token = other_token AND alone = other_alone")
-    contested = may_be_similar(percent) & F.expr("id != other_id OR alone >= 0")
-    return keyed.join(others, same_key & contested, "left_semi").drop("alone")
+    is_common = _lines_with_token() > group_limit(entries.sparkSession)
+    keyed = entries.withColumn("key", F.when(is_common, -F.col("id")).otherwise(F.col("token")))
+    # As both sides need the same columns under the same names, they are shuffled only once.
+    rivals = may_be_similar(percent, "a.", "b.") & F.expr("a.id != b.id")
+    stays = F.expr("a.key = b.key") & (rivals | F.expr("b.key != b.token"))
+    return keyed.alias("a").join(keyed.alias("b"), stays, "semi").drop("key")
 
 
 def _likeliest_matches(entries: DataFrame, wanted: Column) -> DataFrame:
     """Deal each token's entries into small samples, and pair a line with the closest that it meets."""
-    samples = F.ceil(F.col("lines") / _SAMPLE_LINES)
+    samples = F.ceil(_lines_with_token() / _SAMPLE_LINES)
     dealt = entries.withColumn("sample", F.pmod(F.xxhash64("id", "token"), samples))
     closest = F.min_by("other_id", prefix_filter.least_difference())
     met = dealt.join(as_other(dealt, "token", "sample"), ["token", "sample"]).where(wanted)

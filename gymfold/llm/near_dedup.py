@@ -146,7 +146,8 @@ def _divided_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _links_between_parts(sides: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    described = prefix_filter.with_parity(sets.join(sides, "id"), "tokens")
+    halved = "transform(tokens, token -> INT(shiftright(token, 32)))"
+    described = prefix_filter.with_parity(sets.join(sides, "id"), halved)
     tokens = described.withColumn("size", F.size("tokens")).select(
         "id", "side", "size", *prefix_filter.PARITY, F.explode_outer("tokens").alias("token")
     )

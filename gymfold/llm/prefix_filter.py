@@ -11,6 +11,8 @@ parity bits, and its ``reach``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,17 @@ def check_percent(percent: int) -> None:
 
 
 def with_parity(sets: DataFrame, hashes: str) -> DataFrame:
-    """Add 128 bits of which each token flips one: sets differ in at least as many tokens as bits."""
+    """Add 128 bits, of which each of the 32-bit ``hashes`` flips one.
+
+    Two sets differ in at least as many tokens as bits.
+    """
 
-    def flip(bits: Column, token: Column, chosen: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", chosen.cast("long"), token.cast("int")))
+    def parity(flips: str) -> Column:
+        return F.expr(f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ shiftleft({flips}, hash))")
 
-    none, (low, high) = F.lit(0).cast("long"), PARITY
-    either = F.aggregate(hashes, none, lambda bits, token: flip(bits, token % 64, F.lit(1)))
-    negative = F.aggregate(hashes, none, lambda bits, token: flip(bits, token % 64, token < 0))
-    return sets.withColumn(low, negative).withColumn(high, either.bitwiseXOR(F.col(low)))
+    low, high = PARITY
+    of_negatives = sets.withColumn(low, parity("BIGINT(hash < 0)"))
+    return of_negatives.withColumn(high, parity("1L").bitwiseXOR(F.col(low)))
 
 
 def prefix_length(percent: int) -> Column:
@@ -54,16 +58,15 @@ def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
-def least_difference() -> Column:
-    low, high = (F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other_{bits}"))) for bits in PARITY)
-    return low + high
+def least_difference(own: str = "", other: str = "other_") -> Column:
+    return F.expr(" + ".join(f"bit_count({own}{bits} ^ {other}{bits})" for bits in PARITY))
 
 
-def may_be_similar(percent: int) -> Column:
-    """Whether an entry and an ``other_`` entry of the same token pass all filters."""
-    slack = F.expr(f"{100 - percent}L * (size + other_size)")
-    within_reach = F.expr("other_size <= reach AND size <= other_reach")
-    return within_reach & (least_difference() * (100 + percent) <= slack)
+def may_be_similar(percent: int, own: str = "", other: str = "other_") -> Column:
+    """Whether two entries of one token, whose columns have these prefixes, pass all filters."""
+    slack = F.expr(f"{100 - percent}L * ({own}size + {other}size)")
+    within_reach = F.expr(f"{other}size <= {own}reach AND {own}size <= {other}reach")
+    return within_reach & (least_difference(own, other) * (100 + percent) <= slack)
 
 
 def candidate_pairs(
@@ -91,9 +94,20 @@ def candidate_pairs(
     return met.where(may_be_similar(percent) & wanted).select("id", "other_id").distinct()
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs whose full sets of distinct ``tokens`` are similar, with both sets' columns."""
+def similar_pairs(
+    pairs: DataFrame, sets: DataFrame, percent: int, unpack: Callable[[Column], Column] = F.lit
+) -> DataFrame:
+    """Keep the pairs whose full sets are similar, with the other columns of both sets.
+
+    A set's ``tokens`` are an array without repeats, or something that ``unpack`` turns into one.
+    """
     both = lookup(pairs, as_other(sets), "other_id", how="inner").join(sets, "id")
-    shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    total = F.size("tokens").cast("long") + F.size("other_tokens")
-    return both.where(shared * (100 + percent) >= total * percent).drop("tokens", "other_tokens")
+
+    def is_similar(pair: Column) -> Column:
+        shared = F.size(F.array_intersect(pair.one, pair.other)).cast("long")
+        total = F.size(pair.one).cast("long") + F.size(pair.other)
+        return shared * (100 + percent) >= total * percent
+
+    # As the argument of a lambda, each set is unpacked only once.
+    pair = F.struct(unpack(F.col("tokens")).alias("one"), unpack(F.col("other_tokens")).alias("other"))
+    return both.where(F.exists(F.array(pair), is_similar)).drop("tokens", "other_tokens")
