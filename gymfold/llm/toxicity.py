@@ -24,13 +24,14 @@ from gymfold.llm.ragged import Ragged
 from gymfold.llm.words import ALPHANUMERIC, folded, mix, split_words
 from gymfold.sources.scratch import stage, staging_scope
 
-_STEM_BYTES = 6
-# The value of the G statistic that chance exceeds once in a thousand terms.
-_SIGNIFICANT = 10.83
-_STEPS = 1500
+_STEM_BYTES = 5
+# The value of the G statistic that chance exceeds once in a hundred terms.
+_SIGNIFICANT = 6.63
+_STEPS = 1000
 _BATCH = 256
 _RATE = 0.1
-_WEIGHT_PENALTY = 0.3
+_DROPOUT = 0.15
+_WEIGHT_PENALTY = 0.15
 _FACTOR_PENALTY = 0.5
 
 
@@ -66,7 +67,7 @@ def train_toxicity(
     *,
     label: str = "toxic",
     max_examples: int = 50_000,
-    max_markers: int = 4096,
+    max_markers: int = 2048,
     context_terms: int = 256,
     rank: int = 8,
 ) -> ToxicityModel:
@@ -151,7 +152,11 @@ def _deviance(observed: Column, expected: Column) -> Column:
 def _fit(
     terms: np.ndarray, markers: int, rank: int, present: Ragged, labels: np.ndarray
 ) -> ToxicityModel:
-    """Minimise the log loss by Adam. An L1 penalty silences terms that lean only by chance."""
+    """Minimise the log loss by Adam.
+
+    An L1 penalty silences terms that lean only by chance. Terms are also hidden at random, so that
+    a text is still caught when some of its insults are new to the model.
+    """
     random, count = np.random.default_rng(0), len(labels)
     bias = np.log([(labels.sum() + 0.1) / (count - labels.sum() + 0.9)], dtype=np.float32)
     weights = np.zeros(len(terms), np.float32)
@@ -160,7 +165,8 @@ def _fit(
     states = [(part, np.zeros_like(part), np.zeros_like(part)) for part in (bias, weights, factors)]
     for step in range(1, _STEPS if count else 0):
         rows = random.choice(count, min(count, _BATCH), replace=False)
-        inputs = model.inputs(present.take(rows))
+        batch = present.take(rows)
+        inputs = model.inputs(batch.where(random.random(len(batch.values)) >= _DROPOUT))
         errors = (sigmoid(model.margins(inputs)) - labels[rows]) / len(rows)
         pulls = inputs.T @ (errors[:, None] * (inputs @ factors))
         gradients = (
