@@ -50,4 +50,4 @@ def replay_booking_desk(
     spark: SparkSession, source: Source, output: Output = None, *, requests: Requests = None
 ) -> DataFrame:
     """Apply bookings and cancellations together, so that a freed seat goes to the next request."""
-    return apply_requests(Store(spark, source, output), DESK, requests)[DESK.log]
+    return apply_requests(Store(spark, source, output), DESK, requests)[DESK.log].drop("id")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gymfold.plans.editing import plan_delete, plan_insert, plan_update
 from gymfold.plans.workflow import Decision
-from gymfold.schema import TABLES
+from gymfold.schema import ALL_TABLES
 from gymfold.sources.database import Database, Source
 from gymfold.sources.scratch import staging_scope
 from gymfold.sources.store import Change, Output, Store
@@ -35,7 +35,7 @@ def insert_rows(
     """Append rows, typed or as text, in the order of their ``seq``; report outcomes and new ids."""
     new_rows, clock = _read(spark, rows), now or datetime.now()
     store = Store(spark, source, output)
-    return _edit(store, label, lambda db: plan_insert(db, TABLES[table], new_rows, clock))
+    return _edit(store, label, lambda db: plan_insert(db, ALL_TABLES[table], new_rows, clock))
 
 
 def update_rows(
@@ -50,7 +50,7 @@ def update_rows(
 ) -> DataFrame:
     """Set columns to SQL expressions in the rows that meet a condition; report each such row."""
     store = Store(spark, source, output)
-    return _edit(store, label, lambda db: plan_update(db, TABLES[table], where, values))
+    return _edit(store, label, lambda db: plan_update(db, ALL_TABLES[table], where, values))
 
 
 def delete_rows(
@@ -58,7 +58,7 @@ def delete_rows(
 ) -> DataFrame:
     """Delete the rows with the given ids, unless other rows name them; report each id."""
     keys, store = _read(spark, ids), Store(spark, source, output)
-    return _edit(store, label, lambda db: plan_delete(db, TABLES[table], keys))
+    return _edit(store, label, lambda db: plan_delete(db, ALL_TABLES[table], keys))
 
 
 def compact_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:

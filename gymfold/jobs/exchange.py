@@ -16,9 +16,10 @@ from pyspark.sql.types import StructField, StructType
 from gymfold.functions.clock import clock_text
 from gymfold.functions.parsing import parse_value
 from gymfold.operators.joins import union_all
-from gymfold.schema import TABLES, TEXT, Field, Table
+from gymfold.schema import ALL_TABLES, LOOKUPS, TEXT, Field, Table
 from gymfold.session import concurrently
 from gymfold.sources.database import Source, open_database
+from gymfold.sources.files import SharedPath
 
 Folder = str | os.PathLike
 
@@ -46,7 +47,7 @@ def export_tables(
             rows = db[table.name].withColumns({name: clock_text(name) for name in _times(table)})
             rows.write.options(**_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
-    concurrently(spark, export, TABLES.values())
+    concurrently(spark, export, ALL_TABLES.values())
     return table_sizes(spark, db)
 
 
@@ -55,20 +56,23 @@ def import_csv(spark: SparkSession, source: Folder, output: Folder) -> DataFrame
 
     No rule is checked here, but a wrong header or a value of the wrong type stops the job. Texts
     may hold line breaks, so each file is read by one task, and a large table should come in many.
+    The files of staff roles and machine states may be missing.
     """
 
     def convert(table: Table) -> None:
-        times = _times(table)
+        path, times = f"{os.fspath(source)}/{table.name}.csv", _times(table)
+        if table.name in LOOKUPS and not SharedPath(spark, path).exists():
+            return
         columns = [StructField(c.name, TEXT) if c.name in times else c for c in table.schema]
         rows = (
             spark.read.schema(StructType(columns))
             .options(**_CSV, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-            .csv(f"{os.fspath(source)}/{table.name}.csv")
+            .csv(path)
             .withColumns({name: _seconds(table[name]) for name in times})
         )
         rows.write.parquet(f"{os.fspath(output)}/{table.name}.parquet")
 
-    concurrently(spark, convert, TABLES.values())
+    concurrently(spark, convert, ALL_TABLES.values())
     return table_sizes(spark, output)
 
 
@@ -76,7 +80,7 @@ def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows of every stored table, and the range of their ids."""
     db = open_database(spark, source)
     figures = ("count(*) AS filas", "min(id) AS min_id", "max(id) AS max_id")
-    return union_all(db[name].selectExpr(f"'{name}' AS table_name", *figures) for name in TABLES)
+    return union_all(db[n].selectExpr(f"'{n}' AS table_name", *figures) for n in ALL_TABLES)
 
 
 def _times(table: Table) -> list[str]:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymfold.jobs.runner import Requests, apply_requests
+from gymfold.plans.desk import DESK
 from gymfold.plans.maintenance import (
     ALERTS,
     BACKFILLED_ALERTS,
     THRESHOLD,
     admissions_with_maintenance,
+    plan_alerts,
     plan_backfill,
 )
+from gymfold.plans.movements import no_movements
 from gymfold.schema import MACHINE_ACTIVE, MACHINE_IN_MAINTENANCE
 from gymfold.sources.database import Database, Source
 from gymfold.sources.scratch import staging_scope
@@ -27,9 +30,49 @@ def schedule_maintenance(
     requests: Requests = None,
     threshold: int = THRESHOLD,
 ) -> DataFrame:
-    """Admit bookings, and send a machine to maintenance for each one of a much-booked class."""
-    store = Store(spark, source, output)
-    return apply_requests(store, admissions_with_maintenance(threshold), requests)[ALERTS]
+    """Admit bookings, and send a machine to maintenance for each one of a much-booked class.
+
+    Bookings that another job has admitted since the last run get their alerts first.
+    """
+    return _maintain(Store(spark, source, output), requests, threshold)[ALERTS]
+
+
+def catch_up_maintenance(
+    spark: SparkSession, source: Source, output: Output = None, *, threshold: int = THRESHOLD
+) -> DataFrame:
+    """Raise the alerts still owed for bookings that other jobs admitted, and return all alerts.
+
+    Each booking is judged by its class's count as it stood right then, whatever has been booked or
+    cancelled since. Bookings and outcomes stay as they are, and a second run changes nothing.
+    """
+    return _catch_up(Store(spark, source, output), threshold)[ALERTS]
+
+
+def close_booking_desk(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    requests: Requests = None,
+    threshold: int = THRESHOLD,
+) -> DataFrame:
+    """Run ``replay_booking_desk`` and then ``catch_up_maintenance``, and return the alerts."""
+    served = apply_requests(Store(spark, source, output), DESK, requests).folder
+    return catch_up_maintenance(spark, served, served, threshold=threshold).drop("clase", "message")
+
+
+def _maintain(store: Store, requests: Requests, threshold: int) -> Database:
+    apply_requests(store, admissions_with_maintenance(threshold), requests)
+    return _catch_up(store, threshold)
+
+
+def _catch_up(store: Store, threshold: int) -> Database:
+    db = store.current()
+    # Even with nothing to do, a first run leaves a table of alerts.
+    movements = None if ALERTS in db else no_movements(db)
+    with staging_scope(store.spark):
+        plan = plan_alerts(db, movements, threshold)
+        return store.publish(db, plan) if plan else db
 
 
 def machines_after_maintenance(
@@ -43,7 +86,7 @@ def machines_after_maintenance(
     """Run ``schedule_maintenance``, and compare each branch's machines before and after."""
     store = Store(spark, source, output)
     before = store.source
-    after = apply_requests(store, admissions_with_maintenance(threshold), requests)
+    after = _maintain(store, requests, threshold)
     unserved = after[ALERTS].where("NOT asignada")
     if ALERTS in before:
         unserved = unserved.join(before[ALERTS], "seq", "left_anti")

@@ -1,12 +1,15 @@
-"""Registering members."""
+"""Registering members, and merging those who registered more than once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gymfold.jobs.runner import Requests, apply_requests
+from gymfold.plans.merging import MERGES, plan_merge
 from gymfold.plans.registration import REGISTRATIONS
+from gymfold.reports.duplicates import duplicate_member_groups
 from gymfold.sources.database import Source
+from gymfold.sources.scratch import stage, staging_scope
 from gymfold.sources.store import Output, Store
 
 
@@ -15,3 +18,19 @@ def register_members(
 ) -> DataFrame:
     """Register new members, each with a subscription and a first payment: all three or none."""
     return apply_requests(Store(spark, source, output), REGISTRATIONS, requests)[REGISTRATIONS.log]
+
+
+def merge_duplicate_members(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Merge each group of ``duplicate_member_groups`` into its lowest id, and sum up every merge.
+
+    No payment or subscription is lost. The removed accounts and double bookings are published
+    beside the tables, and merging again changes nothing.
+    """
+    store = Store(spark, source, output)
+    db = store.current()
+    with staging_scope(spark):
+        groups = duplicate_member_groups(spark, db).where("cuentas > 1")
+        accounts = stage(groups.selectExpr("id AS id_usuario", "id_grupo AS kept"))
+        if MERGES not in db or not accounts.isEmpty():
+            db = store.publish(db, plan_merge(db, accounts))
+    return db[MERGES]

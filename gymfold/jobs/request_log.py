@@ -24,8 +24,10 @@ def process_request_log(
     Returns one row per request: ``seq``, ``tipo``, the ``tabla`` it concerns, its ``outcome``, the
     ``id`` of the row that it added or removed, and the ``message`` for its caller, if any.
 
-    Bookings are handled as at the desk: one by one, whatever their ``lote``, and open to
-    cancellation from the next run on.
+    A request sees all that earlier ones did, so the result is the same wherever the log is cut into
+    runs. It may name a new member, session or booking by its id, or by the ``seq`` of the request
+    that created it. Bookings that share a ``lote`` are admitted all or nothing at the turn of the
+    first, and must reach the same run; rows that come later are a statement of their own.
     """
     workflow = all_requests(threshold)
     return apply_requests(Store(spark, source, output), workflow, requests)[workflow.log]

@@ -10,22 +10,24 @@ from gymfold.plans.workflow import Workflow, not_yet_applied, outcome_logs
 from gymfold.schema import REQUEST_LOG, REQUEST_SCHEMA
 from gymfold.sources.database import Database
 from gymfold.sources.scratch import stage, staging_scope
-from gymfold.sources.store import Change, Store
+from gymfold.sources.store import Change, Plan, Store
 
 Requests = DataFrame | str | os.PathLike | None
 
 
-def apply_requests(store: Store, workflow: Workflow, requests: Requests = None) -> Database:
+def apply_requests(
+    store: Store, workflow: Workflow, requests: Requests = None, along_with: Plan | None = None
+) -> Database:
     """Decide the requests that have no outcome yet, and publish outcomes and changes together."""
-    db = store.current()
+    db, along_with = store.current(), along_with or {}
     pending = _read(store, requests).where(workflow.handles)
     with staging_scope(store.spark):
         if outcome_logs(db):
             pending = stage(not_yet_applied(db, pending))
             if workflow.log in db and pending.isEmpty():
-                return db
+                return store.publish(db, along_with) if along_with else db
         outcomes, changes = workflow.decide(db, pending)
-        return store.publish(db, {workflow.log: Change(append=outcomes), **changes})
+        return store.publish(db, {workflow.log: Change(append=outcomes), **changes, **along_with})
 
 
 def _read(store: Store, requests: Requests) -> DataFrame:

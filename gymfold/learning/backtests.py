@@ -8,32 +8,32 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymfold.facts import audiences, with_booking_count
 from gymfold.functions.clock import report_day
 from gymfold.learning.demand import forecast_session_demand
-from gymfold.learning.recommendation import MAX_CLASSES, history_before, recommend_classes
+from gymfold.learning.recommendation import history_before, recommend_classes
 from gymfold.learning.renewal import members_due, predict_renewal
+from gymfold.operators.running import sum_of, with_preceding
 from gymfold.sources.database import Source, open_database
+from gymfold.sources.scratch import stage
 
 
 def backtest_renewal(spark: SparkSession, source: Source, *, cutoff: date) -> DataFrame:
     """The area under the ROC curve of the renewal chances. Guessing scores 0.5."""
     db = open_database(spark, source)
     actual = members_due(db["usuarios_membresias"], [cutoff]).withColumnRenamed("id_usuario", "id")
-    # Chances are compared to four decimals, so this window has at most 10,001 rows.
-    up_to_score = Window.partitionBy("day").orderBy("score")
-    scores = (
+    tallies = stage(
         predict_renewal(spark, db, cutoff=cutoff)
         .join(actual, "id")
-        .groupBy("day", F.round("probabilidad", 4).alias("score"))
+        .groupBy("day", "probabilidad")
         .agg(F.sum("renewed").alias("stayed"), F.sum(1 - F.col("renewed")).alias("gone"))
-        .withColumn("outranked", F.sum("gone").over(up_to_score) - F.col("gone") / 2)
     )
+    scores = with_preceding(tallies, ["day"], ["probabilidad"], below=sum_of("gone"))
     stayed, gone = F.sum("stayed"), F.sum("gone")
-    area = F.try_divide(F.sum(F.col("stayed") * F.col("outranked")), stayed * gone)
+    area = F.try_divide(F.expr("sum(stayed * (below + gone / 2))"), stayed * gone)
     return _result(scores, "renovacion", "auc", stayed + gone, area, F.lit(0.5))
 
 
@@ -62,11 +62,11 @@ def backtest_recommendations(
     """The share of first-time classes that were suggested. The baseline suggests popular ones."""
     db = open_database(spark, source)
     pair, history = ["id_usuario", "id_clase"], history_before(db, cutoff)
-    ranking = history.groupBy("id_clase").count().orderBy(F.desc("count"), "id_clase")
-    popular = F.lit([row.id_clase for row in ranking.take(MAX_CLASSES)]).cast("array<bigint>")
-    naive = history.groupBy("id_usuario").agg(
-        F.slice(F.array_except(popular, F.collect_set("id_clase")), 1, count).alias("naive")
-    )
+    members = history.groupBy("id_clase").agg((-F.count("*")).alias("rarity"))
+    ranking = F.sort_array(F.collect_list(F.struct("rarity", "id_clase")))["id_clase"]
+    untried = F.array_except(members.agg(ranking).scalar(), "tried")
+    tried = history.groupBy("id_usuario").agg(F.collect_set("id_clase").alias("tried"))
+    naive = tried.select("id_usuario", F.slice(untried, 1, count).alias("naive"))
     first_times = (
         audiences(db)
         .join(history, pair, "left_anti")

@@ -23,8 +23,6 @@ _SLOT_FACTORS = ("id_clase", "hour", "weekday", "id_sede")
 _SWEEPS = 2
 # Every factor is fitted as if this many more bookings had come exactly as expected.
 _PRIOR_BOOKINGS = 30.0
-# A freak session teaches no more than one that is booked this many times over.
-_MAX_FILL = 2
 
 
 def forecast_session_demand(
@@ -37,55 +35,53 @@ def forecast_session_demand(
     instructors = rated.groupBy("id_trabajador").agg(
         _factor(F.sum("booked"), F.sum(F.col("offered") * F.col("rate"))).alias("draw")
     )
-    # A capacity that isn't positive is a typing error, and such sessions are booked like any other.
-    seats = F.when(F.col("cupo_max") > 0, F.col("cupo_max")).otherwise(F.col("usual_seats"))
-    forecast = F.coalesce(seats * F.col("rate") * F.coalesce("draw", F.lit(1.0)), F.lit(0.0))
+    forecast = F.expr("coalesce(seats * rate * coalesce(draw, 1D), 0D)")
     coming = lookup(rated.where(F.col("fecha") >= cutoff), instructors, "id_trabajador")
     return coming.select("id", "fecha", "cupo_max", F.round(forecast, 4).alias("prevision"))
 
 
 def _sessions(db: Database, cutoff: date) -> DataFrame:
-    """Every session with its ``slot``; past ones have seats ``offered`` and ``booked``."""
-    sessions = db["horarios"].withColumns(
+    """Every session with its ``slot`` and ``seats``; past ones have ``offered`` and ``booked``.
+
+    A capacity that isn't positive is a typing error, and such sessions are booked like any other.
+    They count with the usual seats of their class, or else of all classes.
+    """
+    is_past, stated = F.col("fecha") < cutoff, F.when(F.col("cupo_max") > 0, F.col("cupo_max"))
+    past = db["horarios"].where(is_past)
+    usual = past.groupBy("id_clase").agg(F.avg(stated).alias("usual"))
+    sessions = lookup(db["horarios"], usual, "id_clase").withColumns(
         {
             "id_horario": F.col("id"),
             "hour": F.floor(F.col("hora_inicio") / 3600),
             "weekday": F.weekday("fecha"),
+            "seats": F.coalesce(stated, "usual", past.agg(F.avg(stated)).scalar(), F.lit(1.0)),
         }
     )
-    teaches = (F.col("fecha") < cutoff) & (F.col("cupo_max") > 0)
-    seats = F.col("cupo_max").cast("long")
     return with_booking_count(sessions, db["reserva_clases"]).select(
         "id",
         "fecha",
         "cupo_max",
+        "seats",
         "id_trabajador",
         F.struct(*_SLOT_FACTORS).alias("slot"),
-        F.when(teaches, seats).alias("offered"),
-        F.when(teaches, F.least("reservas", seats * _MAX_FILL)).alias("booked"),
+        F.when(is_past, F.col("seats")).alias("offered"),
+        F.when(is_past, F.col("reservas")).alias("booked"),
     )
 
 
 def _fit_slots(sessions: DataFrame) -> DataFrame:
     """The fill ``rate`` of every slot. The catalogues and the week's hours bound their number."""
-    overall_rate = sessions.agg(F.sum("booked") / F.sum("offered")).scalar()
-    same_class = Window.partitionBy("slot.id_clase")
-    usual_seats = F.try_divide(F.sum("offered").over(same_class), F.sum("held").over(same_class))
     slots = (
         sessions.groupBy("slot")
-        .agg(
-            F.sum("booked").alias("booked"),
-            F.sum("offered").alias("offered"),
-            F.count("offered").alias("held"),
-        )
-        .withColumns({"rate": overall_rate, "usual_seats": usual_seats})
+        .agg(F.sum("booked").alias("booked"), F.sum("offered").alias("offered"))
+        .withColumn("rate", sessions.agg(F.sum("booked") / F.sum("offered")).scalar())
     )
     for factor in _SLOT_FACTORS * _SWEEPS:
         alike = Window.partitionBy(f"slot.{factor}")
         expected = F.sum(F.col("offered") * F.col("rate")).over(alike)
         correction = _factor(F.sum("booked").over(alike), expected)
         slots = slots.withColumn("rate", F.col("rate") * correction)
-    return slots.select("slot", "rate", "usual_seats")
+    return slots.select("slot", "rate")
 
 
 def _factor(booked: Column, expected: Column) -> Column:

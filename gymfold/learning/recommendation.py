@@ -21,7 +21,6 @@ from gymfold.operators.cooccurrence import cooccurrences
 from gymfold.sources.database import Database, Source, open_database
 from gymfold.sources.scratch import stage
 
-MAX_CLASSES = 2000
 _RIDGE = 100.0
 
 
@@ -29,10 +28,7 @@ def recommend_classes(
     spark: SparkSession, source: Source, *, cutoff: date | None = None, count: int = 3
 ) -> DataFrame:
     """The best untried classes for each member who made a booking before ``cutoff``."""
-    db = open_database(spark, source)
-    if db["clases"].count() > MAX_CLASSES:
-        raise ValueError(f"The model is meant for catalogues of up to {MAX_CLASSES} classes.")
-    history = history_before(db, report_day(cutoff))
+    history = history_before(open_database(spark, source), report_day(cutoff))
     return _suggest(history, *_fit(history), count)
 
 

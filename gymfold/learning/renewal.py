@@ -7,6 +7,7 @@ settled by the cut-off.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from datetime import date, timedelta
 
@@ -22,23 +23,29 @@ from gymfold.sources.scratch import stage
 GRACE_DAYS = 30
 
 # A month of falling due and the grace period after it are both over 61 days later.
-_TRAINING_DAYS_BACK = (61, 91, 121, 151, 181)
+_SETTLED_AFTER_DAYS = 61
 _REGULARISATION = 0.005
 _WITHOUT_HISTORY = 0.5
 
 
 def predict_renewal(
-    spark: SparkSession, source: Source, *, cutoff: date | None = None
+    spark: SparkSession, source: Source, *, cutoff: date | None = None, training_months: int = 24
 ) -> DataFrame:
-    """The chance of renewal of each member whose membership ends in the month after ``cutoff``."""
+    """The chance of renewal of each member whose membership ends in the month after ``cutoff``.
+
+    The model learns from everyone who fell due in the last ``training_months`` settled months. If
+    nobody did, it warns and gives every member one half.
+    """
     db, cutoff = open_database(spark, source), report_day(cutoff)
-    days = [cutoff - timedelta(days=back) for back in (0, *_TRAINING_DAYS_BACK)]
+    last_settled = cutoff - timedelta(days=_SETTLED_AFTER_DAYS)
+    days = [cutoff, *(last_settled - timedelta(days=30 * back) for back in range(training_months))]
     begun = db["usuarios_membresias"].where(F.col("fecha_inicio") <= cutoff)
     described = stage(_with_features(db, members_due(begun, days), days))
     examples = described.withColumn("features", array_to_vector("features"))
     past = examples.where(F.col("day") < cutoff).where("fecha_registro <= day")
     due = examples.where(F.col("day") == cutoff)
     if past.isEmpty():
+        warnings.warn(f"No renewal was settled by {cutoff}, so none can be learned.", stacklevel=2)
         return due.select("id", "fecha_fin", F.lit(_WITHOUT_HISTORY).alias("probabilidad"))
     model = LogisticRegression(labelCol="renewed", regParam=_REGULARISATION, maxIter=30).fit(past)
     chance = F.round(vector_to_array("probability")[1], 6)

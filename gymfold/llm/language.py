@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from gymfold.llm.corpus import map_texts
 from gymfold.llm.probability import softmax
 from gymfold.llm.ragged import Ragged
-from gymfold.llm.words import ALPHABETIC, GOLDEN, Words, folded, split_words
+from gymfold.llm.words import ALPHABETIC, GOLDEN, folded, split_words
+from gymfold.operators.joins import salted_lookup
+from gymfold.sources.scratch import stage, staging_scope
 
 UNDETERMINED = "und"
 
+_BLANK_NON_LETTERS = bytes(byte * is_letter for byte, is_letter in enumerate(ALPHABETIC))
 _SUBWORD_BYTES = np.array([2, 3, 5])
 _PASSAGE_WORDS = [1, 1, 2, 2, 3, 4, 6, 8, 12, 32]
 _CALIBRATION_SHARE = 0.15
@@ -74,27 +77,22 @@ def train_language_model(
     determines nothing. Part of the sample is set aside to calibrate the scores, and to place the
     rejection threshold so that accepted answers on short passages reach ``precision``.
     """
-    sample = _sample(docs, max_texts_per_language, max_bytes_per_language).toArrow()
+    with staging_scope(docs.sparkSession):
+        sample = _sample(docs, max_texts_per_language, max_bytes_per_language).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
-    words = split_words(folded(sample["text"].combine_chunks().cast(pa.string())), ALPHABETIC)
-    if not len(words.ends):
+    if not len(sample):
         return LanguageModel([UNDETERMINED], np.zeros((1, 2)), np.zeros(2))
     languages, text_labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
 
     random = np.random.default_rng(0)
-    cuts = np.cumsum(random.choice(_PASSAGE_WORDS, len(words.ends)))
-    cuts = np.union1d(cuts[cuts < len(words.ends)], words.starts.bounds)
-    passages = _subwords(words, cuts, 1 << bucket_bits)
-    labels = words.starts.spread(text_labels)[cuts[:-1]]
-    spare = int(len(labels) * _CALIBRATION_SHARE)
-    aside, taught = np.split(random.permutation(len(labels)), [spare])
-
-    lessons = passages.take(taught)
+    passages, owners = _passages(sample["text"].combine_chunks().cast(pa.string()), random)
+    labels, spare = text_labels[owners], int(len(owners) * _CALIBRATION_SHARE)
     shape = 1 << bucket_bits, dimensions, len(languages)
-    votes = _descend(lessons, labels[taught], shape, epochs, random)
-    seen = (np.bincount(lessons.values, minlength=shape[0]) > 0).astype(np.float32)
+    votes, seen = _descend(passages[spare:], labels[spare:], shape, epochs, random)
     model = LanguageModel(languages.tolist(), votes, seen)
-    return _calibrate(model, passages.take(aside), labels[aside], precision) if spare else model
+    if not spare:
+        return model
+    return _calibrate(model, _subwords(passages[:spare], len(seen)), labels[:spare], precision)
 
 
 def identify_language(
@@ -109,8 +107,7 @@ def identify_language(
     """
 
     def identify(texts: pa.StringArray) -> list[pa.Array | np.ndarray]:
-        words = split_words(folded(texts), ALPHABETIC)
-        subwords = _subwords(words, words.starts.bounds, len(model.seen))
+        subwords = _subwords(folded(texts), len(model.seen))
         chances = model.chances(model.margins(subwords), subwords.sizes)
         likeliest = pa.array(model.languages).take(chances.argmax(axis=1))
         language = pc.if_else(pc.match_substring_regex(texts, r"\pL"), likeliest, UNDETERMINED)
@@ -124,11 +121,15 @@ def identify_language(
 
 def _sample(docs: DataFrame, texts: int, size: int) -> DataFrame:
     known = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
-    # Spark trims each language to ``texts`` rows before the shuffle, so a large one does no harm.
-    in_turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
+    sized = stage(known.select("doc_id", "lang", F.octet_length("text").alias("bytes")))
+    # Each language is thinned first, so that the window gets about twice the rows that it keeps.
+    shares = stage(sized.groupBy("lang").agg(((2 * texts + 50) / F.count("*")).alias("share")))
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    in_turn = Window.partitionBy("lang").orderBy(lot)
     earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     chosen = (
-        known.select("doc_id", "lang", F.octet_length("text").alias("bytes"))
+        salted_lookup(sized, shares, "lang", spread_by=["doc_id"])
+        .where(lot <= F.col("share"))
         .withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= texts)
         .withColumn("taken", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)))
@@ -137,15 +138,32 @@ def _sample(docs: DataFrame, texts: int, size: int) -> DataFrame:
     return known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").distinct()
 
 
-def _subwords(words: Words, cuts: np.ndarray, buckets: int) -> Ragged:
-    """The buckets of the byte n-grams of the words between each two cuts, edges of words included."""
-    data = np.frombuffer(words.data, np.uint8) * np.frombuffer(words.data.translate(ALPHABETIC), bool)
+def _passages(texts: pa.StringArray, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
+    """Cut whole texts into short passages, and shuffle these, each with the number of its text.
+
+    Long texts are told apart so easily that they would teach little about short ones.
+    """
+    words = split_words(folded(texts), ALPHABETIC)
+    starts = words.starts
+    cuts = np.cumsum(random.choice(_PASSAGE_WORDS, len(starts.values)))
+    cuts = np.union1d(cuts[cuts < len(starts.values)], starts.bounds)[:-1]
+    offsets = pa.py_buffer(np.append(starts.values[cuts], len(words.data)).astype(np.int32))
+    passages = pa.StringArray.from_buffers(len(cuts), offsets, pa.py_buffer(words.data))
+    order = random.permutation(len(cuts))
+    return passages.take(order), starts.owners[cuts[order]]
+
+
+def _subwords(texts: pa.StringArray, buckets: int) -> Ragged:
+    """The buckets of the byte n-grams of each text's words, with the words' edges included."""
+    words = split_words(texts, ALPHABETIC)
+    letters = replace(words, data=words.data.translate(_BLANK_NON_LETTERS))
     places = Ragged.of_ranges(words.starts.values - 1, words.lengths + 1)
     room = places.spread(words.ends + 1) - places.values
     sizes = np.minimum(room[:, None], _SUBWORD_BYTES)
-    grams = replace(words, data=data.tobytes()).packed(places.values[:, None], sizes)
+    grams = letters.packed(places.values[:, None], sizes)
     hashes = ((grams >> 24) + sizes.view(np.uint64)) * GOLDEN >> (65 - buckets.bit_length())
-    return Ragged(hashes.view(np.int64).ravel(), places.bounds[cuts] * len(_SUBWORD_BYTES))
+    bounds = places.bounds[words.starts.bounds] * len(_SUBWORD_BYTES)
+    return Ragged(hashes.view(np.int64).ravel(), bounds)
 
 
 def _average(table: np.ndarray, subwords: Ragged) -> np.ndarray:
@@ -153,19 +171,21 @@ def _average(table: np.ndarray, subwords: Ragged) -> np.ndarray:
 
 
 def _descend(
-    passages: Ragged,
+    passages: pa.StringArray,
     labels: np.ndarray,
     shape: tuple[int, int, int],
     epochs: int,
     random: np.random.Generator,
-) -> np.ndarray:
-    """Train both layers by stochastic gradient descent with a falling rate, and fold them."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Train both layers by stochastic gradient descent, and give the ``votes`` and ``seen``."""
     buckets, dimensions, languages = shape
-    embeddings = np.zeros((buckets, dimensions), np.float32)
+    embeddings, seen = np.zeros((buckets, dimensions), np.float32), np.zeros(buckets, np.float32)
     output = random.normal(0, 0.5, (dimensions, languages)).astype(np.float32)
     steps = max(_MIN_STEPS, epochs * len(labels) // _BATCH)
-    for step, rows in enumerate(np.resize(np.arange(len(labels)), (steps, _BATCH))):
-        batch = passages.take(rows)
+    for step in range(steps):
+        rows = np.arange(step * _BATCH, (step + 1) * _BATCH) % len(labels)
+        batch = _subwords(passages.take(rows), buckets)
+        seen[batch.values] = 1
         sizes = batch.sizes[:, None].astype(np.float32)
         hidden = batch.like(embeddings.take(batch.values, axis=0)).reduce(np.add) / sizes
         errors = softmax(hidden @ output)
@@ -175,7 +195,7 @@ def _descend(
         changes = batch.spread(errors @ output.T / sizes)
         np.subtract.at(embeddings.ravel(), cells.ravel(), changes.ravel())
         output -= hidden.T @ errors / _BATCH
-    return output.T @ embeddings.T
+    return output.T @ embeddings.T, seen
 
 
 def _calibrate(

@@ -12,6 +12,8 @@ listed, since one earlier match is enough to remove a line:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from gymfold.llm.corpus import columns_except
 from gymfold.llm.prefix_filter import as_other, candidate_pairs, may_be_similar, similar_pairs
 from gymfold.llm.summaries import as_array, sieved
 from gymfold.operators.constraints import any_of
+from gymfold.operators.joins import union_all
 from gymfold.session import defaults_within, group_limit
 from gymfold.sources.scratch import self_contained, stage
 
 _MIN_SLOT_BITS, _MAX_SLOT_BITS = 12, 24
-_LEVEL = 1 << 33
+_LEVEL_SHIFT, _SALT_SHIFT = 33, 41
 _SAMPLE_LINES = 16
 _WRITE_HASHES_PLAINLY = {"parquet.enable.dictionary": "false"}
 _COUNTS = ("n_lines", "n_removed")
@@ -68,22 +71,24 @@ def _original_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Each ``document`` with the numbers of the non-blank lines that are ``kept``."""
     with defaults_within(docs.sparkSession, _WRITE_HASHES_PLAINLY):
         lines = stage(_distinct_lines(docs))
-    places = lines.select("id", "place")
-    entries = stage(_contested(_entries(lines, percent), percent).join(places, "id", "left"))
-    suspects = stage(entries.select("id", "place").distinct())
-    spelt = suspects.join(sieved(_lines(docs), suspects, "place"), "place").distinct()
-    sets = stage(spelt.select("id", F.col("line").alias("tokens")))
+    contested = stage(_contested(_entries(lines, percent), percent))
+    places = sieved(lines.select("id", "place"), contested, "id")
+    entries = stage(contested.join(places, "id"))
+    suspects = stage(entries.select("id", "place", "place.document.doc_id").distinct())
+    spelt = sieved(_lines(sieved(docs, suspects, "doc_id")), suspects, "place")
+    sets = stage(suspects.join(spelt, "place").selectExpr("id", "place", "line AS tokens").distinct())
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return similar_pairs(pairs, sets, percent, _tokens).select("id")
+        return similar_pairs(pairs, sets, percent, _tokens).select("id", "place")
 
     earlier = F.col("other_place") < F.col("place")
     matched = stage(verified(_likeliest_matches(entries, earlier & may_be_similar(percent))))
     candidates = candidate_pairs(entries.join(matched, "id", "anti"), entries, earlier, percent)
+    repeated = matched.union(verified(candidates)).selectExpr("place.document", "place.number AS late")
     return (
-        places.join(matched.union(verified(candidates)), "id", "anti")
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.collect_list("place.number").alias("kept"))
+        union_all([lines.select("place.*"), repeated])
+        .groupBy("document")
+        .agg(F.array_except(F.collect_list("number"), F.collect_list("late")).alias("kept"))
     )
 
 
@@ -120,15 +125,20 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _entries(lines: DataFrame, percent: int) -> DataFrame:
     """Each line's rarest tokens. A ``token`` is a hash, with its frequency level in the high bits."""
-    slots = 1 << min(max(lines.count().bit_length() - 1, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
+    count = lines.count()
+    slots = 1 << min(max(count.bit_length() - 1, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
+    # A task sends a count for each slot that it meets, so it should meet each many times.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 4 * count // slots)
 
     def by_rarity(token: Column) -> Column:
-        return F.get("levels", token.bitwiseAND(slots - 1)) * _LEVEL + token
+        level = F.get("levels", token.bitwiseAND(slots - 1)).cast("long")
+        # An array that is known to hold no null is sorted three times as fast.
+        return F.coalesce(F.shiftleft(level, _LEVEL_SHIFT), F.lit(0).cast("long")) + token
 
     ordered = F.sort_array(F.transform("hashes", by_rarity))
     described = ["id", "size", *prefix_filter.PARITY]
     return (
-        lines.withColumn("levels", _frequency_levels(lines, slots))
+        lines.withColumn("levels", _frequency_levels(lines.coalesce(tasks), slots))
         .withColumn("prefix", F.slice(ordered, 1, prefix_filter.prefix_length(percent)))
         .select(*described, F.posexplode_outer("prefix").alias("position", "token"))
         .select("token", *described, prefix_filter.reach(percent))
@@ -137,7 +147,7 @@ def _entries(lines: DataFrame, percent: int) -> DataFrame:
 
 def _lines_with_token() -> Column:
     """An upper bound on the number of lines that hold an entry's token."""
-    return F.pow(2.0, F.rint(F.col("token") / _LEVEL) / 2)
+    return F.pow(2.0, F.rint(F.col("token") / 2**_LEVEL_SHIFT) / 2)
 
 
 def _frequency_levels(lines: DataFrame, slots: int) -> Column:
@@ -153,18 +163,22 @@ def _frequency_levels(lines: DataFrame, slots: int) -> Column:
 
 def _contested(entries: DataFrame, percent: int) -> DataFrame:
     """Drop entries that have no candidate. Those of a token too common for one task all stay."""
-    is_common = _lines_with_token() > group_limit(entries.sparkSession)
-    keyed = entries.withColumn("key", F.when(is_common, -F.col("id")).otherwise(F.col("token")))
+    highest_level = int(2 * math.log2(group_limit(entries.sparkSession)))
+    is_common = F.col("token") > (2 * highest_level + 1) << (_LEVEL_SHIFT - 1)
+    salt = F.shiftleft(F.pmod(F.xxhash64("id"), F.lit(1 << 21)) + 1, _SALT_SHIFT)
+    salted = entries.withColumn("token", F.col("token") + F.when(is_common, salt).otherwise(0))
     # As both sides need the same columns under the same names, they are shuffled only once.
     rivals = may_be_similar(percent, "a.", "b.") & F.expr("a.id != b.id")
-    stays = F.expr("a.key = b.key") & (rivals | F.expr("b.key != b.token"))
-    return keyed.alias("a").join(keyed.alias("b"), stays, "semi").drop("key")
+    stays = F.expr("a.token = b.token") & (rivals | (F.col("a.token") >= 1 << _SALT_SHIFT))
+    kept = salted.alias("a").join(salted.alias("b"), stays, "semi")
+    return kept.withColumn("token", F.col("token") % (1 << _SALT_SHIFT))
 
 
 def _likeliest_matches(entries: DataFrame, wanted: Column) -> DataFrame:
     """Deal each token's entries into small samples, and pair a line with the closest that it meets."""
     samples = F.ceil(_lines_with_token() / _SAMPLE_LINES)
-    dealt = entries.withColumn("sample", F.pmod(F.xxhash64("id", "token"), samples))
+    sample = F.xxhash64("token", F.pmod(F.xxhash64("id", "token"), samples))
+    dealt = entries.withColumn("sample", sample)
     closest = F.min_by("other_id", prefix_filter.least_difference())
-    met = dealt.join(as_other(dealt, "token", "sample"), ["token", "sample"]).where(wanted)
+    met = dealt.join(as_other(dealt, "sample"), "sample").where(wanted)
     return met.groupBy("id").agg(closest.alias("other_id"))

@@ -7,7 +7,7 @@ of the signature share a bucket.
 
 The pairs of a bucket are never listed. Equal sets are merged first. Each bucket is then verified
 against its most typical member, which joins a group of near copies in linear time. Where that
-leaves a bucket in several parts, an exact prefix-filter join finds all links between the parts.
+leaves a bucket divided, an exact prefix-filter join finds all links between its sides.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from gymfold.llm import prefix_filter
 from gymfold.llm.corpus import map_texts
 from gymfold.llm.prefix_filter import candidate_pairs, similar_pairs
 from gymfold.llm.ragged import Ragged
+from gymfold.llm.summaries import sieved
 from gymfold.llm.words import GOLDEN, NOT_SPACE, gram_hashes, mix, split_words
 from gymfold.operators.components import connected_components, relabel
 from gymfold.operators.joins import lookup, salted_lookup
@@ -57,11 +58,12 @@ def near_duplicate_groups(
     copies = salted_lookup(linkable, distinct.drop("buckets"), "id", "check", spread_by=["doc_id"])
 
     members = stage(_shared_buckets(distinct))
-    involved = docs.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    wanted = stage(members.select(F.col("first_id").alias("doc_id")).distinct())
+    involved = sieved(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
     sets = stage(_shingle_sets(involved, shingle_words).dropDuplicates(["id"]))
     stars = members.where("id != other_id").select("id", "other_id", "appeal").distinct()
     spokes = stage(similar_pairs(stars, sets, percent))
-    bridges = _links_between_parts(_divided_buckets(members, spokes), sets, percent)
+    bridges = _links_between_sides(_divided_buckets(members, spokes), sets, percent)
 
     links = spokes.unionByName(bridges, allowMissingColumns=True).select("doc_id", "other_doc_id")
     labels = connected_components(links.union(copies.select("doc_id", "first_id")).toDF("a", "b"))
@@ -132,9 +134,9 @@ def _shared_buckets(distinct: DataFrame) -> DataFrame:
 
 
 def _divided_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The sets that share a bucket with another ``part``, and haven't been verified against it.
+    """The sets that share a bucket with another ``side``, and haven't been verified against it.
 
-    A set's part is the best hub that it links to, or else the set itself.
+    A set's side is the best hub that it links to, or else the set itself.
     """
     best_hub = F.max_by("other_id", F.struct("appeal", "other_id"))
     parts = spokes.groupBy("id").agg(best_hub.alias("hub"))
@@ -145,9 +147,9 @@ def _divided_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
     return unsettled.select("id", "side").distinct()
 
 
-def _links_between_parts(sides: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_between_sides(sides: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     halved = "transform(tokens, token -> INT(shiftright(token, 32)))"
-    described = prefix_filter.with_parity(sets.join(sides, "id"), halved)
+    described = stage(prefix_filter.with_parity(sets.join(sides, "id"), halved))
     tokens = described.withColumn("size", F.size("tokens")).select(
         "id", "side", "size", *prefix_filter.PARITY, F.explode_outer("tokens").alias("token")
     )
@@ -158,9 +160,9 @@ def _links_between_parts(sides: DataFrame, sets: DataFrame, percent: int) -> Dat
         .where((F.col("position") < prefix_filter.prefix_length(percent)) & (F.col("count") > 1))
         .select(*tokens.columns, prefix_filter.reach(percent))
     )
-    # The largest part under a token is only searched and never searches, so it isn't paired itself.
+    # The largest side under a token is only searched and never searches, so it isn't paired itself.
     strengths = entries.groupBy("token", "side").count()
     largest = strengths.groupBy("token").agg(F.max(F.struct("count", "side")).side.alias("main"))
     probes = lookup(entries, largest, "token", how="inner").where("side != main")
     across = F.expr("side < other_side OR other_side = main")
-    return similar_pairs(candidate_pairs(probes, entries, across, percent), sets, percent)
+    return similar_pairs(candidate_pairs(probes, entries, across, percent), described, percent)

@@ -11,12 +11,14 @@ parity bits, and its ``reach``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.operators.joins import lookup
+from gymfold.operators.joins import lookup, union_all
+from gymfold.operators.skew import find_hot_groups
 from gymfold.session import group_limit
 
 PARITY = ("parity_low", "parity_high")
@@ -72,15 +74,24 @@ def may_be_similar(percent: int, own: str = "", other: str = "other_") -> Column
 def candidate_pairs(
     probes: DataFrame, entries: DataFrame, wanted: Column, percent: int
 ) -> DataFrame:
-    """Each ``id`` of ``probes`` and ``other_id`` of ``entries`` that are ``wanted`` and may match.
+    """Each ``id`` of ``probes`` and ``other_id`` of ``entries`` that are ``wanted`` and may match."""
+    limit = math.ceil(group_limit(entries.sparkSession) / 10)
+    hot, others = find_hot_groups(entries, ["token"], limit), as_other(entries, "token")
+    crowded = hot.contain_row()
+    met = probes.where(~crowded).join(others.where(~crowded), "token")
+    if hot:
+        met = union_all([met, _meet_by_shelf(probes.where(crowded), others.where(crowded), limit)])
+    return met.where(may_be_similar(percent) & wanted).select("id", "other_id").distinct()
+
 
-    A token's entries are shelved by size, and a probe visits only the shelves within its reach. A
-    shelf of more rows than the group limit is cut into parts, which go to different tasks.
+def _meet_by_shelf(probes: DataFrame, others: DataFrame, limit: int) -> DataFrame:
+    """Shelve a hot token's entries by size, and send a probe only to the shelves within its reach.
+
+    A shelf of more than ``limit`` entries is cut into parts, which go to different tasks.
     """
-    parts = F.ceil(F.count("*") / group_limit(entries.sparkSession)).cast("int")
-    others = as_other(entries, "token")
     shelves = others.groupBy("token", "other_size").agg(
-        parts.alias("parts"), F.max("other_reach").alias("longest_reach")
+        F.ceil(F.count("*") / limit).cast("int").alias("parts"),
+        F.max("other_reach").alias("longest_reach"),
     )
     shelved = lookup(others, shelves, "token", "other_size", how="inner").select(
         *others.columns, F.pmod(F.hash("other_id"), "parts").alias("part")
@@ -90,8 +101,7 @@ def candidate_pairs(
         .where("other_size <= reach AND size <= longest_reach")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    met = visits.join(shelved, ["token", "other_size", "part"])
-    return met.where(may_be_similar(percent) & wanted).select("id", "other_id").distinct()
+    return visits.join(shelved, ["token", "other_size", "part"])
 
 
 def similar_pairs(

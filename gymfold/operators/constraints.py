@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.functions import outcomes
-from gymfold.operators.joins import lookup, union_all
+from gymfold.operators.joins import lookup, salted_lookup, union_all
 from gymfold.schema import Field, Table
 from gymfold.sources.database import Database
 
@@ -60,6 +60,7 @@ def judge_rows(
     order: str,
     *,
     stored: DataFrame | None = None,
+    keys: DataFrame | None = None,
     first: dict[str, Column] | None = None,
     last: dict[str, Column] | None = None,
 ) -> DataFrame:
@@ -68,8 +69,10 @@ def judge_rows(
     The failures are tried as follows: those in ``first``, ``TOO_LONG``, ``NULL_VALUE``, ``CHECK``,
     ``DUPLICATE``, ``FOREIGN_KEY``, those in ``last``. A unique key is taken by a row of ``stored``
     or by the first new row that breaks no other rule. Texts come back cut to their limits, unless
-    they are too long.
+    they are too long. ``keys`` may be a cheaper frame with the rows' unique keys, in which hot ones
+    are then looked for.
     """
+    keys = rows if keys is None else keys
     flags = {field: f"_unknown_{field.name}" for field in table.foreign_keys}
     for field, flag in flags.items():
         rows = with_unknown(rows, field.name, db[field.parent], order, flag)
@@ -85,7 +88,8 @@ def judge_rows(
     late = [{outcomes.FOREIGN_KEY: any_of(map(F.col, flags.values()))}, last or {}]
     if table.unique:
         sound = outcomes.first_failure(*early, *late) == outcomes.OK
-        rows = lookup(rows, _key_owners(table, rows, sound, order, stored), *table.unique)
+        owners = _key_owners(table, rows, sound, order, stored)
+        rows = salted_lookup(rows, owners, *table.unique, spread_by=[order], shaped_like=keys)
         early.append({outcomes.DUPLICATE: F.col("_key_owner") < F.col(order)})
     judged = rows.withColumn("outcome", outcomes.first_failure(*early, *late))
     return judged.drop("_key_owner", *flags.values())

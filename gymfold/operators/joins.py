@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.operators.skew import find_hot_groups
-from gymfold.session import shuffle_partitions
+from gymfold.session import group_limit, shuffle_partitions
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
@@ -35,22 +36,36 @@ def salted_lookup(
     how: str = "left",
     shaped_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``lookup``, but a key with more rows than the group limit is spread over all tasks.
+    """Like ``lookup``, but with the hot keys of ``rows`` spread by ``salt_hot_keys``."""
+    rows, table, keys = salt_hot_keys(rows, table, on, spread_by, shaped_like)
+    return lookup(rows, table, *keys, how=how).drop(_SALT)
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    shaped_like: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, such that a hot key of ``rows`` goes to all tasks.
 
     Spark judges skew by compressed bytes, and so overlooks a key whose rows look alike. Here hot
     keys are found by row count. Their rows are salted by the columns ``spread_by``, which should
-    vary within a key, and their rows in ``table`` are repeated once per salt.
+    vary within a key, and their rows in ``table`` are repeated once per salt. As that costs little,
+    a tenth of the group limit makes a key hot.
 
     Hot keys are looked for in ``shaped_like``, if given: a cheaper frame with the same keys.
     """
-    hot = find_hot_groups(rows if shaped_like is None else shaped_like, on)
+    spark = rows.sparkSession
+    limit = math.ceil(group_limit(spark) / 10)
+    hot = find_hot_groups(rows if shaped_like is None else shaped_like, on, limit)
     if not hot:
-        return lookup(rows, table, *on, how=how)
-    salts = F.when(hot.contain_row(), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    salts = salts.otherwise(1)
+        return rows, table, list(on)
+    salts = F.when(hot.contain_row(), _SALTS_PER_PARTITION * shuffle_partitions(spark)).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, *on, _SALT, how=how).drop(_SALT)
+    return salted, repeated, [*on, _SALT]
 
 
 def named_in(table: DataFrame, rows: DataFrame, *on: str) -> DataFrame:
@@ -61,6 +76,15 @@ def named_in(table: DataFrame, rows: DataFrame, *on: str) -> DataFrame:
     return lookup(table, rows.select(*on).distinct(), *on, how="left_semi")
 
 
+def within_ranges_of(rows: DataFrame, **columns: str) -> list[Column]:
+    """For each ``name=column``, that ``name`` lies between the column's extremes in ``rows``.
+
+    Unlike a join, such a condition lets a scan skip the files and row groups outside the range.
+    """
+    ranges = rows.agg(*(F.array(F.min(c), F.max(c)) for c in columns.values())).head()
+    return [F.col(name).between(*extremes) for name, extremes in zip(columns, ranges)]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

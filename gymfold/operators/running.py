@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gymfold.operators.skew import find_hot_groups
+from gymfold.operators.skew import HotGroups, find_hot_groups
 from gymfold.sources.scratch import stage
 
 _SLICE = "_slice"
@@ -47,7 +47,7 @@ def with_preceding(
     by: Sequence[str],
     order: Sequence[str],
     *,
-    shaped_like: DataFrame | None = None,
+    shaped_like: DataFrame | HotGroups | None = None,
     **totals: Total,
 ) -> DataFrame:
     """Add one column per total, taken over the rows that precede each row in its group.
@@ -56,9 +56,13 @@ def with_preceding(
 
     ``rows`` is read several times. If it takes a shuffle to compute, pass as ``shaped_like`` a
     cheap frame with the same ``by`` and ``order`` values, such as the table that it was made from.
-    Hot groups are then looked for there, and ``rows`` is computed only once.
+    Hot groups are then looked for there, and ``rows`` is computed only once. If they have been
+    found before, by these columns or some of them, pass them instead.
     """
-    hot = find_hot_groups(rows if shaped_like is None else shaped_like, by)
+    if isinstance(shaped_like, HotGroups):
+        hot = shaped_like.refined(by)
+    else:
+        hot = find_hot_groups(rows if shaped_like is None else shaped_like, by)
     if not hot:
         return rows.withColumns(_totals_over(_preceding(by, order), totals, lambda _: F.lit(None)))
 
@@ -90,7 +94,7 @@ def with_position(
     order: Sequence[str],
     name: str,
     *,
-    shaped_like: DataFrame | None = None,
+    shaped_like: DataFrame | HotGroups | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1."""
     counted = with_preceding(rows, by, order, shaped_like=shaped_like, **{name: count_of()})
@@ -102,7 +106,7 @@ def with_previous(
     by: Sequence[str],
     order: Sequence[str],
     *columns: str,
-    shaped_like: DataFrame | None = None,
+    shaped_like: DataFrame | HotGroups | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of ``order`` and ``columns`` from the row before, if any."""
     previous = max_of(F.struct(*order, *columns))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +27,28 @@ class HotGroups:
     """The largest groups of ``source``, known by the hashes of their keys."""
 
     source: DataFrame
-    key_hash: Column
+    by: tuple[str, ...]
     hashes: list[int]
     estimated_rows: int
+    _cuts: dict[tuple[str, ...], list[str]] = field(default_factory=dict, repr=False)
+    _subgroups: dict[tuple[str, ...], HotGroups] = field(default_factory=dict, repr=False)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def key_hash(self) -> Column:
+        return F.xxhash64(*self.by)
+
+    def refined(self, by: Sequence[str]) -> HotGroups:
+        """The hot groups by the same or more columns. Where none is hot, none of its parts is."""
+        by = tuple(by)
+        if not self or by == self.by:
+            return self
+        if by not in self._subgroups:
+            self._subgroups[by] = find_hot_groups(self.source, by)
+        return self._subgroups[by]
+
     def contain_row(self) -> Column:
         return self.key_hash.isin(self.hashes)
 
@@ -41,7 +56,9 @@ class HotGroups:
         """Cut the hot groups into even slices, numbered along ``order``. Other rows get null."""
         place = F.struct(self.key_hash.alias("_group"), *order)
         place_type = rows.select(place).schema[0].dataType.toNullable()
-        chosen = self._choose_cuts(place)
+        if tuple(order) not in self._cuts:
+            self._cuts[tuple(order)] = self._choose_cuts(place)
+        chosen = self._cuts[tuple(order)]
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(place_type)))
         rows = rows.withColumn("_place", place.cast(place_type))
         rows = rows.withColumn(name, F.when(self.contain_row(), 0))
@@ -67,19 +84,18 @@ class HotGroups:
         return [row[0] for row in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
-def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups:
-    """Find the groups with more rows than the group limit.
+def find_hot_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None) -> HotGroups:
+    """Find the groups with more rows than ``limit``, by default the group limit.
 
     Only the largest are kept, a few per shuffle partition, so the list has a fixed bound. A group
     that misses it holds no more than a task's fair share of the rows.
     """
-    limit = group_limit(rows.sparkSession)
+    limit = limit or group_limit(rows.sparkSession)
     rate = min(1.0, _SAMPLES_PER_SLICE / limit)
-    key_hash = F.xxhash64(*by)
     largest = (
         rows.select(*by)
         .sample(rate, _SEED)
-        .groupBy(key_hash.alias("hash"))
+        .groupBy(F.xxhash64(*by).alias("hash"))
         .count()
         .where(F.col("count") > limit * rate)
         .orderBy(F.desc("count"))
@@ -87,7 +103,7 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups:
         .collect()
     )
     estimated_rows = math.ceil(sum(group["count"] for group in largest) / rate)
-    return HotGroups(rows, key_hash, [group["hash"] for group in largest], estimated_rows)
+    return HotGroups(rows, tuple(by), [group["hash"] for group in largest], estimated_rows)
 
 
 def _slice_budget(rows: DataFrame) -> int:

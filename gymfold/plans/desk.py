@@ -9,83 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.functions.outcomes import OK, is_ok
+from gymfold.functions.outcomes import is_ok
 from gymfold.operators.joins import union_all
 from gymfold.operators.numbering import with_serial
-from gymfold.operators.seating import CLAIM, NOTHING, RELEASE, seat_in_order
-from gymfold.plans.admission import PAIR, booking_outcome, is_well_formed, screen_bookings
-from gymfold.plans.cancellation import cancelled_ids, judge_cancellations
+from gymfold.plans.admission import ADMISSIONS
+from gymfold.plans.cancellation import CANCELLATIONS, cancelled_ids, judge_cancellations
+from gymfold.plans.movements import movements_of, owe_maintenance
+from gymfold.plans.seats import judge_seats, singly
 from gymfold.plans.workflow import Decision, Workflow
 from gymfold.schema import BOOKING, BOOKINGS, CANCELLATION
 from gymfold.sources.database import Database
 from gymfold.sources.scratch import stage
-from gymfold.sources.store import Change, Plan
+from gymfold.sources.store import Change
 
 
-def judge_desk(db: Database, requests: DataFrame) -> DataFrame:
-    """Every booking and cancellation with its ``outcome`` and, for a new booking, its ``id``.
-
-    For accepted requests, ``ocupados`` is the number of the session's bookings right afterwards.
-    """
-    books = F.col("tipo") == BOOKING
-    cancellations = stage(
-        judge_cancellations(db, requests.where(F.col("tipo") == CANCELLATION))
-    ).withColumn("tipo", F.lit(CANCELLATION))
-    events = stage(_seat_moves(db, requests.where(books), cancellations.where(is_ok())))
-
-    limited = F.isnotnull("free")
-    outcome = booking_outcome(F.col("free") <= 0, F.col("holding") | F.col("seated"))
-    occupancy = F.col("cupo_max") - F.col("free") + F.col("move")
-    judged = (
-        union_all([seat_in_order(events.where(limited)), events.where(~limited)])
-        .withColumn("outcome", F.when(books, outcome).otherwise(OK))
-        .withColumn("ocupados", F.when(is_ok(), occupancy))
-        .select("seq", "tipo", "outcome", *PAIR, "fecha_reserva", "id_reserva", "ocupados")
-    )
-    return with_serial(
-        union_all([judged, cancellations.where(~is_ok())]),
+def plan_desk(db: Database, requests: DataFrame) -> Decision:
+    cancellations = stage(judge_cancellations(db, requests.where(CANCELLATIONS.handles)))
+    bookings = singly(requests.where(ADMISSIONS.handles))
+    judged = with_serial(
+        judge_seats(db, bookings, cancellations.where(is_ok())),
         "id",
         order=["seq"],
-        where=books & is_ok(),
+        where=F.expr(ADMISSIONS.handles) & is_ok(),
         after=db.last_id(BOOKINGS.name),
     )
-
-
-def _seat_moves(db: Database, bookings: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Screen the requests and the successful cancellations, and say what each does to a seat.
-
-    A member is ``holding`` a session until the last of their stored bookings of it is cancelled.
-    """
-    both = union_all([bookings.drop("id_reserva"), cancelled])
-    releases = cancelled.groupBy(*PAIR).agg(
-        F.count("*").alias("released"), F.max("seq").alias("released_by")
-    )
-    let_go = (F.col("released") == F.col("held")) & (F.col("released_by") < F.col("seq"))
-    move = (
-        F.when(F.col("tipo") == CANCELLATION, RELEASE)
-        .when(is_well_formed() & ~F.col("holding"), CLAIM)
-        .otherwise(NOTHING)
-    )
-    return (
-        screen_bookings(db, both, "tipo", "id_reserva", per_pair=releases)
-        .withColumn("holding", (F.col("held") > 0) & ~let_go.eqNullSafe(True))
-        .withColumn("move", move)
-        .drop("held", "released", "released_by")
+    refused = cancellations.where(~is_ok()).withColumn("tipo", F.lit(CANCELLATION))
+    session = F.when(is_ok(), F.col("id_horario")).alias("id_horario")
+    log = union_all([judged, refused]).select(
+        "seq", "tipo", is_ok().alias("aceptada"), session, "ocupados", "id"
     )
-
-
-def merge_bookings(judged: DataFrame) -> Plan:
-    """The new bookings and the removals of ``judge_desk``, as one change to the table."""
     added = judged.where(F.isnotnull("id")).select(*BOOKINGS.columns)
-    removed = cancelled_ids(judged.where(F.col("tipo") == CANCELLATION))
-    return {BOOKINGS.name: Change(append=added, remove=removed)}
-
-
-def plan_desk(db: Database, requests: DataFrame) -> Decision:
-    judged = judge_desk(db, requests)
-    session = F.when(is_ok(), F.col("id_horario")).alias("id_horario")
-    log = judged.select("seq", "tipo", is_ok().alias("aceptada"), session, "ocupados")
-    return Decision(log, merge_bookings(judged))
+    merged = {BOOKINGS.name: Change(append=added, remove=cancelled_ids(cancellations))}
+    return Decision(log, merged | owe_maintenance(db, movements_of(judged)))
 
 
 DESK = Workflow("mostrador", f"tipo IN ('{BOOKING}', '{CANCELLATION}')", plan_desk)

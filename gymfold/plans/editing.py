@@ -18,7 +18,7 @@ from gymfold.functions.parsing import parse_value
 from gymfold.operators.constraints import any_of, judge_rows
 from gymfold.operators.joins import union_all
 from gymfold.plans.workflow import Decision, append_accepted, with_new_ids
-from gymfold.schema import TABLES, TEXT, Field, Table
+from gymfold.schema import TEXT, Field, Table, references_to
 from gymfold.sources.database import Database
 from gymfold.sources.scratch import stage
 from gymfold.sources.store import Change
@@ -66,13 +66,12 @@ def plan_update(db: Database, table: Table, where: str, values: dict[str, str])
 def plan_delete(db: Database, table: Table, ids: DataFrame) -> Decision:
     """Remove rows by ``id``. Nothing cascades, so a row that others name is refused."""
     rows = ids.select(F.col("id").cast("long")).distinct()
-    rows = rows.join(db[table.name].select("id", F.lit(True).alias("found")), "id", "left")
+    stored = db[table.name].select("id", F.lit(True).alias("found")).distinct()
+    rows = rows.join(stored, "id", "left")
     failures = {outcomes.NOT_FOUND: F.isnull("found")}
     mentions = [
-        db[child.name].select(F.col(field.name).alias("id"), F.lit(True).alias("in_use"))
-        for child in TABLES.values()
-        for field in child.foreign_keys
-        if field.parent == table.name
+        db[child].select(F.col(column).alias("id"), F.lit(True).alias("in_use"))
+        for child, column in references_to(table.name)
     ]
     if mentions:
         rows = rows.join(union_all(mentions).distinct(), "id", "left")

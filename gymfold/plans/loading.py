@@ -12,9 +12,9 @@ from gymfold.functions.outcomes import is_ok
 from gymfold.operators.constraints import judge_rows
 from gymfold.operators.joins import lookup, union_all
 from gymfold.quality.checks import check_primary_key
-from gymfold.schema import LOOKUPS, TABLES, Table
+from gymfold.schema import ALL_TABLES, LOOKUPS, TABLES, Table
 from gymfold.session import concurrently
-from gymfold.sources.database import Database, inline_lookup
+from gymfold.sources.database import Database
 from gymfold.sources.scratch import stage
 from gymfold.sources.store import Change, Plan
 
@@ -28,14 +28,14 @@ def quarantine_of(table: str) -> str:
 
 def plan_load(raw: Database) -> Plan:
     """Replace each table with its sound rows, and keep the others and a summary beside it."""
-    plan = {name: Change(replace=inline_lookup(raw.spark, name)) for name in LOOKUPS}
+    plan = {name: Change(replace=raw[name]) for name in LOOKUPS}
     verdicts = []
     for name, judged in _judge_parents_first(raw).items():
         further_copies = judged.where("filas > 1").withColumns(
             {"outcome": F.lit(outcomes.REPEATED), "filas": F.col("filas") - 1}
         )
         rows = further_copies.unionByName(judged.withColumn("filas", F.lit(1)))
-        plan[name] = Change(replace=judged.where(is_ok()).select(*TABLES[name].columns))
+        plan[name] = Change(replace=judged.where(is_ok()).select(*ALL_TABLES[name].columns))
         plan[quarantine_of(name)] = Change(replace=rows.where(~is_ok()))
         verdicts.append(rows.select(F.lit(name).alias("table_name"), "outcome", "filas", "id"))
     summary = (
@@ -51,15 +51,16 @@ def plan_load(raw: Database) -> Plan:
 def _judge_parents_first(raw: Database) -> dict[str, DataFrame]:
     """Judge each table against the sound rows of its parents, so that refusals pass on."""
     offenders = check_primary_key(raw.spark, raw).select("table_name").distinct()
-    with_repeated_ids = {row.table_name for row in offenders.take(len(TABLES))}
+    with_repeated_ids = {row.table_name for row in offenders.take(len(TABLES))} | set(LOOKUPS)
+    tables = {name: table for name, table in ALL_TABLES.items() if name in raw.version.tables}
     judged: dict[str, DataFrame] = {}
 
     def judge(name: str) -> DataFrame:
         parents = raw.with_tables(**{done: rows.where(is_ok()) for done, rows in judged.items()})
-        return stage(_judge_table(parents, TABLES[name], name in with_repeated_ids))
+        return stage(_judge_table(parents, tables[name], name in with_repeated_ids))
 
     order = TopologicalSorter(
-        {n: {f.parent for f in t.foreign_keys} & TABLES.keys() for n, t in TABLES.items()}
+        {n: {f.parent for f in t.foreign_keys} & tables.keys() for n, t in tables.items()}
     )
     order.prepare()
     while ready := order.get_ready():

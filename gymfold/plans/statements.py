@@ -1,84 +1,26 @@
-"""Admitting multi-row bookings, such as a party or a series, all or nothing.
-
-Requests that share a ``lote`` form one statement, and any other is a statement of its own. A
-statement is known by its lowest ``seq``, which is also its turn.
-"""
+"""Admitting multi-row bookings, such as a party or a series, all or nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.functions.outcomes import OK, is_ok
-from gymfold.operators.joins import lookup
-from gymfold.operators.packing import grant_statements
-from gymfold.operators.running import count_of, with_position, with_preceding
-from gymfold.plans.admission import PAIR, booking_outcome, is_well_formed, screen_bookings
+from gymfold.operators.seating import TURN
+from gymfold.plans.movements import movements_of, owe_maintenance
+from gymfold.plans.seats import all_or_nothing, in_statements, judge_seats
 from gymfold.plans.workflow import Decision, Workflow, append_accepted, with_new_ids
 from gymfold.schema import BOOKING, BOOKINGS
 from gymfold.sources.database import Database
-from gymfold.sources.scratch import stage
-
-_ORDER = ("statement", "seq")
-
-
-def judge_statements(db: Database, requests: DataFrame) -> DataFrame:
-    """Every request with its ``statement`` and that statement's size, outcome and failing row."""
-    rows = stage(_in_statements(stage(screen_bookings(db, requests, "lote"))))
-    hopeless = ~is_well_formed() | F.col("duplicate") | (F.col("needed") > F.col("free"))
-    doomed = rows.where(hopeless).select("statement").distinct()
-    claims = lookup(rows, doomed, "statement", how="left_anti").where(F.isnotnull("id_horario"))
-    granted = grant_statements(
-        claims.select(*_ORDER, *PAIR, "free", "needed", (F.col("filas") == 1).alias("alone"))
-    )
-    return (
-        lookup(rows, _first_failures(rows, granted), "statement")
-        .fillna({"outcome": OK})
-        .select(*_ORDER, "lote", "filas", "outcome", "seq_fallo", *PAIR, "fecha_reserva")
-    )
-
-
-def _in_statements(screened: DataFrame) -> DataFrame:
-    """Add what each row owes to the earlier rows of its statement: ``needed`` and ``duplicate``."""
-    stored = F.col("held") > 0
-    singles = screened.where(F.isnull("lote")).withColumns(
-        {"statement": F.col("seq"), "filas": F.lit(1), "needed": F.lit(1), "duplicate": stored}
-    )
-    grouped = screened.where(F.isnotnull("lote"))
-    sizes = grouped.groupBy("lote").agg(
-        F.min("seq").alias("statement"), F.count("*").alias("filas")
-    )
-    firsts = grouped.groupBy("lote", *PAIR).agg(F.min("seq").alias("first"))
-    placed = with_position(grouped, ["lote", "id_horario"], ["seq"], "needed")
-    repeated = (F.col("first") < F.col("seq")).eqNullSafe(True)
-    multiples = lookup(lookup(placed, sizes, "lote"), firsts, "lote", *PAIR)
-    return multiples.withColumn("duplicate", stored | repeated).drop("first").unionByName(singles)
-
-
-def _first_failures(rows: DataFrame, granted: DataFrame) -> DataFrame:
-    """Replay each refused statement against the granted ones before it, to find where it broke."""
-    marked = stage(lookup(rows, granted.withColumn("granted", F.lit(True)), "statement"))
-    seated = marked.where("granted").select(*PAIR, F.col("statement").alias("seated_by"))
-    counted = with_preceding(marked, ["id_horario"], _ORDER, taken=count_of(F.col("granted")))
-    outcome = booking_outcome(
-        full=F.col("taken") + F.col("needed") > F.col("free"),
-        duplicate=F.col("duplicate") | (F.col("seated_by") < F.col("statement")),
-    )
-    return (
-        lookup(counted.where(F.isnull("granted")), seated, *PAIR)
-        .withColumn("outcome", outcome)
-        .where(~is_ok())
-        .groupBy("statement")
-        .agg(F.min_by("outcome", "seq").alias("outcome"), F.min("seq").alias("seq_fallo"))
-    )
 
 
 def plan_statements(db: Database, requests: DataFrame) -> Decision:
-    numbered = with_new_ids(db, BOOKINGS, judge_statements(db, requests), _ORDER)
+    judged = all_or_nothing(judge_seats(db, in_statements(requests), None, "lote"))
+    numbered = with_new_ids(db, BOOKINGS, judged, TURN)
     log = numbered.select(
         "seq", F.col("statement").alias("seq_lote"), "lote", "filas", "outcome", "seq_fallo", "id"
     )
-    return Decision(log, append_accepted(BOOKINGS, numbered))
+    owed = owe_maintenance(db, movements_of(numbered))
+    return Decision(log, append_accepted(BOOKINGS, numbered) | owed)
 
 
 STATEMENTS = Workflow("lotes", f"tipo = '{BOOKING}'", plan_statements)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gymfold.functions.outcomes import is_ok
-from gymfold.operators.joins import lookup, named_in, union_all
+from gymfold.operators.joins import lookup, named_in, union_all, within_ranges_of
 from gymfold.operators.numbering import with_serial
 from gymfold.schema import Table
 from gymfold.sources.database import Database
@@ -45,10 +46,20 @@ def outcome_logs(db: Database) -> list[str]:
 
 def not_yet_applied(db: Database, requests: DataFrame) -> DataFrame:
     """The requests that have no outcome in any workflow's log."""
-    logged = union_all(db[log].select("seq") for log in outcome_logs(db))
+    (in_range,) = within_ranges_of(requests, seq="seq")
+    logged = union_all(db[log].where(in_range).select("seq") for log in outcome_logs(db))
     return lookup(requests, named_in(logged, requests, "seq"), "seq", how="left_anti")
 
 
+def near_requests(db: Database, requests: DataFrame, **columns: str) -> list[Column]:
+    """Conditions that narrow tables to the ranges of the requests' keys; see ``within_ranges_of``.
+
+    They make the cost of a batch follow the batch and not the history. A first run has no history
+    of requests behind it and tends to touch everything, so it doesn't bother to find the ranges.
+    """
+    return within_ranges_of(requests, **columns) if outcome_logs(db) else [F.lit(True)] * len(columns)
+
+
 def with_new_ids(
     db: Database, table: Table, judged: DataFrame, order: Sequence[str] = ("seq",)
 ) -> DataFrame:

@@ -25,14 +25,12 @@ def duplicate_member_groups(spark: SparkSession, source: Source) -> DataFrame:
     phones = members.where(F.col("telefono").rlike("[1-9]")).select("id", digits.alias("contact"))
 
     linked = connected_components(_links(emails).union(_links(phones)))
-    groups = linked.groupBy("component").agg(
-        F.min("node").alias("first"), F.count("*").alias("size")
-    )
-    grouped = lookup(linked, groups, "component").withColumnRenamed("node", "id")
+    sizes = linked.groupBy("component").count()
+    grouped = lookup(linked, sizes, "component").withColumnRenamed("node", "id")
     return members.join(grouped, "id", "left").select(
         "id",
-        F.coalesce("first", "id").alias("id_grupo"),
-        F.coalesce("size", F.lit(1)).alias("cuentas"),
+        F.coalesce("component", "id").alias("id_grupo"),
+        F.coalesce("count", F.lit(1)).alias("cuentas"),
     )
 
 

@@ -35,9 +35,11 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     year_to_date = Window.partitionBy("id_sede", F.year("mes")).orderBy("mes")
     return (
         db.payments("id_usuario", "monto", "fecha_pago")
+        .groupBy("id_usuario", month_of("fecha_pago").alias("mes"))
+        .agg(F.count("*").alias("pagos"), F.sum("monto").alias("total"))
         .join(db.keyed("usuarios", "id_usuario", "id_sede"), "id_usuario", "left")
-        .groupBy("id_sede", month_of("fecha_pago").alias("mes"))
-        .agg(F.count("*").alias("pagos"), money.total("monto").alias("total"))
+        .groupBy("id_sede", "mes")
+        .agg(F.sum("pagos").alias("pagos"), money.total("total").alias("total"))
         .withColumns(
             {
                 "total_anterior": money.or_zero(F.sum("total").over(by_month.rangeBetween(-1, -1))),

@@ -43,9 +43,13 @@ class Table:
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
 
+    @property
+    def all_fields(self) -> tuple[Field, ...]:
+        return Field("id", ID), *self.fields
+
     @property
     def schema(self) -> T.StructType:
-        return _struct(Field("id", ID), *self.fields)
+        return _struct(*self.all_fields)
 
     @property
     def columns(self) -> list[str]:
@@ -169,22 +173,37 @@ TABLES = {
     )
 }
 
-# Staff roles and machine states: each lookup's label column, and its labels by code from 1.
+ROLES = Table("roles", (Field("nombre_rol", TEXT, required=True, max_length=100), _DESCRIPTION))
+
+STATES = Table("estados", (_NAME,))
+
+# Staff roles and machine states, by id from 1, as they are until a database stores its own.
 LOOKUPS = {
-    "roles": (
-        "nombre_rol",
-        ("Instructor", "Limpieza", "Recepcionista", "Gerente", "Nutricionista"),
+    ROLES.name: (
+        ("Instructor", "Dirige las clases"),
+        ("Limpieza", "Cuida de salas y vestuarios"),
+        ("Recepcionista", "Atiende el mostrador"),
+        ("Gerente", "Lleva una sede"),
+        ("Nutricionista", "Aconseja sobre alimentación"),
     ),
-    "estados": (
-        "nombre",
-        ("Activo", "En Mantenimiento", "Fuera de Servicio", "Nuevo", "Descontinuado"),
+    STATES.name: (
+        ("Activo",),
+        ("En Mantenimiento",),
+        ("Fuera de Servicio",),
+        ("Nuevo",),
+        ("Descontinuado",),
     ),
 }
+ALL_TABLES = {ROLES.name: ROLES, STATES.name: STATES, **TABLES}
 MACHINE_ACTIVE = 1
 MACHINE_IN_MAINTENANCE = 2
 
 # The log of write requests. ``seq`` is the order of arrival and ``momento`` the request's clock.
+# A log may also have links, which name a member, session or booking by the ``seq`` of the request
+# that creates it. Where its files lack them, they are null.
 REQUEST_LOG = "solicitudes"
+LINKED_REQUEST_LOG = "solicitudes_enlazadas"
+LINKS = ("seq_usuario", "seq_horario", "seq_reserva")
 REQUEST_SCHEMA = _struct(
     Field("seq", ID),
     Field("tipo", TEXT),
@@ -204,6 +223,7 @@ REQUEST_SCHEMA = _struct(
     Field("metodo_pago", TEXT),
     Field("tabla", TEXT),
     Field("fila", TEXT),
+    *(Field(link, ID) for link in LINKS),
 )
 
 # The kinds of request, as they stand in ``tipo``, and the tables that an insertion may name.
@@ -212,3 +232,8 @@ BOOKING = "reserva"
 CANCELLATION = "cancelacion"
 INSERTION = "insercion"
 INSERTABLE = (PAYMENTS.name, SESSIONS.name, SUBSCRIPTIONS.name)
+
+
+def references_to(parent: str) -> list[tuple[str, str]]:
+    """Each table and column that names rows of ``parent``."""
+    return [(t.name, f.name) for t in TABLES.values() for f in t.fields if f.parent == parent]

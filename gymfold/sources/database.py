@@ -59,7 +59,9 @@ class Database:
 
     def last_id(self, name: str) -> int:
         """The highest id that the stored table has ever held, or 0. Ids are never used twice."""
-        files = self.version.tables[name]
+        files = self.version.tables.get(name)
+        if files is None:
+            return len(schema.LOOKUPS[name])
         if files.last_id is not None:
             return files.last_id
         if name not in self._last_ids:
@@ -76,13 +78,14 @@ class Database:
 Source = str | os.PathLike | Database
 
 
-def open_database(spark: SparkSession, source: Source) -> Database:
-    """Open a folder of ``<table>.parquet`` tables, or the newest version in a job's output."""
+def open_database(spark: SparkSession, source: Source, version: int | None = None) -> Database:
+    """Open a folder of ``<table>.parquet`` tables, or a job's output at its newest or a ``version``."""
     if isinstance(source, Database):
-        return source
+        return source if version is None else open_database(spark, source.folder, version)
     configure(spark)
     folder = SharedPath(spark, os.fspath(source))
-    return Database(spark, str(folder), Version.latest(folder) or Version.of_plain_folder(folder))
+    found = Version.latest(folder) if version is None else Version.read(folder, version)
+    return Database(spark, str(folder), found or Version.of_plain_folder(folder))
 
 
 def read_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:
@@ -95,7 +98,8 @@ def highest_id(rows: DataFrame, default: int) -> int:
 
 
 def inline_lookup(spark: SparkSession, name: str) -> DataFrame:
-    """Build the table of staff roles or of machine states from its list of labels."""
-    column, labels = schema.LOOKUPS[name]
-    label = F.element_at(F.lit(list(labels)), F.col("id").cast("int"))
-    return spark.range(1, len(labels) + 1, numPartitions=1).select("id", label.alias(column))
+    """Build the table of staff roles or of machine states from its built-in rows."""
+    entries = F.lit([list(entry) for entry in schema.LOOKUPS[name]])
+    entry = F.element_at(entries, F.col("id").cast("int"))
+    columns = (entry[at].alias(f.name) for at, f in enumerate(schema.ALL_TABLES[name].fields))
+    return spark.range(1, len(schema.LOOKUPS[name]) + 1, numPartitions=1).select("id", *columns)

@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gymfold.schema import TABLES
+from gymfold.schema import ALL_TABLES, LOOKUPS
 from gymfold.session import MAX_PATCHES, concurrently
 from gymfold.sources.database import Database, Source, highest_id, open_database
 from gymfold.sources.files import SharedPath
@@ -25,13 +25,17 @@ _PATCH_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Change:
-    """What happens to one table. The parts take effect in the order in which they are listed."""
+    """What happens to one table. The parts take effect in the order in which they are listed.
+
+    ``last_id`` is the highest id that the change uses up, if no appended row need have it.
+    """
 
     replace: DataFrame | None = None
     append: DataFrame | None = None
     upsert: DataFrame | None = None
     remove: DataFrame | None = None
     key: list[str] = field(default_factory=lambda: ["id"])
+    last_id: int | None = None
 
 
 Plan = dict[str, Change]
@@ -78,11 +82,14 @@ class Store:
 
         A job that stops before the end leaves only folders behind that no version lists.
         """
-        generation = 1 + max(files.generation for files in base.version.tables.values())
+        generation = base.version.next_generation
 
         def write(name: str) -> TableFiles:
-            files = self._write(name, base.version.tables.get(name), plan[name], generation)
-            return replace(files, generation=generation, last_id=_last_id(base, name, plan[name]))
+            files, change = base.version.tables.get(name), plan[name]
+            if files is None and name in LOOKUPS and change.replace is None:
+                change = replace(change, replace=base[name])
+            files = self._write(name, files, change, generation)
+            return replace(files, generation=generation, last_id=_last_id(base, name, change))
 
         version = Version(
             base.version.number + 1,
@@ -156,8 +163,8 @@ class Store:
 
 def _last_id(base: Database, name: str, change: Change) -> int | None:
     """The highest id so far, even if its row is removed or quarantined by this change."""
-    if name not in TABLES:
-        return None
+    if name not in ALL_TABLES or change.last_id is not None:
+        return change.last_id
     if change.replace is None and change.append is None and change.remove is None:
         return base.version.tables[name].last_id
     before = base.last_id(name)

@@ -90,19 +90,28 @@ class Version:
     tables: dict[str, TableFiles]
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def next_generation(self) -> int:
+        return 1 + max(files.generation for files in self.tables.values())
+
     @classmethod
     def of_plain_folder(cls, folder: SharedPath) -> Version:
         """Describe a folder that holds one ``<table>.parquet`` file or folder per table."""
         structs = {name: table.schema for name, table in schema.TABLES.items()}
         structs[schema.REQUEST_LOG] = schema.REQUEST_SCHEMA
+        optional = {name: schema.ALL_TABLES[name].schema for name in schema.LOOKUPS}
+        optional[schema.LINKED_REQUEST_LOG] = schema.REQUEST_SCHEMA
+        structs |= {n: s for n, s in optional.items() if (folder / f"{n}.parquet").exists()}
         return cls(0, {n: TableFiles.of(s, f"{folder}/{n}.parquet") for n, s in structs.items()})
 
     @classmethod
     def latest(cls, folder: SharedPath) -> Version | None:
         """The newest version published in ``folder``, if there is one."""
         number = _latest_number(folder)
-        if not number:
-            return None
+        return cls.read(folder, number) if number else None
+
+    @classmethod
+    def read(cls, folder: SharedPath, number: int) -> Version:
         stored = json.loads(_version_file(folder, number).read_text())
         tables = {name: TableFiles(**files) for name, files in stored["tables"].items()}
         return cls(number, tables, stored["batches"])

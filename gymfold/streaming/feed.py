@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.session import defaults_within
@@ -48,15 +49,22 @@ class Feed:
         return reader.parquet(os.fspath(self.inbox or _own_files(db, table)))
 
     def run(
-        self, stream: DataFrame, store: Store, table: str, apply: Callable[[DataFrame, int], object]
+        self,
+        stream: DataFrame,
+        store: Store,
+        table: str,
+        apply: Callable[[DataFrame, int], object],
+        tick: Callable[[], object] = lambda: None,
     ) -> Database:
         """Call ``apply`` with each batch and its number, and return the tables as they end up.
 
         ``table`` is the one that the job keeps. If no batch comes, an empty one creates it.
+        ``tick`` is called about once a second between batches, even if no file arrives.
         """
+        one_writer = Lock()
 
         def apply_staged(batch: DataFrame, number: int) -> None:
-            with staging_scope(store.spark):
+            with one_writer, staging_scope(store.spark):
                 apply(stage(batch, store.spark), number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -65,7 +73,9 @@ class Feed:
         with defaults_within(store.spark, _STATE_ON_DISK):
             query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                with one_writer:
+                    tick()
         finally:
             query.stop()
         if table not in store.current():

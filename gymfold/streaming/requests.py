@@ -9,6 +9,7 @@ order, the results don't depend on where the batches are cut; a straggler queues
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gymfold.jobs.runner import apply_requests
 from gymfold.plans.admission import ADMISSIONS
@@ -16,12 +17,14 @@ from gymfold.plans.cancellation import CANCELLATIONS
 from gymfold.plans.maintenance import ALERTS, THRESHOLD, admissions_with_maintenance
 from gymfold.plans.registration import REGISTRATIONS
 from gymfold.plans.request_log import all_requests
-from gymfold.plans.workflow import Workflow
+from gymfold.plans.workflow import Workflow, not_yet_applied, outcome_logs
 from gymfold.schema import REQUEST_LOG
 from gymfold.sources.database import Database, Source
-from gymfold.sources.store import Output, Store
+from gymfold.sources.store import Change, Output, Store
 from gymfold.streaming.feed import STREAM_PATCHES, Feed
 
+WAITING = "solicitudes_en_espera"
+
 
 def stream_admit_bookings(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
@@ -68,10 +71,41 @@ def stream_request_log(
     *,
     feed: Feed = Feed(),
     threshold: int = THRESHOLD,
+    more_to_come: bool = False,
 ) -> DataFrame:
-    """Apply every kind of request as it arrives. A booking can be cancelled in a later batch."""
-    workflow = all_requests(threshold)
-    return _apply_continuously(spark, source, output, workflow, feed)[workflow.log]
+    """Apply every kind of request as it arrives, with the results of ``process_request_log``.
+
+    A batch may end within a ``lote``, so the last one waits in a table until another request shows
+    that it is complete. A run that ends by itself takes it as complete, unless ``more_to_come``.
+    """
+    store, workflow = Store(spark, source, output, STREAM_PATCHES), all_requests(threshold)
+
+    def apply(batch: DataFrame, _number: int) -> None:
+        db = store.current()
+        waiting = _waiting(db)
+        batch = batch if waiting is None else batch.unionByName(waiting)
+        start = _start_of_last_statement(not_yet_applied(db, batch) if outcome_logs(db) else batch)
+        waits = F.lit(False) if start is None else F.col("seq") >= start
+        unchanged = start is None and waiting is None
+        kept = {} if unchanged else {WAITING: Change(replace=batch.where(waits))}
+        apply_requests(store, workflow, batch.where(~waits), kept)
+
+    requests = feed.read(store.source, REQUEST_LOG)
+    db = feed.run(requests, store, workflow.log, apply)
+    if not (feed.every or more_to_come) and (last := _waiting(db)) is not None:
+        db = apply_requests(store, workflow, last, {WAITING: Change(replace=last.limit(0))})
+    return db[workflow.log]
+
+
+def _waiting(db: Database) -> DataFrame | None:
+    return db[WAITING] if WAITING in db and not db[WAITING].isEmpty() else None
+
+
+def _start_of_last_statement(requests: DataFrame) -> int | None:
+    """The first ``seq`` of the ``lote`` with which the requests end, if they end with one."""
+    lote = F.when(F.expr(ADMISSIONS.handles), F.col("lote"))
+    last = requests.agg(F.max_by(lote, "seq")).head()[0]
+    return None if last is None else requests.where(lote == last).agg(F.min("seq")).head()[0]
 
 
 def _apply_continuously(

@@ -127,21 +127,29 @@ def stream_membership_status(
 ) -> DataFrame:
     """Keep every member's expiry date and membership state current.
 
-    Each run first restates all members for its own day, since memberships also lapse on days when
-    no subscription arrives.
+    Memberships also lapse on days when no subscription arrives. So all members are restated as a
+    run starts and, unless ``as_of`` fixes the day, whenever the date changes while it runs.
     """
-    store = Store(spark, source, output, STREAM_PATCHES)
-    state = membership_state(F.col("fecha_fin"), report_day(as_of)).alias("estado_membresia")
+    store, stated_for = Store(spark, source, output, STREAM_PATCHES), None
     expiries = latest_expiry(feed.read(store.source, "usuarios_membresias"))
 
+    def current_state() -> Column:
+        nonlocal stated_for
+        day = report_day(as_of)
+        state = membership_state(F.col("fecha_fin"), day).alias("estado_membresia")
+        if day != stated_for:
+            _restate_members(store, state)
+            stated_for = day
+        return state
+
     def upsert(changed: DataFrame, _number: int) -> None:
-        db = store.current()
+        state, db = current_state(), store.current()
         rows = db["usuarios"].join(changed, "id").select("id", "fecha_fin", state)
         store.publish(db, {MEMBERSHIP_STATUS: Change(upsert=rows)})
 
-    _restate_members(store, state)
+    current_state()
     stream = expiries.withColumnRenamed("id_usuario", "id")
-    return feed.run(stream, store, MEMBERSHIP_STATUS, upsert)[MEMBERSHIP_STATUS]
+    return feed.run(stream, store, MEMBERSHIP_STATUS, upsert, current_state)[MEMBERSHIP_STATUS]
 
 
 def _restate_members(store: Store, state: Column) -> None:

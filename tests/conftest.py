@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gymfold import build_session
 from gymfold.session import CHECKPOINT_DIR
 from tests.support.club import Club
+from tests.support.compare import final_plan
 from tests.support.scenarios import unruly_club
 
 SETTINGS = {
@@ -59,3 +61,16 @@ def unruly(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     return Club().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def staged_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

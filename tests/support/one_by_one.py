@@ -20,6 +20,7 @@ _ANSWERS = {
     "NO_MEMBERSHIP": "Error: No se puede cancelar la reserva porque la membresía está vencida",
     "OK": "Reserva cancelada exitosamente",
 }
+_NO_SUCH_ID = -999
 
 
 class OneByOne:
@@ -41,19 +42,48 @@ class OneByOne:
     def rows(self, table: str) -> list[dict]:
         return [*self.tables[table].values(), *self.copies[table]]
 
-    def apply(self, request: dict) -> dict:
-        """Apply a request of any kind, with the maintenance rule in force."""
+    def apply_log(self, requests: list[dict]) -> list[dict]:
+        """Apply requests of all kinds, with links, statements and the maintenance rule in force."""
+        bookings = [request for request in requests if request["tipo"] == "reserva"]
+        first_id = self.last_id.get("reserva_clases", 0) + 1
+        ids = {request["seq"]: new_id for new_id, request in enumerate(bookings, first_id)}
+        statements = {rows[0]["seq"]: rows for rows in _statements(bookings)}
+        done = {}
+        for request in requests:
+            seq = request["seq"]
+            if seq in statements:
+                rows = [_follow_links(row, done) for row in statements[seq]]
+                done |= {row["seq"]: row for row in self._book_with_ids(rows, ids)}
+            if seq in ids:
+                self.cancellable.add(ids[seq])
+            else:
+                done[seq] = self._apply(_follow_links(request, done))
+        return list(done.values())
+
+    def _apply(self, request: dict) -> dict:
         kind = request["tipo"]
         if kind == "alta":
             return self.register(request)
         if kind == "cancelacion":
             return self.cancel(request)
-        if kind == "reserva":
-            return self.book_with_maintenance(request)
         if kind == "insercion" and request["tabla"] in schema.INSERTABLE:
             return self.insert_text(request)
         return request | {"tabla": None, "outcome": "IGNORED", "id": None, "message": None}
 
+    def _book_with_ids(self, rows: list[dict], ids: dict[int, int]) -> list[dict]:
+        made = []
+        for row in rows:
+            self.last_id["reserva_clases"] = ids[row["seq"]] - 1
+            booked = self.book(row)
+            if booked["outcome"] != "OK":
+                for earlier in made:
+                    self.remove("reserva_clases", earlier["id"])
+                return [booked | {"seq": row["seq"]} for row in rows]
+            made.append(booked)
+        for booked in made:
+            self._maintain(booked)
+        return made
+
     def register(self, request: dict) -> dict:
         day = request["momento"].date()
         plan = self.tables["membresias"].get(request["id_membresia"])
@@ -114,15 +144,17 @@ class OneByOne:
         return result | {"outcome": outcome, "id": self.insert("reserva_clases", row)}
 
     def book_with_maintenance(self, request: dict) -> dict:
-        result = self.book(request)
-        session = self.tables["horarios"].get(request["id_horario"])
+        return self._maintain(self.book(request))
+
+    def _maintain(self, booked: dict) -> dict:
+        session = self.tables["horarios"].get(booked["id_horario"])
         kind = session and self.tables["clases"].get(session["id_clase"])
-        if result["outcome"] == "OK" and kind:
+        if booked["outcome"] == "OK" and kind:
             same_class = (s for s in self.rows("horarios") if s["id_clase"] == kind["id"])
             total = sum(self.seats_taken[s["id"]] for s in same_class)
             if total >= 10:
-                self._raise_alert(request["seq"], kind, total, session["id_sede"])
-        return result
+                self._raise_alert(booked["seq"], kind, total, session["id_sede"])
+        return booked
 
     def _raise_alert(self, seq: int, kind: dict, total: int, branch: int | None) -> None:
         active = [m for m in self.rows("maquinas") if m["estado"] == 1 and m["id_sede"] is not None]
@@ -148,11 +180,7 @@ class OneByOne:
         return result | {"aceptada": accepted, "id_horario": session, "ocupados": taken}
 
     def book_statements(self, requests: list[dict]) -> list[dict]:
-        statements = {}
-        for request in requests:
-            key = ("seq", request["seq"]) if request["lote"] is None else ("lote", request["lote"])
-            statements.setdefault(key, []).append(request)
-        return [self._book_statement(rows) for rows in statements.values()]
+        return [self._book_statement(rows) for rows in _statements(requests)]
 
     def _book_statement(self, rows: list[dict]) -> dict:
         result, made, last_id = rows[0] | {"filas": len(rows)}, [], dict(self.last_id)
@@ -170,7 +198,7 @@ class OneByOne:
         table = schema.TABLES[request["tabla"]]
         result = request | dict.fromkeys([*table.columns, "message"])
         try:
-            row = _parse_row(table, request["fila"], request["momento"])
+            row = _parse_row(table, request["fila"], request["momento"], request.get("linked"))
         except ValueError:
             return result | {"outcome": "BAD_TEXT"}
         outcome = self.judge(table.name, row)
@@ -228,6 +256,29 @@ class OneByOne:
             self.seats_taken[row["id_horario"]] += change
 
 
+def _statements(requests: list[dict]) -> list[list[dict]]:
+    statements = {}
+    for request in requests:
+        key = ("seq", request["seq"]) if request["lote"] is None else ("lote", request["lote"])
+        statements.setdefault(key, []).append(request)
+    return list(statements.values())
+
+
+def _follow_links(request: dict, done: dict[int, dict]) -> dict:
+    makers = {
+        "usuario": ("alta", "usuarios"),
+        "horario": ("insercion", "horarios"),
+        "reserva": ("reserva", "reserva_clases"),
+    }
+    linked = {}
+    for name, maker in makers.items():
+        if (link := request[f"seq_{name}"]) is not None:
+            made = done.get(link)
+            found = made and (made["tipo"], made["tabla"], made["outcome"]) == (*maker, "OK")
+            linked[f"id_{name}"] = made["id"] if found else _NO_SUCH_ID
+    return request | linked | {"linked": linked.get("id_usuario")}
+
+
 def _cut(name: str, row: dict) -> dict:
     values = ((field, row[field.name]) for field in schema.TABLES[name].fields)
     return {
@@ -240,10 +291,12 @@ def _unique_key(name: str, row: dict) -> tuple | None:
     return (name, *values) if values and None not in values else None
 
 
-def _parse_row(table: schema.Table, text: str | None, now: datetime) -> dict:
+def _parse_row(table: schema.Table, text: str | None, now: datetime, member: int | None) -> dict:
     sent = json.loads(text or "")
     if not isinstance(sent, dict) or sent.keys() - set(table.columns[1:]):
         raise ValueError(text)
+    if member is not None and "id_usuario" in table.columns:
+        sent["id_usuario"] = str(member)
     omitted = {field.name: now if field.defaults_to_clock else None for field in table.fields}
     return omitted | {name: _parse_value(table[name], value) for name, value in sent.items()}
 

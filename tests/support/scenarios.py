@@ -20,12 +20,14 @@ _AMOUNTS = ["10.00"] * 8 + ["25.50", "0.00", "-5.00", "99999999.99"]
 _CLOSE = date(2025, 5, 31)
 
 
-def unruly_club(seed: int, requests: int = 420) -> Club:
+def unruly_club(seed: int, requests: int = 420, follow_ups: bool = False) -> Club:
     maker = _Maker(seed)
     maker.add_catalogues()
     maker.add_people()
     maker.add_activity()
     maker.add_requests(requests)
+    if follow_ups:
+        maker.make_follow_ups()
     for rows in maker.club.tables.values():
         maker.shuffle(rows)
     return maker.club
@@ -151,6 +153,30 @@ class _Maker(Random):
             self.club.ask(kind, seq=seq, momento=self.moment(self.day(1, 3)), **kinds[kind]())
         self.club["solicitudes"].extend(self.choices(self.club["solicitudes"], k=count // 10))
 
+    def make_follow_ups(self) -> None:
+        """Let many requests name what others create, and keep the rows of a lote together."""
+        requests, first_id = self.club.requests(), 1 + max(r["id"] for r in self.club["reserva_clases"])
+        members, sessions, bookings = [], [], []
+        for session in self.club["horarios"]:
+            session["cupo_max"] += 4
+        for previous, request in zip([requests[-1], *requests], requests):
+            anywhere, kind = [self.choice(requests)["seq"], request["seq"], -99], request["tipo"]
+            for link, made in (("seq_usuario", members), ("seq_horario", sessions)):
+                if made and self.random() < 0.15:
+                    request[link] = self.mostly(self.choice(made), [*made, *anywhere])
+            if kind == "reserva":
+                joins = previous["tipo"] == kind and self.random() < 0.6
+                request["lote"] = previous["lote"] if joins else self.choice([None, request["seq"]])
+                bookings.append(request)
+            elif kind == "cancelacion" and bookings and self.random() < 0.7:
+                number = self.randrange(max(0, len(bookings) - 6), len(bookings))
+                booking = bookings[number]
+                by_link = {"seq_reserva": self.mostly(booking["seq"], [booking["seq"], *anywhere])}
+                request |= {name: booking[name] for name in ("id_usuario", "seq_usuario")}
+                request |= self.choice([by_link, {"id_reserva": first_id + number}])
+            elif kind == "alta" or request["tabla"] == "horarios":
+                (members if kind == "alta" else sessions).append(request["seq"])
+
     def booking(self) -> dict:
         return {
             "id_usuario": self.link("usuarios"),

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import functions as F
 
-from gymfold.operators.joins import lookup
+from gymfold import open_database
+from gymfold.jobs.bookings import admit_bookings
+from gymfold.operators.joins import lookup, union_all
 from gymfold.operators.running import with_position
 from gymfold.reports import closing
 from gymfold.reports.classes import class_popularity
-from gymfold.session import GROUP_LIMIT
-from tests.support.compare import final_plan
+from gymfold.reports.requests import registration_records
+from gymfold.session import GROUP_LIMIT, defaults_within
+from gymfold.sources.scratch import stage
+from tests.support.club import Club
+from tests.support.compare import final_plan, values_of
 from tests.support.sessions import session_with
 
 ROWS = 240_000
@@ -64,6 +70,70 @@ def test_a_costly_input_is_not_joined_again_for_its_hot_rows_alone(skewed):
     assert plan.count("Join") == 1
 
 
+@pytest.fixture(scope="module")
+def lopsided(skewed, empty):
+    """A club in which one member holds a third of the bookings, and one e-mail of the requests."""
+    db = open_database(skewed.sparkSession, empty)
+
+    def table(name: str, count: int, *values: str):
+        rows = db.spark.range(count, numPartitions=8).selectExpr(*values)
+        return stage(union_all([db[name], rows]))
+
+    hot = "IF(id % 3 = 0, 0, id % 20000)"
+    session = "0 id_sede", "0 id_clase", "0 id_trabajador", "DATE '2025-01-01' fecha"
+    applicant = "'alta' tipo", "'Eva' nombre", "DATE '2000-01-01' fecha_nacimiento", "0 id_membresia"
+    asked = "id seq", f"string({hot}) correo", "TIMESTAMP_NTZ '2025-06-01' momento"
+    catalogues = "sedes", "clases", "trabajadores"
+    return db.with_tables(
+        **{name: table(name, 1, "id", f"'{closing.CLASS}' nombre") for name in catalogues},
+        membresias=table("membresias", 1, "id", "1.0 precio", "30 duracion_dias"),
+        usuarios=table("usuarios", 20_000, "id", "md5(string(id)) nombre"),
+        horarios=table("horarios", 5000, "id", *session),
+        reserva_clases=table("reserva_clases", ROWS, "id", f"{hot} id_usuario", "id % 5000 id_horario"),
+        solicitudes=table("solicitudes", ROWS, *asked, *applicant),
+    )
+
+
+@pytest.mark.parametrize(
+    "report", [closing.customers_per_branch, closing.history_of_class, registration_records]
+)
+def test_no_task_of_a_job_gets_a_tenth_of_a_large_shuffle(lopsided, report):
+    context = lopsided.spark.sparkContext
+    context.setJobGroup(report.__name__, "")
+    with defaults_within(lopsided.spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        report(lopsided.spark, lopsided).write.format("noop").mode("append").save()
+    context.setJobGroup("", "")
+    large = [rows for rows in shuffled_rows_per_task(context, report.__name__) if sum(rows) >= ROWS]
+    assert large and all(max(rows) < 0.1 * sum(rows) for rows in large)
+
+
+def shuffled_rows_per_task(context, group: str) -> Iterator[list[int]]:
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        for number in tracker.getJobInfo(job).stageIds:
+            tasks = store.taskList(number, 0, 1000)
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            yield [task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
+def test_a_later_batch_reads_only_the_ranges_of_its_keys(spark, tmp_path, staged_plans):
+    club, spark = Club(), session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
+    for number in range(1, 10):
+        club.ask("reserva", id_horario=club.add("horarios", id=10 * number))
+    log = open_database(spark, club.write(tmp_path))["solicitudes"]
+    admit_bookings(spark, tmp_path, tmp_path, requests=log.where("seq <= 7"))
+    outcomes = admit_bookings(spark, tmp_path, tmp_path, requests=log.where("seq >= 6"))
+    assert values_of(outcomes, "id") == list(range(1, 10))
+    for column, low, high in (("seq", 6, 9), ("id_horario", 80, 90), ("id", 80, 90)):
+        pushed = f"GreaterThanOrEqual({column},{low}), LessThanOrEqual({column},{high})"
+        assert any(pushed in plan for plan in staged_plans)
+
+
+def test_the_status_report_scans_each_table_once(spark, sample):
+    assert final_plan(closing.member_status_report(spark, sample)).count("FileScan") == 3
+
+
 def scans(spark, report, source) -> dict[str, str]:
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
     lines = re.finditer(r"FileScan.*/(\w+)\.parquet.*", final_plan(report(session, source)))

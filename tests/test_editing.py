@@ -9,6 +9,8 @@ import pytest
 
 from gymfold import open_database
 from gymfold.jobs.editing import delete_rows, insert_rows, update_rows
+from gymfold.jobs.exchange import export_tables
+from gymfold.jobs.lookups import store_lookup_tables
 from tests.support.club import Club
 from tests.support.compare import values_of
 
@@ -73,6 +75,40 @@ def test_a_row_that_others_name_is_not_deleted(spark, edit):
     assert values_of(members, "id", "id") == [1, 3, 4]
 
 
+def test_a_resent_payment_is_deleted_and_reported_once(spark, tmp_path):
+    club = Club()
+    for row_id in (7, 7, 8):
+        club.add("pagos", id=row_id)
+    change = {"label": "x", "table": "pagos", "ids": spark.range(7, 8)}
+    assert delete_rows(spark, club.write(tmp_path), tmp_path, **change).collect() == [(7, "OK")]
+    assert values_of(open_database(spark, tmp_path)["pagos"], "id", "id") == [8]
+
+
+def test_lookups_are_edited_exported_and_enforced_like_other_tables(spark, edit, tmp_path):
+    roles = spark.createDataFrame([(1, "Socorrista"), (2, "x" * 101)], "seq long, nombre_rol string")
+    outcomes, _ = edit(insert_rows, "roles", "roles", rows=roles)
+    assert values_of(outcomes, "id") == [6, None]
+    staff = spark.range(6, 8).selectExpr("id seq", "id id_rol", "'Eva' nombre", "string(id) correo")
+    outcomes, _ = edit(insert_rows, "trabajadores", "personal", rows=staff)
+    assert values_of(outcomes, "outcome") == ["OK", "FOREIGN_KEY"]
+    outcomes, _ = edit(delete_rows, "roles", "bajas", ids=spark.range(5, 7))
+    assert values_of(outcomes, "outcome", "id") == ["OK", "FOREIGN_KEY"]
+
+    export_tables(spark, tmp_path / "out", tmp_path / "copy")
+    usage = store_lookup_tables(spark, tmp_path / "copy").where("table_name = 'roles' AND id > 3")
+    assert sorted(usage.collect()) == [("roles", 4, "Gerente", 0), ("roles", 6, "Socorrista", 1)]
+
+
+def test_stored_lookups_show_unknown_codes_too(spark, tmp_path):
+    club = Club()
+    for state in (2, 2, 9, None):
+        club.add("maquinas", estado=state)
+    usage = store_lookup_tables(spark, club.write(tmp_path), tmp_path / "out")
+    used = [("estados", 2, "En Mantenimiento", 2), ("estados", 9, None, 1)]
+    assert usage.count() == 11 and sorted(usage.where("usos > 0").collect()) == used
+    assert {"roles", "estados"} <= set(open_database(spark, tmp_path / "out").stored_tables())
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [

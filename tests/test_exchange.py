@@ -23,7 +23,7 @@ def test_tables_survive_a_trip_through_csv_and_parquet(spark, tmp_path):
     sizes = export_tables(spark, tmp_path / "imported", tmp_path / "parquet")
 
     counted = {row["table_name"]: row["filas"] for row in rows_of(sizes)}
-    assert counted == {name: len(club[name]) for name in TABLES}
+    assert counted == {name: len(club[name]) for name in TABLES} | {"roles": 5, "estados": 5}
     db = open_database(spark, tmp_path / "parquet")
     for name in TABLES:
         assert_rows(db[name], club[name])

@@ -130,6 +130,6 @@ def test_appends(runs, model, table):
 
 
 def test_whole_request_log(runs, model):
-    expected = [model.apply(request) for request in runs.club.requests()]
+    expected = model.apply_log(runs.club.requests())
     db = runs.check("whole log", expected, model, *TABLES)
     assert_rows(db[ALERTS], model.alerts)

@@ -15,10 +15,7 @@ from gymfold.operators.components import connected_components
 from gymfold.operators.cooccurrence import cooccurrences
 from gymfold.operators.intervals import overlap_counts, overlapping_pairs
 from gymfold.operators.numbering import with_serial
-from gymfold.operators.packing import grant_statements
 from gymfold.operators.running import count_of, max_of, sum_of, with_preceding
-from gymfold.operators.seating import CLAIM, NOTHING, RELEASE, seat_in_order
-from gymfold.session import GROUP_LIMIT
 from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import TINY_GROUPS, session_with
 
@@ -94,15 +91,15 @@ def test_overlaps(either_path):
     assert_rows(overlap_counts(*arguments), counted)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_ring(either_path):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = range(WIDE, WIDE + 300), range(-80, 0), range(3)
     edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in hub), (0, 1), (1, 2), (2, 0), (9, 9)]
-    labelled = connected_components(frame(either_path, [{"a": a, "b": b} for a, b in edges * 2]))
+    labelled = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges * 2]))
     components = defaultdict(set)
     for row in rows_of(labelled):
         components[row["component"]].add(row["node"])
     assert sorted(components.values(), key=len) == [set(ring), set(hub), set(chain)]
-    assert all(label in nodes for label, nodes in components.items())
+    assert all(label == min(nodes) for label, nodes in components.items())
 
 
 def test_cooccurrences(spark):
@@ -114,74 +111,3 @@ def test_cooccurrences(spark):
     expected = [{"a": a, "b": b, "baskets": count} for (a, b), count in counts.items()]
     spark = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     assert_rows(cooccurrences(frame(spark, rows), "basket", "item"), expected)
-
-
-def test_seating(either_path):
-    random, scripts = Random(4), []
-    for _ in range(40):
-        members = [None, *range(WIDE, WIDE + random.randint(1, 25))]
-        moves = random.choices([CLAIM, RELEASE, NOTHING], [6, 2, 1], k=random.choice([5, 10, 60]))
-        scripts.append([(move, random.choice(members)) for move in moves])
-    everyone_retries_after_each_release = [(RELEASE, None), *((CLAIM, m) for m in range(7))] * 6
-
-    expected = []
-    for session, script in enumerate([*scripts, everyone_retries_after_each_release]):
-        free = outset = random.randint(-3, 6) if script in scripts else 0
-        seated = set()
-        for move, member in script:
-            event = {"seq": len(expected), "id_horario": session, "id_usuario": member}
-            event |= {"move": move, "outset": outset}
-            expected.append(event | {"free": free, "seated": member in seated})
-            if move == RELEASE:
-                free += 1
-            elif move == CLAIM and free > 0 and member not in seated:
-                free, seated = free - 1, (seated | {member}) - {None}
-    events = frame(either_path, expected).drop("free", "seated").withColumnRenamed("outset", "free")
-    assert_rows(seat_in_order(events), expected)
-
-
-def _random_statements(random: Random) -> tuple[list[list[tuple]], dict[int, int]]:
-    free = {session: random.randint(3, 6) for session in range(40)} | {0: 30}
-    statements = []
-    for _ in range(250):
-        nearby = random.randrange(38)
-        size = random.choice([1, 1, 2, 3])
-        sessions = random.choices([0, nearby, nearby + 1, nearby + 2], k=size)
-        members = random.sample([None, None, *range(WIDE, WIDE + 40)], len(sessions))
-        statements.append(list(zip(sessions, members)))
-    return statements, free
-
-
-def _one_long_chain() -> tuple[list[list[tuple]], dict[int, int]]:
-    """Each statement wants the only seat of two sessions, and shares one with the next."""
-    return [[(link, None), (link + 1, None)] for link in range(45)], dict.fromkeys(range(46), 1)
-
-
-@pytest.mark.parametrize(
-    ("statements", "free", "limit"),
-    [
-        (*_random_statements(Random(5)), 10_000),
-        (*_random_statements(Random(6)), 12),
-        (*_one_long_chain(), 50),
-    ],
-    ids=["one walk", "passes", "chain"],
-)
-def test_packing(spark, statements, free, limit):
-    claims, expected, taken = [], [], []
-    for number, seats in enumerate(statements):
-        needed = Counter()
-        for session, member in seats:
-            needed[session] += 1
-            claims.append(
-                {"statement": number, "seq": len(claims)}
-                | {"id_horario": session, "id_usuario": member}
-                | {"free": free[session], "needed": needed[session], "alone": len(seats) == 1}
-            )
-        load = Counter(session for session, _ in taken + seats)
-        repeats = any(seat in taken and seat[1] is not None for seat in seats)
-        if not repeats and all(load[session] <= free[session] for session in load):
-            taken += seats
-            expected.append({"statement": number})
-    spark = session_with(spark, {GROUP_LIMIT: limit})
-    typed = frame(spark, claims).withColumn("id_usuario", F.col("id_usuario").cast("long"))
-    assert_rows(grant_statements(typed), expected)

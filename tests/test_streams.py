@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import shutil
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -14,17 +13,18 @@ import pytest
 
 from gymfold import open_database
 from gymfold.definitions import sql_definition
+from gymfold.plans.maintenance import ALERTS
 from gymfold.reports.closing import CLOSING_DAY
 from gymfold.schema import REQUEST_LOG, TABLES
 from gymfold.streaming import requests, totals
 from gymfold.streaming.feed import Feed
-from tests.support.club import Club, write_rows
+from tests.support.club import Club, deliver
 from tests.support.compare import assert_rows, run_duckdb, values_of
 from tests.support.one_by_one import OneByOne
 from tests.support.sessions import session_with, started
 
 STREAMS = {
-    "whole log": (requests.stream_request_log, REQUEST_LOG),
+    "whole log": (partial(requests.stream_request_log, more_to_come=True), REQUEST_LOG),
     "maintenance": (requests.stream_schedule_maintenance, REQUEST_LOG),
     "admission": (requests.stream_admit_bookings, REQUEST_LOG),
     "cancellation": (requests.stream_cancel_bookings, REQUEST_LOG),
@@ -39,11 +39,12 @@ STREAMS = {
 }
 
 
-def deliver(inbox: Path, number: int, table: str, rows: list[dict]) -> None:
-    """Let a file arrive whole, dated a month after the one before."""
-    draft = write_rows(inbox / f"_{number}", table, rows)
-    os.utime(draft, (0, 1_700_000_000 + number * 30 * 86400))
-    draft.rename(inbox / f"{number}.parquet")
+def await_version(spark, output: Path, number: int, running: Future) -> None:
+    deadline = time.monotonic() + 120
+    while open_database(spark, output).version.number < number:
+        if running.done() or time.monotonic() > deadline:
+            break
+        time.sleep(0.2)
 
 
 def run_with_a_crash(spark, source: Path, folder: Path, name: str):
@@ -67,9 +68,17 @@ def run_with_a_crash(spark, source: Path, folder: Path, name: str):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, unruly, tmp_path_factory):
+def linked(tmp_path_factory) -> Path:
+    club = unruly_club(seed=4, follow_ups=True)
+    club.ask("prueba", seq=2**62)
+    return club.write(tmp_path_factory.mktemp("linked"))
+
+
+@pytest.fixture(scope="module")
+def runs(spark, unruly, linked, tmp_path_factory):
     run = partial(run_with_a_crash, source=unruly)
     jobs = {n: partial(run, folder=tmp_path_factory.mktemp("stream"), name=n) for n in STREAMS}
+    jobs["whole log"] = partial(jobs["whole log"], source=linked)
     with started(spark, jobs) as results:
         yield results
 
@@ -81,7 +90,6 @@ def runs(spark, unruly, tmp_path_factory):
         ("cancellation", ["cancelacion"], OneByOne.cancel, ["reserva_clases"]),
         ("registration", ["alta"], OneByOne.register, ["usuarios", "usuarios_membresias", "pagos"]),
         ("maintenance", ["reserva"], OneByOne.book_with_maintenance, ["maquinas"]),
-        ("whole log", [], OneByOne.apply, TABLES),
     ],
 )
 def test_requests_are_applied_once_and_in_order(runs, unruly, name, kinds, apply, tables):
@@ -95,6 +103,16 @@ def test_requests_are_applied_once_and_in_order(runs, unruly, name, kinds, apply
     assert db.version.number == 3
 
 
+def test_the_whole_log_in_batches_is_the_whole_log_at_once(runs, linked):
+    club = Club.read(linked)
+    model = OneByOne(club)
+    result, db = runs["whole log"].result()
+    assert_rows(result, model.apply_log(club.requests()))
+    assert_rows(db[ALERTS], model.alerts)
+    for table in TABLES:
+        assert_rows(db[table], model.rows(table))
+
+
 @pytest.mark.parametrize("name", list(STREAMS)[5:])
 def test_totals_count_everything_once(runs, unruly, name):
     result, _ = runs[name].result()
@@ -121,6 +139,21 @@ def test_memberships_lapse_without_new_subscriptions(spark, tmp_path):
         assert values_of(run(as_of=day), "estado_membresia", "id") == [state]
 
 
+def test_a_running_stream_follows_the_day(spark, tmp_path, monkeypatch):
+    club, spark, output = Club(), session_with(spark), tmp_path / "out"
+    club.add("usuarios_membresias", id_usuario=club.add("usuarios"), fecha_fin=date(2025, 8, 1))
+    watch = partial(totals.stream_membership_status, feed=Feed(every="1 second"))
+    monkeypatch.setattr(totals, "report_day", lambda _: date(2025, 6, 1))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(watch, spark, club.write(tmp_path), output)
+        await_version(spark, output, 2, running)
+        monkeypatch.setattr(totals, "report_day", lambda _: date(2025, 8, 2))
+        await_version(spark, output, 3, running)
+        for query in spark.streams.active:
+            query.stop()
+    assert values_of(running.result(), "estado_membresia", "id") == ["VENCIDA"]
+
+
 def test_an_empty_inbox_gives_an_empty_table(spark, empty, tmp_path):
     result = totals.stream_payment_totals(spark, empty, feed=Feed(tmp_path))
     assert result.columns == ["id_usuario", "pagos", "total_pagado", "ultimo_pago"]
@@ -135,11 +168,7 @@ def test_a_watching_stream_takes_files_as_they_come(spark, unruly, tmp_path):
         running = pool.submit(totals.stream_class_popularity, spark, unruly, output, feed=feed)
         for number in range(2):
             deliver(feed.inbox, number, "reserva_clases", bookings[number::2])
-            deadline = time.monotonic() + 120
-            while open_database(spark, output).version.number <= number:
-                if running.done() or time.monotonic() > deadline:
-                    break
-                time.sleep(0.2)
+            await_version(spark, output, number + 1, running)
         for query in spark.streams.active:
             query.stop()
     definition = sql_definition("streaming", "running_class_popularity")
