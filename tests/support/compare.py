@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from configparser import ConfigParser
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.club import SCHEMAS
+_RESULTS = ConfigParser()
+_RESULTS.read(Path(__file__).with_name("result_columns.ini"))
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -26,13 +29,20 @@ def final_plan(frame: DataFrame) -> str:
 
 def run_duckdb(folder: Path, query: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
+        for path in folder.glob("*.parquet"):
+            if path.stem in query:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         cursor = connection.execute(query)
         columns = [column[0] for column in cursor.description]
         return [dict(zip(columns, row)) for row in cursor.fetchall()]
 
 
+def assert_columns(frame: DataFrame, job: Callable) -> None:
+    """``frame`` has exactly the columns and types that ``job`` promises."""
+    found = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+    assert found.split() == _RESULTS["columns"][job.__name__].split()
+
+
 def assert_rows(frame: DataFrame, expected: list[dict]) -> None:
     """Every column of ``frame`` matches; the expected rows may have more columns."""
     actual = _sorted(rows_of(frame), frame.columns)

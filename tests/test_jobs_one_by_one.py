@@ -18,7 +18,7 @@ from gymfold.plans.loading import quarantine_of
 from gymfold.plans.maintenance import ALERTS
 from gymfold.schema import INSERTABLE, TABLES
 from tests.support.club import Club
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_columns, assert_rows, rows_of
 from tests.support.one_by_one import OneByOne
 from tests.support.scenarios import unruly_club
 from tests.support.sessions import TINY_GROUPS, started
@@ -47,6 +47,7 @@ class Runs:
     def check(self, job: str, expected: list[dict], model: OneByOne, *tables: str) -> Database:
         """The job returned the expected rows and published the model's tables."""
         result = self.results[job].result()
+        assert_columns(result, JOBS[job])
         assert_rows(result, expected)
         db = open_database(result.sparkSession, self.folder / job)
         for name in tables:
