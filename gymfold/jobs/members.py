@@ -20,7 +20,9 @@ def register_members(
     return apply_requests(Store(spark, source, output), REGISTRATIONS, requests)[REGISTRATIONS.log]
 
 
-def merge_duplicate_members(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def merge_duplicate_members(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Merge each group of ``duplicate_member_groups`` into its lowest id, and sum up every merge.
 
     No payment or subscription is lost. The removed accounts and double bookings are published

@@ -92,7 +92,7 @@ def restore_script(
         problems.where(F.isnotnull("motivo")).write.parquet(f"{folder}/{PROBLEMS}.parquet")
     problems = spark.read.parquet(f"{folder}/{PROBLEMS}.parquet")
     if unread := problems.count():
-        warnings.warn(f"{unread} statements or rows couldn't be read; see {PROBLEMS}.", stacklevel=2)
+        warnings.warn(f"{unread} statements or rows are unreadable; see {PROBLEMS}.", stacklevel=2)
     return problems
 
 
@@ -117,10 +117,11 @@ def _typed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
 
     sent = {name: f"sent_{name}" for name in table.columns}
     values = {f.name: parse_literal(F.col(sent[f.name]), f, now) for f in table.all_fields}
+    known = F.array_intersect(columns, declared)
     reasons = {
-        "unknown or repeated column": F.size(F.array_intersect(columns, declared)) < F.size(columns),
+        "unknown or repeated column": F.size(known) < F.size(columns),
         "wrong number of values": F.size("literals") != F.size(columns),
-        **{f"unreadable {n}": F.isnull(n) & ~is_null_literal(F.col(sent[n])) for n in table.columns},
+        **{f"unreadable {n}": F.isnull(n) & ~is_null_literal(F.col(sent[n])) for n in sent},
     }
     return (
         rows.withColumns({sent[name]: literal(name) for name in table.columns})

@@ -57,7 +57,9 @@ def near_requests(db: Database, requests: DataFrame, **columns: str) -> list[Col
     They make the cost of a batch follow the batch and not the history. A first run has no history
     of requests behind it and tends to touch everything, so it doesn't bother to find the ranges.
     """
-    return within_ranges_of(requests, **columns) if outcome_logs(db) else [F.lit(True)] * len(columns)
+    if not outcome_logs(db):
+        return [F.lit(True)] * len(columns)
+    return within_ranges_of(requests, **columns)
 
 
 def with_new_ids(

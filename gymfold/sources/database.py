@@ -79,7 +79,7 @@ Source = str | os.PathLike | Database
 
 
 def open_database(spark: SparkSession, source: Source, version: int | None = None) -> Database:
-    """Open a folder of ``<table>.parquet`` tables, or a job's output at its newest or a ``version``."""
+    """Open a folder of ``<table>.parquet`` tables, or a job's output, by default its newest."""
     if isinstance(source, Database):
         return source if version is None else open_database(spark, source.folder, version)
     configure(spark)

@@ -71,8 +71,9 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
 
     # A line keeps or swaps the state of being within quotes or, through a comment, resets it.
     opened = F.concat(F.lit("'"), "value")
-    lines = lines.withColumns({"opens": F.col("value").rlike(_UNCLOSED), "stays": opened.rlike(_UNCLOSED)})
-    lines = with_preceding(lines, **along, above=count_of(), swaps=count_of(F.expr("opens > stays")))
+    endings = {"opens": F.col("value").rlike(_UNCLOSED), "stays": opened.rlike(_UNCLOSED)}
+    swaps = count_of(F.expr("opens > stays"))
+    lines = with_preceding(lines.withColumns(endings), **along, above=count_of(), swaps=swaps)
     reset = F.expr("if(opens = stays, struct(above, swaps + int(opens) AS swaps), NULL)")
     lines = with_preceding(lines, **along, reset=max_of(reset))
     quoted = F.expr("(swaps + coalesce(reset.swaps, 0)) % 2 = 1")
@@ -97,7 +98,7 @@ def read_statements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rows_of_statements(statements: DataFrame) -> DataFrame:
-    """Each row of each statement: its ``tabla``, ``columns``, ``position``, ``texto`` and ``literals``.
+    """Each row's ``tabla``, ``columns``, ``position``, ``texto`` and ``literals``.
 
     A statement that is no well-formed ``INSERT`` gives one row, with its text and null literals.
     """
@@ -107,8 +108,9 @@ def rows_of_statements(statements: DataFrame) -> DataFrame:
     texts = F.when(F.col("sound"), F.regexp_extract_all(body, F.lit(_ROW)))
     values = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(_VALUE))
     literals = F.transform(values, lambda value: F.btrim(value, F.lit(" \t\r\n")))
+    columns = F.regexp_extract_all(names, F.lit(r'[^\s,"]+'), 0)
     return (
-        statements.withColumns({"tabla": table, "columns": F.regexp_extract_all(names, F.lit(r'[^\s,"]+'), 0)})
+        statements.withColumns({"tabla": table, "columns": columns})
         .withColumn("sound", sound)
         .select("*", F.posexplode(texts.otherwise(F.array("statement"))).alias("position", "texto"))
         .withColumn("literals", F.when(F.col("sound"), literals))

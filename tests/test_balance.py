@@ -81,15 +81,16 @@ def lopsided(skewed, empty):
 
     hot = "IF(id % 3 = 0, 0, id % 20000)"
     session = "0 id_sede", "0 id_clase", "0 id_trabajador", "DATE '2025-01-01' fecha"
-    applicant = "'alta' tipo", "'Eva' nombre", "DATE '2000-01-01' fecha_nacimiento", "0 id_membresia"
-    asked = "id seq", f"string({hot}) correo", "TIMESTAMP_NTZ '2025-06-01' momento"
+    applicant = "'Eva' nombre", "DATE '2000-01-01' fecha_nacimiento", "0 id_membresia"
+    asked = "id seq", "'alta' tipo", f"string({hot}) correo", "TIMESTAMP_NTZ '2025-06-01' momento"
+    booking = f"{hot} id_usuario", "id % 5000 id_horario"
     catalogues = "sedes", "clases", "trabajadores"
     return db.with_tables(
         **{name: table(name, 1, "id", f"'{closing.CLASS}' nombre") for name in catalogues},
         membresias=table("membresias", 1, "id", "1.0 precio", "30 duracion_dias"),
         usuarios=table("usuarios", 20_000, "id", "md5(string(id)) nombre"),
         horarios=table("horarios", 5000, "id", *session),
-        reserva_clases=table("reserva_clases", ROWS, "id", f"{hot} id_usuario", "id % 5000 id_horario"),
+        reserva_clases=table("reserva_clases", ROWS, "id", *booking),
         solicitudes=table("solicitudes", ROWS, *asked, *applicant),
     )
 

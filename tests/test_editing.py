@@ -85,7 +85,8 @@ def test_a_resent_payment_is_deleted_and_reported_once(spark, tmp_path):
 
 
 def test_lookups_are_edited_exported_and_enforced_like_other_tables(spark, edit, tmp_path):
-    roles = spark.createDataFrame([(1, "Socorrista"), (2, "x" * 101)], "seq long, nombre_rol string")
+    names = [(1, "Socorrista"), (2, "x" * 101)]
+    roles = spark.createDataFrame(names, "seq long, nombre_rol string")
     outcomes, _ = edit(insert_rows, "roles", "roles", rows=roles)
     assert values_of(outcomes, "id") == [6, None]
     staff = spark.range(6, 8).selectExpr("id seq", "id id_rol", "'Eva' nombre", "string(id) correo")

@@ -12,11 +12,13 @@ from tests.support.club import Club
 
 def test_all_that_a_person_holds_moves_to_their_lowest_id(spark, tmp_path):
     club = Club()
-    for email, phone in (("a", None), (" A", "5-5"), ("b", "55"), ("c", None), ("d", "7"), ("e", "7")):
+    contacts = ("a", None), (" A", "5-5"), ("b", "55"), ("c", None), ("d", "7"), ("e", "7")
+    for email, phone in contacts:
         club.add("usuarios", correo=email, telefono=phone)
     for member, year in ((1, 2025), (3, 2026), (4, 2027)):
         club.add("usuarios_membresias", id_usuario=member, fecha_fin=date(year, 6, 1))
-    for member, session in ((2, 8), (1, 8), (3, 8), (2, None), (3, None), (4, 8), (4, 8), (None, 8)):
+    seats = (2, 8), (1, 8), (3, 8), (2, None), (3, None), (4, 8), (4, 8), (None, 8)
+    for member, session in seats:
         club.add("reserva_clases", id_usuario=member, id_horario=session)
     for row_id, member, amount in ((1, 2, 10), (1, 2, 10), (2, 1, -3), (3, 99, 5)):
         club.add("pagos", id=row_id, id_usuario=member, monto=amount)

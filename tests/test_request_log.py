@@ -99,16 +99,20 @@ def test_the_changes_between_two_versions(spark, runs, linked, tmp_path):
             before, after = (model.tables[name].get(row_id) for model in (old, new))
             kind = "SAME" if before == after else "UPDATED"
             expected[name, "INSERTED" if not before else "DELETED" if not after else kind] += 1
-    counts = comparison.compare_versions(spark, linked, tmp_path, newer=linked / "out", new_version=1)
+    counts = comparison.compare_versions(
+        spark, linked, tmp_path, newer=linked / "out", new_version=1
+    )
     assert {row[:2]: row.filas for row in counts.collect()} == expected
     machines = spark.read.parquet(str(tmp_path / "maquinas.parquet"))
     assert machines.select("antes.estado", "despues.estado").distinct().collect() == [(1, 2)]
-    assert {row.cambio for row in comparison.compare_versions(spark, linked, newer=linked).collect()} == {"SAME"}
+    unchanged = comparison.compare_versions(spark, linked, newer=linked)
+    assert {row.cambio for row in unchanged.collect()} == {"SAME"}
 
 
 def test_rows_differ_by_case_spaces_and_nulls_but_not_by_copies(spark):
     columns = "id long, nombre string"
-    old = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "a"), (4, "a"), (5, None)], columns)
+    before = [(1, None), (2, "a"), (2, "a"), (3, "a"), (4, "a"), (5, None)]
+    old = spark.createDataFrame(before, columns)
     new = spark.createDataFrame([(1, None), (2, "a"), (3, "A"), (4, "a "), (5, "")], columns)
     assert values_of(comparison.changes_between(old, new), "id", "id") == [3, 4, 5]
 
