@@ -111,7 +111,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def merges(self) -> pa.Table:
-        """Every ``pair`` of tokens, as two 32-bit ids in one number, that makes a ``merged`` one."""
+        """Every ``pair`` of 32-bit ids, as one number, whose tokens make a ``merged`` one."""
         ranks = self.ranks
         merges = {
             ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank

@@ -216,13 +216,14 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     own_crowd = F.expr("filter(crowds, c -> c.clique = clique AND c.home = home)[0]")
     own = F.struct("clique", "home", F.pmod(F.xxhash64("id"), own_crowd.parties).alias("party"))
     other = F.struct("crowd.clique", "crowd.home", "party")
-    tile = F.struct("block", "cell", F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+    parties = F.least(own, other).alias("a"), F.greatest(own, other).alias("b")
+    sides = (own <= other).alias("in_a"), (own >= other).alias("in_b")
     return (
         salted_lookup(stays, crowds, "block", "cell", spread_by=["id"], how="inner")
         .withColumn("crowd", F.explode("crowds"))
         .where(f"(home OR crowd.home) AND (clique != crowd.clique OR clique = {_NO_CLIQUE})")
         .withColumn("party", F.explode(F.expr("sequence(0, crowd.parties - 1)")))
-        .select("id", tile.alias("tile"), (own <= other).alias("in_a"), (own >= other).alias("in_b"))
+        .select("id", F.struct("block", "cell", *parties).alias("tile"), *sides)
     )
 
 

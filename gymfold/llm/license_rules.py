@@ -74,7 +74,9 @@ _FULL_TEXTS = (
 )
 
 _GRANTED = "(licensed|released|distributed|published|available|provided|modify it) under"
-_OFFER = rf"({_GRANTED}|subject to the terms of|governed by|license identifier|^license)\b.{{0,80}}?"
+_OFFER = (
+    rf"({_GRANTED}|subject to the terms of|governed by|license identifier|^license)\b.{{0,80}}?"
+)
 _VERSION = "( license)? ?(version |v ?)?"
 
 

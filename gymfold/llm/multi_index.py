@@ -52,7 +52,12 @@ class MultiIndex:
         return next(self.traverse(vectors))
 
     def probes_for(
-        self, recall: float, queries: np.ndarray, asker: np.ndarray, cell: np.ndarray, weight: np.ndarray
+        self,
+        recall: float,
+        queries: np.ndarray,
+        asker: np.ndarray,
+        cell: np.ndarray,
+        weight: np.ndarray,
     ) -> int:
         """The cells to visit until ``recall`` of the ``weight`` of known neighbours is reached.
 

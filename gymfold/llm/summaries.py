@@ -22,7 +22,7 @@ def as_array(slots: DataFrame, size: int, value: Column) -> DataFrame:
 
 
 def bit_filter(rows: DataFrame, hashed: Column, words_per_row: int) -> tuple[DataFrame, int]:
-    """An array of at most 32 MB, in which each row's hash has set a bit, and its number of words."""
+    """An array of at most 32 MB, in which each row's hash has set a bit, and its length."""
     size = min(_MAX_FILTER_WORDS, 1 + words_per_row * rows.count())
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     marks = rows.select(_word(hashed, size).alias("slot"), bit.alias("value"))

@@ -26,7 +26,9 @@ MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtai
 of this software, to deal in the Software without restriction, subject to the following conditions:
 
 """
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies."
+MIT_NOTICE = (
+    "The above copyright notice and this permission notice shall be included in all copies."
+)
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU {}General Public License as published by
@@ -42,7 +44,10 @@ CASES = {
     f"{MIT_NOTICE} {MIT_GRANT}": ([], "unknown"),
     textwrap.indent(GNU.format("", 2), "# "): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser ", 2.1).replace("\n", "\r\n"): (["LGPL-2.1-or-later"], "copyleft"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "It is licensed under the GNU General Public License, version 3.": (
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
     "// SPDX-License-Identifier: AGPL-3.0-or-later": (["AGPL-3.0-or-later"], "copyleft"),
     "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "menu | home\nRELEASED UNDER THE MIT LICENCE\nmore": (["MIT"], "permissive"),

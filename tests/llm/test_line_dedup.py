@@ -31,7 +31,8 @@ def tangled_corpus() -> list[str | None]:
     for _ in range(900):
         lines.append(writer.edited(f"{writer.choice(lines)}    ", writer.randint(0, 3)).strip())
     lines += ["", " ", "\r"] * 20
-    return [*ODD_TEXTS, *("\n".join(writer.choices(lines, k=n % 9)) for n in range(300)), *ODD_TEXTS]
+    texts = ("\n".join(writer.choices(lines, k=n % 9)) for n in range(300))
+    return [*ODD_TEXTS, *texts, *ODD_TEXTS]
 
 
 @pytest.mark.parametrize("percent", [55, 80])
@@ -71,7 +72,8 @@ def test_a_crowd_of_similar_lines_costs_few_verifications(spark, monkeypatch):
 
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (None, "b"), (2, "c\nd"), (2, "d\ne")]
-    found = sorted(row["text"] for row in rows_of(remove_repeated_lines(rows_with_ids(spark, rows))))
+    cleaned = remove_repeated_lines(rows_with_ids(spark, rows))
+    found = sorted(row["text"] for row in rows_of(cleaned))
     assert found in (["a", "a", "b", "c", "d\ne"], ["a", "a", "b", "c\nd", "e"])
 
 

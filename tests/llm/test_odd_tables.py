@@ -28,7 +28,8 @@ CLASHING = (
 
 
 def labels(docs):
-    return docs.sparkSession.sql("VALUES (1, 1, 0), (2, 0, 1), (NULL, 1, 1) t(doc_id, quality, toxic)")
+    rows = "VALUES (1, 1, 0), (2, 0, 1), (NULL, 1, 1) t(doc_id, quality, toxic)"
+    return docs.sparkSession.sql(rows)
 
 
 def items(docs):
