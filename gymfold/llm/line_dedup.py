@@ -5,31 +5,36 @@ listed, since one earlier match is enough to remove a line:
 
 1. Equal lines are merged into their first occurrence.
 2. Each line's tokens are ordered by rarity in the whole corpus, and its rarest become entries.
-3. A semi-join drops the entries that no other line comes close to, which are nearly all.
+3. A semi-join of the entries clears the lines that no other comes close to, which are nearly all.
 4. Each remaining line is verified against its likeliest match in a few small samples.
 5. Lines that are still unmatched are verified against all their candidates.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.llm import prefix_filter
 from gymfold.llm.corpus import columns_except
-from gymfold.llm.prefix_filter import as_other, candidate_pairs, may_be_similar, similar_pairs
-from gymfold.llm.summaries import as_array, sieved
+from gymfold.llm.prefix_filter import (
+    as_other,
+    candidate_pairs,
+    contested_ids,
+    may_be_similar,
+    similar_pairs,
+)
+from gymfold.llm.rarity import Rarity, first_key_above, most_uses
+from gymfold.llm.summaries import sieved
 from gymfold.operators.constraints import any_of
 from gymfold.operators.joins import union_all
 from gymfold.session import defaults_within, group_limit
 from gymfold.sources.scratch import self_contained, stage
 
-_MIN_SLOT_BITS, _MAX_SLOT_BITS = 12, 24
-_LEVEL_SHIFT, _SALT_SHIFT = 33, 41
 _SAMPLE_LINES = 16
-_WRITE_HASHES_PLAINLY = {"parquet.enable.dictionary": "false"}
+# Of the tokens in which two lines differ, about half are used by less than this share of all lines.
+_MIDDLING_SHARE = 0.002
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 _COUNTS = ("n_lines", "n_removed")
 
 
@@ -69,26 +74,20 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
 @self_contained
 def _original_lines(docs: DataFrame, percent: int) -> DataFrame:
     """Each ``document`` with the numbers of the non-blank lines that are ``kept``."""
-    with defaults_within(docs.sparkSession, _WRITE_HASHES_PLAINLY):
+    with defaults_within(docs.sparkSession, _NO_DICTIONARY):
         lines = stage(_distinct_lines(docs))
-    contested = stage(_contested(_entries(lines, percent), percent))
-    places = sieved(lines.select("id", "place"), contested, "id")
-    entries = stage(contested.join(places, "id"))
-    suspects = stage(entries.select("id", "place", "place.document.doc_id").distinct())
-    spelt = sieved(_lines(sieved(docs, suspects, "doc_id")), suspects, "place")
-    sets = stage(suspects.join(spelt, "place").selectExpr("id", "place", "line AS tokens").distinct())
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return similar_pairs(pairs, sets, percent, _tokens).select("id", "place")
-
-    earlier = F.col("other_place") < F.col("place")
-    matched = stage(verified(_likeliest_matches(entries, earlier & may_be_similar(percent))))
-    candidates = candidate_pairs(entries.join(matched, "id", "anti"), entries, earlier, percent)
-    repeated = matched.union(verified(candidates)).selectExpr("place.document", "place.number AS late")
+    rarity = Rarity.count(lines.select("line"), F.split("line", " "))
+    too_common = F.col("token") >= first_key_above(group_limit(docs.sparkSession))
+    contested = stage(contested_ids(_entries(lines, rarity, percent), too_common, percent))
+    suspects = stage(sieved(lines, contested, "id").join(contested, "id", "semi"))
+    repeated = _repeated_places(suspects, stage(_entries(suspects, rarity, percent)), percent)
+    firsts = lines.select("place.document.*", "place.number")
     return (
-        union_all([lines.select("place.*"), repeated])
-        .groupBy("document")
+        union_all([firsts, repeated.selectExpr("place.document.*", "place.number AS late")])
+        .repartition("version", "doc_id")
+        .groupBy("version", "doc_id")
         .agg(F.array_except(F.collect_list("number"), F.collect_list("late")).alias("kept"))
+        .select(F.struct("doc_id", "version").alias("document"), "kept")
     )
 
 
@@ -101,82 +100,55 @@ def _has_token(line: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    # Splitting at plain spaces needs no regular expression, and takes half the time.
-    other_space = any_of(line.contains(space) for space in "\t\v\f\r")
-    words = F.when(other_space, F.split(line, r"\s")).otherwise(F.split(line, " "))
-    return F.array_except(words, F.array(F.lit("")))
+    return F.array_except(F.split(line, " "), F.array(F.lit("")))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` in lower case, with an ``id`` and the first ``place`` that has it."""
+    line = F.col("line")
+    # Splitting at plain spaces needs no regular expression, and takes half the time.
+    other_space = any_of(line.contains(space) for space in "\t\v\f\r")
+    plain = F.when(other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line)
     return (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(_has_token(F.col("line")))
-        .select(F.struct("document", "number").alias("place"), F.lower("line").alias("line"))
+        .where(_has_token(line))
+        .groupBy(F.lower(line).alias("line"))
+        .agg(F.min(F.struct("document", "number")).alias("place"))
+        .select(F.monotonically_increasing_id().alias("id"), "place", plain.alias("line"))
     )
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    firsts = _lines(docs).groupBy("line").agg(F.min("place").alias("place"))
-    hashes = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
-    hashed = prefix_filter.with_parity(firsts.select("place", hashes.alias("hashes")), "hashes")
-    return hashed.withColumns({"id": F.monotonically_increasing_id(), "size": F.size("hashes")})
-
-
-def _entries(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line's rarest tokens. A ``token`` is a hash, with its frequency level in the high bits."""
-    count = lines.count()
-    slots = 1 << min(max(count.bit_length() - 1, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
-    # A task sends a count for each slot that it meets, so it should meet each many times.
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 4 * count // slots)
-
-    def by_rarity(token: Column) -> Column:
-        level = F.get("levels", token.bitwiseAND(slots - 1)).cast("long")
-        # An array that is known to hold no null is sorted three times as fast.
-        return F.coalesce(F.shiftleft(level, _LEVEL_SHIFT), F.lit(0).cast("long")) + token
-
-    ordered = F.sort_array(F.transform("hashes", by_rarity))
-    described = ["id", "size", *prefix_filter.PARITY]
+def _entries(lines: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
+    """The keys of each line's rarest tokens, one per row."""
+    hashes = F.transform(F.split("line", " "), lambda token: F.xxhash64(token))
+    keyed = rarity.with_keys(lines, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))))
+    described = ["id", "place", "size", *prefix_filter.PARITY]
     return (
-        lines.withColumn("levels", _frequency_levels(lines.coalesce(tasks), slots))
-        .withColumn("prefix", F.slice(ordered, 1, prefix_filter.prefix_length(percent)))
+        prefix_filter.with_parity(keyed, "keys", first_key_above(_MIDDLING_SHARE * rarity.rows))
+        .withColumn("size", F.size("keys"))
+        .withColumn("prefix", F.slice("keys", 1, prefix_filter.prefix_length(percent)))
         .select(*described, F.posexplode_outer("prefix").alias("position", "token"))
         .select("token", *described, prefix_filter.reach(percent))
     )
 
 
-def _lines_with_token() -> Column:
-    """An upper bound on the number of lines that hold an entry's token."""
-    return F.pow(2.0, F.rint(F.col("token") / 2**_LEVEL_SHIFT) / 2)
-
-
-def _frequency_levels(lines: DataFrame, slots: int) -> Column:
-    """One byte per hash slot: twice the logarithm of the number of lines with a token in it.
-
-    A table of at most 16 MB spares every token of the corpus a join. Tokens that share a slot seem
-    more common than they are, which does no harm, as the join is exact under any fixed order.
-    """
-    tokens = lines.select(F.explode("hashes").alias("token"))
-    uses = tokens.select(F.col("token").bitwiseAND(slots - 1).alias("slot"), F.lit(1).alias("value"))
-    return as_array(uses, slots, F.ceil(2 * F.log2(F.sum("value") + 1)).cast("byte")).scalar()
+def _repeated_places(lines: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The ``id`` and ``place`` of the lines that are similar to an earlier one."""
+    sets = lines.withColumnRenamed("line", "tokens")
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs, sets, percent, _tokens).select("id", "place")
 
-def _contested(entries: DataFrame, percent: int) -> DataFrame:
-    """Drop entries that have no candidate. Those of a token too common for one task all stay."""
-    highest_level = int(2 * math.log2(group_limit(entries.sparkSession)))
-    is_common = F.col("token") > (2 * highest_level + 1) << (_LEVEL_SHIFT - 1)
-    salt = F.shiftleft(F.pmod(F.xxhash64("id"), F.lit(1 << 21)) + 1, _SALT_SHIFT)
-    salted = entries.withColumn("token", F.col("token") + F.when(is_common, salt).otherwise(0))
-    # As both sides need the same columns under the same names, they are shuffled only once.
-    rivals = may_be_similar(percent, "a.", "b.") & F.expr("a.id != b.id")
-    stays = F.expr("a.token = b.token") & (rivals | (F.col("a.token") >= 1 << _SALT_SHIFT))
-    kept = salted.alias("a").join(salted.alias("b"), stays, "semi")
-    return kept.withColumn("token", F.col("token") % (1 << _SALT_SHIFT))
+    earlier = F.col("other_place") < F.col("place")
+    matched = stage(verified(_likeliest_matches(entries, may_be_similar(percent) & earlier)))
+    unmatched = entries.join(matched, "id", "anti")
+    return matched.union(verified(candidate_pairs(unmatched, entries, earlier, percent)))
 
 
 def _likeliest_matches(entries: DataFrame, wanted: Column) -> DataFrame:
-    """Deal each token's entries into small samples, and pair a line with the closest that it meets."""
-    samples = F.ceil(_lines_with_token() / _SAMPLE_LINES)
+    """Deal each token's entries into small samples, and pair a line with the closest it meets."""
+    samples = F.ceil(most_uses(F.col("token")) / _SAMPLE_LINES)
     sample = F.xxhash64("token", F.pmod(F.xxhash64("id", "token"), samples))
     dealt = entries.withColumn("sample", sample)
     closest = F.min_by("other_id", prefix_filter.least_difference())

@@ -148,8 +148,7 @@ def _divided_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _links_between_sides(sides: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    halved = "transform(tokens, token -> INT(shiftright(token, 32)))"
-    described = stage(prefix_filter.with_parity(sets.join(sides, "id"), halved))
+    described = stage(prefix_filter.with_parity(sets.join(sides, "id"), "tokens"))
     tokens = described.withColumn("size", F.size("tokens")).select(
         "id", "side", "size", *prefix_filter.PARITY, F.explode_outer("tokens").alias("token")
     )

@@ -23,24 +23,32 @@ from gymfold.session import group_limit
 
 PARITY = ("parity_low", "parity_high")
 
+_MAX_SHORT = 0xFFFF
+
 
 def check_percent(percent: int) -> None:
     if percent != int(percent) or not 1 <= percent <= 100:
         raise ValueError(f"The similarity must be a whole percentage from 1 to 100, not {percent}.")
 
 
-def with_parity(sets: DataFrame, hashes: str) -> DataFrame:
-    """Add 128 bits, of which each of the 32-bit ``hashes`` flips one.
+def with_parity(sets: DataFrame, hashes: str, middle: int = 0) -> DataFrame:
+    """Add 128 bits, of which each of the 64-bit ``hashes`` flips one.
 
-    Two sets differ in at least as many tokens as bits.
+    Two sets differ in at least as many tokens as bits. The hashes below ``middle`` share one half
+    of the bits, and the rest the other.
     """
 
-    def parity(flips: str) -> Column:
-        return F.expr(f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ shiftleft({flips}, hash))")
+    def parity(start: str, length: str) -> Column:
+        flip = "(bits, hash) -> bits ^ shiftleft(1L, INT(hash & 63))"
+        return F.expr(f"aggregate(slice(_sorted, {start}, {length}), 0L, {flip})")
 
-    low, high = PARITY
-    of_negatives = sets.withColumn(low, parity("BIGINT(hash < 0)"))
-    return of_negatives.withColumn(high, parity("1L").bitwiseXOR(F.col(low)))
+    marker = F.lit(middle).cast("long")
+    halves = parity("1", "_cut - 1"), parity("_cut + 1", "size(_sorted)")
+    return (
+        sets.withColumn("_sorted", F.sort_array(F.concat(hashes, F.array(marker))))
+        .withColumn("_cut", F.array_position("_sorted", marker).cast("int"))
+        .select(*sets.columns, *(half.alias(name) for half, name in zip(halves, PARITY)))
+    )
 
 
 def prefix_length(percent: int) -> Column:
@@ -64,17 +72,49 @@ def least_difference(own: str = "", other: str = "other_") -> Column:
     return F.expr(" + ".join(f"bit_count({own}{bits} ^ {other}{bits})" for bits in PARITY))
 
 
-def may_be_similar(percent: int, own: str = "", other: str = "other_") -> Column:
-    """Whether two entries of one token, whose columns have these prefixes, pass all filters."""
-    slack = F.expr(f"{100 - percent}L * ({own}size + {other}size)")
-    within_reach = F.expr(f"{other}size <= {own}reach AND {own}size <= {other}reach")
-    return within_reach & (least_difference(own, other) * (100 + percent) <= slack)
+def may_be_similar(percent: int) -> Column:
+    """Whether an entry and an ``other_`` entry of the same token pass all filters."""
+    within_reach = F.expr("other_size <= reach AND size <= other_reach")
+    sizes = F.col("size").cast("long") + F.col("other_size")
+    return _tolerable(least_difference(), sizes, percent) & within_reach
+
+
+def _tolerable(difference: Column, sizes: Column, percent: int) -> Column:
+    return difference * (100 + percent) <= sizes * (100 - percent)
+
+
+def contested_ids(entries: DataFrame, too_common: Column, percent: int) -> DataFrame:
+    """The ``id`` of every set that has a candidate, and of few others. No pair is listed.
+
+    All entries pass through this join, so the token, the size and the reach are packed into one
+    number, in a way that errs only towards candidates. An entry whose token is ``too_common`` for
+    one task is salted and marked by a reach of 0, which makes it its own candidate.
+    """
+    token = F.when(too_common, F.hash("token", "id")).otherwise(F.hash("token"))
+    size, extent = (F.least(name, F.lit(_MAX_SHORT)).cast("long") for name in ("size", "reach"))
+    shape = F.shiftleft(size, 16) + F.when(too_common, 0).otherwise(extent)
+    # Columns that can't be null cost no test per pair, and no filter that computes them anew.
+    packed = entries.select(
+        (F.shiftleft(token.cast("long"), 32) + shape).alias("packed"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("id", *PARITY)),
+    )
+
+    def unpack(side: str) -> list[Column]:
+        fields = "{} >>> 32", f"({{}} >> 16) & {_MAX_SHORT}", f"{{}} & {_MAX_SHORT}"
+        return [F.expr(field.format(f"{side}.packed")) for field in fields]
+
+    (a_token, a_size, a_reach), (b_token, b_size, b_reach) = unpack("a"), unpack("b")
+    rivals = (b_size <= a_reach) & (a_size <= b_reach) & F.expr("a.id != b.id")
+    close = _tolerable(least_difference("a.", "b."), a_size + b_size, percent)
+    stays = (a_token == b_token) & close & (rivals | (a_reach == 0))
+    # As both sides need the same columns under the same names, they are shuffled only once.
+    return packed.alias("a").join(packed.alias("b"), stays, "semi").select("id").distinct()
 
 
 def candidate_pairs(
     probes: DataFrame, entries: DataFrame, wanted: Column, percent: int
 ) -> DataFrame:
-    """Each ``id`` of ``probes`` and ``other_id`` of ``entries`` that are ``wanted`` and may match."""
+    """The ``wanted`` pairs of a probe's ``id`` and an entry's ``other_id`` that may match."""
     limit = math.ceil(group_limit(entries.sparkSession) / 10)
     hot, others = find_hot_groups(entries, ["token"], limit), as_other(entries, "token")
     crowded = hot.contain_row()
@@ -119,5 +159,6 @@ def similar_pairs(
         return shared * (100 + percent) >= total * percent
 
     # As the argument of a lambda, each set is unpacked only once.
-    pair = F.struct(unpack(F.col("tokens")).alias("one"), unpack(F.col("other_tokens")).alias("other"))
+    one, other = unpack(F.col("tokens")), unpack(F.col("other_tokens"))
+    pair = F.struct(one.alias("one"), other.alias("other"))
     return both.where(F.exists(F.array(pair), is_similar)).drop("tokens", "other_tokens")
