@@ -79,14 +79,36 @@ def _original_lines(docs: DataFrame, percent: int) -> DataFrame:
     rarity = Rarity.count(lines.select("line"), F.split("line", " "))
     too_common = F.col("token") >= first_key_above(group_limit(docs.sparkSession))
     contested = stage(contested_ids(_entries(lines, rarity, percent), too_common, percent))
-    suspects = stage(sieved(lines, contested, "id").join(contested, "id", "semi"))
+    suspects = stage(_in_order(sieved(lines, contested, "id").join(contested, "id", "semi")))
     repeated = _repeated_places(suspects, stage(_entries(suspects, rarity, percent)), percent)
-    firsts = lines.select("place.document.*", "place.number")
+    return _kept_numbers(lines, repeated)
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    """Give the lines ids that rise with their places, so that entries need not carry a place."""
+    ordered = lines.orderBy("place.document.doc_id", "place.document.version", "place.number")
+    return ordered.withColumn("id", F.monotonically_increasing_id())
+
+
+def _kept_numbers(firsts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Subtract one set of places from another, as a bit mask for each page of 64 lines."""
+
+    def as_bits(lines: DataFrame, name: str) -> DataFrame:
+        bit = f"shiftleft(1L, place.number & 63) AS {name}"
+        return lines.selectExpr("place.document.*", "place.number", bit)
+
+    numbers = F.expr("filter(sequence(low, high), number -> bit_get(mask, number & 63) = 1)")
     return (
-        union_all([firsts, repeated.selectExpr("place.document.*", "place.number AS late")])
+        union_all([as_bits(firsts, "seen"), as_bits(repeated, "late")])
         .repartition("version", "doc_id")
+        .groupBy("version", "doc_id", F.shiftright("number", 6))
+        .agg(
+            F.expr("bit_or(seen) & ~coalesce(bit_or(late), 0L)").alias("mask"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+        )
         .groupBy("version", "doc_id")
-        .agg(F.array_except(F.collect_list("number"), F.collect_list("late")).alias("kept"))
+        .agg(F.flatten(F.collect_list(numbers)).alias("kept"))
         .select(F.struct("doc_id", "version").alias("document"), "kept")
     )
 
@@ -100,15 +122,15 @@ def _has_token(line: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_except(F.split(line, " "), F.array(F.lit("")))
+    return F.array_distinct(F.split(line, " "))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each ``line`` in lower case, with an ``id`` and the first ``place`` that has it."""
+    """Each ``line`` in lower case and single-spaced, with an ``id`` and its first ``place``."""
     line = F.col("line")
     # Splitting at plain spaces needs no regular expression, and takes half the time.
-    other_space = any_of(line.contains(space) for space in "\t\v\f\r")
-    plain = F.when(other_space, F.regexp_replace(line, r"\s", " ")).otherwise(line)
+    other_space = any_of(line.contains(space) for space in ("  ", *"\t\v\f\r"))
+    plain = F.trim(F.when(other_space, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
     return (
         docs.select(_document().alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -121,9 +143,8 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _entries(lines: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
     """The keys of each line's rarest tokens, one per row."""
-    hashes = F.transform(F.split("line", " "), lambda token: F.xxhash64(token))
-    keyed = rarity.with_keys(lines, F.array_except(hashes, F.array(F.xxhash64(F.lit("")))))
-    described = ["id", "place", "size", *prefix_filter.PARITY]
+    keyed = rarity.with_keys(lines, F.split("line", " "))
+    described = ["id", "size", *prefix_filter.PARITY]
     return (
         prefix_filter.with_parity(keyed, "keys", first_key_above(_MIDDLING_SHARE * rarity.rows))
         .withColumn("size", F.size("keys"))
@@ -134,23 +155,27 @@ def _entries(lines: DataFrame, rarity: Rarity, percent: int) -> DataFrame:
 
 
 def _repeated_places(lines: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
-    """The ``id`` and ``place`` of the lines that are similar to an earlier one."""
+    """The ``id`` and ``place`` of the lines that are similar to one with a lower id."""
     sets = lines.withColumnRenamed("line", "tokens")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return similar_pairs(pairs, sets, percent, _tokens).select("id", "place")
 
-    earlier = F.col("other_place") < F.col("place")
+    earlier = F.col("other_id") < F.col("id")
     matched = stage(verified(_likeliest_matches(entries, may_be_similar(percent) & earlier)))
     unmatched = entries.join(matched, "id", "anti")
     return matched.union(verified(candidate_pairs(unmatched, entries, earlier, percent)))
 
 
 def _likeliest_matches(entries: DataFrame, wanted: Column) -> DataFrame:
-    """Deal each token's entries into small samples, and pair a line with the closest it meets."""
+    """Deal each token's entries into small samples, and pair a line with the closest it meets.
+
+    Only entries that can reach a line of their own size take part. They are about half of all, and
+    a match that is missed here is found when all candidates are verified.
+    """
     samples = F.ceil(most_uses(F.col("token")) / _SAMPLE_LINES)
     sample = F.xxhash64("token", F.pmod(F.xxhash64("id", "token"), samples))
-    dealt = entries.withColumn("sample", sample)
+    dealt = entries.where("reach >= size").withColumn("sample", sample).repartition("sample")
     closest = F.min_by("other_id", prefix_filter.least_difference())
     met = dealt.join(as_other(dealt, "sample"), "sample").where(wanted)
     return met.groupBy("id").agg(closest.alias("other_id"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.llm.summaries import as_array
+from gymfold.llm.summaries import as_bytes
 from gymfold.session import defaults_within
 from gymfold.sources.scratch import stage
 
@@ -43,26 +43,26 @@ class Rarity:
         slots = 1 << min(max(rows.bit_length() - 1, _MIN_SLOT_BITS), _MAX_SLOT_BITS)
         # A task sends a count for each slot that it meets, so it should meet each many times.
         tasks = max(spark.sparkContext.defaultParallelism, 3 * rows // slots)
-        uses = (
+        levels = (
             table.coalesce(tasks)
             .select(F.explode(tokens).alias("token"))
-            .groupBy(_slot(F.xxhash64("token"), slots).alias("slot"))
-            .agg(F.count("*").alias("value"))
+            .groupBy(_slot(F.col("token"), slots).alias("slot"))
+            .agg(F.ceil(2 * F.log2(F.count("*") + 1)).alias("value"))
         )
-        level = F.ceil(2 * F.log2(F.sum("value") + 1)).cast("byte")
         with defaults_within(spark, _FLAT_COUNTERS):
-            return cls(stage(as_array(uses, slots, level)), slots, rows)
+            return cls(stage(as_bytes(levels, slots)), slots, rows)
 
-    def with_keys(self, table: DataFrame, hashes: Column) -> DataFrame:
-        """Add ``keys``, the sorted keys of the tokens whose ``xxhash64`` values are ``hashes``."""
+    def with_keys(self, table: DataFrame, tokens: Column) -> DataFrame:
+        """Add ``keys``, the sorted keys of the distinct ``tokens``."""
 
-        def key(hashed: Column) -> Column:
+        def key(token: Column) -> Column:
             # An array that is known to hold no null is sorted three times as fast.
-            level = F.coalesce(F.get("levels", _slot(hashed, self.slots)), F.lit(0).cast("byte"))
-            rest = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+            level = F.coalesce(F.get("levels", _slot(token, self.slots)), F.lit(0).cast("byte"))
+            rest = F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS)
             return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(rest)
 
-        keys = F.sort_array(F.transform(hashes, key)).alias("keys")
+        # Spark interprets whatever feeds a lambda, so repeats are dropped only after it.
+        keys = F.sort_array(F.array_distinct(F.transform(tokens, key))).alias("keys")
         return table.withColumn("levels", self.levels.scalar()).select(*table.columns, keys)
 
 
@@ -76,5 +76,5 @@ def most_uses(key: Column) -> Column:
     return F.pow(2.0, F.shiftright(key, _HASH_BITS) / 2)
 
 
-def _slot(hashed: Column, slots: int) -> Column:
-    return hashed.bitwiseAND(slots - 1).cast("int")
+def _slot(token: Column, slots: int) -> Column:
+    return F.hash(token).bitwiseAND(slots - 1)

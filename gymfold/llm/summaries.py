@@ -21,6 +21,17 @@ def as_array(slots: DataFrame, size: int, value: Column) -> DataFrame:
     return pages.agg(F.flatten(in_order).alias("values"))
 
 
+def as_bytes(slots: DataFrame, size: int) -> DataFrame:
+    """Like ``as_array`` for one ``value`` from 0 to 127 per slot, and a ``size`` that 8 divides.
+
+    Eight values travel as one number, which leaves an eighth of the rows to gather and sort.
+    """
+    words = slots.selectExpr("slot >> 3 AS slot", "shiftleft(BIGINT(value), slot % 8 * 8) AS value")
+    octets = ", ".join(f"TINYINT(shiftright(word, {shift}) & 127)" for shift in range(0, 64, 8))
+    packed = as_array(words, size // 8, F.bit_or("value"))
+    return packed.selectExpr(f"flatten(transform(values, word -> array({octets}))) AS values")
+
+
 def bit_filter(rows: DataFrame, hashed: Column, words_per_row: int) -> tuple[DataFrame, int]:
     """An array of at most 32 MB, in which each row's hash has set a bit, and its length."""
     size = min(_MAX_FILTER_WORDS, 1 + words_per_row * rows.count())

@@ -49,6 +49,12 @@ def test_a_worked_example(spark):
     assert column(found, "text") == ["a b c d\n\n", "x y z", "x y z w\n "]
 
 
+def test_spacing_makes_no_difference_and_is_left_as_it_is(spark):
+    texts = ["  a\tb  c \r", "a b c", " a b c", "a b\fc ", "a  b c", "a b"]
+    found = remove_repeated_lines(documents(spark, texts))
+    assert column(found, "text") == [texts[0], "", "", "", "", "a b"]
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     words = [f"w{n}" for n in range(60_000)]
     texts = [" ".join(words), " ".join(words[9000:]), "\n".join(words * 2)]
@@ -56,6 +62,15 @@ def test_very_long_lines_and_very_many_lines(spark):
     assert column(found, "text") == [texts[0], "", "\n".join(words)]
 
 
+def test_similar_lines_go_from_any_place_of_a_long_document(spark):
+    lines = [" ".join(f"{letter}{n}" for letter in "abcde") for n in range(200)]
+    late = {0, 63, 64, 127, 199}
+    earlier = "\n".join(f"{lines[n]} more" for n in late)
+    found = remove_repeated_lines(documents(spark, [earlier, "\n".join(lines)]))
+    kept = (line for n, line in enumerate(lines) if n not in late)
+    assert column(found, "text") == [earlier, "\n".join(kept)]
+
+
 def test_a_crowd_of_similar_lines_costs_few_verifications(spark, monkeypatch):
     writer, verified, verify = Writer(2), [], line_dedup.similar_pairs
     original = writer.text(60)
