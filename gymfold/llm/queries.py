@@ -1,6 +1,6 @@
 """Ready-made reports on a corpus folder, each one operator with its production settings.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet tables.
 """
 
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from gymfold.llm.byte_bpe import Vocabulary, round_trip
 from gymfold.llm.corpus import Folder, is_held_out, read_table
 from gymfold.llm.decontamination import find_contamination
+from gymfold.llm.divergence import source_divergence
 from gymfold.llm.embedding_dedup import near_duplicate_vectors
+from gymfold.llm.fill_in_middle import fill_in_middle, restored_text
 from gymfold.llm.language import identify_language, train_language_model
 from gymfold.llm.licenses import scan_licenses
 from gymfold.llm.line_dedup import remove_repeated_lines
 from gymfold.llm.near_dedup import near_duplicate_groups
+from gymfold.llm.neighbours import nearest_neighbours
 from gymfold.llm.quality import score_quality, train_quality
 from gymfold.llm.toxicity import score_toxicity, train_toxicity
 
@@ -94,6 +97,24 @@ def token_digests(
     return round_trip(docs, standard_vocabulary(tokenizer_dir)).select("doc_id", *digests())
 
 
+def infilling_digests(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's cuts and form for infilling, with digests of output and restored text."""
+    outputs = fill_in_middle(read_table(spark, folder, "documents"))
+    proofs = {"output_sha256": F.col("output"), "restored_sha256": restored_text()}
+    return outputs.withColumns({n: F.sha2(text, 256) for n, text in proofs.items()}).drop("output")
+
+
+def divergent_sources(spark: SparkSession, folder: Folder) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The five nearest among all vectors, for each one whose id is a multiple of 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def digests() -> list[Column]:
     """Summaries of the columns that ``round_trip`` gives."""
     return [

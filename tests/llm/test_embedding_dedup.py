@@ -8,7 +8,7 @@ import pytest
 from gymfold.llm import embedding_dedup
 from gymfold.llm.embedding_dedup import near_duplicate_vectors
 from gymfold.llm.multi_index import MultiIndex
-from tests.llm.support import by_id, lowest_reachable
+from tests.llm.support import by_id, lowest_reachable, turned, unit
 from tests.support.compare import assert_rows
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
@@ -19,16 +19,6 @@ def table(spark, vectors: np.ndarray, labels: np.ndarray):
     return spark.createDataFrame(list(rows), COLUMNS)
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def turned(vectors: np.ndarray, cosines: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    aside = random.normal(size=vectors.shape)
-    aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
-    return cosines[:, None] * vectors + np.sqrt(1 - cosines**2)[:, None] * aside
-
-
 def brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[dict]:
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
     return [

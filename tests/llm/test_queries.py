@@ -7,13 +7,14 @@ import zlib
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
 
 from gymfold.llm import queries
-from tests.llm.support import by_id, run_definition
+from tests.llm.support import by_id, run_definition, unit
 from tests.support.compare import assert_rows
 
 DEFINITIONS = sorted(file.stem for file in Path(queries.__file__).parent.glob("sql/*.sql"))
@@ -82,3 +83,12 @@ def test_exactly_the_documents_with_a_notice_have_a_licence(spark, corpus):
     for row in rows_in(corpus, "documents"):
         has_notice = any(words in row["text"].lower() for words in ("license", "rights reserved"))
         assert bool(found[row["doc_id"]]["licenses"]) == has_notice
+
+
+def test_similar_embeddings_are_nearly_all_the_true_neighbours(spark, data_dir):
+    rows = rows_in(data_dir / "sf0.1", "embeddings")
+    ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
+    nearest = np.argsort(-unit(vectors)[ids % 50 == 0] @ unit(vectors).T)[:, 1:6]
+    true = {(query, n) for query, found in zip(ids[ids % 50 == 0], ids[nearest]) for n in found}
+    found = queries.similar_embeddings(spark, data_dir / "sf0.1").select("query_id", "vec_id")
+    assert found.count() == len(true) and len(true & set(found.collect())) >= 0.95 * len(true)
