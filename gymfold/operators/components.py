@@ -8,11 +8,15 @@ passes than a chain of a thousand. No step gathers a node's neighbours, so hubs
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.operators.joins import lookup
-from gymfold.sources.scratch import stage
+from gymfold.sources.scratch import known_size, sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,18 +26,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _tidy(edges)
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while known_size(edges):
         merges.append(_merge_into_neighbours(edges, seed=len(merges)))
         edges = _tidy(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
 
     labels = merges.pop()
+    if not merges:
+        # The first pass went by the nodes themselves, so its labels are already the lowest.
+        return labels
     for merged in reversed(merges):
         labels = relabel(merged, "component", labels)
-    labels = stage(labels) if merges else labels
+    labels = sized(labels)
     lowest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return stage(relabel(labels, "component", lowest))
+    return sized(relabel(labels, "component", lowest))
+
+
+def local_stars(edges: DataFrame) -> DataFrame:
+    """Fewer edges between whole numbers with the same components, found without a shuffle.
+
+    What hangs together within one batch of rows becomes a star around its lowest node.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.append(batch["a"], batch["b"]), return_inverse=True)
+            others, roots = np.roll(ends, len(batch)), np.arange(len(nodes))
+            while (roots[ends] != roots[others]).any():
+                np.minimum.at(roots, roots[ends], roots[others])
+                roots = roots[roots]
+            yield pa.record_batch({"a": nodes, "b": nodes[roots]})
+
+    return edges.where("a != b").mapInArrow(contract, "a long, b long")
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -45,14 +70,14 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _tidy(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(ordered.where("a < b").distinct())
+    return sized(ordered.where("a < b").distinct())
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = F.array("a", "b")
     # The first pass goes by the nodes themselves, which settles a star around its lowest at once.
     priority = F.xxhash64("near", F.lit(seed)) if seed else F.col("near")
-    return stage(
+    return sized(
         edges.withColumn("node", F.explode(ends))
         .select("node", F.explode(ends).alias("near"))
         .groupBy("node")

@@ -76,7 +76,7 @@ def named_in(table: DataFrame, rows: DataFrame, *on: str) -> DataFrame:
     return lookup(table, rows.select(*on).distinct(), *on, how="left_semi")
 
 
-def within_ranges_of(rows: DataFrame, **columns: str) -> list[Column]:
+def within_ranges_of(rows: DataFrame, **columns: Column | str) -> list[Column]:
     """For each ``name=column``, that ``name`` lies between the column's extremes in ``rows``.
 
     Unlike a join, such a condition lets a scan skip the files and row groups outside the range.

@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.sources.scratch import stage
+from gymfold.session import shuffle_partitions
+from gymfold.sources.scratch import is_small, known_size, measured, with_size
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
@@ -25,20 +26,28 @@ def with_serial(
     in its own, so the result is a plain scan that is cheap to use several times.
     """
     ranking = [F.desc("_numbered"), *order]
-    placed = stage(
+    partition = F.shiftright("_place", _INDEX_BITS).cast("int")
+    index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
+    # With a bin for every range, the histogram is an exact count.
+    bins = F.lit(max(2, _most_ranges(rows)))
+    placed, found = measured(
         rows.withColumn("_numbered", where.eqNullSafe(True))
-        .repartitionByRange(*ranking)
+        .repartitionByRange(*([1] if is_small(rows) else []), *ranking)
         .sortWithinPartitions(*ranking)
-        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_place", F.monotonically_increasing_id()),
+        F.histogram_numeric(F.when(F.col("_numbered"), partition), bins).alias("ranges"),
     )
-    partition = F.shiftright("_place", _INDEX_BITS).cast("int")
-    index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
-
-    # At most one count per shuffle partition.
-    sizes = dict(placed.where("_numbered").groupBy(partition).count().collect())
+    sizes = {int(number): int(size) for number, size in found["ranges"] or []}
     if after + sum(sizes.values()) > _MAX_SERIAL:
         raise OverflowError(f"The numbers after {after} don't fit into 64 bits.")
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=after + 1)
     start = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), partition)
     serial = F.when(F.col("_numbered"), start + index)
-    return placed.withColumn(name, serial).drop("_numbered", "_place")
+    numbered = placed.withColumn(name, serial).drop("_numbered", "_place")
+    return with_size(numbered, known_size(placed))
+
+
+def _most_ranges(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(shuffle_partitions(spark), int(before_merging or 0))

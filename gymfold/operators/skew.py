@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gymfold.session import group_limit, shuffle_partitions
+from gymfold.sources.scratch import known_size
 
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
@@ -91,6 +92,8 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None
     that misses it holds no more than a task's fair share of the rows.
     """
     limit = limit or group_limit(rows.sparkSession)
+    if (size := known_size(rows)) is not None and size <= limit:
+        return HotGroups(rows, tuple(by), [], 0)
     rate = min(1.0, _SAMPLES_PER_SLICE / limit)
     largest = (
         rows.select(*by)

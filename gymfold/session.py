@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import contextvars
-import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_PATCHES = "spark.gymfold.maxPatches"
 GROUP_LIMIT = "spark.gymfold.groupLimit"
 DEFAULT_GROUP_LIMIT = 50_000
+BUCKET_ROWS = "spark.gymfold.bucketRows"
+DEFAULT_BUCKET_ROWS = 1_000_000
+PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_ACTIONS = 8
@@ -42,6 +44,8 @@ def configure(spark: SparkSession) -> None:
     """Fill in the settings that the jobs count on. What the session already says is respected."""
     # Without this, Spark leaves a skewed join whole when splitting it would cost another shuffle.
     defaults = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+    # Up to this length, a list of keys reaches Parquet value by value.
+    defaults[PUSHED_LIST] = "64"
     if is_local(spark):
         defaults[_SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     set_defaults(spark, defaults)
@@ -69,14 +73,15 @@ def defaults_within(spark: SparkSession, defaults: dict[str, str]) -> Iterator[N
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
 
-    A cluster must name one. A session on a single machine that names none is given one.
+    A cluster must name one. A session that runs in a single process and names none works in the
+    folder that Spark keeps for the application, and removes when that ends.
     """
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return named
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gymfold-"))
+    context.setCheckpointDir(SparkFiles.getRootDirectory())
     return context.getCheckpointDir()
 
 
@@ -89,6 +94,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT, str(DEFAULT_GROUP_LIMIT)))
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """The rows that a bucket of a stored table is meant to hold. It never changes a result."""
+    return int(spark.conf.get(BUCKET_ROWS, str(DEFAULT_BUCKET_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 

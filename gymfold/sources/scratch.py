@@ -7,15 +7,18 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import lru_cache, wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from gymfold.session import defaults_within, shared_folder
+from gymfold.session import defaults_within, group_limit, shared_folder
 from gymfold.sources.files import ScratchFolder
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("staging_scope", default=None)
+_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -25,12 +28,50 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     steps prune its columns and plan their joins from its real size.
     """
     spark = spark or rows.sparkSession
-    folder = _scope.get() or _application_folder(spark, shared_folder(spark))
-    path = f"{folder}/{uuid4().hex}"
+    path = staging_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(
+    rows: DataFrame, *measures: Column, spark: SparkSession | None = None
+) -> tuple[DataFrame, dict]:
+    """Stage ``rows``, and take aggregates of them as they are written, at no further job.
+
+    A table that ``is_small`` comes back as one partition. Adaptive execution would merge its
+    shuffles into one task anyway; this way Spark plans none.
+    """
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.count("*").alias("size"), *measures), spark)
+    size = observation.get["size"]
+    if is_small(with_size(staged, size)):
+        staged = with_size(staged.coalesce(1), size)
+    return staged, observation.get
+
+
+def sized(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Stage ``rows`` such that ``known_size`` gives their exact number."""
+    return measured(rows, spark=spark)[0]
+
+
+def with_size(rows: DataFrame, at_most: int | None) -> DataFrame:
+    """Note a bound on the number of ``rows``, if there is one, for ``known_size``."""
+    if at_most is not None:
+        _sizes[rows] = at_most
+    return rows
+
+
+def known_size(rows: DataFrame) -> int | None:
+    """A bound on the rows of this very frame, if one is known without running a job."""
+    return _sizes.get(rows)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the frame is known to hold less than a tenth of the group limit."""
+    size = known_size(rows)
+    return size is not None and 10 * size < group_limit(rows.sparkSession)
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within the block as it ends, instead of with the application."""
@@ -55,6 +96,11 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def staging_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose contents last as long as the current scope."""
+    return f"{_scope.get() or _application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, whose contents last as long as the application."""
     return f"{_application_folder(spark, shared_folder(spark))}/{uuid4().hex}"

@@ -1,11 +1,14 @@
-"""Running jobs under other settings, and side by side."""
+"""Running jobs under other settings and side by side, and seeing how much work they do."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from gymfold.session import GROUP_LIMIT
@@ -32,3 +35,38 @@ def started(
         yield {name: pool.submit(job, session_with(spark, settings)) for name, job in jobs.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@dataclass(frozen=True)
+class Work:
+    """The Spark jobs of one job group."""
+
+    context: SparkContext
+    group: str
+
+    def jobs(self) -> list[int]:
+        self.context._jsc.sc().listenerBus().waitUntilEmpty()
+        return self.context.statusTracker().getJobIdsForGroup(self.group)
+
+    def rows_read(self) -> int:
+        return sum(task.inputMetrics().recordsRead() for tasks in self._stages() for task in tasks)
+
+    def shuffled_rows_per_task(self) -> list[list[int]]:
+        return [[t.shuffleReadMetrics().recordsRead() for t in tasks] for tasks in self._stages()]
+
+    def _stages(self) -> Iterator[list]:
+        tracker, store = self.context.statusTracker(), self.context._jsc.sc().statusStore()
+        for number in {n for job in self.jobs() for n in tracker.getJobInfo(job).stageIds}:
+            tasks = store.taskList(number, 0, 1000)
+            found = (tasks.apply(n).taskMetrics() for n in range(tasks.size()))
+            yield [metrics.get() for metrics in found if metrics.isDefined()]
+
+
+@contextmanager
+def watched(spark: SparkSession) -> Iterator[Work]:
+    work = Work(spark.sparkContext, uuid4().hex)
+    work.context.setJobGroup(work.group, "")
+    try:
+        yield work
+    finally:
+        work.context.setJobGroup("", "")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from gymfold.session import GROUP_LIMIT, defaults_within
 from gymfold.sources.scratch import stage
 from tests.support.club import Club
 from tests.support.compare import final_plan, values_of
-from tests.support.sessions import session_with
+from tests.support.sessions import session_with, watched
 
 ROWS = 240_000
 
@@ -99,25 +98,15 @@ def lopsided(skewed, empty):
     "report", [closing.customers_per_branch, closing.history_of_class, registration_records]
 )
 def test_no_task_of_a_job_gets_a_tenth_of_a_large_shuffle(lopsided, report):
-    context = lopsided.spark.sparkContext
-    context.setJobGroup(report.__name__, "")
-    with defaults_within(lopsided.spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+    with (
+        defaults_within(lopsided.spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}),
+        watched(lopsided.spark) as work,
+    ):
         report(lopsided.spark, lopsided).write.format("noop").mode("append").save()
-    context.setJobGroup("", "")
-    large = [rows for rows in shuffled_rows_per_task(context, report.__name__) if sum(rows) >= ROWS]
+    large = [rows for rows in work.shuffled_rows_per_task() if sum(rows) >= ROWS]
     assert large and all(max(rows) < 0.1 * sum(rows) for rows in large)
 
 
-def shuffled_rows_per_task(context, group: str) -> Iterator[list[int]]:
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    for job in tracker.getJobIdsForGroup(group):
-        for number in tracker.getJobInfo(job).stageIds:
-            tasks = store.taskList(number, 0, 1000)
-            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
-            yield [task.shuffleReadMetrics().recordsRead() for task in metrics]
-
-
 def test_a_later_batch_reads_only_the_ranges_of_its_keys(spark, tmp_path, staged_plans):
     club, spark = Club(), session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
     for number in range(1, 10):
