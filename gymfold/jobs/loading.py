@@ -33,7 +33,9 @@ def load_database(spark: SparkSession, source: Source, output: Output = None) ->
 
 def require_declared_schema(db: Database, table: Table) -> None:
     """Stop on files of another shape, whose missing columns Spark would silently read as nulls."""
-    files = db.spark.read.parquet(*db.version.tables[table.name].rows, mergeSchema=True)
+    if not (paths := db.version.tables[table.name].paths):
+        return
+    files = db.spark.read.parquet(*paths, mergeSchema=True)
     declared = {column.name: column.dataType.simpleString() for column in table.schema}
     if dict(files.dtypes) != declared:
         raise SchemaMismatch(f"{table.name} should have {declared} but has {dict(files.dtypes)}")

@@ -26,8 +26,9 @@ def process_request_log(
 
     A request sees all that earlier ones did, so the result is the same wherever the log is cut into
     runs. It may name a new member, session or booking by its id, or by the ``seq`` of the request
-    that created it. Bookings that share a ``lote`` are admitted all or nothing at the turn of the
-    first, and must reach the same run; rows that come later are a statement of their own.
+    that created it. Bookings that share a ``lote`` and follow one another are admitted all or
+    nothing, and must reach the same run. Any other request ends that statement, and rows of the
+    ``lote`` that come after it are a statement of their own.
     """
     workflow = all_requests(threshold)
     return apply_requests(Store(spark, source, output), workflow, requests)[workflow.log]

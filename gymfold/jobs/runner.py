@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import DataFrame
 
-from gymfold.plans.workflow import Workflow, not_yet_applied, outcome_logs
+from gymfold.plans.tallies import keep_seat_tally
+from gymfold.plans.workflow import LOG_KEY, Workflow, not_yet_applied, outcome_logs
 from gymfold.schema import REQUEST_LOG, REQUEST_SCHEMA
 from gymfold.sources.database import Database
-from gymfold.sources.scratch import stage, staging_scope
+from gymfold.sources.scratch import known_size, sized, staging_scope
 from gymfold.sources.store import Change, Plan, Store
 
 Requests = DataFrame | str | os.PathLike | None
@@ -20,19 +21,22 @@ def apply_requests(
 ) -> Database:
     """Decide the requests that have no outcome yet, and publish outcomes and changes together."""
     db, along_with = store.current(), along_with or {}
-    pending = _read(store, requests).where(workflow.handles)
+    pending = read_requests(store.source, requests).where(workflow.handles)
     with staging_scope(store.spark):
         if outcome_logs(db):
-            pending = stage(not_yet_applied(db, pending))
-            if workflow.log in db and pending.isEmpty():
+            pending = sized(not_yet_applied(db, pending))
+            if workflow.log in db and not known_size(pending):
                 return store.publish(db, along_with) if along_with else db
         outcomes, changes = workflow.decide(db, pending)
-        return store.publish(db, {workflow.log: Change(append=outcomes), **changes, **along_with})
+        by_key = any(files.by for files in db.version.tables.values())
+        log = {workflow.log: Change(append=outcomes, by=LOG_KEY if by_key else [])}
+        return store.publish(db, log | changes | keep_seat_tally(db, changes) | along_with)
 
 
-def _read(store: Store, requests: Requests) -> DataFrame:
+def read_requests(db: Database, requests: Requests) -> DataFrame:
+    """The given requests, or those at the given path; by default the database's own log."""
     if requests is None:
-        return store.source[REQUEST_LOG]
+        return db[REQUEST_LOG]
     if isinstance(requests, DataFrame):
         return requests
-    return store.spark.read.schema(REQUEST_SCHEMA).parquet(os.fspath(requests))
+    return db.spark.read.schema(REQUEST_SCHEMA).parquet(os.fspath(requests))

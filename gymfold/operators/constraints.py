@@ -74,8 +74,9 @@ def judge_rows(
     """
     keys = rows if keys is None else keys
     flags = {field: f"_unknown_{field.name}" for field in table.foreign_keys}
+    parents = {field: db.near(field.parent, rows, id=field.name) for field in flags}
     for field, flag in flags.items():
-        rows = with_unknown(rows, field.name, db[field.parent], order, flag)
+        rows = with_unknown(rows, field.name, parents[field], order, flag)
     limited = [field for field in table.fields if field.max_length]
     rows = rows.withColumns({field.name: _without_excess_spaces(field) for field in limited})
 

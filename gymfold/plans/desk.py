@@ -19,12 +19,12 @@ from gymfold.plans.seats import judge_seats, singly
 from gymfold.plans.workflow import Decision, Workflow
 from gymfold.schema import BOOKING, BOOKINGS, CANCELLATION
 from gymfold.sources.database import Database
-from gymfold.sources.scratch import stage
+from gymfold.sources.scratch import sized
 from gymfold.sources.store import Change
 
 
 def plan_desk(db: Database, requests: DataFrame) -> Decision:
-    cancellations = stage(judge_cancellations(db, requests.where(CANCELLATIONS.handles)))
+    cancellations = sized(judge_cancellations(db, requests.where(CANCELLATIONS.handles)))
     bookings = singly(requests.where(ADMISSIONS.handles))
     judged = with_serial(
         judge_seats(db, bookings, cancellations.where(is_ok())),

@@ -66,13 +66,13 @@ def plan_update(db: Database, table: Table, where: str, values: dict[str, str])
 def plan_delete(db: Database, table: Table, ids: DataFrame) -> Decision:
     """Remove rows by ``id``. Nothing cascades, so a row that others name is refused."""
     rows = ids.select(F.col("id").cast("long")).distinct()
-    stored = db[table.name].select("id", F.lit(True).alias("found")).distinct()
-    rows = rows.join(stored, "id", "left")
+    stored = db.near(table.name, rows, id="id").select("id", F.lit(True).alias("found"))
     failures = {outcomes.NOT_FOUND: F.isnull("found")}
     mentions = [
-        db[child].select(F.col(column).alias("id"), F.lit(True).alias("in_use"))
+        db.near(child, rows, **{column: "id"}).selectExpr(f"{column} AS id", "true AS in_use")
         for child, column in references_to(table.name)
     ]
+    rows = rows.join(stored.distinct(), "id", "left")
     if mentions:
         rows = rows.join(union_all(mentions).distinct(), "id", "left")
         failures[outcomes.FOREIGN_KEY] = F.col("in_use")
@@ -99,4 +99,9 @@ def _converted(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
 
 def _judge(db: Database, table: Table, typed: DataFrame, order: str) -> DataFrame:
     unreadable = {outcomes.BAD_TEXT: F.col("bad_value")}
-    return judge_rows(db, table, typed, order, stored=db[table.name], first=unreadable)
+    stored = db.near(table.name, typed, **{key: _as_stored(table[key]) for key in table.unique})
+    return judge_rows(db, table, typed, order, stored=stored, first=unreadable)
+
+
+def _as_stored(field: Field) -> Column:
+    return F.left(field.name, F.lit(field.max_length)) if field.max_length else F.col(field.name)

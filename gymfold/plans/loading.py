@@ -30,7 +30,7 @@ def plan_load(raw: Database) -> Plan:
     """Replace each table with its sound rows, and keep the others and a summary beside it."""
     plan = {name: Change(replace=raw[name]) for name in LOOKUPS}
     verdicts = []
-    for name, judged in _judge_parents_first(raw).items():
+    for name, judged in judge_tables(raw).items():
         further_copies = judged.where("filas > 1").withColumns(
             {"outcome": F.lit(outcomes.REPEATED), "filas": F.col("filas") - 1}
         )
@@ -48,7 +48,7 @@ def plan_load(raw: Database) -> Plan:
     return plan | {SUMMARY: Change(replace=summary)}
 
 
-def _judge_parents_first(raw: Database) -> dict[str, DataFrame]:
+def judge_tables(raw: Database) -> dict[str, DataFrame]:
     """Judge each table against the sound rows of its parents, so that refusals pass on."""
     offenders = check_primary_key(raw.spark, raw).select("table_name").distinct()
     with_repeated_ids = {row.table_name for row in offenders.take(len(TABLES))} | set(LOOKUPS)

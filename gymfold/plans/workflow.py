@@ -7,15 +7,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from gymfold.functions.outcomes import is_ok
 from gymfold.operators.joins import lookup, named_in, union_all, within_ranges_of
 from gymfold.operators.numbering import with_serial
 from gymfold.schema import Table
-from gymfold.sources.database import Database
+from gymfold.sources.database import Database, key_values
 from gymfold.sources.store import Change, Plan
 
+LOG_KEY = ["seq"]
+
 _LOG_PREFIX = "resultados_"
 
 
@@ -46,20 +47,26 @@ def outcome_logs(db: Database) -> list[str]:
 
 def not_yet_applied(db: Database, requests: DataFrame) -> DataFrame:
     """The requests that have no outcome in any workflow's log."""
-    (in_range,) = within_ranges_of(requests, seq="seq")
-    logged = union_all(db[log].where(in_range).select("seq") for log in outcome_logs(db))
-    return lookup(requests, named_in(logged, requests, "seq"), "seq", how="left_anti")
+    logs = (rows_named(db, log, requests, seq="seq").select("seq") for log in outcome_logs(db))
+    return lookup(requests, union_all(logs), "seq", how="left_anti")
 
 
-def near_requests(db: Database, requests: DataFrame, **columns: str) -> list[Column]:
-    """Conditions that narrow tables to the ranges of the requests' keys; see ``within_ranges_of``.
+def rows_near(db: Database, table: str, requests: DataFrame, **keys: Column | str) -> DataFrame:
+    """At least the table's rows that the requests name, at a cost that follows the requests.
 
-    They make the cost of a batch follow the batch and not the history. A first run has no history
-    of requests behind it and tends to touch everything, so it doesn't bother to find the ranges.
+    A table that isn't laid out by these keys is narrowed to their ranges. A first run has no
+    history of requests behind it and tends to touch everything, so it doesn't bother to find them.
     """
-    if not outcome_logs(db):
-        return [F.lit(True)] * len(columns)
-    return within_ranges_of(requests, **columns)
+    rows = db.near(table, requests, **keys)
+    if outcome_logs(db) and not db.laid_out(table, *keys):
+        for in_range in within_ranges_of(requests, **keys):
+            rows = rows.where(in_range)
+    return rows
+
+
+def rows_named(db: Database, table: str, requests: DataFrame, **keys: Column | str) -> DataFrame:
+    """Exactly the rows that ``rows_near`` looks for."""
+    return named_in(rows_near(db, table, requests, **keys), key_values(requests, keys), *keys)
 
 
 def with_new_ids(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymfold.operators.constraints import any_of, stored_length
-from gymfold.operators.joins import lookup, union_all
+from gymfold.operators.joins import salted_lookup, union_all
 from gymfold.schema import TABLES, Field, Table
 from gymfold.sources.database import Database, Source, open_database
 
@@ -78,12 +78,20 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def check_unique(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows that repeat the unique key of a row with a lower id. Keys with a null never collide."""
+def check_unique(spark: SparkSession, source: Source, *, since: int | None = None) -> DataFrame:
+    """Rows that repeat the unique key of a row with a lower id. Keys with a null never collide.
+
+    With ``since``, the number of an earlier version, only keys that have been written after it are
+    checked. In tables that are laid out by key, that reads little more than their rows.
+    """
     db = open_database(spark, source)
+    earlier = None if since is None else open_database(spark, db, since)
 
     def repeats(table: Table) -> DataFrame:
         rows = db[table.name]
+        if earlier is not None:
+            written = db.written_since(earlier, table.name)
+            rows = db.fetch(table.name, written, **{key: key for key in table.unique})
         shared_keys = (
             rows.groupBy(*table.unique)
             .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -91,7 +99,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
         )
         key_columns = F.lit(",".join(table.unique)).alias("key_columns")
         return (
-            lookup(rows, shared_keys, *table.unique, how="inner")
+            salted_lookup(rows, shared_keys, *table.unique, spread_by=["id"], how="inner")
             .where("id > first_id")
             .select(_name_of(table), "id", key_columns, "first_id")
         )

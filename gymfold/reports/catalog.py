@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gymfold.facts import latest_expiry, paid_per_member
 from gymfold.functions.clock import report_day
 from gymfold.functions.membership import STATES, membership_state
-from gymfold.reports.bookings import class_history, member_bookings
+from gymfold.reports.bookings import history, in_member_order, member_bookings
 from gymfold.reports.classes import class_popularity
 from gymfold.reports.members import member_directory, member_status_report
 from gymfold.schema import LOOKUPS
@@ -46,9 +46,12 @@ _FUNCTIONS = (
 )
 
 
-def attach(spark: SparkSession, source: Source, *, as_of: date | None = None) -> Database:
+def attach(
+    spark: SparkSession, source: Source, *, as_of: date | None = None, salted: bool = False
+) -> Database:
     """Register the tables, the four report views and the three functions in this session.
 
+    This runs no job, unless the history is to be ``salted`` for queries that sum up all of it.
     When a job of this session publishes changes to ``source``, the names move to the new tables.
     """
     db, day = open_database(spark, source), report_day(as_of)
@@ -57,7 +60,7 @@ def attach(spark: SparkSession, source: Source, *, as_of: date | None = None) ->
         **{name: db[name] for name in (*db.stored_tables(), *LOOKUPS)},
         "vista_usuarios": member_directory(spark, db),
         "vista_reservas_por_clase": class_popularity(spark, db),
-        "vista_historial_clases": class_history(spark, db),
+        "vista_historial_clases": in_member_order(history(db, salted=salted)),
         "vista_estado_usuarios": member_status_report(spark, db, as_of=day),
         "_pagos_por_usuario": paid_per_member(db),
         "_estado_por_usuario": latest_expiry(db["usuarios_membresias"]).withColumn("estado", state),
@@ -124,4 +127,5 @@ def customers_per_branch(
         ) h ON h.id_usuario = u.id
         GROUP BY u.sede, e.estado_cliente
     """
-    return run_sql(spark, source, query=query, as_of=as_of)
+    attach(spark, source, as_of=as_of, salted=True)
+    return spark.sql(query)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gymfold.operators.components import connected_components
-from gymfold.operators.joins import lookup
+from gymfold.operators.joins import salted_lookup
 from gymfold.sources.database import Source, open_database
 
 
@@ -26,8 +26,8 @@ def duplicate_member_groups(spark: SparkSession, source: Source) -> DataFrame:
 
     linked = connected_components(_links(emails).union(_links(phones)))
     sizes = linked.groupBy("component").count()
-    grouped = lookup(linked, sizes, "component").withColumnRenamed("node", "id")
-    return members.join(grouped, "id", "left").select(
+    grouped = salted_lookup(linked, sizes, "component", spread_by=["node"])
+    return members.join(grouped.withColumnRenamed("node", "id"), "id", "left").select(
         "id",
         F.coalesce("component", "id").alias("id_grupo"),
         F.coalesce("count", F.lit(1)).alias("cuentas"),
@@ -41,4 +41,5 @@ def _links(contacts: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("a"), F.count("*").alias("accounts"))
         .where("accounts > 1")
     )
-    return lookup(contacts, shared, "contact", how="inner").select("a", F.col("id").alias("b"))
+    linked = salted_lookup(contacts, shared, "contact", spread_by=["id"], how="inner")
+    return linked.select("a", F.col("id").alias("b"))

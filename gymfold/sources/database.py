@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gymfold import schema
+from gymfold.operators.joins import named_in, union_all
 from gymfold.session import configure
 from gymfold.sources.files import SharedPath
-from gymfold.sources.versions import Version
+from gymfold.sources.layout import select_by_key
+from gymfold.sources.versions import TableFiles, Version
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,7 @@ class Database:
     folder: str
     version: Version
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    new_rows: dict[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _last_ids: dict[str, int] = field(default_factory=dict, repr=False)
 
@@ -35,20 +39,69 @@ class Database:
         # Opening a table lists its files, which is slow for a large one.
         if name not in self._opened:
             self._opened[name] = self.version.tables[name].read(self.spark)
-        return self._opened[name]
+        return self._with_new(name, self._opened[name])
 
     def __contains__(self, name: str) -> bool:
         return name in self.overrides or name in self.version.tables or name in schema.LOOKUPS
 
     def stored_tables(self) -> list[str]:
         """The tables whose files are there. A plain folder needn't hold all of them."""
-        tables = self.version.tables.items()
-        return [name for name, files in tables if SharedPath(self.spark, files.rows[0]).exists()]
+        return [
+            name
+            for name, files in self.version.tables.items()
+            if not files.rows or SharedPath(self.spark, files.rows[0]).exists()
+        ]
 
     def with_tables(self, **tables: DataFrame) -> Database:
         """The same view with some tables swapped for the given DataFrames. Nothing is written."""
         return replace(self, overrides={**self.overrides, **tables})
 
+    def with_new_rows(self, name: str, rows: DataFrame) -> Database:
+        """The same view, in which a stored table also holds ``rows``. Nothing is written."""
+        return replace(self, new_rows={**self.new_rows, name: self._with_new(name, rows)})
+
+    def copies(self, name: str) -> list[str]:
+        """The tables that hold the same rows, each laid out by another key."""
+        return [other for other in self.version.tables if other.startswith(copy_name(name, ""))]
+
+    def laid_out(self, name: str, *keys: str) -> TableFiles | None:
+        """The table, or that copy of it, whose buckets are made from one of ``keys``."""
+        if name in self.overrides or name not in self.version.tables:
+            return None
+        stored = (self.version.tables[other] for other in (name, *self.copies(name)))
+        return next((files for files in stored if files.by and files.by[0] in keys), None)
+
+    def near(self, name: str, rows: DataFrame, **keys: Column | str) -> DataFrame:
+        """At least the table's rows whose columns ``keys`` equal the given ones of any of ``rows``.
+
+        If the table is laid out by one of the keys, little else is read, and finding out what to
+        read runs a job over ``rows``. Otherwise this is simply the whole table.
+        """
+        if (files := self.laid_out(name, *keys)) is None:
+            return self[name]
+        types = StructType.fromDDL(files.ddl)
+        typed = (F.col(key).cast(types[key].dataType) for key in files.by if key in keys)
+        buckets, condition = select_by_key(key_values(rows, keys).select(*typed), files.buckets)
+        return self._with_new(name, files.only(buckets).read(self.spark).where(condition))
+
+    def fetch(self, name: str, rows: DataFrame, **keys: Column | str) -> DataFrame:
+        """Exactly the rows that ``near`` looks for. A null key finds nothing."""
+        stored = self.near(name, rows, **keys)
+        return named_in(stored, key_values(rows, keys), *keys).select(*stored.columns)
+
+    def written_since(self, other: Database, name: str) -> DataFrame:
+        """A table's rows without those in the files that it shares with ``other``.
+
+        Files never change, so this has every row that ``other`` lacks. Where patches could hide
+        rows of the shared files from ``other``, it is the whole table.
+        """
+        files, theirs = (db.version.tables.get(name) for db in (self, other))
+        if files is None or theirs is None or name in self.overrides | other.overrides:
+            return self[name]
+        if not {*theirs.updates, *theirs.removals} <= {*files.updates, *files.removals}:
+            return self[name]
+        return replace(files, by=[], rows=sorted({*files.paths} - {*theirs.paths})).read(self.spark)
+
     def keyed(self, name: str, key: str, *columns: Column | str) -> DataFrame:
         """Some columns of a table, with its ``id`` renamed to ``key``, ready for a join."""
         return self[name].select(F.col("id").alias(key), *columns)
@@ -62,17 +115,28 @@ class Database:
         files = self.version.tables.get(name)
         if files is None:
             return len(schema.LOOKUPS[name])
-        if files.last_id is not None:
-            return files.last_id
-        if name not in self._last_ids:
-            self._last_ids[name] = highest_id(files.read(self.spark), default=0)
-        return self._last_ids[name]
+        self.find_last_ids(name)
+        return self._last_ids.get(name, files.last_id)
+
+    def find_last_ids(self, *names: str) -> None:
+        """Scan, in one job for all of them, the tables whose highest id isn't on record yet."""
+        tables = {name: self.version.tables[name] for name in names if name not in self._last_ids}
+        ids = {n: files.read(self.spark) for n, files in tables.items() if files.last_id is None}
+        if ids:
+            seen, highest = Observation(), (F.coalesce(F.max(n), F.lit(0)).alias(n) for n in ids)
+            every = union_all(rows.select("id").toDF(name) for name, rows in ids.items())
+            every.observe(seen, *highest).write.save(format="noop", mode="append")
+            self._last_ids.update(seen.get)
 
     def is_up_to_date(self, name: str, *made_from: str) -> bool:
         """Whether a derived table is there, and its inputs haven't changed since it was written."""
         tables = self.version.tables
-        newest_input = max(tables[source].generation for source in made_from)
-        return name in tables and tables[name].generation >= newest_input
+        if name not in tables or self.overrides.keys() & made_from:
+            return False
+        return all(tables[name].generation >= tables[source].generation for source in made_from)
+
+    def _with_new(self, name: str, rows: DataFrame) -> DataFrame:
+        return union_all([rows, self.new_rows[name]]) if name in self.new_rows else rows
 
 
 Source = str | os.PathLike | Database
@@ -93,8 +157,12 @@ def read_table(spark: SparkSession, source: Source, *, table: str) -> DataFrame:
     return open_database(spark, source)[table]
 
 
-def highest_id(rows: DataFrame, default: int) -> int:
-    return rows.agg(F.coalesce(F.max("id"), F.lit(default))).head()[0]
+def copy_name(table: str, key: str) -> str:
+    return f"copia_{table}_por_{key}"
+
+
+def key_values(rows: DataFrame, keys: dict[str, Column | str]) -> DataFrame:
+    return rows.select(*keys.values()).toDF(*keys)
 
 
 def inline_lookup(spark: SparkSession, name: str) -> DataFrame:

@@ -8,13 +8,17 @@ from dataclasses import dataclass, field, replace
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gymfold.operators.joins import union_all
 from gymfold.schema import ALL_TABLES, LOOKUPS
 from gymfold.session import MAX_PATCHES, concurrently
-from gymfold.sources.database import Database, Source, highest_id, open_database
+from gymfold.sources.bucketed import write_bucketed
+from gymfold.sources.database import Database, Source, open_database
 from gymfold.sources.files import SharedPath
+from gymfold.sources.layout import buckets_for, buckets_in, write_by_key
 from gymfold.sources.scratch import scratch_path
 from gymfold.sources.versions import GENERATION, TableFiles, Version, patch
 
@@ -27,7 +31,9 @@ _PATCH_SHARE = 0.1
 class Change:
     """What happens to one table. The parts take effect in the order in which they are listed.
 
-    ``last_id`` is the highest id that the change uses up, if no appended row need have it.
+    ``last_id`` is the highest id that the change uses up, if no appended row need have it. ``by``
+    lays the table out by those columns from now on. ``clustered`` has the columns and the number of
+    Spark's own buckets, for a table that is only ever replaced.
     """
 
     replace: DataFrame | None = None
@@ -36,6 +42,8 @@ class Change:
     remove: DataFrame | None = None
     key: list[str] = field(default_factory=lambda: ["id"])
     last_id: int | None = None
+    by: list[str] = field(default_factory=list)
+    clustered: tuple[list[str], int] | None = None
 
 
 Plan = dict[str, Change]
@@ -55,10 +63,11 @@ class Store:
     reruns, go on from the newest version in ``output``. Without an ``output`` the job is a trial
     run, whose tables last as long as the application.
 
-    An upsert or removal rewrites its table, unless ``max_patches`` or the session's setting allows
-    patches. A table's patches are merged when there are that many, and the table is rewritten only
-    once they have grown to a fair share of it, so the cost follows the changes and not the table.
-    Small appends are then merged at the same pace.
+    An upsert or removal rewrites the buckets that it touches, or all of a table that has none,
+    unless ``max_patches`` or the session's setting allows patches. A table's patches are merged
+    when there are that many, and the table is rewritten only once they have grown to a fair share
+    of it, so the cost follows the changes and not the table. Small appends are then merged at the
+    same pace. A table's copies undergo all of its changes.
     """
 
     def __init__(
@@ -83,13 +92,18 @@ class Store:
         A job that stops before the end leaves only folders behind that no version lists.
         """
         generation = base.version.next_generation
+        originals = {copy: name for name in plan for copy in base.copies(name)}
+        plan = {copy: replace(plan[name], by=[]) for copy, name in originals.items()} | plan
 
         def write(name: str) -> TableFiles:
             files, change = base.version.tables.get(name), plan[name]
             if files is None and name in LOOKUPS and change.replace is None:
                 change = replace(change, replace=base[name])
-            files = self._write(name, files, change, generation)
-            return replace(files, generation=generation, last_id=_last_id(base, name, change))
+            if files is not None:
+                files = replace(files, last_id=None)
+            files = self._write(base, name, originals.get(name, name), files, change)
+            last_id = _last_id(base, name, change, files.last_id)
+            return replace(files, generation=generation, last_id=last_id)
 
         version = Version(
             base.version.number + 1,
@@ -104,26 +118,40 @@ class Store:
         return published
 
     def _write(
-        self, name: str, files: TableFiles | None, change: Change, generation: int
+        self, base: Database, name: str, original: str, files: TableFiles | None, change: Change
     ) -> TableFiles:
+        """The table after the change, with the highest id that was written as its ``last_id``."""
         is_patch = change.upsert is not None or change.remove is not None
-        if files is None or change.replace is not None or (is_patch and not self.max_patches):
+        if files is None or change.replace is not None or self._needs_new_buckets(files, change):
             return self._rewrite(name, files, change)
+        if is_patch and not self.max_patches:
+            if not files.by or files.patches:
+                return self._rewrite(name, files, change)
+            touched = _touched_buckets(base, original, files, change)
+            rows = _changed(files.only(touched).read(self.spark), change)
+            untouched = files.only(set(range(files.buckets)) - touched)
+            kept = files.count * (files.buckets - len(touched)) // files.buckets
+            return self._add(name, replace(untouched, count=kept), rows)
         if is_patch and files.patches >= self.max_patches:
             if self._size(files.updates + files.removals) > _PATCH_SHARE * self._size(files.rows):
                 return self._rewrite(name, files, change)
             files = self._merge_patches(name, files)
         if change.append is not None:
-            files = replace(files, rows=[*files.rows, self._save(name, change.append)])
+            files = self._add(name, files, change.append)
             if 0 < self.max_patches < len(files.rows):
                 files = self._merge_small_appends(name, files)
         if change.upsert is not None:
-            stamped = change.upsert.withColumn(GENERATION, F.lit(generation))
+            stamped = change.upsert.withColumn(GENERATION, F.lit(base.version.next_generation))
             files = replace(files, updates=[*files.updates, self._save(name, stamped)])
         if change.remove is not None:
             files = replace(files, removals=[*files.removals, self._save(name, change.remove)])
         return files
 
+    def _needs_new_buckets(self, files: TableFiles, change: Change) -> bool:
+        """A table is laid out again when it has doubled, which keeps its buckets small."""
+        outgrown = bool(files.by) and buckets_for(self.spark, files.count) > 2 * files.buckets
+        return outgrown or change.by not in ([], files.by)
+
     def _rewrite(self, name: str, files: TableFiles | None, change: Change) -> TableFiles:
         if change.replace is not None:
             rows = change.replace
@@ -131,10 +159,15 @@ class Store:
             rows = files.read(self.spark)
         else:
             rows = (change.append if change.append is not None else change.upsert).limit(0)
-        if change.append is not None:
-            rows = rows.unionByName(change.append)
-        rows = patch(rows, change.key, change.upsert, change.remove)
-        return replace(TableFiles.of(rows.schema, self._save(name, rows)), key=change.key)
+        rows = _changed(rows, change)
+        empty = replace(TableFiles.of(rows.schema), key=change.key)
+        if change.clustered:
+            path, (by, buckets) = self._new_path(name), change.clustered
+            write_bucketed(rows, path, by, buckets)
+            return replace(empty, rows=[path], clustered=by, buckets=buckets)
+        if by := change.by or (files and files.by):
+            empty = replace(empty, by=by, buckets=buckets_for(self.spark, rows.count()))
+        return self._add(name, empty, rows)
 
     def _merge_patches(self, name: str, files: TableFiles) -> TableFiles:
         updates, removals = (
@@ -148,24 +181,59 @@ class Store:
         sizes = [self._size([path]) for path in files.rows]
         for first, size in enumerate(sizes):
             if size <= sum(sizes[first + 1 :]):
-                newest = self.spark.read.schema(files.ddl).parquet(*files.rows[first:])
-                return replace(files, rows=[*files.rows[:first], self._save(name, newest)])
+                paths = replace(files, rows=files.rows[first:]).paths
+                newest = self.spark.read.schema(files.ddl).parquet(*paths)
+                merged = self._add(name, replace(files, rows=files.rows[:first]), newest)
+                return replace(merged, count=files.count)
         return files
 
     def _size(self, paths: list[str]) -> int:
         return sum(SharedPath(self.spark, path).size() for path in paths)
 
+    def _add(self, name: str, files: TableFiles, rows: DataFrame) -> TableFiles:
+        """Write one more folder of the table. Its highest id is observed on the way."""
+        path = self._new_path(name)
+        ids = F.col("id") if name in ALL_TABLES else F.lit(0)
+        highest = F.greatest(F.max(ids), F.lit(files.last_id)).alias("last_id")
+        if not files.by:
+            observation = Observation()
+            rows.observe(observation, highest).write.parquet(path)
+            return replace(files, rows=[*files.rows, path], **observation.get)
+        written = write_by_key(rows, path, files.by, files.buckets, highest)
+        held = {folder: files.held[folder] for folder in files.rows} | {path: written["held"]}
+        count = files.count + written["count"]
+        return replace(files, rows=list(held), held=held, count=count, last_id=written["last_id"])
+
     def _save(self, name: str, rows: DataFrame) -> str:
-        path = f"{self.folder}/{name}/{uuid4().hex}"
+        path = self._new_path(name)
         rows.write.parquet(path)
         return path
 
+    def _new_path(self, name: str) -> str:
+        return f"{self.folder}/{name}/{uuid4().hex}"
+
+
+def _changed(rows: DataFrame, change: Change) -> DataFrame:
+    if change.append is not None:
+        rows = rows.unionByName(change.append)
+    return patch(rows, change.key, change.upsert, change.remove)
+
+
+def _touched_buckets(base: Database, table: str, files: TableFiles, change: Change) -> set[int]:
+    """The buckets that hold rows which the change replaces or removes."""
+    parts = (part for part in (change.upsert, change.remove) if part is not None)
+    rows = union_all(part.select(*change.key) for part in parts)
+    if files.by[0] not in change.key:
+        rows = base.fetch(table, rows, **{key: key for key in change.key})
+    key = F.col(files.by[0]).cast(StructType.fromDDL(files.ddl)[files.by[0]].dataType)
+    return buckets_in(rows.select(key), files.by[0], files.buckets)
+
 
-def _last_id(base: Database, name: str, change: Change) -> int | None:
+def _last_id(base: Database, name: str, change: Change, written: int | None) -> int | None:
     """The highest id so far, even if its row is removed or quarantined by this change."""
     if name not in ALL_TABLES or change.last_id is not None:
         return change.last_id
     if change.replace is None and change.append is None and change.remove is None:
         return base.version.tables[name].last_id
     before = base.last_id(name)
-    return before if change.append is None else max(before, highest_id(change.append, before))
+    return before if written is None else max(before, written)

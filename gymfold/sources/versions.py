@@ -8,14 +8,17 @@ rows that it adds.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gymfold import schema
+from gymfold.sources.bucketed import read_bucketed
 from gymfold.sources.files import SharedPath
+from gymfold.sources.layout import BUCKET
 
 # The column of an update patch that says how recent it is.
 GENERATION = "_generation"
@@ -28,6 +31,10 @@ class TableFiles:
     ``updates`` and ``removals`` are patches by ``key``, which spare a stream from rewriting a large
     table for each small batch. ``last_id`` is the highest id that the table has ever held, once a
     job has added or removed rows. ``generation`` is higher the more recently a table was changed.
+
+    A table that is laid out ``by`` some columns has ``buckets`` partitions. ``held`` lists those
+    that still count in each folder, and ``count`` the rows that have been put into them. A table
+    that is ``clustered`` is instead in Spark's own buckets of those columns.
     """
 
     ddl: str
@@ -37,6 +44,11 @@ class TableFiles:
     key: list[str] = field(default_factory=lambda: ["id"])
     last_id: int | None = None
     generation: int = 0
+    by: list[str] = field(default_factory=list)
+    clustered: list[str] = field(default_factory=list)
+    buckets: int = 0
+    held: dict[str, list[int]] = field(default_factory=dict)
+    count: int = 0
 
     @classmethod
     def of(cls, struct: StructType, *rows: str) -> TableFiles:
@@ -47,8 +59,23 @@ class TableFiles:
     def patches(self) -> int:
         return len(self.updates) + len(self.removals)
 
+    @property
+    def paths(self) -> list[str]:
+        """The files or folders that hold the rows, before any patch."""
+        if not self.by:
+            return self.rows
+        return [f"{folder}/{BUCKET}={n}" for folder in self.rows for n in self.held[folder]]
+
+    def only(self, buckets: Collection[int]) -> TableFiles:
+        """The part of a table that lies in the given buckets."""
+        held = {folder: [n for n in self.held[folder] if n in buckets] for folder in self.rows}
+        held = {folder: numbers for folder, numbers in held.items() if numbers}
+        return replace(self, rows=list(held), held=held)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(self.ddl).parquet(*self.rows)
+        if self.clustered:
+            return read_bucketed(spark, *self.rows, self.ddl, self.clustered, self.buckets)
+        rows = spark.read.schema(self.ddl).parquet(*self.paths)
         return patch(rows, self.key, self.updated_rows(spark), self.removed_keys(spark))
 
     def updated_rows(self, spark: SparkSession) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gymfold.session import defaults_within
 from gymfold.sources.database import Database
 from gymfold.sources.files import SharedPath
-from gymfold.sources.scratch import stage, staging_scope
+from gymfold.sources.scratch import sized, staging_scope
 from gymfold.sources.store import Store
 
 # A stream patches a table this many times before it writes the table afresh.
@@ -65,7 +65,7 @@ class Feed:
 
         def apply_staged(batch: DataFrame, number: int) -> None:
             with one_writer, staging_scope(store.spark):
-                apply(stage(batch, store.spark), number)
+                apply(sized(batch, store.spark), number)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_staged)
@@ -100,9 +100,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def _own_files(db: Database, table: str) -> str:
     files = db.version.tables[table]
-    if len(files.rows) > 1 or files.patches:
+    if len(files.paths) != 1 or files.patches:
         raise ValueError(f"{table} is spread over several folders; name an inbox to stream from.")
-    (path,) = files.rows
+    (path,) = files.paths
     if not SharedPath(db.spark, path).is_file():
         return path
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.

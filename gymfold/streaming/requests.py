@@ -4,16 +4,23 @@ The rules span several keys (member, session, class and branch), so their state
 tables themselves and not one keyed state store. A request that already has an outcome is skipped,
 which covers late copies and replayed batches alike. As long as first copies arrive in ``seq``
 order, the results don't depend on where the batches are cut; a straggler queues where it arrives.
+
+Before its first batch, a stream lays out the tables that it reads by key. From then on a batch
+reads the rows that it names and little else, however long the history is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gymfold.jobs.layouts import store_by_key
 from gymfold.jobs.runner import apply_requests
 from gymfold.plans.admission import ADMISSIONS
 from gymfold.plans.cancellation import CANCELLATIONS
+from gymfold.plans.layouts import KEYS
 from gymfold.plans.maintenance import ALERTS, THRESHOLD, admissions_with_maintenance
 from gymfold.plans.registration import REGISTRATIONS
 from gymfold.plans.request_log import all_requests
@@ -25,12 +32,15 @@ from gymfold.streaming.feed import STREAM_PATCHES, Feed
 
 WAITING = "solicitudes_en_espera"
 
+_READ_TO_ADMIT = ("usuarios", "horarios", "reserva_clases")
+_READ_TO_CANCEL = ("usuarios_membresias", "horarios", "reserva_clases")
+
 
 def stream_admit_bookings(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Admit booking requests as they arrive, up to each session's capacity."""
-    db = _apply_continuously(spark, source, output, ADMISSIONS, feed)
+    db = _apply_continuously(spark, source, output, ADMISSIONS, feed, _READ_TO_ADMIT)
     return db[ADMISSIONS.log].select("seq", "id_usuario", "id_horario", "outcome")
 
 
@@ -38,7 +48,7 @@ def stream_cancel_bookings(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Process cancellations as they arrive, each by the time at which it was made."""
-    db = _apply_continuously(spark, source, output, CANCELLATIONS, feed)
+    db = _apply_continuously(spark, source, output, CANCELLATIONS, feed, _READ_TO_CANCEL)
     return db[CANCELLATIONS.log].select("seq", "id_reserva", "outcome")
 
 
@@ -46,7 +56,7 @@ def stream_register_members(
     spark: SparkSession, source: Source, output: Output = None, *, feed: Feed = Feed()
 ) -> DataFrame:
     """Register members as their requests arrive, each with a subscription and a first payment."""
-    db = _apply_continuously(spark, source, output, REGISTRATIONS, feed)
+    db = _apply_continuously(spark, source, output, REGISTRATIONS, feed, ["usuarios"])
     return db[REGISTRATIONS.log].select("seq", "outcome", "id_usuario")
 
 
@@ -60,7 +70,7 @@ def stream_schedule_maintenance(
 ) -> DataFrame:
     """Admit bookings as they arrive, raising alerts and moving machines along with them."""
     workflow = admissions_with_maintenance(threshold)
-    db = _apply_continuously(spark, source, output, workflow, feed)
+    db = _apply_continuously(spark, source, output, workflow, feed, [*_READ_TO_ADMIT, "maquinas"])
     return db[ALERTS].drop("clase", "message")
 
 
@@ -81,7 +91,7 @@ def stream_request_log(
     store, workflow = Store(spark, source, output, STREAM_PATCHES), all_requests(threshold)
 
     def apply(batch: DataFrame, _number: int) -> None:
-        db = store.current()
+        db = store_by_key(store, KEYS)
         waiting = _waiting(db)
         batch = batch if waiting is None else batch.unionByName(waiting)
         start = _start_of_last_statement(not_yet_applied(db, batch) if outcome_logs(db) else batch)
@@ -102,16 +112,25 @@ def _waiting(db: Database) -> DataFrame | None:
 
 
 def _start_of_last_statement(requests: DataFrame) -> int | None:
-    """The first ``seq`` of the ``lote`` with which the requests end, if they end with one."""
+    """From which ``seq`` on all requests are of one ``lote``, if they end with one."""
     lote = F.when(F.expr(ADMISSIONS.handles), F.col("lote"))
     last = requests.agg(F.max_by(lote, "seq")).head()[0]
-    return None if last is None else requests.where(lote == last).agg(F.min("seq")).head()[0]
+    if last is None:
+        return None
+    after_others = F.max(F.when(~lote.eqNullSafe(last), F.col("seq"))) + 1
+    return requests.agg(F.coalesce(after_others, F.min("seq"))).head()[0]
 
 
 def _apply_continuously(
-    spark: SparkSession, source: Source, output: Output, workflow: Workflow, feed: Feed
+    spark: SparkSession,
+    source: Source,
+    output: Output,
+    workflow: Workflow,
+    feed: Feed,
+    tables: Collection[str],
 ) -> Database:
     def apply(batch: DataFrame, _number: int) -> None:
+        store_by_key(store, tables)
         apply_requests(store, workflow, batch)
 
     store = Store(spark, source, output, STREAM_PATCHES)

@@ -47,7 +47,7 @@ class OneByOne:
         bookings = [request for request in requests if request["tipo"] == "reserva"]
         first_id = self.last_id.get("reserva_clases", 0) + 1
         ids = {request["seq"]: new_id for new_id, request in enumerate(bookings, first_id)}
-        statements = {rows[0]["seq"]: rows for rows in _statements(bookings)}
+        statements = {rows[0]["seq"]: rows for rows in _unbroken_statements(requests)}
         done = {}
         for request in requests:
             seq = request["seq"]
@@ -264,6 +264,18 @@ def _statements(requests: list[dict]) -> list[list[dict]]:
     return list(statements.values())
 
 
+def _unbroken_statements(requests: list[dict]) -> list[list[dict]]:
+    statements, current = [], None
+    for request in requests:
+        lote = request["lote"] if request["tipo"] == "reserva" else None
+        if lote is not None and lote == current:
+            statements[-1].append(request)
+        elif request["tipo"] == "reserva":
+            statements.append([request])
+        current = lote
+    return statements
+
+
 def _follow_links(request: dict, done: dict[int, dict]) -> dict:
     makers = {
         "usuario": ("alta", "usuarios"),

@@ -10,17 +10,17 @@ import pytest
 from gymfold import open_database
 from gymfold.jobs import comparison
 from gymfold.jobs.bookings import cancel_bookings, replay_booking_desk
-from gymfold.jobs.maintenance import catch_up_maintenance
+from gymfold.jobs.maintenance import catch_up_maintenance, close_booking_desk
 from gymfold.jobs.request_log import process_request_log
 from gymfold.plans.maintenance import ALERTS
-from gymfold.schema import REQUEST_LOG, TABLES
+from gymfold.schema import LINKED_REQUEST_LOG, REQUEST_LOG, TABLES
 from gymfold.streaming.feed import Feed
 from gymfold.streaming.requests import stream_request_log
 from tests.support.club import Club, deliver
 from tests.support.compare import assert_rows, values_of
 from tests.support.one_by_one import OneByOne
 from tests.support.scenarios import unruly_club
-from tests.support.sessions import started
+from tests.support.sessions import started, watched
 
 
 def small_club() -> Club:
@@ -39,8 +39,17 @@ def small_club() -> Club:
     return club
 
 
-def stream_small_log(spark, folder, cuts: tuple[int, ...]):
-    club, feed = small_club(), Feed(folder / "inbox", files_per_batch=1)
+def interrupted_party() -> Club:
+    """Two rows of a lote want the only seat, and another request comes between them."""
+    club = Club()
+    session = club.add("horarios", cupo_max=1)
+    for kind in ("reserva", "prueba", "reserva"):
+        club.ask(kind, id_horario=session, lote=1)
+    return club
+
+
+def stream_log(spark, club: Club, folder, cuts: tuple[int, ...]):
+    feed = Feed(folder / "inbox", files_per_batch=1)
     for number, (start, end) in enumerate(zip((0, *cuts), (*cuts, None))):
         deliver(feed.inbox, number, REQUEST_LOG, club.requests()[start:end])
     log = stream_request_log(spark, club.write(folder), folder / "out", feed=feed, threshold=3)
@@ -58,6 +67,12 @@ def catch_up_with_the_desk(spark, source, folder):
     return middle, alerts, before, open_database(spark, folder)
 
 
+def apply_given_log(spark, source, log: str):
+    with watched(spark) as work:
+        result = process_request_log(spark, source, requests=source / f"{log}.parquet")
+    return result, len(work.jobs())
+
+
 CUTS = [(), (1, 3, 6)]
 
 
@@ -67,9 +82,15 @@ def linked(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def runs(spark, linked, unruly, tmp_path_factory):
+def runs(spark, linked, unruly, sample, tmp_path_factory):
     folder = partial(tmp_path_factory.mktemp, "run")
-    jobs = {cuts: partial(stream_small_log, folder=folder(), cuts=cuts) for cuts in CUTS}
+    jobs = {c: partial(stream_log, club=small_club(), folder=folder(), cuts=c) for c in CUTS}
+    party = interrupted_party()
+    jobs["row by row"] = partial(stream_log, club=party, folder=folder(), cuts=(1, 2))
+    jobs["at once"] = partial(process_request_log, source=party.write(folder()))
+    for log in (REQUEST_LOG, LINKED_REQUEST_LOG):
+        jobs[log] = partial(apply_given_log, source=sample, log=log)
+    jobs["closed desk"] = partial(close_booking_desk, source=unruly)
     jobs["linked"] = partial(process_request_log, source=linked, output=linked / "out")
     jobs["catch up"] = partial(catch_up_with_the_desk, source=unruly, folder=folder())
     with started(spark, jobs) as results:
@@ -136,3 +157,25 @@ def test_cuts_change_nothing_even_within_a_lote(runs, cuts):
     assert values_of(log, "outcome") == ["OK", "OK", "FULL", "FULL", "OK", "OK", "OK"]
     assert values_of(db["reserva_clases"], "id", "id") == [4, 5, 6]
     assert sorted(db[ALERTS].select("seq", "total_reservas").collect()) == [(6, 3), (7, 3)]
+
+
+def test_another_request_ends_a_lote_in_a_stream_and_in_a_batch(runs):
+    for log in (runs["row by row"].result()[0], runs["at once"].result()):
+        assert values_of(log, "outcome") == ["OK", "IGNORED", "FULL"]
+
+
+def test_the_sample_log_with_its_follow_ups(runs, sample):
+    club = Club.read(sample, LINKED_REQUEST_LOG)
+    assert_rows(runs[LINKED_REQUEST_LOG].result()[0], OneByOne(club).apply_log(club.requests()))
+
+
+def test_a_small_log_takes_under_a_hundred_spark_jobs(runs):
+    assert runs[REQUEST_LOG].result()[1] < 100
+
+
+def test_closing_the_desk_raises_the_alerts_of_its_bookings(runs, unruly):
+    club = Club.read(unruly)
+    model = OneByOne(club)
+    for request in club.requests("reserva", "cancelacion"):
+        (model.book_with_maintenance if request["tipo"] == "reserva" else model.cancel)(request)
+    assert_rows(runs["closed desk"].result(), model.alerts)

@@ -101,7 +101,8 @@ def test_requests_are_applied_once_and_in_order(runs, unruly, name, kinds, apply
     assert_rows(result, model.alerts if name == "maintenance" else outcomes)
     for table in tables:
         assert_rows(db[table], model.rows(table))
-    assert db.version.number == 3
+    # One version for the layouts and one per file, but none for the batch that came twice.
+    assert db.version.number == 4
 
 
 def test_the_whole_log_in_batches_is_the_whole_log_at_once(runs, linked):
