@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import warnings
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from gymfold.quality.profile import profile_columns
 from gymfold.schema import ALL_TABLES, LOOKUPS, Table
 from gymfold.session import concurrently, configure
 from gymfold.sources.database import Source, open_database
-from gymfold.sources.scratch import scratch_path, stage, staging_scope
+from gymfold.sources.scratch import measured, scratch_path, staging_scope
 from gymfold.sources.scripts import (
+    SCRIPT_ORDER,
     insert_statements,
     is_null_literal,
     parse_literal,
-    read_statements,
-    rows_of_statements,
+    read_rows,
 )
 from gymfold.sources.store import Output
 
@@ -32,8 +33,7 @@ Folder = str | os.PathLike
 
 PROBLEMS = "errores_script"
 
-_SCRIPT_ORDER = ("archivo", "number", "position")
-_PROBLEM = ("archivo", "linea", "motivo", "texto")
+_PROBLEM = ("archivo", "linea", "linea_fila", "motivo", "texto")
 
 
 def dump_script(spark: SparkSession, source: Source, output: Folder) -> DataFrame:
@@ -57,43 +57,53 @@ def restore_script(
     """Turn a script into raw Parquet tables for the load, and return what couldn't be read.
 
     ``source`` is a file, or a folder whose files are taken in the order of their paths. Keywords
-    may be in either case, columns in any order, and ``--`` starts a comment. Rows without an id are
-    numbered in script order, above the table's other ids. ``CURRENT_TIMESTAMP`` and omitted clock
-    columns get ``now``. No rule is checked here.
+    may be in either case and columns in any order. ``--`` and ``/* */`` mark comments, which don't
+    nest. Rows without an id are numbered in script order, above the table's other ids.
+    ``CURRENT_TIMESTAMP`` and omitted clock columns get ``now``. No rule is checked here.
 
     Each unreadable statement or row is kept in the table ``errores_script``, with its file, the
-    first line of its statement and the reason, and a warning counts them. Such a row still uses up
-    its number, so that references to later rows stay right.
+    first line of its statement, its own line and the reason, and a warning counts them. Such a row
+    still uses up its number, so that references to later rows stay right.
     """
+    problems = restore_tables(spark, source, os.fspath(output), now)
+    if unread := problems.count():
+        warnings.warn(f"{unread} statements or rows are unreadable; see {PROBLEMS}.", stacklevel=2)
+    return problems
+
+
+def restore_tables(
+    spark: SparkSession, script: Folder, folder: str, now: datetime | None
+) -> DataFrame:
+    """The work of ``restore_script``, without its warning."""
     configure(spark)
-    clock, folder = now or datetime.now(), os.fspath(output)
+    clock = now or datetime.now()
     with staging_scope(spark):
-        parsed = rows_of_statements(read_statements(spark, os.fspath(source)))
-        rows = stage(parsed.sortWithinPartitions("tabla"))
-        readable = rows.where(F.isnotnull("literals"))
-
-        def restore(table: Table) -> DataFrame:
-            typed = stage(_typed(readable.where(F.col("tabla") == table.name), table, clock))
-            count, with_id, highest = typed.agg(F.count("*"), F.count("id"), F.max("id")).head()
-            if with_id < count:
-                numbering = {"order": _SCRIPT_ORDER, "where": F.isnull("id"), "after": highest or 0}
-                typed = with_serial(typed, "drawn", **numbering)
+        known = F.when(F.col("tabla").isin(*ALL_TABLES), F.col("tabla"))
+        parsed = read_rows(spark, os.fspath(script)).sortWithinPartitions("tabla")
+        rows, found = measured(parsed, F.collect_set(known).alias("tables"))
+
+        def restore(table: Table) -> list[DataFrame]:
+            path = f"{folder}/{table.name}.parquet"
+            if table.name not in found["tables"]:
+                if table.name not in LOOKUPS:
+                    spark.read.schema(table.schema).parquet().write.parquet(path)
+                return []
+            typed = _typed(rows.where(F.col("tabla") == table.name), table, clock)
+            typed, ids = measured(typed, F.count("id").alias("given"), F.max("id").alias("last"))
+            if ids["given"] < ids["size"]:
+                numbering = {"where": F.isnull("id"), "after": ids["last"] or 0}
+                typed = with_serial(typed, "drawn", order=SCRIPT_ORDER, **numbering)
                 typed = typed.withColumn("id", F.coalesce("id", "drawn"))
-            if count or table.name not in LOOKUPS:
-                sound = typed.where(F.isnull("motivo")).select(*table.columns)
-                sound.write.parquet(f"{folder}/{table.name}.parquet")
-            return typed.select(*_PROBLEM)
+            typed.where(F.isnull("motivo")).select(*table.columns).write.parquet(path)
+            return [typed.select(*_PROBLEM)]
 
         reason = F.when(F.isnull("literals"), "not a readable INSERT statement").when(
-            ~F.col("tabla").isin(*ALL_TABLES), F.concat(F.lit("unknown table "), "tabla")
+            known.isNull(), F.concat(F.lit("unknown table "), "tabla")
         )
-        judged = concurrently(spark, restore, ALL_TABLES.values())
+        judged = chain.from_iterable(concurrently(spark, restore, ALL_TABLES.values()))
         problems = union_all([rows.withColumn("motivo", reason).select(*_PROBLEM), *judged])
         problems.where(F.isnotnull("motivo")).write.parquet(f"{folder}/{PROBLEMS}.parquet")
-    problems = spark.read.parquet(f"{folder}/{PROBLEMS}.parquet")
-    if unread := problems.count():
-        warnings.warn(f"{unread} statements or rows are unreadable; see {PROBLEMS}.", stacklevel=2)
-    return problems
+    return spark.read.parquet(f"{folder}/{PROBLEMS}.parquet")
 
 
 def rehearse_restore(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -128,5 +138,5 @@ def _typed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
         .withColumns(values)
         .withColumn("motivo", F.coalesce(*(F.when(bad, why) for why, bad in reasons.items())))
         .withColumn("texto", F.when(F.isnotnull("motivo"), F.col("texto")))
-        .select(*table.columns, *_PROBLEM, "number", "position")
+        .select(*table.columns, *_PROBLEM, *SCRIPT_ORDER[1:])
     )

@@ -1,43 +1,43 @@
 """Scripts of multi-row ``INSERT`` statements as a source and a sink.
 
-A script is read line by line, so even one huge file is spread over tasks. Quoted text may hold line
-breaks, semicolons and comment marks, so running totals first tell each line whether it starts
-within quotes. After that, only a single statement has to fit into a task.
+A script is read and written row by row, so a single statement may be larger than any task, and may
+run through many files. ``script_units`` cuts the text into rows. Here each statement is summed up
+by an aggregate, which says whether it is sound, and its rows are given its table and columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gymfold.functions.clock import clock_text
 from gymfold.functions.parsing import parse_value
-from gymfold.operators.running import count_of, max_of, sum_of, with_preceding
-from gymfold.operators.skew import find_hot_groups
+from gymfold.operators.joins import salted_lookup, union_all
+from gymfold.operators.running import sum_of, with_preceding
 from gymfold.schema import DATE, TIMESTAMP, Field, Table
-from gymfold.sources.scratch import stage
+from gymfold.sources.scratch import sized
+from gymfold.sources.script_units import CHUNK, MAX_UNIT_BYTES, read_units
+
+SCRIPT_ORDER = (*CHUNK, "at")
 
 _ROWS_PER_STATEMENT = 500
 
 # Every repetition is possessive, which keeps matching linear and off the stack.
 _QUOTED = r"'[^']*+'"
-_UNCLOSED = rf"\A(?:[^'-]++|-(?!-)|{_QUOTED})*+'"
-_CODE = rf"\A(?:[^'-]++|-(?!-)|{_QUOTED}?)*+"
-_PIECE = rf"(?:[^';]++|{_QUOTED}?)++;?|;"
-_HEADER = r"""(?i)\A\s*+insert\s++into\s++(?:\w+\.)?"?(\w++)"?\s*+(?:\(([^()']++)\))?\s*+values"""
-_ROW = rf"\(((?:[^'()]++|{_QUOTED}|\([^'()]*+\))*+)\)"
-_ROWS = rf"\A\s*+{_ROW}\s*+(?:,\s*+{_ROW}\s*+)*+;?\z"
+_INSERT = r"""(?i)\A\s*+insert\s++into\s++(?:\w+\.)?"?(\w++)"?\s*+"""
+_NAMES = r"(?i)\A\(([^()']++)\)\s*+values\s*+\z"
+_ROW = rf"\A\(((?:[^'()]++|{_QUOTED}|\([^'()]*+\))*+)\)\s*+"
 _VALUE = rf"((?:[^',]++|{_QUOTED})*+),"
 _CLOCK_WORDS = ("CURRENT_TIMESTAMP", "LOCALTIMESTAMP", "NOW()")
 
 
 def insert_statements(rows: DataFrame, table: Table) -> DataFrame:
     """One ``statement`` for every few hundred rows."""
-    row = F.concat(F.lit("("), F.concat_ws(", ", *map(_literal, table.all_fields)), F.lit(")"))
-    header = F.lit(f"INSERT INTO {table.name}({', '.join(table.columns)}) VALUES\n")
+    row, header = _row(table.all_fields), F.lit(_header(table, table.all_fields))
     listed = F.concat_ws(",\n", F.sort_array(F.collect_list(F.struct("id", "row")))["row"])
     return (
         rows.select("id", row.alias("row"), F.monotonically_increasing_id().alias("place"))
@@ -47,6 +47,32 @@ def insert_statements(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def write_seed_statement(
+    rows: DataFrame, table: Table, path: str, count: int, rows_per_file: int
+) -> None:
+    """Write rows whose ids run from 1 to ``count`` as one commented statement, without the ids."""
+    comment = f"/*\n * {table.name}: {count} rows.\n * A row's id is its place; move none.\n */\n"
+    opening = F.when(F.col("id") == 1, comment + _header(table, table.fields)).otherwise("")
+    closing = F.when(F.col("id") == count, ";").otherwise(",")
+    stretch = F.format_string("%012d", F.expr(f"(id - 1) DIV {rows_per_file}")).alias("tramo")
+    (
+        rows.select("id", stretch, F.concat(opening, _row(table.fields), closing))
+        .repartition("tramo")
+        .sortWithinPartitions("tramo", "id")
+        .drop("id")
+        .write.partitionBy("tramo")
+        .text(path)
+    )
+
+
+def _header(table: Table, fields: Sequence[Field]) -> str:
+    return f"INSERT INTO {table.name}({', '.join(field.name for field in fields)}) VALUES\n"
+
+
+def _row(fields: Sequence[Field]) -> Column:
+    return F.concat(F.lit("("), F.concat_ws(", ", *map(_literal, fields)), F.lit(")"))
+
+
 def _literal(field: Field) -> Column:
     text = clock_text(field.name) if field.time_of_day else F.col(field.name).cast("string")
     if field.time_of_day or not isinstance(field.type, NumericType):
@@ -54,67 +80,97 @@ def _literal(field: Field) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
-def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``statement`` in a file or below a folder, with ``archivo``, ``linea`` and ``number``.
+def read_rows(spark: SparkSession, path: str, max_row_bytes: int = MAX_UNIT_BYTES) -> DataFrame:
+    """Each row in a file or below a folder: its ``tabla``, ``columns``, ``texto`` and ``literals``.
 
-    These are its file, its first line and its place in the file. Comments are left out.
+    Rows go by ``SCRIPT_ORDER``. ``linea`` is the first line of a row's statement, and
+    ``linea_fila`` its own. A statement that is no well-formed ``INSERT`` gives a single row, with
+    null literals and the text at which it goes wrong.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        "value",
-        F.col("_metadata.file_path").alias("archivo"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    lines = stage(lines)
-    along = {"by": ["archivo"], "order": ["block", "place"]}
-    along["shaped_like"] = find_hot_groups(lines, ["archivo"])
-
-    # A line keeps or swaps the state of being within quotes or, through a comment, resets it.
-    opened = F.concat(F.lit("'"), "value")
-    endings = {"opens": F.col("value").rlike(_UNCLOSED), "stays": opened.rlike(_UNCLOSED)}
-    swaps = count_of(F.expr("opens > stays"))
-    lines = with_preceding(lines.withColumns(endings), **along, above=count_of(), swaps=swaps)
-    reset = F.expr("if(opens = stays, struct(above, swaps + int(opens) AS swaps), NULL)")
-    lines = with_preceding(lines, **along, reset=max_of(reset))
-    quoted = F.expr("(swaps + coalesce(reset.swaps, 0)) % 2 = 1")
-
-    code = F.regexp_extract(F.when(quoted, opened).otherwise(F.col("value")), _CODE, 0)
-    pieces = F.regexp_extract_all(F.concat(code, F.lit("\n")), F.lit(_PIECE), 0)
-    cut = {"pieces": pieces, "quoted": quoted, "utf8": F.is_valid_utf8("value")}
-    lines = lines.withColumns(cut).drop("value")
-    lines = with_preceding(lines, **along, ended=sum_of(F.size("pieces") - 1))
-    piece = F.expr("if(quoted AND at = 0, substring(piece, 2), piece)").alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("above", piece)))["piece"]
-    return (
-        lines.select("*", F.posexplode("pieces").alias("at", "piece"))
-        .groupBy("archivo", F.expr("ended + at").alias("number"))
-        .agg(
-            F.min(F.when(F.col("piece").rlike(r"[^\s;]"), F.col("above") + 1)).alias("linea"),
-            F.every("utf8").alias("utf8"),
-            F.concat_ws("", in_order).alias("statement"),
+    units = read_units(spark, path, max_row_bytes).withColumn("kind", _kind())
+    stretches = _stretches(units)
+    statements = sized(_statements(stretches))
+    sound = statements.where("sound").select("number", "linea", "tabla", "columns")
+    headers = salted_lookup(stretches, sound, "number", spread_by=CHUNK, how="inner")
+    headers = sized(headers.select(*CHUNK, "cuts", "lines_above", *sound.columns[1:]))
+
+    values = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(_VALUE))
+    rows = (
+        units.where("kind IN ('row', 'last')")
+        .join(headers, [*CHUNK, "cuts"])
+        .withColumn("texto", F.regexp_extract("texto", _ROW, 1))
+        .select(
+            *SCRIPT_ORDER,
+            *("linea", "tabla", "columns", "texto"),
+            F.expr("lines_above + line + 1 AS linea_fila"),
+            F.transform(values, lambda value: F.btrim(value, F.lit(" \t\r\n"))).alias("literals"),
         )
-        .where(F.isnotnull("linea"))
     )
+    faults = "fault.archivo", "linea", "fault.line AS linea_fila", "fault.texto"
+    return union_all([rows, statements.where("NOT sound").selectExpr(*faults)])
 
 
-def rows_of_statements(statements: DataFrame) -> DataFrame:
-    """Each row's ``tabla``, ``columns``, ``position``, ``texto`` and ``literals``.
+def _kind() -> Column:
+    """What a unit is. A ``head`` is followed by ``names``, and a ``bare`` one by rows at once."""
+    text = F.col("texto")
+    return (
+        F.when(text.rlike(r"\A\s*+;?\z"), None)
+        .when(~F.col("intact"), "other")
+        .when(text.rlike(rf"{_ROW},\s*+\z"), "row")
+        .when(text.rlike(rf"{_ROW};?\z"), "last")
+        .when(text.rlike(_NAMES), "names")
+        .when(text.rlike(rf"{_INSERT}\z"), "head")
+        .when(text.rlike(rf"{_INSERT}values\s*+\z"), "bare")
+        .otherwise("other")
+    )
 
-    A statement that is no well-formed ``INSERT`` gives one row, with its text and null literals.
-    """
-    table, names = (F.lower(F.regexp_extract("statement", _HEADER, n)) for n in (1, 2))
-    body = F.regexp_replace("statement", _HEADER, "")
-    sound = F.col("utf8") & (F.col("tabla") != "") & body.rlike(_ROWS)
-    texts = F.when(F.col("sound"), F.regexp_extract_all(body, F.lit(_ROW)))
-    values = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(_VALUE))
-    literals = F.transform(values, lambda value: F.btrim(value, F.lit(" \t\r\n")))
-    columns = F.regexp_extract_all(names, F.lit(r'[^\s,"]+'), 0)
+
+def _stretches(units: DataFrame) -> DataFrame:
+    """Sum up each statement's units within each chunk, and give the statement its ``number``."""
+    kind, place = F.col("kind"), F.struct(*SCRIPT_ORDER, "line", "kind", "texto")
+    summaries = sized(
+        units.groupBy(*CHUNK, "cuts", "chunk_lines", "chunk_cuts").agg(
+            F.count_if(kind != "row").alias("marks"),
+            F.min(F.when(kind.isNotNull(), place)).alias("first"),
+            F.max(F.when(kind.isNotNull(), place)).alias("final"),
+            F.min(F.when(kind.isin("names", "row", "last"), place)).alias("list"),
+            F.min(F.when(kind == "other", place)).alias("other"),
+        )
+    )
+    # A chunk's totals are booked on its last stretch, so they count only for later chunks.
+    closes = F.col("cuts") == F.max("cuts").over(Window.partitionBy(*CHUNK))
+    totals = {name: F.when(closes, F.col(name)) for name in ("chunk_lines", "chunk_cuts")}
+    summaries = sized(summaries.withColumns({**totals, "script": F.lit(0)}))
+    order = [*CHUNK, "cuts"]
+    lined = with_preceding(summaries, order[:1], order[1:], lines_above=sum_of("chunk_lines"))
+    numbered = with_preceding(sized(lined), ["script"], order, number=sum_of("chunk_cuts"))
+    places = {
+        name: F.col(name).withField("line", F.col(name).line + F.col("lines_above") + 1)
+        for name in ("first", "final", "other")
+    }
+    return sized(numbered.withColumns({"number": F.col("number") + F.col("cuts"), **places}))
+
+
+def _statements(stretches: DataFrame) -> DataFrame:
+    """A statement is ``sound`` if only its head, its names and its last row aren't plain rows."""
+    named = F.expr("list.kind = 'names'")
+    shape = F.when(named, F.expr("first.kind = 'head' AND marks = 3")).otherwise(
+        F.expr("first.kind = 'bare' AND marks = 2")
+    )
+    names = F.lower(F.regexp_extract("list.texto", _NAMES, 1))
+    earliest = (F.min(name).alias(name) for name in ("first", "list", "other"))
     return (
-        statements.withColumns({"tabla": table, "columns": columns})
-        .withColumn("sound", sound)
-        .select("*", F.posexplode(texts.otherwise(F.array("statement"))).alias("position", "texto"))
-        .withColumn("literals", F.when(F.col("sound"), literals))
-        .drop("statement", "sound", "utf8")
+        stretches.groupBy("number")
+        .agg(F.sum("marks").alias("marks"), F.max("final").alias("final"), *earliest)
+        .where(F.isnotnull("first"))
+        .select(
+            "number",
+            (shape & F.expr("final.kind = 'last'")).alias("sound"),
+            F.col("first.line").alias("linea"),
+            F.lower(F.regexp_extract("first.texto", _INSERT, 1)).alias("tabla"),
+            F.regexp_extract_all(names, F.lit(r'[^\s,"]+'), 0).alias("columns"),
+            F.coalesce("other", "first").alias("fault"),
+        )
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from configparser import ConfigParser
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def values_of(frame: DataFrame, column: str, order: str = "seq") -> list:
     return [row[column] for row in sorted(rows_of(frame), key=lambda row: row[order])]
 
 
+def amount(value: object) -> int | Decimal:
+    """What a value counts as in a column's total."""
+    if isinstance(value, date):
+        return (value - type(value)(1970, 1, 1)) // value.resolution
+    return len(value.encode()) if isinstance(value, str) else value
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that actually ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
