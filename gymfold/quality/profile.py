@@ -33,6 +33,21 @@ def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def fingerprint_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows and nulls of each column, and ``huella``, the exact sum of its values times the ids.
+
+    Values count as in ``profile_columns``. Unlike a total, this shows values that swapped rows.
+    """
+    db = open_database(spark, source)
+    cells = union_all(_cells(db[table.name], table) for table in TABLES.values())
+    weighted = (F.col("id").cast("decimal(19,0)") * F.col("amount")).cast("decimal(38,2)")
+    return cells.groupBy("table_name", "column_name").agg(
+        F.sum("rows").alias("filas"),
+        F.sum(F.when(F.isnull("amount"), F.col("rows"))).alias("nulos"),
+        F.coalesce(F.sum(weighted), F.lit(0)).cast("decimal(38,2)").alias("huella"),
+    )
+
+
 def _cells(rows: DataFrame, table: Table) -> DataFrame:
     """A row per value. A blank row that counts as none lists the columns of an empty table too."""
     blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
@@ -45,7 +60,8 @@ def _cells(rows: DataFrame, table: Table) -> DataFrame:
         for field in table.all_fields
     )
     counted = union_all([rows.withColumn("rows", F.lit(1)), blank])
-    return counted.select(F.lit(table.name).alias("table_name"), "rows", F.inline(F.array(*cells)))
+    name = F.lit(table.name).alias("table_name")
+    return counted.select(name, "id", "rows", F.inline(F.array(*cells)))
 
 
 def _amount(field: Field) -> Column:
