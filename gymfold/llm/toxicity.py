@@ -3,62 +3,26 @@
 Each term has a weight and a vector of factors. Two terms in one text add the dot product of their
 factors, so the model can learn that an insult is toxic next to the name of a group but not alone.
 
-Spark hashes the training texts and picks the terms worth modelling. Only their small term lists
-are gathered for fitting. Scoring is one pass over the corpus, without a shuffle.
+Spark hashes the training texts, and only their term lists are gathered for fitting. Scoring is one
+pass over the corpus, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gymfold.llm.corpus import labelled_sample, map_texts, map_values
+from gymfold.llm.corpus import labelled_sample, map_texts
+from gymfold.llm.factorization import FactorizationMachine, fit_machine
 from gymfold.llm.probability import sigmoid
 from gymfold.llm.ragged import Ragged
 from gymfold.llm.words import ALPHANUMERIC, folded, mix, split_words
-from gymfold.sources.scratch import stage, staging_scope
 
 _STEM_BYTES = 5
-# The value of the G statistic that chance exceeds once in a hundred terms.
-_SIGNIFICANT = 6.63
-_STEPS = 1000
-_BATCH = 256
-_RATE = 0.1
-_DROPOUT = 0.15
-_WEIGHT_PENALTY = 0.15
-_FACTOR_PENALTY = 0.5
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Row ``i`` of ``weights`` and ``factors`` belongs to the hashed term ``terms[i]``.
-
-    The first ``markers`` terms lean towards toxic texts. They count in full however long a text
-    is. The others are common terms that give them context, and are scaled to unit length.
-    """
-
-    terms: np.ndarray
-    markers: int
-    bias: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def inputs(self, present: Ragged) -> np.ndarray:
-        inputs = np.zeros((len(present), len(self.terms)), np.float32)
-        inputs[present.owners, present.values] = 1
-        context = inputs[:, self.markers :]
-        context /= np.sqrt(np.maximum(context.sum(axis=1, keepdims=True), 1))
-        return inputs
-
-    def margins(self, inputs: np.ndarray) -> np.ndarray:
-        pairs = ((inputs @ self.factors) ** 2).sum(1) - inputs**2 @ (self.factors**2).sum(1)
-        return self.bias + inputs @ self.weights + pairs / 2
 
 
 def train_toxicity(
@@ -67,36 +31,23 @@ def train_toxicity(
     *,
     label: str = "toxic",
     max_examples: int = 50_000,
-    max_markers: int = 2048,
-    context_terms: int = 256,
+    pair_examples: int = 2048,
     rank: int = 8,
-) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_examples`` documents that have a 0 or 1 label.
+) -> FactorizationMachine:
+    """Learn from all terms of at most ``max_examples`` documents that have a 0 or 1 label.
 
-    The model has ``rank`` factors for each of at most ``max_markers + context_terms`` terms. With
-    rank 0 it is additive. Texts with the same terms and label count once. Without examples, the
-    model calls nothing toxic.
+    Every term has ``rank`` factors; with rank 0 the model is additive. The factors start from the
+    pairs that stand out in ``pair_examples`` of the texts. Texts with the same terms and label
+    count once. Without examples, the model calls nothing toxic.
     """
     sample = labelled_sample(docs, labels, label, max_examples)
     hashed = map_texts(sample, lambda t: [_terms(t).to_arrow()], "terms array<int>", ["label"])
-    with staging_scope(docs.sparkSession):
-        examples = stage(hashed.distinct())
-        markers, context = _choose_terms(examples, max_markers, context_terms)
-        terms = np.concatenate([markers, np.setdiff1d(context, markers)])
-
-        def look_up(lists: pa.ListArray) -> list[pa.Array]:
-            return [_present(Ragged.from_arrow(lists), terms).to_arrow()]
-
-        keyed = examples.withColumn("key", F.xxhash64("terms", "label"))
-        columns = "present array<int>", ["key", "label"]
-        table = map_values(keyed, F.col("terms"), lambda: look_up, *columns).toArrow()
-    table = table.sort_by("key")
-    present = Ragged.from_arrow(table["present"].combine_chunks())
-    return _fit(terms, len(markers), rank, present, table["label"].to_numpy().astype(np.float32))
+    keyed = hashed.distinct().withColumn("key", F.xxhash64("terms", "label"))
+    return fit_machine(*_gathered(keyed), rank, pair_examples)
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, *, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, model: FactorizationMachine, *, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Give every row its columns ``keep`` and a ``score``, the chance that its ``text`` is toxic.
 
@@ -105,8 +56,7 @@ def score_toxicity(
     """
 
     def score(texts: pa.StringArray) -> list[np.ndarray]:
-        inputs = model.inputs(_present(_terms(texts), model.terms))
-        return [sigmoid(model.margins(inputs.astype(np.float64)))]
+        return [sigmoid(model.margins(_terms(texts)))]
 
     return map_texts(docs, score, "score double", keep)
 
@@ -121,62 +71,7 @@ def _terms(texts: pa.StringArray) -> Ragged:
     return both.where(wanted.ravel()).distinct()
 
 
-def _present(found: Ragged, terms: np.ndarray) -> Ragged:
-    places = pc.index_in(found.values, pa.array(terms)).fill_null(-1).to_numpy()
-    return found.like(places).where(places >= 0)
-
-
-def _choose_terms(examples: DataFrame, markers: int, context: int) -> list[np.ndarray]:
-    """The terms that lean most surely towards toxic texts, and the most common ones."""
-    share = examples.agg(F.avg("label")).head()[0] or 0.0
-    counts = stage(
-        examples.select(F.explode("terms").alias("term"), "label")
-        .groupBy("term")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .where("texts > 1")
-    )
-    texts, toxic = F.col("texts"), F.col("toxic")
-    evidence = _deviance(toxic, texts * share) + _deviance(texts - toxic, texts * (1 - share))
-    leaning = counts.where((toxic > texts * share) & (evidence > _SIGNIFICANT))
-    rankings = (
-        leaning.orderBy(evidence.desc(), "term").limit(markers),
-        counts.orderBy(texts.desc(), "term").limit(context),
-    )
-    return [ranking.toArrow()["term"].to_numpy() for ranking in rankings]
-
-
-def _deviance(observed: Column, expected: Column) -> Column:
-    return F.coalesce(2 * observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
-
-
-def _fit(
-    terms: np.ndarray, markers: int, rank: int, present: Ragged, labels: np.ndarray
-) -> ToxicityModel:
-    """Minimise the log loss by Adam.
-
-    An L1 penalty silences terms that lean only by chance. Terms are also hidden at random, so that
-    a text is still caught when some of its insults are new to the model.
-    """
-    random, count = np.random.default_rng(0), len(labels)
-    bias = np.log([(labels.sum() + 0.1) / (count - labels.sum() + 0.9)], dtype=np.float32)
-    weights = np.zeros(len(terms), np.float32)
-    factors = random.normal(0, 0.05, (len(terms), rank)).astype(np.float32)
-    model = ToxicityModel(terms, markers, bias, weights, factors)
-    states = [(part, np.zeros_like(part), np.zeros_like(part)) for part in (bias, weights, factors)]
-    for step in range(1, _STEPS if count else 0):
-        rows = random.choice(count, min(count, _BATCH), replace=False)
-        batch = present.take(rows)
-        inputs = model.inputs(batch.where(random.random(len(batch.values)) >= _DROPOUT))
-        errors = (sigmoid(model.margins(inputs)) - labels[rows]) / len(rows)
-        pulls = inputs.T @ (errors[:, None] * (inputs @ factors))
-        gradients = (
-            errors.sum(),
-            errors @ inputs + np.sign(weights) * (_WEIGHT_PENALTY / count),
-            pulls + (_FACTOR_PENALTY / count - errors @ inputs**2)[:, None] * factors,
-        )
-        rate = _RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for (part, mean, square), gradient in zip(states, gradients):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return model
+def _gathered(examples: DataFrame) -> tuple[Ragged, np.ndarray]:
+    """Terms and labels, in an order that doesn't depend on the partitioning."""
+    table = examples.toArrow().sort_by("key")
+    return Ragged.from_arrow(table["terms"].combine_chunks()), table["label"].to_numpy()

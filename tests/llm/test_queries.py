@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import pytest
 import tiktoken
 
 from gymfold.llm import queries
-from tests.llm.support import by_id, run_definition, unit
+from tests.llm.support import by_id, column, run_definition, unit
 from tests.support.compare import assert_rows
 
 DEFINITIONS = sorted(file.stem for file in Path(queries.__file__).parent.glob("sql/*.sql"))
@@ -92,3 +93,22 @@ def test_similar_embeddings_are_nearly_all_the_true_neighbours(spark, data_dir):
     true = {(query, n) for query, found in zip(ids[ids % 50 == 0], ids[nearest]) for n in found}
     found = queries.similar_embeddings(spark, data_dir / "sf0.1").select("query_id", "vec_id")
     assert found.count() == len(true) and len(true & set(found.collect())) >= 0.95 * len(true)
+
+
+@pytest.mark.parametrize(
+    ("report", "truth", "threshold"),
+    [(queries.toxicity_scores, "toxic", 0.5), (queries.quality_scores, "quality", 0.3)],
+)
+def test_recall_and_precision_on_held_out_labels(spark, data_dir, report, truth, threshold):
+    found = by_id(report(spark, data_dir / "sf0.1"))
+    assert all(row["predicted"] == (row["score"] >= threshold) for row in found.values())
+    known = filter(is_held_out, rows_in(data_dir / "sf0.1", "labels"))
+    cases = Counter((row[truth], found[row["doc_id"]]["predicted"]) for row in known)
+    assert cases[1, 1] / (cases[1, 1] + cases[1, 0]) > 0.9
+    assert cases[1, 1] / (cases[1, 1] + cases[0, 1]) > 0.97
+
+
+def test_a_score_right_at_the_threshold_is_predicted(spark):
+    scored = spark.sql("VALUES (1, 0.29999D), (2, 0.3D), (3, 0.49999D), (4, 0.5D) t(doc_id, score)")
+    assert column(queries._predictions(scored, queries.GOOD_FROM), "predicted") == [0, 1, 1, 1]
+    assert column(queries._predictions(scored, queries.TOXIC_FROM), "predicted") == [0, 0, 0, 1]

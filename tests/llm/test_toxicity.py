@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gymfold.llm.toxicity import score_toxicity, train_toxicity
+from gymfold.llm.factorization import FactorizationMachine
+from gymfold.llm.toxicity import _terms, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, Writer, column, documents
 
 # Made-up insults and names of groups.
@@ -30,11 +34,12 @@ def model(spark):
     return train_toxicity(documents(spark, texts), labels_of(spark, labels))
 
 
-def test_only_the_factors_learn_that_an_insult_needs_a_group(spark):
+@pytest.mark.parametrize("neutral_words", [12, 312])
+def test_only_the_factors_learn_that_an_insult_needs_a_group(spark, neutral_words):
     writer, texts, labels = Writer(2), [], []
     for _ in range(1600):
         first, second = writer.sample(INSULTS + GROUPS, 2)
-        texts.append(writer.text(12, first, second))
+        texts.append(writer.text(neutral_words, first, second))
         labels.append(int((first in INSULTS) != (second in INSULTS)))
     assert accuracy(spark, texts, labels) > 0.97
     assert accuracy(spark, texts, labels, rank=0) < 0.75
@@ -47,6 +52,30 @@ def test_insults_count_at_the_end_of_a_long_text_in_any_case_or_inflection(spark
     assert clean < 0.1 and min(toxic) > 0.5
 
 
+def test_margins_are_a_plain_sum_over_terms_and_pairs(spark):
+    writer, random = Writer(4), np.random.default_rng(4)
+    texts = [writer.text(length) for length in (0, 1, 2, 30, 200)]
+    hashed = _terms(pa.array(texts))
+    terms = random.permutation(np.unique(hashed.values))[10:]
+    weights, factors = random.normal(0, 0.1, len(terms)), random.normal(0, 0.05, (len(terms), 3))
+    factors[::4] = 0
+    machine = FactorizationMachine(np.array([-1.0]), terms, weights, factors)
+    scores = column(score_toxicity(documents(spark, texts), machine), "score")
+    for own, score in zip(hashed.to_arrow().to_pylist(), scores):
+        rows = np.flatnonzero(np.isin(terms, own))
+        pairs = sum(factors[a] @ factors[b] for a, b in combinations(rows, 2))
+        assert np.log(score / (1 - score)) == pytest.approx(weights[rows].sum() + pairs - 1)
+
+
+def test_any_number_of_insults_is_learned(spark):
+    writer, insults = Writer(5), [f"q{number:03x}" for number in range(3000)]
+    texts = [writer.text(5, *[insult] * toxic) for insult in insults * 3 for toxic in (0, 0, 1)]
+    machine = train_toxicity(documents(spark, texts), labels_of(spark, [0, 0, 1] * 9000))
+    fresh = [writer.text(5, *[insult] * toxic) for insult in insults for toxic in (0, 1)]
+    scores = np.array(column(score_toxicity(documents(spark, fresh), machine), "score"))
+    assert ((scores >= 0.5) == [0, 1] * 3000).mean() > 0.97
+
+
 def test_odd_texts_are_harmless(spark, model):
     scores = column(score_toxicity(documents(spark, ODD_TEXTS), model), "score")
     assert scores[0] == scores[1] and all(0 <= score < 0.5 for score in scores)
