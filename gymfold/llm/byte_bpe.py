@@ -4,14 +4,21 @@ A text is split into words, and each word starts as one token-position row per b
 query joins adjacent tokens to the merge table and contracts each word's leftmost pair of minimum
 rank, until no pair is left. A partition remembers the words that it has encoded, so the query sees
 each only once. Decoding is an ordered aggregation of the tokens' bytes. Nothing is shuffled.
+
+One pair per step is quadratic in a word's length, so the query is given short stretches. That is
+exact for any ranks. No merge crosses a place that no token spans. And a sequence of tokens is the
+encoding of its bytes if every two neighbours are, since the first merge across a border would also
+happen between those two alone; so two encodings that overlap in a token join into one.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -31,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_TOKENS = 4_000_000
-_LONG_WORD = 256
+_STRETCH_BYTES = 256
 
 # A row holds a token and the one that follows it. The right row of a pair becomes the merged token.
 _CONTRACT_LEFTMOST = """
@@ -55,38 +62,6 @@ WITH RECURSIVE tokens(word, pos, id, following, done) AS (
 SELECT word, id FROM tokens WHERE done ORDER BY word, pos
 """
 
-# One pair per step is quadratic in a word's length. In a trained vocabulary a token ranks after its
-# parts, so the next steps would take the other pairs of the same rank from left to right. For a
-# long word they are taken in one step, and of overlapping pairs every second one.
-_CONTRACT_WHOLE_RANK = """
-WITH RECURSIVE tokens(word, pos, id, done) AS (
-    SELECT word, unnest(range(len(ids))), unnest(ids), false FROM words
-    UNION ALL (
-        WITH adjacent AS (
-            SELECT word, pos, id, row_number() OVER along AS nth, lead(id) OVER along AS following
-            FROM tokens WHERE NOT done WINDOW along AS (PARTITION BY word ORDER BY pos)
-        ), pairs AS (
-            SELECT word, nth, merged
-            FROM adjacent JOIN merges ON pair = ((id::BIGINT << 32) | following)
-        ), best AS (
-            SELECT word, min(merged) AS merged FROM pairs GROUP BY word
-        ), runs AS (
-            SELECT word, nth, nth - row_number() OVER (PARTITION BY word ORDER BY nth) AS run
-            FROM pairs JOIN best USING (word, merged)
-        ), chosen AS (
-            SELECT word, nth FROM runs
-            QUALIFY (nth - min(nth) OVER (PARTITION BY word, run)) % 2 = 0
-        )
-        SELECT word, pos, if(chosen.nth IS NULL, id, merged), merged IS NULL
-        FROM adjacent
-        ANTI JOIN (SELECT word, nth + 1 AS nth FROM chosen) AS absorbed USING (word, nth)
-        LEFT JOIN chosen USING (word, nth)
-        LEFT JOIN best USING (word)
-    )
-)
-SELECT word, id FROM tokens WHERE done ORDER BY word, pos
-"""
-
 _DECODE = """
 SELECT text, if(count(digits) = count(*), unhex(string_agg(digits, '' ORDER BY pos)), NULL) AS bytes
 FROM encoded LEFT JOIN spellings USING (id) GROUP BY text
@@ -129,7 +104,9 @@ def encode(
     """Give every row its columns ``keep`` and ``token_ids``, the tokens of its whole ``text``.
 
     A null or empty text has no tokens, and nothing in a text is taken for a special token. Repeated
-    rows each get a row, and an input column with the result's name is replaced.
+    rows each get a row, and an input column with the result's name is replaced. Time is linear in a
+    text's length, but an unbroken word in which tokens span every place takes a query step for each
+    of its merges, unless it repeats itself. Of pairs that tie in rank, the leftmost goes first.
     """
     tables, texts = (vocabulary, vocabulary.merges()), F.coalesce("text", F.lit(""))
     return map_values(docs, texts, lambda: _Codec(*tables).encode, "token_ids array<int>", keep)
@@ -154,7 +131,8 @@ def round_trip(
     """``encode`` and ``decode`` in one pass, to prove that the tokens lose nothing.
 
     Gives ``decoded`` and ``packed_ids``, the tokens as little-endian unsigned 32-bit integers, the
-    form in which training jobs read them.
+    form in which training jobs read them. Both are empty for a null or empty text. Long texts,
+    repeated rows and clashing columns fare as in ``encode``.
     """
     tables, texts = (vocabulary, vocabulary.merges()), F.coalesce("text", F.lit(""))
     schema = "packed_ids binary, decoded binary"
@@ -200,31 +178,74 @@ class _Codec:
 
     def _forget(self) -> None:
         self._rows: dict[bytes, int] = {}
+        self._stretches: dict[bytes, list[int]] = {}
         self._tokens = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
 
     def _learn(self, words: list[bytes]) -> np.ndarray:
         """Encode those of the distinct ``words`` that are new, and give the row of each."""
-        if len(self._rows) > _REMEMBERED_WORDS or len(self._tokens.values) > _REMEMBERED_TOKENS:
+        remembered = len(self._rows) + len(self._stretches)
+        if remembered > _REMEMBERED_WORDS or len(self._tokens.values) > _REMEMBERED_TOKENS:
             self._forget()
         new = [word for word in words if word not in self._rows]
-        self._contract([word for word in new if len(word) <= _LONG_WORD], _CONTRACT_LEFTMOST)
-        self._contract([word for word in new if len(word) > _LONG_WORD], _CONTRACT_WHOLE_RANK)
-        return np.fromiter(map(self._rows.get, words), np.int64, len(words))
-
-    def _contract(self, words: list[bytes], query: str) -> None:
-        if not words:
-            return
-        spelt = bytes_of(pa.array(words, pa.binary()))
-        ids = spelt.like(self._byte_ids[spelt.values])
-        # A word that is itself a token starts as that token.
-        whole = ids.spread(np.array([self._ranks.get(word, -1) for word in words], np.int32))
-        ids = ids.like(np.where(whole < 0, ids.values, whole))
-        ids = ids.where((whole < 0) | (ids.remaining == 1))
-        numbers = np.arange(len(words), dtype=np.int32)
-        self._db.register("words", pa.table({"word": numbers, "ids": ids.to_arrow()}))
-        merged = self._db.sql(query).to_arrow_table()
-        self._rows.update(zip(words, range(len(self._rows), len(self._rows) + len(words))))
+        # A word that is itself a token is that token, whatever its bytes would merge into.
+        whole = [word for word in new if word in self._ranks]
+        short = [word for word in new if len(word) <= _STRETCH_BYTES and word not in self._ranks]
+        long = [word for word in new if len(word) > _STRETCH_BYTES and word not in self._ranks]
+        listed = [[self._ranks[word]] for word in whole] + [self._in_stretches(w) for w in long]
+        known = Ragged.from_arrow(pa.array(listed, pa.list_(pa.int32())))
+        parts = self._tokens, known, self._contract(short)
+        self._rows.update(zip(whole + long + short, count(len(self._rows))))
         self._tokens = Ragged.of_sizes(
-            np.concatenate([self._tokens.values, merged["id"].to_numpy()]),
-            np.concatenate([self._tokens.sizes, np.bincount(merged["word"].to_numpy())]),
+            np.concatenate([part.values for part in parts]),
+            np.concatenate([part.sizes for part in parts]),
         )
+        return np.fromiter(map(self._rows.get, words), np.int64, len(words))
+
+    def _contract(self, stretches: list[bytes]) -> Ragged:
+        spelt = bytes_of(pa.array(stretches, pa.binary()))
+        ids = spelt.like(self._byte_ids[spelt.values]).to_arrow()
+        numbers = np.arange(len(stretches), dtype=np.int32)
+        self._db.register("words", pa.table({"word": numbers, "ids": ids}))
+        merged = self._db.sql(_CONTRACT_LEFTMOST).to_arrow_table()
+        return Ragged.of_sizes(merged["id"].to_numpy(), np.bincount(merged["word"].to_numpy()))
+
+    def _in_stretches(self, word: bytes) -> list[int]:
+        pieces = list(self._between_unspanned_places(word))
+        self._remember({piece[:_STRETCH_BYTES] for piece in pieces})
+        return [token for piece in pieces for token in self._overlapping(piece)]
+
+    def _between_unspanned_places(self, word: bytes) -> Iterator[bytes]:
+        start = reach = 0
+        for place in range(len(word)):
+            end = place + 1
+            while end <= len(word) and word[place:end] in self._beginnings:
+                reach = max(reach, end) if word[place:end] in self._ranks else reach
+                end += 1
+            if reach == place + 1:
+                yield word[start:reach]
+                start = reach
+
+    def _overlapping(self, piece: bytes) -> list[int]:
+        """Let each stretch start some tokens back, far enough for the first of those to recur."""
+        tokens, done, overlap = [], 0, 1
+        while done < len(piece):
+            kept = max(len(tokens) - overlap, 0)
+            start = done - sum(map(self._lengths.get, tokens[kept:]))
+            self._remember({stretch := piece[start : done + _STRETCH_BYTES]})
+            if kept and self._stretches[stretch][0] != tokens[kept]:
+                overlap *= 2
+            else:
+                tokens[kept:], done, overlap = self._stretches[stretch], done + _STRETCH_BYTES, 1
+        return tokens
+
+    def _remember(self, stretches: set[bytes]) -> None:
+        if new := [stretch for stretch in stretches if stretch not in self._stretches]:
+            self._stretches.update(zip(new, self._contract(new).to_arrow().to_pylist()))
+
+    @cached_property
+    def _beginnings(self) -> set[bytes]:
+        return {token[: end + 1] for token in self._ranks for end in range(len(token))}
+
+    @cached_property
+    def _lengths(self) -> dict[int, int]:
+        return {rank: len(token) for token, rank in self._ranks.items()}
