@@ -1,12 +1,13 @@
 """The sentences that licence notices are made of, and the sequences of them that name a licence.
 
 Patterns are searched for in normalised sentences: lower case, American spelling, and single spaces
-in place of all punctuation but the point in a version number. Licences go by their SPDX names.
+in place of all punctuation but the point in a version number. A plus after a version is spelt out.
+Licences go by their SPDX names.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import product
 
 # From the freest to the most restrictive.
@@ -16,7 +17,10 @@ PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED, PROPRIETARY = CATEGORIES
 
 @dataclass(frozen=True)
 class Rule:
-    """These ``sentences``, by identifier and one right after the other, grant the ``license``."""
+    """These ``sentences``, by identifier and one right after the other, grant the ``license``.
+
+    ``...`` stands for any sentences. A rule without a licence only uses its sentences up.
+    """
 
     license: str
     category: str
@@ -29,12 +33,19 @@ class Rulebook:
 
     To spare ordinary prose, a text is only examined if it has one of the ``text_keywords``, and a
     sentence if it has one of the ``sentence_keywords``. So each rule and sentence must imply one.
+
+    A sentence may also offer licences by their ``names``, and then has an identifier
+    ``Under:<licence>`` for each. A name counts only if nothing but ``glue`` words and other names
+    stand between it and the words of an ``offer``.
     """
 
     text_keywords: str
     sentence_keywords: str
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
+    names: dict[str, str] = field(default_factory=dict)
+    offer: str = ""
+    glue: str = ""
 
 
 _TEXT_KEYWORDS = "licen|right|permi|domain|under|terms|governed"
@@ -60,8 +71,23 @@ _CLAUSES = {
     "SeeLicense": "see the .{0,40}license for (the specific language|more details)",
     "NoWarranty": "(provided|distributed) .{0,70}as is|without any warranty",
     "NoLiability": "in no event (shall|will) .{0,80}liable",
+    "EndOfTerms": "^end of terms and conditions",
+    "HowToApply": "how to apply these terms to your new",
+    "EmployerAdvice": "get your employer .{0,90}to sign a copyright disclaimer",
+}
+_TITLES = {
+    "AGPL-3.0-only": "affero general public license version 3 19 november 2007",
+    "LGPL-3.0-only": "lesser general public license version 3 29 june 2007",
+    "LGPL-2.1-only": "lesser general public license version 2.1 february 1999",
+    "LGPL-2.0-only": "library general public license version 2 june 1991",
+    "GPL-3.0-only": "general public license version 3 29 june 2007",
+    "GPL-2.0-only": "general public license version 2 june 1991",
 }
 _FULL_TEXTS = (
+    # What a licence's own terms and its sample notice say about licences grants nothing.
+    Rule("", COPYLEFT, "HowToApply ... EmployerAdvice"),
+    *(Rule(n, COPYLEFT, f"Title:{n} ... EndOfTerms") for n in _TITLES if n != "LGPL-3.0-only"),
+    *(Rule(name, COPYLEFT, f"Title:{name}") for name in _TITLES),
     Rule("BSD-4-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
     Rule("BSD-3-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary BsdEndorsement"),
     Rule("BSD-2-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary"),
@@ -74,10 +100,14 @@ _FULL_TEXTS = (
 )
 
 _GRANTED = "(licensed|released|distributed|published|available|provided|modify it) under"
-_OFFER = (
-    rf"({_GRANTED}|subject to the terms of|governed by|license identifier|^license)\b.{{0,80}}?"
+_DENIALS = "not|never|no longer|isn t"
+_OFFER = rf"{_GRANTED}|subject to the terms of|governed by|license identifier|^license"
+_GLUE = (
+    "the|an?|terms|conditions|of|either|both|and|or|at your option|under|licenses?|gnu"
+    "|international|unported|universal|with( [^ ]+){1,2} (exception( [0-9.]+)?|note)"
 )
 _VERSION = "( license)? ?(version |v ?)?"
+_PUBLISHER = "( [al]?gpl)?( as published by the free software foundation)?( either)?"
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:
@@ -90,10 +120,11 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     }
     for family, (name, versions) in gnu.items():
         for version in versions:
-            pattern = rf"{name}(.{{0,70}}version | ?v? ?){version}(\.0)?"
-            later = rf"{pattern}\b.{{0,50}}(or|any) later"
+            number = rf"{version}(\.0)?"
+            pattern = f"({name}{_PUBLISHER}{_VERSION}{number}|version {number} of the gnu {name})"
+            later = f"{pattern}( of the license)? or( at your option)?( any)? later( version)?"
             named.append((f"{family}-{float(version)}-or-later", COPYLEFT, later))
-            named.append((f"{family}-{float(version)}-only", COPYLEFT, pattern))
+            named.append((f"{family}-{float(version)}-only", COPYLEFT, f"{pattern}( only)?"))
         named.append((family, COPYLEFT, name))
 
     terms = {
@@ -116,13 +147,17 @@ def _named_licenses() -> list[tuple[str, str, str]]:
 
     return [
         *named,
-        ("CC0-1.0", PUBLIC_DOMAIN, "(cc ?0|creative commons zero)"),
-        ("Apache-2.0", PERMISSIVE, f"apache( software)?{_VERSION}2"),
-        ("MPL-2.0", COPYLEFT, f"(mozilla public|mpl){_VERSION}2"),
-        ("EPL-2.0", COPYLEFT, f"(eclipse public|epl){_VERSION}2"),
+        ("CC0-1.0", PUBLIC_DOMAIN, "(cc ?0|creative commons zero)( 1.0)?"),
+        ("Apache-2.0", PERMISSIVE, f"apache( software)?{_VERSION}2(.0)?"),
+        ("MPL-2.0", COPYLEFT, f"(mozilla public|mpl){_VERSION}2(.0)?"),
+        ("EPL-2.0", COPYLEFT, f"(eclipse public|epl){_VERSION}2(.0)?"),
+        ("BSD-4-Clause", PERMISSIVE, "(bsd 4 clause|(4 clause|original) bsd)"),
         ("BSD-3-Clause", PERMISSIVE, "(bsd 3 clause|(3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", PERMISSIVE, "(bsd 2 clause|(2 clause|simplified) bsd)"),
+        ("0BSD", PERMISSIVE, "(0bsd|zero clause bsd)"),
+        ("MIT-0", PERMISSIVE, "mit (0|no attribution)"),
         ("MIT", PERMISSIVE, "mit"),
+        ("Zlib", PERMISSIVE, "zlib"),
         ("ISC", PERMISSIVE, "isc"),
         ("Unlicense", PUBLIC_DOMAIN, "unlicense"),
     ]
@@ -131,8 +166,8 @@ def _named_licenses() -> list[tuple[str, str, str]]:
 def standard_rulebook() -> Rulebook:
     named = _named_licenses()
     sentences = {
-        "Denial": rf"\b(not|never|no longer|isn t) (be |been )?{_GRANTED}",
-        **{f"Under:{name}": rf"{_OFFER}\b{pattern}\b" for name, _, pattern in named},
+        "Denial": rf"\b({_DENIALS}) (be |been )?{_GRANTED}",
+        **{f"Title:{name}": f"^gnu {title}" for name, title in _TITLES.items()},
         **_CLAUSES,
         "PublicDomain": "(released into|placed in|dedicated to|work is in) the public domain",
         "AllRightsReserved": "all rights reserved",
@@ -144,4 +179,6 @@ def standard_rulebook() -> Rulebook:
         Rule("Public-Domain", PUBLIC_DOMAIN, "PublicDomain"),
         Rule("All-Rights-Reserved", PROPRIETARY, "AllRightsReserved"),
     )
-    return Rulebook(_TEXT_KEYWORDS, _SENTENCE_KEYWORDS, sentences, rules)
+    names = {name: pattern for name, _, pattern in named}
+    offer = rf"(?<!\b({_DENIALS}) (be |been )?)\b({_OFFER})"
+    return Rulebook(_TEXT_KEYWORDS, _SENTENCE_KEYWORDS, sentences, rules, names, offer, _GLUE)

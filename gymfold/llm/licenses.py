@@ -1,20 +1,21 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, ASE 2010).
 
-A text is cut into sentences, each is normalised and mapped to the identifier of a known licence
-sentence, and ordered rules are matched against the sequence of identifiers. So wrapping, comment
+A text is cut into sentences, each is normalised and mapped to the identifiers of known licence
+sentences, and ordered rules are matched against the sequence of identifiers. So wrapping, comment
 marks and the holder's name don't matter, while a missing clause gives another licence. The scan is
 one pass of DataFrame expressions, without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.llm.corpus import columns_except
-from gymfold.llm.license_rules import CATEGORIES, PROPRIETARY, Rulebook, standard_rulebook
+from gymfold.llm.license_rules import CATEGORIES, PROPRIETARY, Rule, Rulebook, standard_rulebook
 
 UNKNOWN = "Unknown"
 
@@ -24,6 +25,7 @@ _OPENERS = "copyright|licen[cs]e:|licen[cs]ed|released|spdx|all rights|this (pro
 _SENTENCE_END = (
     rf"(?i)[.!?](?<!\bv\.|\binc\.|\bltd\.)\s|\n[^\p{{L}}\p{{N}}\n]*+(?=\n|{_OPENERS})|(?<=met|ons):"
 )
+_PLUS = r"(?<=\d)\+", " or later "
 _RESULT = ("licenses", "category", "sentence_ids")
 
 
@@ -43,7 +45,7 @@ def scan_licenses(
     rulebook = rulebook or standard_rulebook()
     sentences = F.transform(F.split("text", _SENTENCE_END), _normalise)
     spoken = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}"))
-    identifiers = F.transform(spoken, lambda sentence: _identify(sentence, rulebook))
+    identifiers = F.flatten(F.transform(spoken, lambda sentence: _identify(sentence, rulebook)))
     relevant = F.col("text").rlike(f"(?i){rulebook.text_keywords}")
     scanned = docs.select(
         F.struct(*columns_except(keep, _RESULT)).alias("row"),
@@ -67,21 +69,45 @@ def scan_licenses(
 
 def _normalise(sentence: Column) -> Column:
     spelt = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
+    spelt = F.when(sentence.contains("+"), F.regexp_replace(spelt, *_PLUS)).otherwise(spelt)
     return F.trim(F.regexp_replace(spelt, r"(?!(?<=\d)\.\d)[^\p{L}\p{N}]+", " "))
 
 
 def _identify(sentence: Column, rulebook: Rulebook) -> Column:
+    """The licences that a sentence offers, in order, or else the one known sentence that it is."""
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in rulebook.sentences.items())
-    prose = F.when(~sentence.rlike(rulebook.sentence_keywords), _PROSE)
-    return F.coalesce(prose, *known, F.when(sentence.contains("licens"), UNKNOWN), F.lit(_PROSE))
+    single = F.coalesce(*known, F.when(sentence.contains("licens"), UNKNOWN), F.lit(_PROSE))
+    found = F.when(~sentence.rlike(rulebook.sentence_keywords), F.lit([_PROSE]))
+    if rulebook.names:
+        names = "|".join(rulebook.names.values())
+        lead = rf"(?:{rulebook.offer}|\G(?!\A))(?: (?:{rulebook.glue})(?= ))*+ "
+        pattern = f"{_uncaptured(lead)}({_uncaptured(names)})(?![^ ])"
+        offered = F.regexp_extract_all(sentence, F.lit(pattern))
+        found = found.when(sentence.rlike(pattern), F.transform(offered, _namer(rulebook)))
+    return found.otherwise(F.array(single))
+
+
+def _namer(rulebook: Rulebook) -> Callable[[Column], Column]:
+    names = {f"Under:{name}": f"^(?:{pattern})$" for name, pattern in rulebook.names.items()}
+    return lambda words: F.coalesce(*(F.when(words.rlike(p), name) for name, p in names.items()))
+
+
+def _uncaptured(pattern: str) -> str:
+    return re.sub(r"(?<!\\)\((?!\?)", "(?:", pattern)
 
 
 def _apply_rules(identifiers: Column, rulebook: Rulebook) -> Column:
     """Let each rule in turn replace its sentences, so that a later rule can't use them again."""
-    rewrites = [
-        ["".join(f"<{name}>" for name in rule.sentences.split()), f"[{rule.license}]"]
-        for rule in rulebook.rules
-    ]
+
+    def rewrite(rule: Rule) -> list[str]:
+        names = rule.sentences.split()
+        steps = (".*?" if name == "..." else re.escape(f"<{name}>") for name in names)
+        return [f"<{names[-1]}>", "".join(steps), f"[{rule.license}]"]
+
+    def apply(text: Column, rule: Column) -> Column:
+        replaced = F.regexp_replace(text, rule[1], rule[2])
+        return F.when(text.contains(rule[0]), replaced).otherwise(text)
+
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    rewritten = F.aggregate(F.lit(rewrites), sequence, lambda text, r: F.replace(text, r[0], r[1]))
+    rewritten = F.aggregate(F.lit([*map(rewrite, rulebook.rules)]), sequence, apply)
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]")))

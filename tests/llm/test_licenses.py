@@ -1,12 +1,12 @@
 from __future__ import annotations
 
-import re
 import textwrap
 
 import pytest
+import regex
 
 from gymfold.llm.license_rules import Rule, Rulebook, standard_rulebook
-from gymfold.llm.licenses import scan_licenses
+from gymfold.llm.licenses import _SENTENCE_END, scan_licenses
 from tests.llm.support import ODD_TEXTS, Writer, by_id, column, documents
 
 # The wording is that of the public licences. The holders are made up.
@@ -34,6 +34,24 @@ GNU = """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU {}General Public License as published by
 the Free Software Foundation; either version {} of the License, or
 (at your option) any later version."""
+TAG = "SPDX-License-Identifier: "
+TITLE = """      GNU {}GENERAL PUBLIC LICENSE
+         Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+"""
+GPL_TERMS = f"""
+You have permission to link or combine any covered work with a work licensed
+under version 3 of the GNU Affero General Public License into a single combined work.
+
+      END OF TERMS AND CONDITIONS
+
+      How to Apply These Terms to Your New Programs
+
+{GNU.format("", 3)}
+
+You should also get your employer (if you work as a programmer) or school,
+if any, to sign a "copyright disclaimer" for the program, if necessary."""
 
 CASES = {
     BSD_2: (["BSD-2-Clause"], "permissive"),
@@ -59,6 +77,16 @@ CASES = {
     "Licensed under the Example Corporate License.": ([], "unknown"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "They studied at MIT. The cat is under the table, right there.": ([], "none"),
+    f"{TAG}GPL-3.0-only AND CC-BY-NC-4.0": (["GPL-3.0-only", "CC-BY-NC-4.0"], "restricted"),
+    f"{TAG}MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
+    f"{TAG}(GPL-2.0 WITH Linux-syscall-note) OR ISC": (["GPL-2.0-only", "ISC"], "copyleft"),
+    f"{TAG}GPL-2.0+": (["GPL-2.0-or-later"], "copyleft"),
+    "Licensed under the MIT license, unlike the GPL.": (["MIT"], "permissive"),
+    "Not licensed under the GPL but released under the ISC licence.": (["ISC"], "permissive"),
+    "This dataset is available under a confidential agreement with MIT.": ([], "none"),
+    TITLE.format("") + GPL_TERMS: (["GPL-3.0-only"], "copyleft"),
+    TITLE.format("LESSER "): (["LGPL-3.0-only"], "copyleft"),
+    f"{TITLE.format('')}{GPL_TERMS}\n{TAG}MIT": (["GPL-3.0-only", "MIT"], "copyleft"),
 }
 
 
@@ -94,7 +122,51 @@ def test_an_earlier_rule_uses_its_sentences_up(spark):
 
 
 def test_every_licence_is_known_by_its_own_tag(spark):
-    sentences = standard_rulebook().sentences
-    names = [found[1] for name in sentences if (found := re.fullmatch("Under:(.*)", name))]
-    docs = documents(spark, [f"SPDX-License-Identifier: {name}" for name in names])
+    untagged = {"", "Public-Domain", "All-Rights-Reserved"}
+    names = sorted({rule.license for rule in standard_rulebook().rules} - untagged)
+    docs = documents(spark, [TAG + name for name in names])
     assert column(scan_licenses(docs), "licenses") == [[name] for name in names]
+
+
+def identify_by_hand(sentence: str, book: Rulebook) -> list[str]:
+    found = []
+    for offer in regex.finditer(book.offer, sentence):
+        rest = sentence[offer.end() :]
+        while True:
+            words = [*book.names.items(), (None, book.glue)]
+            matches = ((name, regex.match(f" ({pattern})(?= |$)", rest)) for name, pattern in words)
+            name, match = next((pair for pair in matches if pair[1]), (None, None))
+            if not match:
+                break
+            found, rest = found + [f"Under:{name}"] * bool(name), rest[match.end() :]
+    return found or [next((n for n, p in book.sentences.items() if regex.search(p, sentence)), "-")]
+
+
+def scan_by_hand(text: str, book: Rulebook) -> list[str]:
+    sequence = []
+    for raw in regex.split(_SENTENCE_END, text)[::2]:
+        spelt = regex.sub(r"(?<=\d)\+", " or later ", raw.lower().replace("licenc", "licens"))
+        sentence = " ".join(regex.findall(r"(?:[^\W_]|(?<=\d)\.(?=\d))+", spelt))
+        if regex.search(r"\p{L}{2}", sentence):
+            sequence += identify_by_hand(sentence, book)
+    for rule in book.rules:
+        first, *others = rule.sentences.split()
+        for start in range(len(sequence)):
+            after = sequence[start + 1 :]
+            if sequence[start : start + 1] == [first]:
+                if after[: len(others)] == others:
+                    sequence[start : start + 1 + len(others)] = [rule]
+                elif "..." in others and others[-1] in after:
+                    sequence[start : start + 2 + after.index(others[-1])] = [rule]
+    found = [*dict.fromkeys(r.license for r in sequence if isinstance(r, Rule) and r.license)]
+    return [name for name in found if name != "All-Rights-Reserved"] or found
+
+
+def test_random_mixes_of_notices_against_a_plain_reading_of_the_rules(spark):
+    writer, book = Writer(2), standard_rulebook()
+    parts = [part for notice in CASES for part in (notice, *notice.split("\n\n"))]
+    parts += [f"{writer.text(8)}." for _ in range(20)]
+    joints = ["\n\n", "\n", " ", " or "]
+    texts = [writer.choice(joints).join(writer.sample(parts, 1 + n % 6)) for n in range(200)]
+    found = column(scan_licenses(documents(spark, texts)), "licenses")
+    assert found == [scan_by_hand(text, book) for text in texts]
