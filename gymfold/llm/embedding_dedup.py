@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified exactly.
 
 Equal vectors are merged into one *point*. Each point lives in its nearest cell and visits the next
-nearest ones. Within a cell, points are compared in tiles of bounded size by matrix products, and a
+nearest ones, as far as its own distances to them require. Nearby cells form a *region*, to which a
+point travels once. There points are compared in tiles of bounded size by matrix products, and a
 tile returns only counts and a spanning forest, never its pairs.
 
 A crowd of near copies would still cost the square of its size. But all points within half the
@@ -14,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ from gymfold.sources.scratch import self_contained, stage
 
 _CELL_POINTS = 64
 _MIN_CENTRES, _MAX_CENTRES = 4, 4096
-_QUERIES = 1024
+_REGION_CELLS = 16
+_BLOCK_ROWS = 1024
 _CLIQUE_SAMPLES = 8
 _NO_CLIQUE = -1
 
@@ -38,7 +39,7 @@ _NO_CLIQUE = -1
 @dataclass(frozen=True)
 class _Search:
     index: MultiIndex
-    probes: int
+    slack: float
     anchors: np.ndarray
 
 
@@ -49,14 +50,16 @@ def near_duplicate_vectors(
     min_cosine: float = 0.93,
     recall: float = 0.99,
     sample_size: int = 20_000,
+    sample_queries: int = 1024,
     tile_size: int = 1024,
 ) -> DataFrame:
     """Link vectors of equal ``label`` and length whose cosine is at least ``min_cosine``.
 
     The codebooks are fitted on at most ``sample_size`` vectors, and all vectors are indexed. Each
     visits as many cells as it takes to reach ``recall`` twice over: for the true neighbours of
-    sampled queries, found by brute force among all rows, and for neighbours placed right at the
-    threshold. Cosines are verified in double precision, so no pair below it is linked.
+    ``sample_queries`` vectors, found by brute force among all rows, and for neighbours placed right
+    at the threshold. With a recall of 1 it visits every cell that could hold a neighbour, and the
+    result is exact. Cosines are verified in double precision, so no pair below it is linked.
 
     Every ``vec_id`` gets one row with ``n_links``, the other vectors linked directly,
     ``component_id``, the lowest id that links lead to, and ``kept``, true if that id is its own.
@@ -66,13 +69,14 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine < 1 and 0 < recall <= 1):
         raise ValueError("The cosine must lie between 0 and 1, and the recall above 0 and up to 1.")
-    vectors = stage(_one_per_id(embeddings))
+    vectors = _one_per_id(embeddings)
     usable = vectors.where("block IS NOT NULL")
     merged = F.min("vec_id").alias("id"), F.count("*").alias("copies")
-    points = stage(usable.groupBy("block", "embedding").agg(*merged))
-    search = _plan_search(points, min_cosine, recall, sample_size)
+    points = stage(usable.groupBy("digest", "block", "embedding").agg(*merged))
+    search = _plan_search(points, min_cosine, recall, sample_size, sample_queries)
     placed = stage(_place(points, search, min_cosine))
-    found = stage(_compare(_tiles(placed, tile_size).join(points.drop("block"), "id"), min_cosine))
+    tiled = _tiles(placed, tile_size).join(points.drop("block", "digest"), "id")
+    found = stage(_compare(tiled, min_cosine))
 
     members = placed.where(F.col("clique") != _NO_CLIQUE)
     totals = F.min("id").alias("root"), F.sum("copies").alias("total")
@@ -81,7 +85,7 @@ def near_duplicate_vectors(
     labels = connected_components(links.select("id", "root").toDF("a", "b"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     answers = relabel(points.join(counts, "id", "left"), "id", labels)
-    answered = salted_lookup(vectors, answers, "block", "embedding", spread_by=["vec_id"])
+    answered = salted_lookup(vectors, answers, "digest", spread_by=["vec_id"])
     return answered.selectExpr(
         "vec_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -91,14 +95,19 @@ def near_duplicate_vectors(
 
 
 def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    """Only vectors of one ``block`` are compared. It is null for those that link with nothing."""
+    """Only vectors of one ``block`` are compared. It is null for those that link with nothing.
+
+    Equal vectors of a block share a ``digest`` of 128 bits, by which they find their answer.
+    """
     rows = embeddings.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
     usable = F.expr(
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)"
         " AND forall(embedding, x -> abs(x) < double('infinity'))"
     )
     block = F.when(usable, F.struct("label", F.size("embedding").alias("length")))
-    return rows.select("vec_id", "row.*").select("vec_id", block.alias("block"), "embedding")
+    halves = (F.xxhash64(F.lit(seed), "block", "embedding") for seed in range(2))
+    blocks = rows.select("vec_id", "row.*").select("vec_id", block.alias("block"), "embedding")
+    return blocks.withColumn("digest", F.when(F.isnotnull("block"), F.struct(*halves)))
 
 
 def _unit_vectors(lists: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -114,24 +123,29 @@ def _unit_vectors(lists: pa.ListArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _plan_search(points: DataFrame, min_cosine: float, recall: float, sample_size: int) -> _Search:
+def _plan_search(
+    points: DataFrame, min_cosine: float, recall: float, sample_size: int, sample_queries: int
+) -> _Search:
     keyed = points.select("id", F.xxhash64("block").alias("block"), "embedding")
     rows = keyed.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()
     if not len(rows):
-        return _Search(MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), 1, np.zeros((0, 2)))
+        return _Search(MultiIndex(np.zeros((1, 1)), np.zeros((1, 1))), 0, np.zeros((0, 2)))
     lists = rows["embedding"].combine_chunks()
     sample = _unit_vectors(lists, max(2, int(np.median(lists.value_lengths()))))
     largest = points.groupBy("block").count().agg(F.max("count")).head()[0]
     centres = min(max(math.isqrt(largest // _CELL_POINTS), _MIN_CENTRES), _MAX_CENTRES)
     index = MultiIndex.fit(sample, centres)
 
-    queries = sample[:_QUERIES]
-    true = _true_neighbours(keyed, rows.slice(0, _QUERIES), index, min_cosine)
-    probes = max(
-        index.probes_for(recall, queries, *neighbours)
-        for neighbours in (true, _borderline_neighbours(queries, index, min_cosine))
-    )
-    return _Search(index, probes, _find_anchors(sample, min_cosine))
+    slack = index.exact_slack(math.sqrt(2 - 2 * min_cosine))
+    if recall < 1:
+        queries = sample[:sample_queries]
+        true = _true_neighbours(keyed, rows.slice(0, sample_queries), index, min_cosine)
+        slack = max(
+            np.quantile(index.excess(queries[n], cell), recall, weights=w, method="inverted_cdf")
+            for n, cell, w in (true, _borderline_neighbours(queries, index, min_cosine))
+            if len(n)
+        )
+    return _Search(index, slack + 1e-9, _find_anchors(sample, min_cosine))
 
 
 def _true_neighbours(
@@ -143,7 +157,7 @@ def _true_neighbours(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(_QUERIES):
+            for part in pa.table(batch).to_batches(_BLOCK_ROWS):
                 vectors = _unit_vectors(part["embedding"], index.dimensions)
                 others = (blocks == part["block"].to_numpy()) & (ids != part["id"].to_numpy())
                 query, row = np.nonzero(others & (asked @ vectors.T >= min_cosine))
@@ -161,7 +175,7 @@ def _borderline_neighbours(
     queries: np.ndarray, index: MultiIndex, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hardest neighbours to find: the queries, turned by the whole angle in random ways."""
-    query = np.resize(np.arange(len(queries)), 4 * _QUERIES)
+    query = np.resize(np.arange(len(queries)), 4 * max(len(queries), _BLOCK_ROWS))
     along = queries[query]
     aside = np.random.default_rng(0).normal(size=along.shape)
     aside -= along * (aside * along).sum(axis=1, keepdims=True)
@@ -176,7 +190,7 @@ def _clique_cosine(min_cosine: float) -> float:
 
 def _find_anchors(sample: np.ndarray, min_cosine: float) -> np.ndarray:
     anchors, free = [], np.ones(len(sample), bool)
-    for number, vector in enumerate(sample[:_QUERIES]):
+    for number, vector in enumerate(sample[:_BLOCK_ROWS]):
         close = free & (sample @ vector >= _clique_cosine(min_cosine))
         if free[number] and close.sum() >= _CLIQUE_SAMPLES:
             centre = sample[close].sum(axis=0)
@@ -186,13 +200,15 @@ def _find_anchors(sample: np.ndarray, min_cosine: float) -> np.ndarray:
 
 
 def _place(points: DataFrame, search: _Search, min_cosine: float) -> DataFrame:
-    """Each point's ``clique``, and its own cell followed by the ``cells`` that it visits."""
+    """Each point's ``clique``, and the first ``cells`` of its own region and those it visits."""
 
     def place(lists: pa.ListArray) -> list[pa.Array | np.ndarray]:
         vectors = _unit_vectors(lists, search.index.dimensions)
-        cells = np.column_stack(list(islice(search.index.traverse(vectors), search.probes)))
-        # Of two points, the one in the lower cell does the visiting, so they meet at most once.
-        onward = cells >= cells[:, :1]
+        visited = np.column_stack(list(search.index.traverse(vectors, search.slack)))
+        regions = search.index.regions(visited, _REGION_CELLS)
+        # Of two points, the one in the lower region does the visiting, so they meet at most once.
+        cells = np.sort(np.maximum(regions, regions[:, :1]), axis=1)
+        onward = np.diff(cells, axis=1, prepend=-1) > 0
         floor = np.full(len(vectors), _clique_cosine(min_cosine))
         clique = np.column_stack([floor, vectors @ search.anchors.T]).argmax(axis=1) + _NO_CLIQUE
         return [Ragged.of_sizes(cells[onward], onward.sum(axis=1)).to_arrow(), clique]
@@ -204,7 +220,7 @@ def _place(points: DataFrame, search: _Search, min_cosine: float) -> DataFrame:
 def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
     """Send each point's ``id`` to every ``tile`` in which it has to be compared.
 
-    A cell's points form crowds, by clique and by whether they live there, and a crowd is cut into
+    A region's points form crowds, by clique and by whether they live there, and a crowd is cut into
     parties of about ``tile_size``. A tile holds two parties, or one that meets itself.
     """
     stays = placed.select("block", "id", "clique", F.posexplode("cells").alias("turn", "cell"))

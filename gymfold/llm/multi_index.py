@@ -28,11 +28,12 @@ class MultiIndex:
     def dimensions(self) -> int:
         return self.first.shape[1] + self.second.shape[1]
 
-    def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    def traverse(self, vectors: np.ndarray, slack: float = np.inf) -> Iterator[np.ndarray]:
         """Yield every vector's nearest cell, then its second nearest, and so on through the grid.
 
         This is the multi-sequence algorithm, run for all vectors at once. With both codebooks
-        sorted by distance, the next cell is always at the front of one of the grid's rows.
+        sorted by distance, the next cell is always at the front of one of the grid's rows. A vector
+        stops, and gets -1, once a cell's ``excess`` is above ``slack``.
         """
         halves = np.array_split(vectors, 2, axis=1)
         down, across = map(_distances, halves, (self.first, self.second))
@@ -40,35 +41,40 @@ class MultiIndex:
         down = np.sort(down, axis=1)
         across = np.pad(np.sort(across, axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
         fronts, visited = down + across[:, :1], np.zeros(down.shape, np.int64)
-        each = np.arange(len(vectors))
+        each, limit = np.arange(len(vectors)), fronts[:, 0] + slack
         for step in range(len(self.first) * len(self.second)):
             row = fronts[:, : step + 1].argmin(axis=1)
             column = visited[each, row]
-            yield rows[each, row] * len(self.second) + columns[each, column]
+            if not (near := fronts[each, row] <= limit).any():
+                return
+            yield np.where(near, rows[each, row] * len(self.second) + columns[each, column], -1)
             visited[each, row] += 1
             fronts[each, row] = down[each, row] + across[each, column + 1]
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         return next(self.traverse(vectors))
 
-    def probes_for(
-        self,
-        recall: float,
-        queries: np.ndarray,
-        asker: np.ndarray,
-        cell: np.ndarray,
-        weight: np.ndarray,
-    ) -> int:
-        """The cells to visit until ``recall`` of the ``weight`` of known neighbours is reached.
-
-        Neighbour ``i`` lies in ``cell[i]`` and belongs to ``queries[asker[i]]``.
+    def excess(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """By how much each vector's squared distance to a cell exceeds that to its own."""
+
+        def distance(cell: np.ndarray) -> np.ndarray:
+            row, column = np.divmod(cell, len(self.second))
+            return ((vectors - np.hstack([self.first[row], self.second[column]])) ** 2).sum(axis=1)
+
+        return distance(cells) - distance(self.cells(vectors))
+
+    def exact_slack(self, radius: float) -> float:
+        """A slack with which a vector reaches the cells of all vectors within ``radius``.
+
+        A neighbour's cell has no excess at the neighbour. An excess is linear in the vector, with a
+        slope of twice the distance between the two centres.
         """
-        missing, probes = weight.sum() * recall, 1
-        for probes, visited in enumerate(self.traverse(queries), start=1):
-            missing -= weight[visited[asker] == cell].sum()
-            if missing <= 1e-9:
-                break
-        return probes
+        spans = (((c - c.mean(axis=0)) ** 2).sum(axis=1).max() for c in (self.first, self.second))
+        return 4 * radius * np.sqrt(sum(spans))
+
+    def regions(self, cells: np.ndarray, size: int) -> np.ndarray:
+        """Group up to ``size`` cells that share the centre of their first half."""
+        return np.where(cells < 0, -1, cells - cells % len(self.second) % size)
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

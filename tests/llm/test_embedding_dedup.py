@@ -3,20 +3,23 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gymfold.llm import embedding_dedup
 from gymfold.llm.embedding_dedup import near_duplicate_vectors
 from gymfold.llm.multi_index import MultiIndex
+from gymfold.llm.queries import duplicate_embeddings
+from gymfold.sources.scratch import stage
 from tests.llm.support import by_id, lowest_reachable, turned, unit
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, values_of
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 
 
 def table(spark, vectors: np.ndarray, labels: np.ndarray):
-    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    return spark.createDataFrame(list(rows), COLUMNS)
+    columns = {"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": labels}
+    return stage(spark.createDataFrame(pa.table(columns)))
 
 
 def brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[dict]:
@@ -46,6 +49,24 @@ def test_recall_of_pairs_just_above_the_threshold_and_no_link_below_it(spark):
     assert sum(row["n_links"] for row in found.values()) == 2 * linked.sum()
 
 
+def test_full_recall_finds_every_one_of_twenty_thousand_borderline_pairs(spark):
+    random = np.random.default_rng(5)
+    originals = unit(random.normal(size=(20_000, 64)))
+    vectors = np.concatenate([originals, turned(originals, np.full(20_000, 0.9301), random)])
+    found = near_duplicate_vectors(table(spark, vectors, np.zeros(40_000, int)), recall=1)
+    assert found.where("n_links = 1 AND component_id = vec_id % 20000").count() == 40_000
+
+
+def test_the_report_on_a_table_with_links(spark, tmp_path):
+    random = np.random.default_rng(6)
+    centres = unit(random.normal(size=(1000, 64)))[random.integers(1000, size=8000)]
+    vectors, labels = turned(centres, random.uniform(0.95, 1, 8000), random), np.arange(8000) % 3
+    table(spark, vectors, labels).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = np.array(values_of(duplicate_embeddings(spark, tmp_path), "n_links", "vec_id"))[::20]
+    true = ((vectors[::20] @ vectors.T >= 0.93) & (labels[::20, None] == labels)).sum(axis=1) - 1
+    assert (found <= true).all() and found.sum() > 0.97 * true.sum() > 500
+
+
 def test_crowds_copies_and_chains_in_small_tiles(either_path):
     random = np.random.default_rng(3)
     centres = unit(random.normal(size=(200, 16)))
