@@ -1,7 +1,8 @@
 """Ready-made reports on a corpus folder, each one operator with its production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet tables.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet tables. A
+crawl adds ``captures`` (url, fetched_at) and ``url_lists`` (list_name, pattern, action, listed_at).
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from gymfold.llm.near_dedup import near_duplicate_groups
 from gymfold.llm.neighbours import nearest_neighbours
 from gymfold.llm.quality import score_quality, train_quality
 from gymfold.llm.toxicity import score_toxicity, train_toxicity
+from gymfold.llm.url_filter import judge_captures
 
 TOXIC_FROM = 0.5
 # Below one half, since losing a good document costs more than keeping a doubtful one.
@@ -89,6 +91,11 @@ def benchmark_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
+def listed_captures(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each capture, judged by the list entries that were in force when it was fetched."""
+    return judge_captures(*(read_table(spark, folder, name) for name in ("captures", "url_lists")))
+
+
 def token_digests(
     spark: SparkSession, folder: Folder, tokenizer_dir: Folder | None = None
 ) -> DataFrame:

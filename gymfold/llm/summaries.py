@@ -45,10 +45,15 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Ahead of a join, this keeps large rows that have no partner out of the shuffle.
     """
+    return rows.where(may_occur_in(wanted, key))
+
+
+def may_occur_in(wanted: DataFrame, key: str) -> Column:
+    """True for every ``key`` that occurs in ``wanted``, even a null one, and for few others."""
     hashed = F.xxhash64(key)
     words, size = bit_filter(wanted, hashed, words_per_row=1)
     word = F.get(words.scalar(), _word(hashed, size))
-    return rows.where(F.bit_get(word, hashed.bitwiseAND(63).cast("int")) == 1)
+    return F.bit_get(word, hashed.bitwiseAND(63).cast("int")) == 1
 
 
 def _word(hashed: Column, size: int) -> Column:

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gymfold.llm.language import identify_language, train_language_model
+from gymfold.llm.language import LanguageModel, _subwords, identify_language, train_language_model
 from tests.llm.support import ODD_TEXTS, Writer, by_id, column, documents
 
 # Made-up languages, of which the first two share most of their syllables.
@@ -68,3 +69,22 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
 def test_training_on_next_to_nothing(spark, rows, language):
     model = train_language_model(spark.createDataFrame(rows, COLUMNS))
     assert column(identify_language(documents(spark, ["ka"]), model), "lang_pred") == [language]
+
+
+def test_scores_are_a_softmax_of_votes_averaged_word_by_word(spark, writers, model):
+    texts = [writers[name].text(length) for name in writers for length in (1, 2, 7)]
+    found = by_id(identify_language(documents(spark, texts), model))
+    for doc_id, text in enumerate(texts):
+        each = (_subwords(pa.array([word]), len(model.seen)) for word in text.split())
+        buckets = [bucket for subwords in each for bucket in subwords.values]
+        assert len(buckets) == 3 * (len(text.encode()) + 1)
+        scale = model.sharpness * len(buckets) ** (model.growth - 1)
+        odds = [np.exp(scale * sum(float(votes[b]) for b in buckets)) for votes in model.votes]
+        assert found[doc_id]["lang_pred"] == model.languages[np.argmax(odds)]
+        assert found[doc_id]["score"] == pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    votes = np.array([[0.0, 0.0], [1.0, 1.0], [1.0, 1.0]])
+    undecided = LanguageModel(["aa", "bb", "cc"], votes, np.ones(2))
+    assert column(identify_language(documents(spark, ["ka lo"]), undecided), "lang_pred") == ["bb"]

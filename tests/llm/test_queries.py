@@ -5,8 +5,10 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import Counter
+from datetime import datetime
 from hashlib import sha256
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,28 @@ def corpus(data_dir):
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def crawl(tmp_path_factory):
+    """Captures of made-up sites, and two lists that keep changing their minds about them."""
+    random, folder = Random(1), tmp_path_factory.mktemp("crawl")
+    hosts = "a.test", "www.a.test", "B.test"
+    places = [host + path for host in hosts for path in ("", "/x", "/x/y")]
+    days = [datetime(2024, 1, day) for day in range(1, 29)]
+    tables = {
+        "captures": {"url": [f"https://{place}/z?q" for place in places], "fetched_at": days},
+        "url_lists": {
+            "list_name": ["spam", "review"],
+            "pattern": places,
+            "action": ["block", "allow", "remove"],
+            "listed_at": days,
+        },
+    }
+    for name, choices in tables.items():
+        columns = {key: random.choices(values, k=120) for key, values in choices.items()}
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return folder
+
+
 def rows_in(folder, table: str) -> list[dict]:
     return pq.read_table(folder / f"{table}.parquet").to_pylist()
 
@@ -35,8 +59,9 @@ def is_held_out(row: dict) -> bool:
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_report_matches_its_definition(spark, corpus, name):
-    found, expected = getattr(queries, name)(spark, corpus), run_definition(corpus, name)
+def test_report_matches_its_definition(spark, corpus, crawl, name):
+    folder = crawl if name == "listed_captures" else corpus
+    found, expected = getattr(queries, name)(spark, folder), run_definition(folder, name)
     assert found.columns == list(expected[0])
     assert_rows(found, expected)
 
