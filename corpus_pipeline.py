@@ -17,11 +17,15 @@ from gymfold.llm.line_dedup import remove_repeated_lines
 from gymfold.llm.near_dedup import near_duplicate_groups
 from gymfold.llm.quality import score_quality, train_quality
 from gymfold.llm.queries import GOOD_FROM, digests, standard_vocabulary, training_labels
+from gymfold.llm.summaries import may_occur_in
 from gymfold.sources.scratch import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop what the quality classifier rejects. A null text is scored as an empty one."""
+    """Drop what the quality classifier rejects.
+
+    A null text is scored as an empty one, and a very long one whole. Repeated rows fare alike.
+    """
     model = train_quality(docs, training_labels(spark, sf_dir))
     scored = score_quality(_packed(docs), model, keep=["text", "rest"])
     return _unpacked(scored.where(F.col("score") >= GOOD_FROM))
@@ -30,7 +34,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: Folder) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Remove lines that are similar to earlier ones, and documents that lose all their lines.
 
-    A document that was null or blank before stays. ``n_chars`` follows a shortened text.
+    A document that was null or blank before stays. ``n_chars`` follows a shortened text. Very long
+    texts and lines are compared whole, and rows that are equal in id and text fare alike.
     """
     cleaned = remove_repeated_lines(_packed(docs)).where("n_removed = 0 OR n_removed < n_lines")
     if "n_chars" in docs.columns:
@@ -42,21 +47,35 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Folder) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Keep the lowest id of each group of near copies, and one of rows equal in id and text.
 
+    Near copies share 80 percent of their five-word shingles, over the whole of any text.
     Documents without words or without an id are in no group, and stay.
     """
-    later = near_duplicate_groups(docs).where("NOT kept")
-    return _unpacked(_packed(docs).join(later, "doc_id", "anti").dropDuplicates(["doc_id", "text"]))
+    per_id = near_duplicate_groups(docs, percent=80).groupBy("doc_id")
+    verdicts = per_id.agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = stage(verdicts.where("NOT kept OR rows > 1"))
+    suspects, others = _split_by_id(_packed(docs), affected)
+    firsts = suspects.join(affected.where("NOT kept"), "doc_id", "anti")
+    return _unpacked(others.unionByName(firsts.dropDuplicates(["doc_id", "text"])))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Drop documents that hold benchmark text, along with all rows that share their id."""
+    """Drop documents that hold benchmark text, along with all rows that share their id.
+
+    A very long text is searched whole, and a null or empty one stays.
+    """
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return _unpacked(_packed(docs).join(hit, F.expr("doc_id <=> hit_id"), "anti"))
+    hit = stage(found.where("n_hit > 0").select("doc_id"))
+    suspects, others = _split_by_id(_packed(docs), hit)
+    cleared = suspects.join(hit.toDF("hit_id"), F.expr("doc_id <=> hit_id"), "anti")
+    return _unpacked(others.union(cleared))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
-    """Give each row's tokens as ``packed_ids``, with their digests. A null text has no tokens."""
+    """Give each row's tokens as ``packed_ids``, with their digests.
+
+    A null or empty text has no tokens, a very long one is encoded whole, and repeated rows each get
+    a row.
+    """
     return round_trip(docs, standard_vocabulary()).select("doc_id", *digests(), "packed_ids")
 
 
@@ -83,6 +102,12 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", rest.alias("rest"))
 
 
+def _split_by_id(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be ``listed``, and the rest, whose texts then need no shuffle."""
+    suspect = may_occur_in(listed, "doc_id")
+    return docs.where(suspect), docs.where(~suspect)
+
+
 def _unpacked(packed: DataFrame) -> DataFrame:
     whole = F.col("rest").withField("text", F.col("text"))
     return packed.select(whole.alias("row")).select("row.*")
