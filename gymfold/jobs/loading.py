@@ -8,6 +8,7 @@ from gymfold.plans.loading import SUMMARY, plan_load
 from gymfold.schema import TABLES, Table
 from gymfold.session import concurrently
 from gymfold.sources.database import Database, Source
+from gymfold.sources.layout import KEY_HASH
 from gymfold.sources.scratch import staging_scope
 from gymfold.sources.store import Output, Store
 
@@ -35,7 +36,7 @@ def require_declared_schema(db: Database, table: Table) -> None:
     """Stop on files of another shape, whose missing columns Spark would silently read as nulls."""
     if not (paths := db.version.tables[table.name].paths):
         return
-    files = db.spark.read.parquet(*paths, mergeSchema=True)
+    files = db.spark.read.parquet(*paths, mergeSchema=True).drop(KEY_HASH)
     declared = {column.name: column.dataType.simpleString() for column in table.schema}
     if dict(files.dtypes) != declared:
         raise SchemaMismatch(f"{table.name} should have {declared} but has {dict(files.dtypes)}")

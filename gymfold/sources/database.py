@@ -81,8 +81,8 @@ class Database:
             return self[name]
         types = StructType.fromDDL(files.ddl)
         typed = (F.col(key).cast(types[key].dataType) for key in files.by if key in keys)
-        buckets, condition = select_by_key(key_values(rows, keys).select(*typed), files.buckets)
-        return self._with_new(name, files.only(buckets).read(self.spark).where(condition))
+        selection = select_by_key(key_values(rows, keys).select(*typed), files.buckets)
+        return self._with_new(name, files.select(self.spark, selection))
 
     def fetch(self, name: str, rows: DataFrame, **keys: Column | str) -> DataFrame:
         """Exactly the rows that ``near`` looks for. A null key finds nothing."""

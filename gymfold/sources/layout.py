@@ -2,9 +2,10 @@
 
 Three things narrow such a read, each of them Spark's or Parquet's own:
 
-- The table is partitioned by a bucket of the key's hash. Buckets have a fixed size, so a key costs
-  the same however large the table is.
-- A bucket is sorted by key and has small pages, and a batch's keys are pushed down to their index.
+- The table is partitioned into buckets, which are ranges of the key's hash. Buckets have a fixed
+  size, so a key costs the same however large the table is.
+- A bucket is sorted by that hash and has small pages, and the hashes of a batch's keys are pushed
+  down to the pages' index. So each key leads to one page of one bucket.
 - A text key also has Bloom filters. New e-mails fall between stored ones, where no minimum or
   maximum rules them out, but a filter says that a row group doesn't hold them.
 """
@@ -22,6 +23,7 @@ from gymfold.schema import TEXT
 from gymfold.session import PUSHED_LIST, bucket_rows
 
 BUCKET = "bucket"
+KEY_HASH = "_key_hash"
 # More keys than this never reach the driver. They are left to the buckets and to a join.
 MAX_PUSHED_KEYS = 4096
 
@@ -31,18 +33,23 @@ _FALSE_POSITIVES = 1e-6
 
 
 class Selection(NamedTuple):
-    """The buckets that may hold some keys, and a condition that all rows with those keys meet."""
+    """The buckets that may hold some keys, and conditions that all rows with those keys meet."""
 
     buckets: set[int]
-    condition: Column
+    on_hash: Column
+    on_key: Column
 
 
 def buckets_for(spark: SparkSession, rows: int) -> int:
     return max(1, math.ceil(rows / bucket_rows(spark)))
 
 
+def hash_of(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 1).alias(KEY_HASH)
+
+
 def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias(BUCKET)
+    return F.shiftright(F.shiftright(hash_of(key), 31) * buckets, 32).cast("int").alias(BUCKET)
 
 
 def buckets_in(rows: DataFrame, key: str, buckets: int) -> set[int]:
@@ -52,13 +59,13 @@ def buckets_in(rows: DataFrame, key: str, buckets: int) -> set[int]:
 def write_by_key(
     rows: DataFrame, path: str, by: Sequence[str], buckets: int, *measures: Column
 ) -> dict:
-    """Write ``rows`` in buckets of the first of ``by``, sorted by all of those columns.
+    """Write ``rows`` in buckets of the first of ``by``, sorted by its hash and the others.
 
     Returns the ``measures``, the ``count`` of rows and the buckets that are ``held`` in ``path``.
     Tasks take even ranges of the sorted rows, so a hot key is written by many of them.
     """
     options = {"parquet.page.row.count.limit": _PAGE_ROWS}
-    options |= {f"parquet.enable.dictionary#{column}": False for column in by}
+    options |= {f"parquet.enable.dictionary#{column}": False for column in (KEY_HASH, *by)}
     if rows.schema[by[0]].dataType == TEXT:
         options |= {
             "parquet.block.row.count.limit": _FILTERED_GROUP_ROWS,
@@ -68,10 +75,10 @@ def write_by_key(
         }
     written, held = Observation(), F.sort_array(F.collect_set(BUCKET)).alias("held")
     (
-        rows.select("*", bucket_of(by[0], buckets))
-        .repartitionByRange(BUCKET, *by, F.hash(*rows.columns))
+        rows.select("*", hash_of(by[0]), bucket_of(by[0], buckets))
+        .repartitionByRange(KEY_HASH, *by[1:], F.hash(*rows.columns))
         .observe(written, F.count("*").alias("count"), held, *measures)
-        .sortWithinPartitions(BUCKET, *by)
+        .sortWithinPartitions(BUCKET, KEY_HASH, *by[1:])
         .write.options(**options)
         .parquet(path, partitionBy=BUCKET)
     )
@@ -80,16 +87,16 @@ def write_by_key(
 
 def select_by_key(keys: DataFrame, buckets: int) -> Selection:
     """Where to find ``keys``, whose first column is the one that the buckets are made from."""
-    keys = keys.dropna().distinct()
-    listed = keys.select(bucket_of(keys.columns[0], buckets), "*").take(MAX_PUSHED_KEYS + 1)
+    keys, first = keys.dropna().distinct(), keys.columns[0]
+    listed = keys.select(bucket_of(first, buckets), hash_of(first), "*").take(MAX_PUSHED_KEYS + 1)
     if not listed:
-        return Selection(set(), F.lit(False))
+        return Selection(set(), F.lit(False), F.lit(False))
     if len(listed) > MAX_PUSHED_KEYS:
-        return Selection(buckets_in(keys, keys.columns[0], buckets), F.lit(True))
+        return Selection(buckets_in(keys, first, buckets), F.lit(True), F.lit(True))
     found, *values = map(set, zip(*listed))
-    length = max(1, int(keys.sparkSession.conf.get(PUSHED_LIST)))
-    tests = (_among(name, sorted(wanted), length) for name, wanted in zip(keys.columns, values))
-    return Selection(found, F.expr(" AND ".join(tests)))
+    names, length = [KEY_HASH, *keys.columns], max(1, int(keys.sparkSession.conf.get(PUSHED_LIST)))
+    on_hash, *on_key = (_among(name, sorted(wanted), length) for name, wanted in zip(names, values))
+    return Selection(found, F.expr(on_hash), F.expr(" AND ".join(on_key)))
 
 
 def _among(column: str, values: list[int | str], length: int) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gymfold.operators.automata import entry_states
 from gymfold.operators.joins import lookup
 from gymfold.operators.running import count_of, with_preceding
-from gymfold.sources.scratch import measured, stage, with_size
+from gymfold.sources.scratch import measured, sized, stage, with_size
 
 CHUNK = ("archivo", "block", "chunk")
 # Beyond this, an unclosed quote or bracket is taken for the fault that it surely is.

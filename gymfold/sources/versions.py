@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from gymfold import schema
 from gymfold.sources.bucketed import read_bucketed
 from gymfold.sources.files import SharedPath
-from gymfold.sources.layout import BUCKET
+from gymfold.sources.layout import BUCKET, KEY_HASH, Selection
 
 # The column of an update patch that says how recent it is.
 GENERATION = "_generation"
@@ -78,6 +78,14 @@ class TableFiles:
         rows = spark.read.schema(self.ddl).parquet(*self.paths)
         return patch(rows, self.key, self.updated_rows(spark), self.removed_keys(spark))
 
+    def select(self, spark: SparkSession, selection: Selection) -> DataFrame:
+        """Like ``read``, for only some keys of a table that is laid out by them."""
+        paths = self.only(selection.buckets).paths
+        stored = spark.read.schema(f"{self.ddl}, {KEY_HASH} long").parquet(*paths)
+        rows = stored.where(selection.on_hash).drop(KEY_HASH)
+        patched = patch(rows, self.key, self.updated_rows(spark), self.removed_keys(spark))
+        return patched.where(selection.on_key)
+
     def updated_rows(self, spark: SparkSession) -> DataFrame | None:
         """The newest update of each key, with its generation."""
         if not self.updates:

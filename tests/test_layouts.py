@@ -109,7 +109,7 @@ def test_a_batch_reads_no_more_from_ten_times_the_history(spark, histories):
     jobs = {n: partial(read_by_second_batch, source=histories[n], times=n) for n in histories}
     with started(spark, jobs, SETTINGS) as runs:
         short, long = (run.result() for run in runs.values())
-    assert all(long[name] < min(1.5 * short[name], BOOKINGS / 2) for name in short)
+    assert all(long[name] < min(1.5 * short[name], BOOKINGS / 4) for name in short)
 
 
 def test_bloom_filters_rule_out_new_emails(session, histories):
@@ -123,7 +123,7 @@ def test_bloom_filters_rule_out_new_emails(session, histories):
 
     assert read(range(-500, 0)) == (0, 0)
     count, rows = read(range(0, 10 * MEMBERS, 5000))
-    assert count == 20 and rows < 10 * MEMBERS / 3
+    assert count == 20 and rows < 10 * MEMBERS / 30
 
 
 def test_more_keys_than_are_pushed_down_and_odd_keys(session, histories):
