@@ -25,12 +25,13 @@ _SEED = 1
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The largest groups of ``source``, known by the hashes of their keys."""
+    """The groups of ``source`` with more rows than ``limit``, known by their keys' hashes."""
 
     source: DataFrame
     by: tuple[str, ...]
     hashes: list[int]
     estimated_rows: int
+    limit: int
     _cuts: dict[tuple[str, ...], list[str]] = field(default_factory=dict, repr=False)
     _subgroups: dict[tuple[str, ...], HotGroups] = field(default_factory=dict, repr=False)
 
@@ -41,6 +42,11 @@ class HotGroups:
     def key_hash(self) -> Column:
         return F.xxhash64(*self.by)
 
+    @property
+    def slices(self) -> int:
+        """About how many slices ``with_slice`` cuts."""
+        return min(math.ceil(self.estimated_rows / self.limit), _slice_budget(self.source))
+
     def refined(self, by: Sequence[str]) -> HotGroups:
         """The hot groups by the same or more columns. Where none is hot, none of its parts is."""
         by = tuple(by)
@@ -71,8 +77,7 @@ class HotGroups:
 
     def _choose_cuts(self, place: Column) -> list[str]:
         """Evenly spaced places, as JSON, from a sample whose size the slice budget bounds."""
-        needed = math.ceil(self.estimated_rows / group_limit(self.source.sparkSession))
-        wanted = min(needed, _slice_budget(self.source)) * _SAMPLES_PER_SLICE
+        wanted = self.slices * _SAMPLES_PER_SLICE
         sample = (
             self.source.where(self.contain_row())
             .sample(min(1.0, wanted / self.estimated_rows), _SEED)
@@ -93,7 +98,7 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None
     """
     limit = limit or group_limit(rows.sparkSession)
     if (size := known_size(rows)) is not None and size <= limit:
-        return HotGroups(rows, tuple(by), [], 0)
+        return HotGroups(rows, tuple(by), [], 0, limit)
     rate = min(1.0, _SAMPLES_PER_SLICE / limit)
     largest = (
         rows.select(*by)
@@ -106,7 +111,7 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str], limit: int | None = None
         .collect()
     )
     estimated_rows = math.ceil(sum(group["count"] for group in largest) / rate)
-    return HotGroups(rows, tuple(by), [group["hash"] for group in largest], estimated_rows)
+    return HotGroups(rows, tuple(by), [group["hash"] for group in largest], estimated_rows, limit)
 
 
 def _slice_budget(rows: DataFrame) -> int:
