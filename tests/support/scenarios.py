@@ -154,7 +154,7 @@ class _Maker(Random):
         self.club["solicitudes"].extend(self.choices(self.club["solicitudes"], k=count // 10))
 
     def make_follow_ups(self) -> None:
-        """Let many requests name what others create, and keep the rows of a lote together."""
+        """Let many requests name what others create, and let lotes come in several runs."""
         requests = self.club.requests()
         first_id = 1 + max(r["id"] for r in self.club["reserva_clases"])
         members, sessions, bookings = [], [], []
@@ -167,7 +167,8 @@ class _Maker(Random):
                     request[link] = self.mostly(self.choice(made), [*made, *anywhere])
             if kind == "reserva":
                 joins = previous["tipo"] == kind and self.random() < 0.6
-                request["lote"] = previous["lote"] if joins else self.choice([None, request["seq"]])
+                own = [None, request["seq"] % 7]
+                request["lote"] = previous["lote"] if joins else self.choice(own)
                 bookings.append(request)
             elif kind == "cancelacion" and bookings and self.random() < 0.7:
                 number = self.randrange(max(0, len(bookings) - 6), len(bookings))
