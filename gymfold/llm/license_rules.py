@@ -74,6 +74,7 @@ _CLAUSES = {
     "EndOfTerms": "^end of terms and conditions",
     "HowToApply": "how to apply these terms to your new",
     "EmployerAdvice": "get your employer .{0,90}to sign a copyright disclaimer",
+    "ExamplesAdvice": "if your document contains nontrivial examples of program code",
 }
 _TITLES = {
     "AGPL-3.0-only": "affero general public license version 3 19 november 2007",
@@ -82,12 +83,19 @@ _TITLES = {
     "LGPL-2.0-only": "library general public license version 2 june 1991",
     "GPL-3.0-only": "general public license version 3 29 june 2007",
     "GPL-2.0-only": "general public license version 2 june 1991",
+    "GPL-1.0-only": "general public license version 1 february 1989",
 }
+_DOCUMENTATION_TITLES = {
+    "GFDL-1.3-only": "free documentation license version 1.3 3 november 2008",
+    "GFDL-1.2-only": "free documentation license version 1.2 november 2002",
+}
+_GNU_TITLES = _TITLES | _DOCUMENTATION_TITLES
 _FULL_TEXTS = (
     # What a licence's own terms and its sample notice say about licences grants nothing.
     Rule("", COPYLEFT, "HowToApply ... EmployerAdvice"),
     *(Rule(n, COPYLEFT, f"Title:{n} ... EndOfTerms") for n in _TITLES if n != "LGPL-3.0-only"),
-    *(Rule(name, COPYLEFT, f"Title:{name}") for name in _TITLES),
+    *(Rule(name, COPYLEFT, f"Title:{name} ... ExamplesAdvice") for name in _DOCUMENTATION_TITLES),
+    *(Rule(name, COPYLEFT, f"Title:{name}") for name in _GNU_TITLES),
     Rule("BSD-4-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
     Rule("BSD-3-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary BsdEndorsement"),
     Rule("BSD-2-Clause", PERMISSIVE, "BsdGrant BsdSource BsdBinary"),
@@ -99,15 +107,18 @@ _FULL_TEXTS = (
     Rule("Unlicense", PUBLIC_DOMAIN, "Unencumbered AnyoneIsFree"),
 )
 
-_GRANTED = "(licensed|released|distributed|published|available|provided|modify it) under"
+_GRANTED = (
+    "(licensed|released|distributed|published|available|provided|modify (it|this document)) under"
+)
 _DENIALS = "not|never|no longer|isn t"
-_OFFER = rf"{_GRANTED}|subject to the terms of|governed by|license identifier|^license"
+_SUBJECT = "subject to( the terms of|(?= the( [^ ]+){1,4} license))"
+_OFFER = rf"{_GRANTED}|{_SUBJECT}|governed by|license identifier|^license"
 _GLUE = (
     "the|an?|terms|conditions|of|either|both|and|or|at your option|under|licenses?|gnu"
     "|international|unported|universal|with( [^ ]+){1,2} (exception( [0-9.]+)?|note)"
 )
 _VERSION = "( license)? ?(version |v ?)?"
-_PUBLISHER = "( [al]?gpl)?( as published by the free software foundation)?( either)?"
+_PUBLISHER = "( [al]?gpl| gfdl)?( as published by the free software foundation)?( either)?"
 
 
 def _named_licenses() -> list[tuple[str, str, str]]:
@@ -116,7 +127,8 @@ def _named_licenses() -> list[tuple[str, str, str]]:
     gnu = {
         "AGPL": ("(affero general public license|agpl)", ["3"]),
         "LGPL": ("((lesser|library) general public license|lgpl)", ["3", "2.1", "2"]),
-        "GPL": ("(general public license|gpl)", ["3", "2"]),
+        "GPL": ("(general public license|gpl)", ["3", "2", "1"]),
+        "GFDL": ("(free documentation license|gfdl)", ["1.3", "1.2", "1.1"]),
     }
     for family, (name, versions) in gnu.items():
         for version in versions:
@@ -149,8 +161,15 @@ def _named_licenses() -> list[tuple[str, str, str]]:
         *named,
         ("CC0-1.0", PUBLIC_DOMAIN, "(cc ?0|creative commons zero)( 1.0)?"),
         ("Apache-2.0", PERMISSIVE, f"apache( software)?{_VERSION}2(.0)?"),
+        ("Apache-1.1", PERMISSIVE, f"apache( software)?{_VERSION}1.1"),
+        ("Artistic-2.0", PERMISSIVE, f"artistic{_VERSION}2(.0)?"),
+        ("BSL-1.0", PERMISSIVE, f"(boost software|bsl){_VERSION}1(.0)?"),
         ("MPL-2.0", COPYLEFT, f"(mozilla public|mpl){_VERSION}2(.0)?"),
+        ("MPL-1.1", COPYLEFT, f"(mozilla public|mpl){_VERSION}1.1"),
         ("EPL-2.0", COPYLEFT, f"(eclipse public|epl){_VERSION}2(.0)?"),
+        ("EPL-1.0", COPYLEFT, f"(eclipse public|epl){_VERSION}1(.0)?"),
+        ("ODbL-1.0", COPYLEFT, f"(open database license|odbl)({_VERSION}1(.0)?)?"),
+        ("BUSL-1.1", RESTRICTED, f"(business source|busl){_VERSION}1.1"),
         ("BSD-4-Clause", PERMISSIVE, "(bsd 4 clause|(4 clause|original) bsd)"),
         ("BSD-3-Clause", PERMISSIVE, "(bsd 3 clause|(3 clause|new|modified) bsd)"),
         ("BSD-2-Clause", PERMISSIVE, "(bsd 2 clause|(2 clause|simplified) bsd)"),
@@ -167,7 +186,7 @@ def standard_rulebook() -> Rulebook:
     named = _named_licenses()
     sentences = {
         "Denial": rf"\b({_DENIALS}) (be |been )?{_GRANTED}",
-        **{f"Title:{name}": f"^gnu {title}" for name, title in _TITLES.items()},
+        **{f"Title:{name}": f"^gnu {title}" for name, title in _GNU_TITLES.items()},
         **_CLAUSES,
         "PublicDomain": "(released into|placed in|dedicated to|work is in) the public domain",
         "AllRightsReserved": "all rights reserved",

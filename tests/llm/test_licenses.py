@@ -52,6 +52,20 @@ under version 3 of the GNU Affero General Public License into a single combined
 
 You should also get your employer (if you work as a programmer) or school,
 if any, to sign a "copyright disclaimer" for the program, if necessary."""
+MOZILLA = """The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"); you may not use this file except in compliance with the License.
+
+Portions created by Example are Copyright (C) 2001 Example. All Rights Reserved."""
+MANUAL = """Permission is granted to copy, distribute and/or modify this document
+under the terms of the GNU Free Documentation License, Version 1.3
+or any later version published by the Free Software Foundation."""
+MANUAL_TERMS = f"""GNU Free Documentation License
+Version 1.3, 3 November 2008
+
+{MANUAL}
+
+If your document contains nontrivial examples of program code, we recommend releasing these
+examples in parallel under your choice of free software license."""
 
 CASES = {
     BSD_2: (["BSD-2-Clause"], "permissive"),
@@ -87,6 +101,14 @@ CASES = {
     TITLE.format("") + GPL_TERMS: (["GPL-3.0-only"], "copyleft"),
     TITLE.format("LESSER "): (["LGPL-3.0-only"], "copyleft"),
     f"{TITLE.format('')}{GPL_TERMS}\n{TAG}MIT": (["GPL-3.0-only", "MIT"], "copyleft"),
+    MOZILLA: (["MPL-1.1"], "copyleft"),
+    MANUAL: (["GFDL-1.3-or-later"], "copyleft"),
+    MANUAL_TERMS: (["GFDL-1.3-only"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Use is governed by the Business Source License 1.1.": (["BUSL-1.1"], "restricted"),
+    "Made available under the Open Database License.": (["ODbL-1.0"], "copyleft"),
+    "All students are subject to MIT rules.": ([], "none"),
+    "Guests are subject to the MIT code of conduct.": ([], "none"),
 }
 
 
