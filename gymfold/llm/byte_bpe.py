@@ -18,7 +18,7 @@ import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -39,6 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_TOKENS = 4_000_000
 _STRETCH_BYTES = 256
+# The recursive query needs over a hundred bytes of memory for each one that it is given.
+_BYTES_PER_QUERY = 160_000
 
 # A row holds a token and the one that follows it. The right row of a pair becomes the merged token.
 _CONTRACT_LEFTMOST = """
@@ -140,7 +142,10 @@ def round_trip(
 
 
 class _Codec:
-    """One partition's in-memory database, and the words that it has encoded so far."""
+    """One partition's in-memory database, and the words that it has encoded so far.
+
+    The words are one flat array. As Python objects they would take ten times the memory.
+    """
 
     def __init__(self, vocabulary: Vocabulary, merges: pa.Table):
         self._ranks = ranks = vocabulary.ranks
@@ -153,10 +158,9 @@ class _Codec:
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> list[pa.Array]:
-        found = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        words = pa.array(found, pa.list_(pa.binary()))
+        words = self._split(texts)
         distinct = words.values.dictionary_encode()
-        rows = self._learn(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        rows = self._learn(distinct.dictionary)
         tokens = self._tokens.take(rows[distinct.indices.to_numpy()])
         return [Ragged(tokens.values, tokens.bounds[words.offsets.to_numpy()]).to_arrow()]
 
@@ -176,37 +180,54 @@ class _Codec:
         packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
         return [packed, *self.decode(lists)]
 
+    def _split(self, texts: pa.StringArray) -> pa.ListArray:
+        found = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.binary()))
+
     def _forget(self) -> None:
-        self._rows: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._stretches: dict[bytes, list[int]] = {}
         self._tokens = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
 
-    def _learn(self, words: list[bytes]) -> np.ndarray:
+    def _recall(self, words: pa.BinaryArray) -> np.ndarray:
+        """The row of each of the distinct ``words``, or -1. Only they go into a hash table."""
+        places = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        return rows
+
+    def _learn(self, words: pa.BinaryArray) -> np.ndarray:
         """Encode those of the distinct ``words`` that are new, and give the row of each."""
-        remembered = len(self._rows) + len(self._stretches)
+        remembered = len(self._words) + len(self._stretches)
         if remembered > _REMEMBERED_WORDS or len(self._tokens.values) > _REMEMBERED_TOKENS:
             self._forget()
-        new = [word for word in words if word not in self._rows]
+        rows, ranks = self._recall(words), self._ranks
+        new = np.flatnonzero(rows < 0)
+        spelt = words.take(new).to_numpy(zero_copy_only=False)
         # A word that is itself a token is that token, whatever its bytes would merge into.
-        whole = [word for word in new if word in self._ranks]
-        short = [word for word in new if len(word) <= _STRETCH_BYTES and word not in self._ranks]
-        long = [word for word in new if len(word) > _STRETCH_BYTES and word not in self._ranks]
-        listed = [[self._ranks[word]] for word in whole] + [self._in_stretches(w) for w in long]
+        short = np.array([len(w) <= _STRETCH_BYTES and w not in ranks for w in spelt], bool)
+        listed = [[ranks[w]] if w in ranks else self._in_stretches(w) for w in spelt[~short]]
         known = Ragged.from_arrow(pa.array(listed, pa.list_(pa.int32())))
-        parts = self._tokens, known, self._contract(short)
-        self._rows.update(zip(whole + long + short, count(len(self._rows))))
+        parts = self._tokens, known, self._contract(spelt[short].tolist())
+        in_order = np.append(new[~short], new[short])
+        rows[in_order] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(in_order)])
         self._tokens = Ragged.of_sizes(
             np.concatenate([part.values for part in parts]),
             np.concatenate([part.sizes for part in parts]),
         )
-        return np.fromiter(map(self._rows.get, words), np.int64, len(words))
+        return rows
 
     def _contract(self, stretches: list[bytes]) -> Ragged:
         spelt = bytes_of(pa.array(stretches, pa.binary()))
         ids = spelt.like(self._byte_ids[spelt.values]).to_arrow()
-        numbers = np.arange(len(stretches), dtype=np.int32)
-        self._db.register("words", pa.table({"word": numbers, "ids": ids}))
-        merged = self._db.sql(_CONTRACT_LEFTMOST).to_arrow_table()
+        words = pa.table({"word": np.arange(len(stretches), dtype=np.int32), "ids": ids})
+        cuts = np.searchsorted(spelt.bounds, range(0, len(spelt.values) + 1, _BYTES_PER_QUERY))
+        parts = []
+        for start, end in pairwise([*cuts, len(words)]):
+            self._db.register("words", words[start:end])
+            parts.append(self._db.sql(_CONTRACT_LEFTMOST).to_arrow_table())
+        merged = pa.concat_tables(parts)
         return Ragged.of_sizes(merged["id"].to_numpy(), np.bincount(merged["word"].to_numpy()))
 
     def _in_stretches(self, word: bytes) -> list[int]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gymfold.session import configure
+from gymfold.session import configure, set_defaults
 
 Folder = str | os.PathLike
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
@@ -20,6 +20,8 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 _FOLDS = 5
 _SLICE_SIZE = 1 << 20
 _ROW_OVERHEAD = 512
+# A batch is held twice outside the JVM's heap, and once more in the Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _SLICE_SIZE)}
 
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
@@ -70,7 +72,11 @@ def map_texts(
 def map_values(
     rows: DataFrame, value: Column, start: Callable[[], Kernel], schema: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Like ``map_texts`` for any non-null strings or arrays, with a kernel made per partition."""
+    """Like ``map_texts`` for any non-null strings or arrays, with a kernel made per partition.
+
+    Workers outlive their tasks, so each hands its freed memory back after every batch.
+    """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
     added = StructType.fromDDL(schema)
     source = rows.select(*columns_except(keep, added.names), value.alias(added.names[0]))
     result = StructType(source.schema.fields[:-1] + added.fields)
@@ -83,6 +89,7 @@ def map_values(
             for *kept, values in (part.columns for part in _slices(batch)):
                 values = values.cast(pa.string()) if values.type == pa.large_string() else values
                 yield pa.record_batch([*kept, *kernel(values)], names=names)
+            pa.default_memory_pool().release_unused()
 
     return source.toDF(*map(str, range(len(source.columns)))).mapInArrow(run, result)
 
