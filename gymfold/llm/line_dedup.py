@@ -5,7 +5,8 @@ listed, since one earlier match is enough to remove a line:
 
 1. Equal lines are merged into their first occurrence.
 2. Each line's tokens are ordered by rarity in the whole corpus, and its rarest become entries.
-3. A semi-join of the entries clears the lines that no other comes close to, which are nearly all.
+3. A semi-join of the entries, by token and band of sizes, clears the lines that no other comes
+   close to, which are nearly all.
 4. Each remaining line is verified against its likeliest match in a few small samples.
 5. Lines that are still unmatched are verified against all their candidates.
 """
@@ -21,6 +22,7 @@ from gymfold.llm.prefix_filter import (
     as_other,
     candidate_pairs,
     contested_ids,
+    in_size_bands,
     may_be_similar,
     similar_pairs,
 )
@@ -78,7 +80,8 @@ def _original_lines(docs: DataFrame, percent: int) -> DataFrame:
         lines = stage(_distinct_lines(docs))
     rarity = Rarity.count(lines.select("line"), F.split("line", " "))
     too_common = F.col("token") >= first_key_above(group_limit(docs.sparkSession))
-    contested = stage(contested_ids(_entries(lines, rarity, percent), too_common, percent))
+    banded = in_size_bands(_entries(lines, rarity, percent), percent)
+    contested = stage(contested_ids(banded, too_common, percent))
     suspects = stage(_in_order(sieved(lines, contested, "id").join(contested, "id", "semi")))
     repeated = _repeated_places(suspects, stage(_entries(suspects, rarity, percent)), percent)
     return _kept_numbers(lines, repeated)

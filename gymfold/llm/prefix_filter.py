@@ -24,6 +24,7 @@ from gymfold.session import group_limit
 PARITY = ("parity_low", "parity_high")
 
 _MAX_SHORT = 0xFFFF
+_NARROWEST_BAND = 1.05
 
 
 def check_percent(percent: int) -> None:
@@ -63,6 +64,19 @@ def reach(percent: int) -> Column:
     return F.expr(f"(size - position) * {100 + percent}L DIV {percent} - size").alias("reach")
 
 
+def in_size_bands(entries: DataFrame, percent: int) -> DataFrame:
+    """Repeat each entry for every ``band`` of sizes from its own size to its reach.
+
+    The larger of two similar sets lies within the other's reach, so they meet in its band, while
+    sets of unlike sizes never meet. A band is as wide as the longest reach, so most entries have
+    one and the rest two.
+    """
+    width = math.log(max(100 / percent, _NARROWEST_BAND))
+    ends = F.col("size"), F.greatest("size", "reach")
+    first, last = ((F.log(end) / width).cast("int") for end in ends)
+    return entries.withColumn("band", F.explode_outer(F.sequence(first, last)))
+
+
 def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     """Put ``other_`` before all column names but the ``shared`` ones."""
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
@@ -86,11 +100,12 @@ def _tolerable(difference: Column, sizes: Column, percent: int) -> Column:
 def contested_ids(entries: DataFrame, too_common: Column, percent: int) -> DataFrame:
     """The ``id`` of every set that has a candidate, and of few others. No pair is listed.
 
-    All entries pass through this join, so the token, the size and the reach are packed into one
-    number, in a way that errs only towards candidates. An entry whose token is ``too_common`` for
-    one task is salted and marked by a reach of 0, which makes it its own candidate.
+    Entries meet by token and ``band``. All pass through this join, so those two, the size and the
+    reach are packed into one number, in a way that errs only towards candidates. An entry whose
+    token is ``too_common`` for one task is salted and marked by a reach of 0, which makes it its
+    own candidate.
     """
-    token = F.when(too_common, F.hash("token", "id")).otherwise(F.hash("token"))
+    token = F.when(too_common, F.hash("token", "id")).otherwise(F.hash("token", "band"))
     size, extent = (F.least(name, F.lit(_MAX_SHORT)).cast("long") for name in ("size", "reach"))
     shape = F.shiftleft(size, 16) + F.when(too_common, 0).otherwise(extent)
     # Columns that can't be null cost no test per pair, and no filter that computes them anew.

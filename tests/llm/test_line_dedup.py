@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from gymfold.llm import line_dedup
+from gymfold.llm import line_dedup, prefix_filter
 from gymfold.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import ODD_TEXTS, Writer, column, documents, rows_with_ids
 from tests.support.compare import assert_rows, final_plan, rows_of
@@ -85,6 +87,30 @@ def test_a_crowd_of_similar_lines_costs_few_verifications(spark, monkeypatch):
     assert sum(verified) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("percent", [55, 80, 100])
+def test_size_bands_join_all_entries_within_reach_and_few_others(spark, percent):
+    sizes = spark.range(1, 50).toDF("size")
+    positions = F.explode(F.sequence(F.lit(0), prefix_filter.prefix_length(percent) - 1))
+    entries = sizes.withColumn("position", positions).select("*", prefix_filter.reach(percent))
+    banded = prefix_filter.in_size_bands(entries, percent)
+    rows = banded.groupBy(entries.columns).agg(F.collect_set("band").alias("bands")).collect()
+    pairs = list(combinations(rows, 2))
+    apart = [(a, b) for a, b in pairs if set(a.bands).isdisjoint(b.bands)]
+    assert not any(a.size <= b.reach and b.size <= a.reach for a, b in apart)
+    assert len(apart) > len(pairs) / 3
+    assert max(len(row.bands) for row in rows) <= 2
+
+
+def test_lines_match_across_the_borders_of_size_bands(spark):
+    """Each line has one match, at the very edge of its reach."""
+    writer, words, texts = Writer(3), [f"w{n}" for n in range(400)], []
+    for size in [*range(10, 200, 5)] * 15:
+        line = writer.sample(words, size)
+        texts += writer.sample([" ".join(line), " ".join(line[size // 5 :])], 2)
+    found = remove_repeated_lines(documents(spark, texts))
+    assert column(found, "n_removed") == [0, 1] * (len(texts) // 2)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (None, "b"), (2, "c\nd"), (2, "d\ne")]
     cleaned = remove_repeated_lines(rows_with_ids(spark, rows))
