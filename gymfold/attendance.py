@@ -16,14 +16,15 @@ from gymfold.sources.database import Database
 BOOKINGS_BY_DAY, SESSIONS_BY_DAY = "reservas_por_dia", "horarios_por_dia"
 MADE_FROM = ("reserva_clases", "horarios", "clases", "sedes", "trabajadores")
 BUCKETED_BY = ["fecha", "id_horario", "parte"]
+# What requests have done since the copy was made: bookings with their sessions, and removed ids.
+ADDED_SINCE, REMOVED_SINCE = "reservas_por_dia_nuevas", "reservas_por_dia_quitadas"
 
 
 class Attendance(NamedTuple):
-    """The two sides of the join, and its columns."""
+    """The joined ``rows``, and a plain scan of about the same ``bookings``, to find hot keys in."""
 
+    rows: DataFrame
     bookings: DataFrame
-    sessions: DataFrame
-    on: list[str]
 
 
 def attendance(db: Database, day: date | None = None, *, described: bool = False) -> Attendance:
@@ -35,26 +36,41 @@ def attendance(db: Database, day: date | None = None, *, described: bool = False
     instead laid out by session, the day's sessions are found first, and filter the bookings' scan.
     """
     on_day = F.lit(True) if day is None else F.col("fecha") == day
-    if has_reporting_copy(db):
-        sessions = db[SESSIONS_BY_DAY].where(on_day & (F.col("descrito") | F.lit(not described)))
-        return Attendance(db[BOOKINGS_BY_DAY].where(on_day), sessions, BUCKETED_BY)
+    if has_reporting_copy(db) or has_amended_copy(db):
+        wanted = on_day & (F.col("descrito") | F.lit(not described))
+        bookings = db[BOOKINGS_BY_DAY].where(on_day)
+        rows = bookings.join(db[SESSIONS_BY_DAY].where(wanted), BUCKETED_BY).drop("parte")
+        if not has_reporting_copy(db):
+            rows = _without_removed(db, rows.unionByName(db[ADDED_SINCE].where(wanted)))
+        return Attendance(rows, bookings)
     bookings = db["reserva_clases"]
     if day is not None:
         bookings = db.near("reserva_clases", db["horarios"].where(on_day), id_horario="id")
     sessions = _described(db) if described else _timed(db)
-    return Attendance(bookings, sessions.where(on_day), ["id_horario"])
+    return Attendance(bookings.join(sessions.where(on_day), "id_horario"), bookings)
 
 
 def has_reporting_copy(db: Database) -> bool:
     return db.is_up_to_date(BOOKINGS_BY_DAY, *MADE_FROM)
 
 
+def has_amended_copy(db: Database) -> bool:
+    """Whether every change since the reporting copy was made is on record beside it."""
+    return db.is_up_to_date(ADDED_SINCE, BOOKINGS_BY_DAY, *MADE_FROM)
+
+
 def reported_sessions(db: Database) -> DataFrame:
     """The sessions of the reporting copy. Those that have all their names are ``descrito``."""
     names = _described(db).selectExpr("id_horario", "sede", "instructor", "true AS descrito")
     return _timed(db).join(names, "id_horario", "left")
 
 
+def _without_removed(db: Database, rows: DataFrame) -> DataFrame:
+    """Spark would move an anti-join below the bucketed join, which could then need a shuffle."""
+    removed = db[REMOVED_SINCE].withColumn("removed", F.lit(True))
+    return rows.join(removed, "id", "left").where(F.isnull("removed")).drop("removed")
+
+
 def _timed(db: Database) -> DataFrame:
     times = ("fecha", clock_text("hora_inicio"), clock_text("hora_fin"))
     return sessions_with_class(db, "id_sede", "id_trabajador", *times)

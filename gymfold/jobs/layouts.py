@@ -37,8 +37,9 @@ def lay_out_for_reports(spark: SparkSession, source: Source, output: Output = No
     """Store a copy of bookings and sessions for the booking reports, and list the layouts.
 
     Both are in the same buckets and sorted by the session's day. So the reports join them without a
-    shuffle, and one day's report reads only that day's bookings. The copy is used until one of its
-    tables changes, and is then ignored until this job is run again.
+    shuffle, and one day's report reads only that day's bookings. Request jobs and streams keep the
+    copy current by recording their changes beside it, and a rerun of this job folds those in. After
+    any other change to its tables, such as a renamed class, it is ignored until that rerun.
     """
     store = Store(spark, source, output)
     db = store.current()

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame
 
+from gymfold.plans.layouts import amend_reporting_copy
 from gymfold.plans.tallies import keep_seat_tally
 from gymfold.plans.workflow import LOG_KEY, Workflow, not_yet_applied, outcome_logs
 from gymfold.schema import REQUEST_LOG, REQUEST_SCHEMA
@@ -30,7 +31,8 @@ def apply_requests(
         outcomes, changes = workflow.decide(db, pending)
         by_key = any(files.by for files in db.version.tables.values())
         log = {workflow.log: Change(append=outcomes, by=LOG_KEY if by_key else [])}
-        return store.publish(db, log | changes | keep_seat_tally(db, changes) | along_with)
+        derived = keep_seat_tally(db, changes) | amend_reporting_copy(db, changes)
+        return store.publish(db, log | changes | derived | along_with)
 
 
 def read_requests(db: Database, requests: Requests) -> DataFrame:

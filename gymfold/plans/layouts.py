@@ -7,14 +7,14 @@ from collections.abc import Collection
 from pyspark.sql import functions as F
 
 from gymfold import attendance
-from gymfold.operators.joins import salt_hot_keys
+from gymfold.operators.joins import salt_hot_keys, union_all
 from gymfold.plans import tallies
 from gymfold.plans.workflow import LOG_KEY, outcome_logs
 from gymfold.schema import BOOKINGS, MACHINES, MEMBERS, SESSIONS, STAFF, SUBSCRIPTIONS
 from gymfold.session import shuffle_partitions
 from gymfold.sources.database import Database, copy_name
 from gymfold.sources.layout import buckets_for
-from gymfold.sources.scratch import stage
+from gymfold.sources.scratch import sized, stage
 from gymfold.sources.store import Change, Plan
 
 # A table is laid out by its first key, and has a copy for each further one.
@@ -27,6 +27,8 @@ KEYS = {
     MACHINES.name: (["id"],),
 }
 
+_AMENDABLE = {(BOOKINGS.name, "append"), (BOOKINGS.name, "remove"), (SESSIONS.name, "append")}
+
 
 def plan_layouts(db: Database, tables: Collection[str]) -> Plan:
     """Whatever is missing for ``tables`` and the outcome logs to be reached by key."""
@@ -64,3 +66,43 @@ def plan_reporting_copy(db: Database) -> Plan:
         attendance.BOOKINGS_BY_DAY: Change(bookings, clustered=clustered),
         attendance.SESSIONS_BY_DAY: Change(sessions.drop(*on[1:]), clustered=clustered),
     }
+
+
+def amend_reporting_copy(db: Database, changes: Plan) -> Plan:
+    """Record beside the reporting copy what ``changes`` do to it, so that reports go on using it.
+
+    This covers all that requests can do: adding and removing bookings, and adding sessions. It
+    reads only the sessions and bookings that those name. Any other change outdates the copy.
+    """
+    is_fresh = attendance.has_reporting_copy(db)
+    if not (is_fresh or attendance.has_amended_copy(db)) or not _can_be_amended(changes):
+        return {}
+    bookings, sessions = (changes.get(table.name, Change()) for table in (BOOKINGS, SESSIONS))
+    nothing = db[BOOKINGS.name].limit(0)
+    added = nothing if bookings.append is None else bookings.append
+    removed = nothing if bookings.remove is None else bookings.remove
+    if sessions.append is not None:
+        # A stored booking of an unknown session enters the reports once a session gets that id.
+        added = union_all([added, db.fetch(BOOKINGS.name, sessions.append, id_horario="id")])
+        db = db.with_new_rows(SESSIONS.name, sessions.append)
+    added = sized(added.select("id", "id_usuario", "id_horario"))
+    booked = db.with_tables(horarios=sized(db.fetch(SESSIONS.name, added, id="id_horario")))
+    amendments = {
+        attendance.ADDED_SINCE: added.join(attendance.reported_sessions(booked), "id_horario"),
+        attendance.REMOVED_SINCE: removed.select("id"),
+    }
+    return {
+        name: Change(replace=rows) if is_fresh else Change(append=rows)
+        for name, rows in amendments.items()
+    }
+
+
+def _can_be_amended(changes: Plan) -> bool:
+    """Whether the copy's tables change, and only in the ways in which requests change them."""
+    made = {
+        (name, part)
+        for name in changes.keys() & attendance.MADE_FROM
+        for part in ("replace", "append", "upsert", "remove")
+        if getattr(changes[name], part) is not None
+    }
+    return bool(made) and made <= _AMENDABLE
