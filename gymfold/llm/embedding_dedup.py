@@ -2,8 +2,8 @@
 
 Equal vectors are merged into one *point*. Each point lives in its nearest cell and visits the next
 nearest ones, as far as its own distances to them require. Nearby cells form a *region*, to which a
-point travels once. There points are compared in tiles of bounded size by matrix products, and a
-tile returns only counts and a spanning forest, never its pairs.
+point travels once; a crowded region is cut into *sheets* of bounded size. There points are compared
+tile by tile in matrix products, and only counts and a spanning forest return, never the pairs.
 
 A crowd of near copies would still cost the square of its size. But all points within half the
 threshold's angle of one *anchor* are within the whole angle of one another. They form a *clique*,
@@ -15,10 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gymfold.llm.corpus import map_values
@@ -34,6 +36,10 @@ _REGION_CELLS = 16
 _BLOCK_ROWS = 1024
 _CLIQUE_SAMPLES = 8
 _NO_CLIQUE = -1
+# Eight parties form a run, so an ordinary region is one sheet and no sheet has over sixteen.
+_RUN_BITS = 3
+
+Value = TypeVar("Value", Column, np.generic)
 
 
 @dataclass(frozen=True)
@@ -75,8 +81,8 @@ def near_duplicate_vectors(
     points = stage(usable.groupBy("digest", "block", "embedding").agg(*merged))
     search = _plan_search(points, min_cosine, recall, sample_size, sample_queries)
     placed = stage(_place(points, search, min_cosine))
-    tiled = _tiles(placed, tile_size).join(points.drop("block", "digest"), "id")
-    found = stage(_compare(tiled, min_cosine))
+    sheets = _sheets(placed, tile_size).join(points.drop("block", "digest"), "id")
+    found = stage(_compare(sheets, min_cosine))
 
     members = placed.where(F.col("clique") != _NO_CLIQUE)
     totals = F.min("id").alias("root"), F.sum("copies").alias("total")
@@ -217,49 +223,77 @@ def _place(points: DataFrame, search: _Search, min_cosine: float) -> DataFrame:
     return map_values(points, F.col("embedding"), lambda: place, *columns)
 
 
-def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """Send each point's ``id`` to every ``tile`` in which it has to be compared.
+def _sheets(placed: DataFrame, tile_size: int) -> DataFrame:
+    """Send each point's ``id`` to every ``sheet`` on which it has to be compared.
 
-    A region's points form crowds, by clique and by whether they live there, and a crowd is cut into
-    parties of about ``tile_size``. A tile holds two parties, or one that meets itself.
+    A region's points form crowds, by ``clique`` and by whether it is their ``home``. A crowd is cut
+    into parties of about ``tile_size``, which are numbered through the region. A tile holds two
+    parties, or one that meets itself, and a sheet holds the tiles between two runs of parties.
     """
     stays = placed.select("block", "id", "clique", F.posexplode("cells").alias("turn", "cell"))
     stays = stays.withColumn("home", F.col("turn") == 0)
-    crowd = F.struct("clique", "home", F.ceil(F.col("count") / tile_size).alias("parties"))
-    sizes = stays.groupBy("block", "cell", "clique", "home").count()
-    crowds = sizes.groupBy("block", "cell").agg(F.collect_list(crowd).alias("crowds"))
-
-    own_crowd = F.expr("filter(crowds, c -> c.clique = clique AND c.home = home)[0]")
-    own = F.struct("clique", "home", F.pmod(F.xxhash64("id"), own_crowd.parties).alias("party"))
-    other = F.struct("crowd.clique", "crowd.home", "party")
-    parties = F.least(own, other).alias("a"), F.greatest(own, other).alias("b")
-    sides = (own <= other).alias("in_a"), (own >= other).alias("in_b")
+    so_far = Window.partitionBy("block", "cell").orderBy("clique", "home")
+    crowds = (
+        stays.groupBy("block", "cell", "clique", "home")
+        .agg(F.ceil(F.count("*") / tile_size).alias("parties"))
+        .withColumn("start", F.sum("parties").over(so_far) - F.col("parties"))
+        .groupBy("block", "cell")
+        .agg(F.collect_list(F.struct("clique", "home", "start", "parties")).alias("crowds"))
+    )
+
+    def run_of(party: Column) -> Column:
+        return F.shiftright(party, _RUN_BITS)
+
+    def runs_of(crowd: Column) -> Column:
+        return F.sequence(run_of(crowd.start), run_of(crowd.start + crowd.parties - 1))
+
+    own = F.expr("filter(crowds, c -> c.clique = clique AND c.home = home)[0]")
+    met = F.filter("crowds", lambda c: _meet(F.col("clique"), F.col("home"), c.clique, c.home))
+    runs = run_of(F.col("party")), F.col("run")
+    sheet = F.struct("block", "cell", F.least(*runs).alias("low"), F.greatest(*runs).alias("high"))
     return (
         salted_lookup(stays, crowds, "block", "cell", spread_by=["id"], how="inner")
-        .withColumn("crowd", F.explode("crowds"))
-        .where(f"(home OR crowd.home) AND (clique != crowd.clique OR clique = {_NO_CLIQUE})")
-        .withColumn("party", F.explode(F.expr("sequence(0, crowd.parties - 1)")))
-        .select("id", F.struct("block", "cell", *parties).alias("tile"), *sides)
+        .withColumn("party", own.start + F.pmod(F.xxhash64("id"), own.parties))
+        .withColumn("run", F.explode(F.array_distinct(F.flatten(F.transform(met, runs_of)))))
+        .select("id", sheet.alias("sheet"), "party", "clique", "home")
     )
 
 
-def _compare(tiled: DataFrame, min_cosine: float) -> DataFrame:
-    """For each tile and linked point: the vectors that it ``links`` to, and its tree's ``root``."""
+def _meet(clique: Value, home: Value, other_clique: Value, other_home: Value) -> Value:
+    """Whether two crowds are compared. Visitors meet elsewhere, and a clique's links are known."""
+    return (home | other_home) & ((clique != other_clique) | (clique == _NO_CLIQUE))
+
+
+def _tiles(sheet: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of both parties of each tile. Parties of one run meet on that run's own sheet."""
+    party, clique, home = (sheet[name].to_numpy() for name in ("party", "clique", "home"))
+    place, run = sheet["sheet"][0].as_py(), party >> _RUN_BITS
+    parties = [np.flatnonzero(party == number) for number in np.unique(party)]
+    for a, b in combinations_with_replacement(parties, 2):
+        one, other = a[0], b[0]
+        belongs_here = (run[one], run[other]) == (place["low"], place["high"])
+        if belongs_here and _meet(clique[one], home[one], clique[other], home[other]):
+            yield a, b
+
+
+def _compare(sheets: DataFrame, min_cosine: float) -> DataFrame:
+    """For each sheet and linked point: the vectors that it ``links`` to, and its ``root``."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.drop_columns("tile").sort_by("id")
-        lists, copies = tile["embedding"].combine_chunks(), tile["copies"].to_numpy()
+    def compare(sheet: pa.Table) -> pa.Table:
+        sheet = sheet.sort_by("id")
+        lists, copies = sheet["embedding"].combine_chunks(), sheet["copies"].to_numpy()
         vectors = _unit_vectors(lists, len(lists[0]))
-        a, b = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_a", "in_b"))
-        linked = vectors[a] @ vectors[b].T >= min_cosine
-        rows, columns = np.nonzero(np.triu(linked, 1) if len(a) == len(b) == len(tile) else linked)
-        ends, others = np.append(a[rows], b[columns]), np.append(b[columns], a[rows])
-        links = np.bincount(ends, copies[others], len(tile)).astype(np.int64)
-        ids = tile["id"].to_numpy().astype(np.int64)
-        roots = ids[_lowest_reachable(len(tile), ends, others)]
-        return pa.table({"id": ids, "root": roots, "links": links}).filter(links > 0)
-
-    return tiled.groupBy("tile").applyInArrow(compare, "id long, root long, links long")
+        links, roots = np.zeros(len(sheet), np.int64), np.arange(len(sheet))
+        for a, b in _tiles(sheet):
+            linked = vectors[a] @ vectors[b].T >= min_cosine
+            rows, columns = np.nonzero(np.triu(linked, 1) if a is b else linked)
+            ends, others = np.append(a[rows], b[columns]), np.append(b[columns], a[rows])
+            links += np.bincount(ends, copies[others], len(sheet)).astype(np.int64)
+            roots = _lowest_reachable(len(sheet), roots[ends], roots[others])[roots]
+        ids = sheet["id"].to_numpy().astype(np.int64)
+        return pa.table({"id": ids, "root": ids[roots], "links": links}).filter(links > 0)
+
+    return sheets.groupBy("sheet").applyInArrow(compare, "id long, root long, links long")
 
 
 def _lowest_reachable(count: int, ends: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from gymfold.llm.multi_index import MultiIndex
 from gymfold.llm.queries import duplicate_embeddings
 from gymfold.sources.scratch import stage
 from tests.llm.support import by_id, lowest_reachable, turned, unit
-from tests.support.compare import assert_rows, values_of
+from tests.support.compare import assert_rows, rows_of, values_of
 
 COLUMNS = "vec_id long, embedding array<double>, label int"
 
@@ -79,6 +81,24 @@ def test_crowds_copies_and_chains_in_small_tiles(either_path):
     assert_rows(found, brute_force(vectors, labels))
 
 
+def test_a_crowded_region_is_cut_into_sheets_on_which_each_pair_meets_once(spark):
+    # Points from 150 on only visit region 1, and every third point belongs to a clique.
+    cells = "if(id < 150, array(1L), array(0L, 1L)) AS cells"
+    placed = spark.range(240).selectExpr("0 block", "id", "if(id % 3 = 0, 0L, -1L) clique", cells)
+    sheets = defaultdict(list)
+    for row in rows_of(embedding_dedup._sheets(placed, tile_size=4).where("sheet.cell = 1")):
+        sheets[row["sheet"]["low"], row["sheet"]["high"]].append(row)
+    met = [
+        sorted((rows[one]["id"], rows[other]["id"]))
+        for rows in sheets.values()
+        for a, b in embedding_dedup._tiles(pa.Table.from_pylist(rows))
+        for one, other in (combinations(a, 2) if a is b else product(a, b))
+    ]
+    wanted = [[a, b] for a, b in combinations(range(240), 2) if a < 150 and (a % 3 or b % 3)]
+    assert sorted(met) == wanted
+    assert max(len({row["party"] for row in rows}) for rows in sheets.values()) <= 16
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     random, sent, compare = np.random.default_rng(4), [], embedding_dedup._compare
     vectors = 1 + random.normal(0, 0.02, (4000, 16))
