@@ -45,7 +45,8 @@ def plan_layouts(db: Database, tables: Collection[str]) -> Plan:
         plan |= tallies.count_seats(db)
     if MACHINES.name in plan or (MACHINES.name in tables and not tallies.has_machine_queue(db)):
         plan |= tallies.queue_machines(db)
-    return plan
+    # A new layout changes no row, so it mustn't outdate the reporting copy.
+    return plan | _amendments(db, {}) if plan.keys() & attendance.MADE_FROM else plan
 
 
 def plan_reporting_copy(db: Database) -> Plan:
@@ -74,8 +75,18 @@ def amend_reporting_copy(db: Database, changes: Plan) -> Plan:
     This covers all that requests can do: adding and removing bookings, and adding sessions. It
     reads only the sessions and bookings that those name. Any other change outdates the copy.
     """
+    made = {
+        (name, part)
+        for name in changes.keys() & attendance.MADE_FROM
+        for part in ("replace", "append", "upsert", "remove")
+        if getattr(changes[name], part) is not None
+    }
+    return _amendments(db, changes) if made and made <= _AMENDABLE else {}
+
+
+def _amendments(db: Database, changes: Plan) -> Plan:
     is_fresh = attendance.has_reporting_copy(db)
-    if not (is_fresh or attendance.has_amended_copy(db)) or not _can_be_amended(changes):
+    if not (is_fresh or attendance.has_amended_copy(db)):
         return {}
     bookings, sessions = (changes.get(table.name, Change()) for table in (BOOKINGS, SESSIONS))
     nothing = db[BOOKINGS.name].limit(0)
@@ -95,14 +106,3 @@ def amend_reporting_copy(db: Database, changes: Plan) -> Plan:
         name: Change(replace=rows) if is_fresh else Change(append=rows)
         for name, rows in amendments.items()
     }
-
-
-def _can_be_amended(changes: Plan) -> bool:
-    """Whether the copy's tables change, and only in the ways in which requests change them."""
-    made = {
-        (name, part)
-        for name in changes.keys() & attendance.MADE_FROM
-        for part in ("replace", "append", "upsert", "remove")
-        if getattr(changes[name], part) is not None
-    }
-    return bool(made) and made <= _AMENDABLE
