@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, from multiprobe cross-polytope tables, reranked exactly.
 
-The tables are searched one after another, so only one is ever on disk. In each, vectors go to their
-bucket and queries to the buckets that they probe, where the two meet in tiles of bounded size.
-A tile returns each query's few best, never its pairs, and only those are kept between tables.
+Every vector is hashed for all tables in one pass. They are then searched one after another, so only
+one is ever on disk. In each, vectors go to their bucket and queries to the buckets that they probe,
+where the two meet in tiles of bounded size. A tile returns each query's few best, never its pairs,
+and only those are kept between tables.
 
 A query's worst answer so far bounds the cosine of all its true neighbours, and so says how many
 buckets it has to probe for the target recall. A query in a dense region probes few, and one whose
@@ -77,9 +78,10 @@ def nearest_neighbours(
     """
     if not (0 < recall <= 1 and tables >= 2 and min(k, bucket_size, max_probes, tile_size) >= 1):
         raise ValueError("The recall lies above 0 and up to 1, with two tables and sizes from 1.")
-    points, asked = _without_surplus_copies(embeddings, k), stage(_usable(queries))
-    buckets = math.ceil(points.count() / bucket_size)
-    polytopes = CrossPolytopes.sized_for(_dimensions(points, asked), buckets, seed)
+    vectors, asked = _usable(embeddings), stage(_usable(queries))
+    dimensions, different = _extent(vectors, asked)
+    polytopes = CrossPolytopes.sized_for(dimensions, math.ceil(different / bucket_size), seed)
+    points = _indexed(_without_surplus_copies(vectors, k), polytopes, tables)
     chance = 1 - (1 - recall) ** (1 / (tables - 1))
     search = _Search(polytopes, polytopes.schedule(chance, max_probes), k, max_probes, tile_size)
 
@@ -114,16 +116,30 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-@self_contained
-def _without_surplus_copies(embeddings: DataFrame, k: int) -> DataFrame:
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie, so their ``k + 1`` lowest ids answer for all, even if one is the query."""
     place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    rows = _usable(embeddings).distinct()
+    rows = vectors.distinct()
     return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
 
 
-def _dimensions(*tables: DataFrame) -> int:
-    return union_all(tables).agg(F.max(F.size("embedding"))).head()[0] or 1
+def _extent(vectors: DataFrame, asked: DataFrame) -> tuple[int, int]:
+    """The greatest length on either side, and about how many different ``vectors`` there are."""
+    both = union_all([vectors.withColumn("digest", F.xxhash64("embedding")), asked])
+    longest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+    return tuple(both.agg(longest, F.approx_count_distinct("digest")).head())
+
+
+@self_contained
+def _indexed(points: DataFrame, polytopes: CrossPolytopes, tables: int) -> DataFrame:
+    """Add each point's bucket in every table, so that buckets are sized without reading vectors."""
+
+    def place(lists: pa.ListArray) -> list[np.ndarray]:
+        vectors = _unit_vectors(lists, polytopes.width)
+        return [polytopes.home(vectors, table) for table in range(tables)]
+
+    homes = ", ".join(f"home_{table} long" for table in range(tables))
+    return map_values(points, F.col("embedding"), lambda: place, homes, points.columns)
 
 
 def _plan_probes(
@@ -161,29 +177,20 @@ def _probed_cells(lists: pa.ListArray, search: _Search, table: int, count: int)
         return [pa.nulls(len(lists), pa.list_(pa.int64()))] * 2
     vectors = _unit_vectors(lists, search.polytopes.width)
     buckets = np.sort(search.polytopes.probes(vectors, table, count), axis=1)
-    cells, bits = _cells_and_bits(buckets)
+    cells, places = np.divmod(buckets, 1 << _CELL_BITS)
     first = np.diff(cells, axis=1, prepend=-1) != 0
-    masks = np.bitwise_or.reduceat(bits.ravel(), np.flatnonzero(first))
+    masks = np.bitwise_or.reduceat(1 << places.ravel(), np.flatnonzero(first))
     return [Ragged.of_sizes(flat, first.sum(axis=1)).to_arrow() for flat in (cells[first], masks)]
 
 
-def _cells_and_bits(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells, places = np.divmod(buckets, 1 << _CELL_BITS)
-    return cells, 1 << places
-
-
 @self_contained
 def _search_table(
     points: DataFrame, probing: DataFrame, best: DataFrame | None, search: _Search, table: int
 ) -> DataFrame:
     """The best answers so far, after one more table."""
-
-    def place(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        vectors = _unit_vectors(lists, search.polytopes.width)
-        return _cells_and_bits(search.polytopes.home(vectors, table))
-
-    columns = "cell long, mask long", points.columns
-    members = map_values(points, F.col("embedding"), lambda: place, *columns)
+    cell = f"shiftright(home_{table}, {_CELL_BITS}) AS cell"
+    mask = f"shiftleft(1L, INT(home_{table} % {1 << _CELL_BITS})) AS mask"
+    members = points.selectExpr("vec_id", "embedding", cell, mask)
     visits = F.inline(F.arrays_zip("cells", "masks")).alias("cell", "mask")
     rows = union_all([members, probing.select("vec_id", "embedding", "floor", visits)])
     found = _best_in_tiles(_tiled(rows, search.tile_size), search.k)
