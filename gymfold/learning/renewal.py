@@ -11,8 +11,8 @@ import warnings
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +43,23 @@ def predict_renewal(
     described = stage(_with_features(db, members_due(begun, days), days))
     examples = described.withColumn("features", array_to_vector("features"))
     past = examples.where(F.col("day") < cutoff).where("fecha_registro <= day")
-    due = examples.where(F.col("day") == cutoff)
+    due = described.where(F.col("day") == cutoff)
     if past.isEmpty():
         warnings.warn(f"No renewal was settled by {cutoff}, so none can be learned.", stacklevel=2)
         return due.select("id", "fecha_fin", F.lit(_WITHOUT_HISTORY).alias("probabilidad"))
     model = LogisticRegression(labelCol="renewed", regParam=_REGULARISATION, maxIter=30).fit(past)
-    chance = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(due).select("id", "fecha_fin", chance.alias("probabilidad"))
+    return due.select("id", "fecha_fin", F.round(_chance(model), 6).alias("probabilidad"))
+
+
+def _chance(model: LogisticRegressionModel) -> Column:
+    """The model's probability for the array ``features``.
+
+    ``model.transform`` would send the training summary to the tasks, and with it the session, which
+    can't be serialised once any job has taken an ``Observation`` in it.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[at] * weight for at, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def members_due(subscriptions: DataFrame, days: list[date]) -> DataFrame:
