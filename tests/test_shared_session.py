@@ -37,3 +37,8 @@ def test_renewal_chances_after_another_job(used_session, members):
     chances = values_of(closing.predict_renewal(used_session, members), "probabilidad", "id")
     assert len(chances) == 10
     assert 0 < max(chances[::2]) < 0.5 < min(chances[1::2]) < 1
+
+
+def test_backtests_after_another_job(used_session, members):
+    results = {row.modelo: row for row in closing.model_backtests(used_session, members).collect()}
+    assert (results["renovacion"].casos, results["renovacion"].valor) == (10, 1.0)
