@@ -81,7 +81,7 @@ def near_duplicate_vectors(
     points = stage(usable.groupBy("digest", "block", "embedding").agg(*merged))
     search = _plan_search(points, min_cosine, recall, sample_size, sample_queries)
     placed = stage(_place(points, search, min_cosine))
-    sheets = _sheets(placed, tile_size).join(points.drop("block", "digest"), "id")
+    sheets = _sheets(placed, tile_size).join(points.drop("block", "digest").hint("merge"), "id")
     found = stage(_compare(sheets, min_cosine))
 
     members = placed.where(F.col("clique") != _NO_CLIQUE)
@@ -90,7 +90,7 @@ def near_duplicate_vectors(
     links = found.union(cliques.select("id", "root", F.col("total") - F.col("copies")))
     labels = connected_components(links.select("id", "root").toDF("a", "b"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    answers = relabel(points.join(counts, "id", "left"), "id", labels)
+    answers = relabel(points.join(counts, "id", "left"), "id", labels.hint("merge"))
     answered = salted_lookup(vectors, answers, "digest", spread_by=["vec_id"])
     return answered.selectExpr(
         "vec_id",
@@ -251,8 +251,9 @@ def _sheets(placed: DataFrame, tile_size: int) -> DataFrame:
     met = F.filter("crowds", lambda c: _meet(F.col("clique"), F.col("home"), c.clique, c.home))
     runs = run_of(F.col("party")), F.col("run")
     sheet = F.struct("block", "cell", F.least(*runs).alias("low"), F.greatest(*runs).alias("high"))
+    # Spark sizes the stays by their packed file, and would gather them all on one machine.
     return (
-        salted_lookup(stays, crowds, "block", "cell", spread_by=["id"], how="inner")
+        salted_lookup(stays, crowds.hint("merge"), "block", "cell", spread_by=["id"], how="inner")
         .withColumn("party", own.start + F.pmod(F.xxhash64("id"), own.parties))
         .withColumn("run", F.explode(F.array_distinct(F.flatten(F.transform(met, runs_of)))))
         .select("id", sheet.alias("sheet"), "party", "clique", "home")

@@ -113,6 +113,13 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert sent == [0]
 
 
+def test_points_reach_their_sheets_without_a_broadcast(spark, staged_plans):
+    vectors = np.random.default_rng(7).normal(size=(500, 16))
+    near_duplicate_vectors(table(spark, vectors, np.zeros(500, int)))
+    (comparison,) = (plan for plan in staged_plans if "FlatMapGroupsInArrow" in plan)
+    assert "Broadcast" not in comparison
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable)]
