@@ -10,7 +10,7 @@ import warnings
 from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gymfold.operators.joins import union_all
@@ -19,13 +19,14 @@ from gymfold.quality.profile import profile_columns
 from gymfold.schema import ALL_TABLES, LOOKUPS, Table
 from gymfold.session import concurrently, configure
 from gymfold.sources.database import Source, open_database
-from gymfold.sources.scratch import measured, scratch_path, staging_scope
+from gymfold.sources.scratch import scratch_path, sized, staging_scope
 from gymfold.sources.scripts import (
     SCRIPT_ORDER,
+    Script,
+    content_of,
     insert_statements,
     is_null_literal,
     parse_literal,
-    read_rows,
 )
 from gymfold.sources.store import Output
 
@@ -34,6 +35,7 @@ Folder = str | os.PathLike
 PROBLEMS = "errores_script"
 
 _PROBLEM = ("archivo", "linea", "linea_fila", "motivo", "texto")
+_CODEC = "zstd"
 
 
 def dump_script(spark: SparkSession, source: Source, output: Folder) -> DataFrame:
@@ -78,31 +80,29 @@ def restore_tables(
     configure(spark)
     clock = now or datetime.now()
     with staging_scope(spark):
-        known = F.when(F.col("tabla").isin(*ALL_TABLES), F.col("tabla"))
-        parsed = read_rows(spark, os.fspath(script)).sortWithinPartitions("tabla")
-        rows, found = measured(parsed, F.collect_set(known).alias("tables"))
+        parsed, known = Script.read(spark, os.fspath(script)), F.col("tabla").isin(*ALL_TABLES)
+        names_id = F.some(F.expr("size(columns) = 0 OR array_contains(columns, 'id')"))
+        tables = parsed.headers.groupBy(F.when(known, F.col("tabla"))).agg(names_id)
+        has_ids = dict(tables.collect())
 
         def restore(table: Table) -> list[DataFrame]:
             path = f"{folder}/{table.name}.parquet"
-            if table.name not in found["tables"]:
+            if table.name not in has_ids:
                 if table.name not in LOOKUPS:
                     spark.read.schema(table.schema).parquet().write.parquet(path)
                 return []
-            typed = _typed(rows.where(F.col("tabla") == table.name), table, clock)
-            typed, ids = measured(typed, F.count("id").alias("given"), F.max("id").alias("last"))
-            if ids["given"] < ids["size"]:
-                numbering = {"where": F.isnull("id"), "after": ids["last"] or 0}
-                typed = with_serial(typed, "drawn", order=SCRIPT_ORDER, **numbering)
-                typed = typed.withColumn("id", F.coalesce("id", "drawn"))
-            typed.where(F.isnull("motivo")).select(*table.columns).write.parquet(path)
-            return [typed.select(*_PROBLEM)]
-
-        reason = F.when(F.isnull("literals"), "not a readable INSERT statement").when(
-            known.isNull(), F.concat(F.lit("unknown table "), "tabla")
-        )
-        judged = chain.from_iterable(concurrently(spark, restore, ALL_TABLES.values()))
-        problems = union_all([rows.withColumn("motivo", reason).select(*_PROBLEM), *judged])
-        problems.where(F.isnotnull("motivo")).write.parquet(f"{folder}/{PROBLEMS}.parquet")
+            typed = _typed(parsed.rows(F.col("tabla") == table.name), table, clock)
+            if not has_ids[table.name]:
+                typed = typed.withColumn("id", F.col("puesto"))
+            return _write_readable(typed, table, path)
+
+        problems = [parsed.faults.withColumn("motivo", F.lit("not a readable INSERT statement"))]
+        if None in has_ids:
+            reason = F.concat(F.lit("unknown table "), "tabla")
+            problems.append(parsed.rows(~known).withColumn("motivo", reason))
+        problems += chain.from_iterable(concurrently(spark, restore, ALL_TABLES.values()))
+        listed = union_all(rows.select(*_PROBLEM) for rows in problems)
+        listed.write.parquet(f"{folder}/{PROBLEMS}.parquet")
     return spark.read.parquet(f"{folder}/{PROBLEMS}.parquet")
 
 
@@ -117,6 +117,24 @@ def rehearse_restore(spark: SparkSession, source: Source, output: Output = None)
     return profile_columns(spark, f"{folder}/tablas")
 
 
+def _write_readable(typed: DataFrame, table: Table, path: str) -> list[DataFrame]:
+    """Write the readable rows, and return the others, if any.
+
+    One pass does it, unless that finds rows which are unreadable or still have to draw an id.
+    """
+    seen, readable, given = Observation(), F.isnull("motivo"), F.isnotnull("id")
+    measures = F.count_if(~(readable & given)).alias("left"), F.max("id").alias("last")
+    observed = typed.select(*table.columns, "motivo").observe(seen, *measures)
+    observed.where(readable & given).drop("motivo").write.parquet(path, compression=_CODEC)
+    if not seen.get["left"]:
+        return []
+    rest = sized(typed).where(~(readable & given))
+    rest = with_serial(rest, "drawn", order=SCRIPT_ORDER, where=~given, after=seen.get["last"] or 0)
+    numbered = rest.where(readable).withColumn("id", F.col("drawn")).select(*table.columns)
+    numbered.write.parquet(path, mode="append", compression=_CODEC)
+    return [rest.where(~readable)]
+
+
 def _typed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
     """The rows with the table's columns, and the ``motivo`` for which any of them is unreadable."""
     declared = F.lit(table.columns)
@@ -126,17 +144,22 @@ def _typed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
         return F.get("literals", F.array_position(columns, name).cast("int") - 1)
 
     sent = {name: f"sent_{name}" for name in table.columns}
-    values = {f.name: parse_literal(F.col(sent[f.name]), f, now) for f in table.all_fields}
+    values = {
+        field.name: parse_literal(F.col(sent[field.name]), F.col(field.name), field, now)
+        for field in table.all_fields
+    }
+    usual = (columns == declared) | (columns == F.lit(table.columns[1:]))
     known = F.array_intersect(columns, declared)
     reasons = {
-        "unknown or repeated column": F.size(known) < F.size(columns),
+        "unknown or repeated column": ~usual & (F.size(known) < F.size(columns)),
         "wrong number of values": F.size("literals") != F.size(columns),
         **{f"unreadable {n}": F.isnull(n) & ~is_null_literal(F.col(sent[n])) for n in sent},
     }
     return (
         rows.withColumns({sent[name]: literal(name) for name in table.columns})
+        .withColumns({name: content_of(F.col(sent[name])) for name in table.columns})
         .withColumns(values)
         .withColumn("motivo", F.coalesce(*(F.when(bad, why) for why, bad in reasons.items())))
         .withColumn("texto", F.when(F.isnotnull("motivo"), F.col("texto")))
-        .select(*table.columns, *_PROBLEM, *SCRIPT_ORDER[1:])
+        .select(*table.columns, *_PROBLEM, *SCRIPT_ORDER[1:], "puesto")
     )

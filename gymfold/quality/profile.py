@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gymfold.functions.clock import seconds_between
 from gymfold.operators.joins import union_all
-from gymfold.schema import DATE, TABLES, TEXT, TIMESTAMP, Field, Table
+from gymfold.schema import DATE, MONEY, TABLES, TEXT, TIMESTAMP, Field, Table
 from gymfold.sources.database import Source, open_database
 
 
@@ -18,21 +18,44 @@ def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     1970.
     """
     db = open_database(spark, source)
-    cells = union_all(_cells(db[table.name], table) for table in TABLES.values())
-    column, missing = ["table_name", "column_name"], F.isnull("value")
+    columns = [(table.name, field) for table in TABLES.values() for field in table.all_fields]
+    # A blank row that counts as none lists the columns of an empty table too.
+    blanks = spark.range(len(columns), numPartitions=1).selectExpr("INT(id) AS place", "0 AS rows")
+    scans = (_values(db[table], field, place) for place, (table, field) in enumerate(columns))
+
+    def of_column(facts: list) -> Column:
+        return F.get(F.lit(facts), "place")
+
+    unit = of_column(["0.01" if field.type == MONEY else "1" for _, field in columns])
+    amount = F.col("units").cast("decimal(19,0)") * F.col("rows")
     return (
-        cells.groupBy(*column, "value")
-        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
-        .groupBy(*column)
+        union_all([*scans, blanks])
+        .groupBy("place", "units", "text")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("place")
         .agg(
             F.sum("rows").alias("filas"),
-            F.sum(F.when(missing, F.col("rows"))).alias("nulos"),
-            F.count("value").alias("distintos"),
-            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("total"),
+            F.sum(F.when(F.isnull("units"), F.col("rows"))).alias("nulos"),
+            F.count("units").alias("distintos"),
+            F.coalesce(F.sum(amount), F.lit(0)).alias("units"),
+        )
+        .select(
+            of_column([table for table, _ in columns]).alias("table_name"),
+            of_column([field.name for _, field in columns]).alias("column_name"),
+            *("filas", "nulos", "distintos"),
+            (F.col("units") * unit.cast("decimal(3,2)")).cast("decimal(38,2)").alias("total"),
         )
     )
 
 
+def _values(rows: DataFrame, field: Field, place: int) -> DataFrame:
+    """One column, as whole ``units`` and any ``text``. A task thus holds one column's values."""
+    units = _amount(field) * 100 if field.type == MONEY else _amount(field)
+    text = F.col(field.name) if field.type == TEXT else F.lit(None).cast(TEXT)
+    values = rows.select(F.lit(place), units.cast("long"), text, F.lit(1))
+    return values.toDF("place", "units", "text", "rows")
+
+
 def fingerprint_columns(spark: SparkSession, source: Source) -> DataFrame:
     """The rows and nulls of each column, and ``huella``, the exact sum of its values times the ids.
 
@@ -54,7 +77,6 @@ def _cells(rows: DataFrame, table: Table) -> DataFrame:
     cells = (
         F.struct(
             F.lit(field.name).alias("column_name"),
-            F.col(field.name).cast("string").alias("value"),
             _amount(field).cast("decimal(28,2)").alias("amount"),
         )
         for field in table.all_fields

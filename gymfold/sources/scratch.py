@@ -21,20 +21,20 @@ _scope: ContextVar[ScratchFolder | None] = ContextVar("staging_scope", default=N
 _sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, in their session or in ``spark``.
 
     This cuts the lineage, computes a result that several steps need only once, and lets those
-    steps prune its columns and plan their joins from its real size.
+    steps prune its columns and plan their joins from its real size. ``options`` go to the writer.
     """
     spark = spark or rows.sparkSession
     path = staging_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def measured(
-    rows: DataFrame, *measures: Column, spark: SparkSession | None = None
+    rows: DataFrame, *measures: Column, spark: SparkSession | None = None, **options: str
 ) -> tuple[DataFrame, dict]:
     """Stage ``rows``, and take aggregates of them as they are written, at no further job.
 
@@ -42,7 +42,8 @@ def measured(
     shuffles into one task anyway; this way Spark plans none.
     """
     observation = Observation()
-    staged = stage(rows.observe(observation, F.count("*").alias("size"), *measures), spark)
+    observed = rows.observe(observation, F.count("*").alias("size"), *measures)
+    staged = stage(observed, spark, **options)
     size = observation.get["size"]
     if is_small(with_size(staged, size)):
         staged = with_size(staged.coalesce(1), size)

@@ -7,6 +7,9 @@ The text is read in records that end at an opening bracket, so neither a stateme
 fit into a task. Whether a chunk of records begins in code, in quotes or in a comment, and how deep
 in brackets, depends on all text before it. So each chunk is first summed up by what it does to each
 such state, and a scan of those summaries tells it the real one.
+
+Nearly all units of a large script are plain rows. These stay together in *runs*, so the bookkeeping
+grows with the chunks and statements, and not with the rows.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gymfold.operators.automata import entry_states
 from gymfold.operators.joins import lookup
+from gymfold.operators.packing import pack_texts
 from gymfold.operators.running import count_of, with_preceding
 from gymfold.sources.scratch import measured, sized, stage, with_size
 
@@ -25,7 +29,9 @@ CHUNK = ("archivo", "block", "chunk")
 # Beyond this, an unclosed quote or bracket is taken for the fault that it surely is.
 MAX_UNIT_BYTES = 256 << 20
 
-_RECORDS_PER_CHUNK = 128
+_RECORDS_PER_CHUNK = 1024
+# A reader holds up to a row group at once, so those of long texts are kept short.
+_LONG_TEXTS = {"compression": "zstd", "parquet.block.row.count.limit": "512"}
 
 # Every repetition is possessive, which keeps matching linear and off the stack. A quote opens text
 # only where a value can begin, so the reader finds its footing again soon after a stray one.
@@ -38,6 +44,10 @@ _CODE = r"[^'();/-]++|/(?!\*)|-(?!-)|(?<![\s,(=/])'"
 _FLAT = rf"{_CODE}|{_TEXT}|{_COMMENT}"
 _ENDED = rf"\A(?:{_FLAT}|[()])*+;"
 _CLOSED = rf"(?:{_CODE}|{_OPEN_TEXT}'|{_OPEN_BLOCK}\*/|{_OPEN_LINE}\n)++"
+# A row on one line, without comments, inner brackets or stray quotes, and the comma after it.
+_PLAIN = r"\((?:[^'();/\n-]++|(?<=[\s,(=])'(?:[^'\n]++|'')*+'|-(?!-))*+\),[ \t\r]*+"
+# The rows of a run have either a line each or the same line.
+_RUN = "|".join(rf"(?:{_PLAIN}{gap}(?=\())++" for gap in (r"\n[ \t]*+", ""))
 
 # What puts a chunk back into code, quotes, a block comment or a line comment.
 _OPENERS = ["  ", " '", "/*", "--"]
@@ -55,12 +65,15 @@ def read_units(spark: SparkSession, path: str, max_bytes: int = MAX_UNIT_BYTES)
     only the start is given. ``line`` and ``cuts`` count the line breaks, and the starts and ends of
     statements, from the chunk's start to the unit's. ``chunk_lines`` and ``chunk_cuts`` count them
     in the whole chunk. Some units are blank.
+
+    A plain row may stand for ``size`` units, whose whole text is then in ``run``.
     """
-    chunks = stage(_chunks(spark, path))
+    chunks = stage(_chunks(spark, path), **_LONG_TEXTS)
     summaries = chunks.select(*CHUNK, _moves(F.col("text")).alias("moves"))
-    parts = _cut(chunks.join(stage(entry_states(summaries, *CHUNK, _START)), list(CHUNK)))
+    states = stage(entry_states(summaries, *CHUNK, _START).select("chunk", "state"))
+    parts = _cut(chunks.join(states, "chunk", "left"))
     whole = F.col("begins") & F.col("ends")
-    parts, found = measured(parts, F.count_if(~whole).alias("broken"))
+    parts, found = measured(parts, F.count_if(~whole).alias("broken"), **_LONG_TEXTS)
     units = parts.where(whole)
     if found["broken"]:
         units = units.union(_rejoined(with_size(parts.where(~whole), found["broken"]), max_bytes))
@@ -68,28 +81,27 @@ def read_units(spark: SparkSession, path: str, max_bytes: int = MAX_UNIT_BYTES)
 
 
 def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each chunk. Its number ``chunk`` is unique, and rises within its block."""
     records = spark.read.text(path, lineSep="(", recursiveFileLookup=True).select(
-        "value",
         F.col("_metadata.file_path").alias("archivo"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
+        F.monotonically_increasing_id().alias("chunk"),
+        F.col("value").alias("text"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    return records.groupBy(
-        "archivo", "block", F.expr(f"place DIV {_RECORDS_PER_CHUNK}").alias("chunk")
-    ).agg(F.concat(F.lit("("), F.array_join(in_order, "(")).alias("text"))
+    chunks = pack_texts(records, "(", _RECORDS_PER_CHUNK, by=CHUNK[:2])
+    return chunks.withColumn("text", F.concat(F.lit("("), "text"))
 
 
 def _moves(text: Column) -> Column:
     """The state after a chunk, for each state before it."""
 
-    def skeleton(opener: str) -> Column:
-        """The brackets and semicolons in code, and a mark for what is still open at the end."""
-        unclosed = r"(?s)(?:(['/-]).*+)"
-        return F.regexp_replace(F.concat(F.lit(opener), text), f"{_CLOSED}|{unclosed}", "$1")
+    def skeleton(opener: str, rest: Column = text) -> Column:
+        """Semicolons and brackets in code, less innermost pairs, and a mark for what is open."""
+        neutral, unclosed = rf"(?:{_CLOSED}|\((?:{_CLOSED})?+\))++", r"(?s)(?:(['/-]).*+)"
+        return F.regexp_replace(F.concat(F.lit(opener), rest), f"{neutral}|{unclosed}", "$1")
 
     def outline(bones: Column) -> Column:
-        since_semicolon = F.regexp_extract(F.replace(bones, F.lit("()")), r";?[^;]*+\z", 0)
+        since_semicolon = F.regexp_extract(bones, r"(?:;|\A)[^;]*+\z", 0)
         mode = F.instr(F.lit("'/-"), F.right(F.concat(F.lit(" "), bones), F.lit(1)))
         return F.struct(F.split(since_semicolon, "").alias("marks"), mode.alias("mode"))
 
@@ -109,8 +121,8 @@ def _moves(text: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(0), F.lit(_STATES - 1)), after)
 
-    at_start = F.when(F.col("block") == 0, F.substr(skeleton(_OPENERS[0]), F.lit(2))).otherwise("")
-    outlines = F.transform(F.array(*map(skeleton, _OPENERS), at_start), outline)
+    at_start = F.when(F.col("block") == 0, skeleton(_OPENERS[0], F.substr(text, F.lit(2))))
+    outlines = F.transform(F.array(*map(skeleton, _OPENERS), at_start.otherwise("")), outline)
     return _with(outlines, all_moves)
 
 
@@ -126,13 +138,28 @@ def _cut(chunks: DataFrame) -> DataFrame:
     context = F.concat(F.repeat(F.lit("("), depth), F.get(F.lit(_OPENERS), mode))
     text = F.when(resumes, F.concat(context, "text")).otherwise(F.substr("text", 1 - depth))
     code = rf"\G((?:{_CODE}|{_TEXT}|[();])*+)(?:{_COMMENT})"
+    # A chunk's first and last parts may belong to longer units, so neither is ever in a run.
+    in_runs = F.regexp_extract_all(text, F.lit(rf"(?!\A)(?:{_RUN})|{unit}"), 0)
+    singly, utf8 = F.regexp_extract_all(text, F.lit(unit), 0), F.is_valid_utf8("text")
+
+    def is_run(raw: Column) -> Column:
+        return raw.rlike(rf"\A{_PLAIN}\s*+\(")
+
+    def cleaned(raw: Column) -> Column:
+        first_row = F.regexp_extract(raw, rf"\A{_PLAIN}\s*+", 0)
+        return F.when(is_run(raw), first_row).otherwise(F.regexp_replace(raw, code, "$1 "))
+
+    def size(raw: Column) -> Column:
+        known = F.when(~is_run(raw), 1).when(raw.contains("\n"), line_breaks(raw))
+        return known.otherwise(F.regexp_count(raw, F.lit(_PLAIN)))
+
     cut = chunks.select(
         *CHUNK,
         resumes.alias("resumes"),
         (depth + F.when(mode < 2, 2).otherwise(0)).alias("context"),
-        F.is_valid_utf8("text").alias("utf8"),
-        F.regexp_extract_all(text, F.lit(unit), 0).alias("raw"),
-    ).withColumn("clean", F.transform("raw", lambda raw: F.regexp_replace(raw, code, "$1 ")))
+        utf8.alias("utf8"),
+        F.when(utf8, in_runs).otherwise(singly).alias("raw"),
+    ).withColumns({"clean": F.transform("raw", cleaned), "size": F.transform("raw", size)})
 
     def starts_statement(clean: Column, at: Column) -> Column:
         return (((at > 0) | ~F.col("resumes")) & clean.rlike(r"\A\s*+[^\s(;]")).cast("int")
@@ -144,19 +171,20 @@ def _cut(chunks: DataFrame) -> DataFrame:
     last = F.concat(F.element_at("raw", -1), F.lit("("))
     counted = cut.withColumns(
         {
-            "lines": _running(F.transform("raw", _line_breaks)),
+            "places": _running(F.col("size")),
+            "lines": _running(F.transform("raw", line_breaks)),
             "counts": _running(F.transform("clean", cuts)),
             "open": F.regexp_count(last, F.lit(unit)) == 1,
         }
     )
-    zipped = F.slice(F.arrays_zip("raw", "clean", "lines", "counts"), 1, F.size("raw"))
+    zipped = F.arrays_zip("raw", "clean", "size", "places", "lines", "counts")
     each = counted.select(
         *CHUNK,
         *("resumes", "context", "utf8"),
         F.when(F.col("open"), F.size("raw") - 1).alias("open_at"),
         F.element_at("lines", -1).alias("chunk_lines"),
         F.element_at("counts", -1).alias("chunk_cuts"),
-        zipped.alias("parts"),
+        F.slice(zipped, 1, F.size("raw")).alias("parts"),
     ).select("*", F.posexplode_outer("parts").alias("at", "part"))
 
     part, at = F.col("part"), F.col("at")
@@ -164,10 +192,12 @@ def _cut(chunks: DataFrame) -> DataFrame:
     lead = F.regexp_extract(part.raw, rf"\A(?:\s++|{_COMMENT})*+", 0)
     return each.select(
         *CHUNK,
-        "at",
+        part.places.alias("at"),
+        part.size.alias("size"),
+        F.when(part.size > 1, part.raw).alias("run"),
         F.substr(part.clean, F.when(begins, 1).otherwise(F.col("context") + 1)).alias("texto"),
         (F.col("utf8") | ~part.clean.contains("\ufffd")).alias("intact"),
-        (part.lines + _line_breaks(lead)).alias("line"),
+        (part.lines + line_breaks(lead)).alias("line"),
         (part.counts + starts_statement(part.clean, at)).alias("cuts"),
         "chunk_lines",
         "chunk_cuts",
@@ -203,7 +233,7 @@ def _is_between_units(state: Column) -> Column:
     return state.isin(_START, len(_OPENERS))
 
 
-def _line_breaks(text: Column) -> Column:
+def line_breaks(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
 
 

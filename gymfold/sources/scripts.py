@@ -8,6 +8,7 @@ by an aggregate, which says whether it is sound, and its rows are given its tabl
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,11 +17,12 @@ from pyspark.sql.types import NumericType
 
 from gymfold.functions.clock import clock_text
 from gymfold.functions.parsing import parse_value
-from gymfold.operators.joins import salted_lookup, union_all
+from gymfold.operators.joins import salted_lookup, union_all, within_ranges_of
+from gymfold.operators.packing import pack_texts
 from gymfold.operators.running import sum_of, with_preceding
 from gymfold.schema import DATE, TIMESTAMP, Field, Table
 from gymfold.sources.scratch import sized
-from gymfold.sources.script_units import CHUNK, MAX_UNIT_BYTES, read_units
+from gymfold.sources.script_units import CHUNK, MAX_UNIT_BYTES, line_breaks, read_units
 
 SCRIPT_ORDER = (*CHUNK, "at")
 
@@ -31,20 +33,17 @@ _QUOTED = r"'[^']*+'"
 _INSERT = r"""(?i)\A\s*+insert\s++into\s++(?:\w+\.)?"?(\w++)"?\s*+"""
 _NAMES = r"(?i)\A\(([^()']++)\)\s*+values\s*+\z"
 _ROW = rf"\A\(((?:[^'()]++|{_QUOTED}|\([^'()]*+\))*+)\)\s*+"
-_VALUE = rf"((?:[^',]++|{_QUOTED})*+),"
+_ROW_OF_RUN = rf"\(((?:[^')]++|{_QUOTED})*+)\)"
+_SPACE = r" \t\r\n"
+_VALUE = rf"[{_SPACE}]*+((?:[{_SPACE}]*+(?:[^',{_SPACE}]++|{_QUOTED}))*+)[{_SPACE}]*+,"
 _CLOCK_WORDS = ("CURRENT_TIMESTAMP", "LOCALTIMESTAMP", "NOW()")
 
 
 def insert_statements(rows: DataFrame, table: Table) -> DataFrame:
     """One ``statement`` for every few hundred rows."""
     row, header = _row(table.all_fields), F.lit(_header(table, table.all_fields))
-    listed = F.concat_ws(",\n", F.sort_array(F.collect_list(F.struct("id", "row")))["row"])
-    return (
-        rows.select("id", row.alias("row"), F.monotonically_increasing_id().alias("place"))
-        .groupBy(F.expr(f"place DIV {_ROWS_PER_STATEMENT}"))
-        .agg(F.concat(header, listed, F.lit(";")).alias("statement"))
-        .select("statement")
-    )
+    listed = pack_texts(rows.select(row.alias("text")), ",\n", _ROWS_PER_STATEMENT)
+    return listed.select(F.concat(header, "text", F.lit(";")).alias("statement"))
 
 
 def write_seed_statement(
@@ -80,6 +79,55 @@ def _literal(field: Field) -> Column:
     return F.coalesce(text, F.lit("NULL"))
 
 
+@dataclass(frozen=True)
+class Script:
+    """A script whose statements are known, and whose rows are split only when they are asked for.
+
+    ``headers`` has the ``tabla`` and ``columns`` of each sound statement, once per chunk in which
+    it has rows. ``faults`` has a row for every other statement.
+    """
+
+    units: DataFrame
+    headers: DataFrame
+    faults: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, max_row_bytes: int = MAX_UNIT_BYTES) -> Script:
+        units = read_units(spark, path, max_row_bytes).withColumn("kind", _kind())
+        stretches = _stretches(units)
+        statements = sized(_statements(stretches))
+        sound = statements.where("sound").select("number", "linea", "tabla", "columns")
+        filled = stretches.where("rows > 0").drop("marks", "first", "final", "list", "other")
+        spread = {"spread_by": CHUNK, "shaped_like": stretches}
+        headers = sized(salted_lookup(filled, sound, "number", how="inner", **spread))
+        placed = with_preceding(headers, ["tabla"], [*CHUNK, "cuts"], rows_above=sum_of("rows"))
+        shift = F.expr("rows_above - rows_at AS shift")
+        headers = sized(placed.select(*CHUNK, "cuts", "lines_above", shift, *sound.columns[1:]))
+        faults = "fault.archivo", "linea", "fault.line AS linea_fila", "fault.texto"
+        return cls(units, headers, statements.where("NOT sound").selectExpr(*faults))
+
+    def rows(self, statements: Column) -> DataFrame:
+        """The rows of the sound ``statements``. ``puesto`` numbers those of each table from 1."""
+        headers, units = self.headers.where(statements), self.units.where("kind IN ('row', 'last')")
+        for in_range in within_ranges_of(headers, archivo="archivo", chunk="chunk"):
+            units = units.where(in_range)
+        several = F.regexp_extract_all("run", F.lit(_ROW_OF_RUN))
+        texts = F.coalesce(several, F.array(F.regexp_extract("texto", _ROW, 1)))
+        return (
+            units.join(headers.drop("archivo", "block"), ["chunk", "cuts"])
+            .withColumn("lines_per_row", line_breaks(F.col("texto")))
+            .select("*", F.posexplode(texts).alias("nth", "row"))
+            .select(
+                *CHUNK,
+                F.expr("at + nth AS at"),
+                *("linea", "tabla", "columns", F.col("row").alias("texto")),
+                F.expr("lines_above + line + nth * lines_per_row + 1 AS linea_fila"),
+                F.expr("shift + at + nth + 1 AS puesto"),
+                F.regexp_extract_all(F.concat("row", F.lit(",")), F.lit(_VALUE)).alias("literals"),
+            )
+        )
+
+
 def read_rows(spark: SparkSession, path: str, max_row_bytes: int = MAX_UNIT_BYTES) -> DataFrame:
     """Each row in a file or below a folder: its ``tabla``, ``columns``, ``texto`` and ``literals``.
 
@@ -87,27 +135,8 @@ def read_rows(spark: SparkSession, path: str, max_row_bytes: int = MAX_UNIT_BYTE
     ``linea_fila`` its own. A statement that is no well-formed ``INSERT`` gives a single row, with
     null literals and the text at which it goes wrong.
     """
-    units = read_units(spark, path, max_row_bytes).withColumn("kind", _kind())
-    stretches = _stretches(units)
-    statements = sized(_statements(stretches))
-    sound = statements.where("sound").select("number", "linea", "tabla", "columns")
-    headers = salted_lookup(stretches, sound, "number", spread_by=CHUNK, how="inner")
-    headers = sized(headers.select(*CHUNK, "cuts", "lines_above", *sound.columns[1:]))
-
-    values = F.regexp_extract_all(F.concat("texto", F.lit(",")), F.lit(_VALUE))
-    rows = (
-        units.where("kind IN ('row', 'last')")
-        .join(headers, [*CHUNK, "cuts"])
-        .withColumn("texto", F.regexp_extract("texto", _ROW, 1))
-        .select(
-            *SCRIPT_ORDER,
-            *("linea", "tabla", "columns", "texto"),
-            F.expr("lines_above + line + 1 AS linea_fila"),
-            F.transform(values, lambda value: F.btrim(value, F.lit(" \t\r\n"))).alias("literals"),
-        )
-    )
-    faults = "fault.archivo", "linea", "fault.line AS linea_fila", "fault.texto"
-    return union_all([rows, statements.where("NOT sound").selectExpr(*faults)])
+    script = Script.read(spark, path, max_row_bytes)
+    return union_all([script.rows(F.lit(True)), script.faults])
 
 
 def _kind() -> Column:
@@ -131,6 +160,8 @@ def _stretches(units: DataFrame) -> DataFrame:
     summaries = sized(
         units.groupBy(*CHUNK, "cuts", "chunk_lines", "chunk_cuts").agg(
             F.count_if(kind != "row").alias("marks"),
+            F.sum(F.when(kind.isin("row", "last"), F.col("size"))).alias("rows"),
+            F.min(F.when(kind.isin("row", "last"), F.col("at"))).alias("rows_at"),
             F.min(F.when(kind.isNotNull(), place)).alias("first"),
             F.max(F.when(kind.isNotNull(), place)).alias("final"),
             F.min(F.when(kind.isin("names", "row", "last"), place)).alias("list"),
@@ -174,19 +205,27 @@ def _statements(stretches: DataFrame) -> DataFrame:
     )
 
 
-def parse_literal(literal: Column, field: Field, now: datetime) -> Column:
-    """A literal's value for ``field``, or null if it is unreadable. A null literal was omitted."""
+def content_of(literal: Column) -> Column:
+    """A quoted literal's text or a number's digits; null for any other literal."""
     inner = F.replace(literal.substr(F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
     is_text, is_number = (literal.rlike(rf"\A(?:{form})++\z") for form in (_QUOTED, r"[-+.\d]"))
-    value = parse_value(F.when(is_text, inner).when(is_number, literal), field, microseconds=True)
+    return F.when(literal.startswith("'"), F.when(is_text, inner)).when(is_number, literal)
+
+
+def parse_literal(literal: Column, content: Column, field: Field, now: datetime) -> Column:
+    """A literal's value for ``field``, or null if it is unreadable. A null literal was omitted.
+
+    Its ``content`` is used many times, so that should be a column that is already computed.
+    """
+    value = parse_value(content, field, microseconds=True)
     if field.type not in (DATE, TIMESTAMP):
         return value
     clock, word = F.lit(now.isoformat()).cast("timestamp_ntz"), _keyword(literal)
     clock_words = [*_CLOCK_WORDS, *(["DEFAULT"] if field.defaults_to_clock else [])]
     return (
-        F.when(word.isin(clock_words), clock.cast(field.type))
+        F.when(content.isNotNull(), value)
+        .when(word.isin(clock_words), clock.cast(field.type))
         .when(word == "CURRENT_DATE", F.to_date(clock).cast(field.type))
-        .otherwise(value)
     )
 
 
