@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gymfold.functions import outcomes
 from gymfold.functions.outcomes import is_ok
 from gymfold.operators.constraints import judge_rows
-from gymfold.operators.joins import lookup, union_all
+from gymfold.operators.joins import lookup, salted_lookup, union_all
 from gymfold.quality.checks import check_primary_key
-from gymfold.schema import ALL_TABLES, LOOKUPS, TABLES, Table
-from gymfold.session import concurrently
+from gymfold.schema import ALL_TABLES, LOOKUPS, TEXT, Table
+from gymfold.session import concurrently, group_limit
 from gymfold.sources.database import Database
-from gymfold.sources.scratch import stage
+from gymfold.sources.scratch import known_size, measured, sized, stage
 from gymfold.sources.store import Change, Plan
 
 SUMMARY = "resumen_carga"
@@ -50,14 +51,18 @@ def plan_load(raw: Database) -> Plan:
 
 def judge_tables(raw: Database) -> dict[str, DataFrame]:
     """Judge each table against the sound rows of its parents, so that refusals pass on."""
-    offenders = check_primary_key(raw.spark, raw).select("table_name").distinct()
-    with_repeated_ids = {row.table_name for row in offenders.take(len(TABLES))} | set(LOOKUPS)
+    offenders = F.collect_set("table_name").alias("tables")
+    repeated, found = measured(check_primary_key(raw.spark, raw).drop("filas"), offenders)
+    with_repeated_ids = {*found["tables"], *LOOKUPS}
     tables = {name: table for name, table in ALL_TABLES.items() if name in raw.version.tables}
     judged: dict[str, DataFrame] = {}
 
     def judge(name: str) -> DataFrame:
         parents = raw.with_tables(**{done: rows.where(is_ok()) for done, rows in judged.items()})
-        return stage(_judge_table(parents, tables[name], name in with_repeated_ids))
+        if name in LOOKUPS or raw[name].count() <= group_limit(raw.spark):
+            return stage(_judge_table(parents, tables[name], name in with_repeated_ids))
+        ids = repeated.where(F.col("table_name") == name).select("id")
+        return _judge_large_table(parents, tables[name], ids if name in with_repeated_ids else None)
 
     order = TopologicalSorter(
         {n: {f.parent for f in t.foreign_keys} & tables.keys() for n, t in tables.items()}
@@ -69,6 +74,55 @@ def judge_tables(raw: Database) -> dict[str, DataFrame]:
     return judged
 
 
+def _judge_large_table(db: Database, table: Table, repeated_ids: DataFrame | None) -> DataFrame:
+    """Like ``_judge_table``, which gets only the rows that share a key or lack a parent.
+
+    Those are found by shuffling bare keys. All other rows are judged in place, by their own values.
+    """
+    stored, has_repeated_ids = db[table.name], repeated_ids is not None
+    doubts = _doubtful_values(db, table)
+    if has_repeated_ids:
+        doubts.append((F.col("id"), repeated_ids))
+    fields = tuple(replace(field, parent=None) for field in table.fields)
+    unlinked = replace(table, fields=fields, unique=())
+
+    def judge(rows: DataFrame, rules: Table, repeats: bool) -> DataFrame:
+        return _judge_table(db.with_tables(**{table.name: rows}), rules, repeats)
+
+    if not doubts:
+        return judge(stored, unlinked, False)
+    rows = stored.withColumn("doubted", F.isnull("id"))
+    for value, values in doubts:
+        keyed, marks = rows.withColumn("_value", value), values.toDF("_value")
+        spread = {"spread_by": ["id"], "shaped_like": stored.select(value.alias("_value"))}
+        rows = salted_lookup(keyed, marks.withColumn("_found", F.lit(True)), "_value", **spread)
+        doubted = F.col("doubted") | F.isnotnull("_found")
+        rows = rows.select(*table.columns, doubted.alias("doubted"))
+    marked = stage(rows, compression="zstd")
+    suspects = sized(marked.where("doubted").drop("doubted"))
+    clear = judge(marked.where("NOT doubted"), unlinked, False)
+    return clear.union(stage(judge(suspects, table, has_repeated_ids)))
+
+
+def _doubtful_values(db: Database, table: Table) -> list[tuple[Column, DataFrame]]:
+    """Each reference with its values that lead nowhere, and the unique key's repeated hashes."""
+    rows, keys, searches = db[table.name], [], []
+    for field in table.foreign_keys:
+        # A file of ids is far smaller than their hash table, so its size mustn't choose the join.
+        parents = db.keyed(field.parent, field.name, F.lit(True).alias("known")).hint("merge")
+        # An anti-join would be moved below the aggregate, and shuffle a value once for each use.
+        named = rows.select(field.name).dropna().distinct().join(parents, field.name, "left")
+        keys.append(F.col(field.name))
+        searches.append(named.where(F.isnull("known")).select(field.name))
+    if table.unique:
+        parts = (F.rtrim(name) if table[name].type == TEXT else name for name in table.unique)
+        keys.append(F.xxhash64(*parts))
+        uses = rows.dropna(subset=table.unique).groupBy(keys[-1].alias("hash")).count()
+        searches.append(uses.where("count > 1").select("hash"))
+    found = concurrently(db.spark, sized, searches)
+    return [(key, values) for key, values in zip(keys, found) if known_size(values)]
+
+
 def _judge_table(db: Database, table: Table, has_repeated_ids: bool) -> DataFrame:
     """One row per distinct row, with its ``outcome`` and its number of copies, ``filas``.
 

@@ -51,6 +51,9 @@ class Work:
     def rows_read(self) -> int:
         return sum(task.inputMetrics().recordsRead() for tasks in self._stages() for task in tasks)
 
+    def shuffled_bytes(self) -> int:
+        return sum(t.shuffleWriteMetrics().bytesWritten() for ts in self._stages() for t in ts)
+
     def shuffled_rows_per_task(self) -> list[list[int]]:
         return [[t.shuffleReadMetrics().recordsRead() for t in tasks] for tasks in self._stages()]
 
