@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from gymfold.functions.outcomes import is_ok
 from gymfold.jobs.scripts import PROBLEMS, Folder, restore_tables
-from gymfold.operators.joins import salted_lookup, union_all
-from gymfold.operators.numbering import with_serial
+from gymfold.operators.joins import union_all
+from gymfold.operators.numbering import Ranking
 from gymfold.plans.loading import judge_tables
 from gymfold.quality.profile import fingerprint_columns
 from gymfold.schema import TABLES, Table
 from gymfold.session import concurrently
 from gymfold.sources.database import Source, open_database
-from gymfold.sources.scratch import known_size, scratch_path, staging_path, staging_scope
+from gymfold.sources.scratch import scratch_path, staging_path, staging_scope, with_size
 from gymfold.sources.scripts import write_seed_statement
 from gymfold.sources.store import Change, Output, Store
 
@@ -45,19 +45,24 @@ def write_seed_script(
     folder = os.fspath(output)
     with staging_scope(spark):
         judged = judge_tables(open_database(spark, source))
+        sound = {name: judged[name].where(is_ok()) for name in TABLES}
+        rankings = concurrently(spark, lambda rows: Ranking.of(rows, "id"), sound.values())
+        ranked = dict(zip(sound, rankings))
 
-        def renumber(name: str) -> DataFrame:
-            sound = judged[name].where(is_ok())
-            return with_serial(sound, "id_nuevo", order=["id"], where=F.lit(True), after=0)
-
-        def write(table: Table) -> None:
+        def write(table: Table) -> DataFrame:
             path = f"{folder}/{SCRIPT}/{list(TABLES).index(table.name) + 1:02}_{table.name}"
-            rows, count = _with_new_ids(table, numbered), known_size(numbered[table.name])
-            write_seed_statement(rows, table, path, count, rows_per_file)
-
-        numbered = dict(zip(TABLES, concurrently(spark, renumber, TABLES)))
-        concurrently(spark, write, TABLES.values())
-        _stacked(numbered, "id", "id_nuevo").write.parquet(f"{folder}/{NEW_IDS}")
+            own = ranked[table.name]
+            stored = with_size(sound[table.name], own.count)
+            rows = numbered = own.with_place(stored, "id", "id_nuevo", stored)
+            for field in (field for field in table.foreign_keys if field.parent in ranked):
+                rows = ranked[field.parent].with_place(rows, field.name, field.name, stored)
+            rows = rows.withColumn("id", F.col("id_nuevo"))
+            write_seed_statement(rows, table, path, own.count, rows_per_file)
+            return numbered
+
+        numbered = dict(zip(TABLES, concurrently(spark, write, TABLES.values())))
+        ids = _stacked(numbered, "id", "id_nuevo")
+        ids.write.parquet(f"{folder}/{NEW_IDS}", compression="zstd")
     return spark.read.parquet(f"{folder}/{NEW_IDS}")
 
 
@@ -93,15 +98,6 @@ def reseed_database(
     return install_script(spark, f"{folder}/{SCRIPT}", f"{folder}/tablas")
 
 
-def _with_new_ids(table: Table, numbered: dict[str, DataFrame]) -> DataFrame:
-    rows = own = numbered[table.name]
-    for field in (field for field in table.foreign_keys if field.parent in numbered):
-        ids = numbered[field.parent].select("id", "id_nuevo").toDF(field.name, "parent")
-        rows = salted_lookup(rows, ids, field.name, spread_by=["id"], shaped_like=own)
-        rows = rows.withColumn(field.name, F.col("parent")).drop("parent")
-    return rows.withColumn("id", F.col("id_nuevo"))
-
-
 def _stacked(tables: dict[str, DataFrame], *columns: str) -> DataFrame:
     return union_all(tables[n].selectExpr(f"'{n}' AS table_name", *columns) for n in tables)
 

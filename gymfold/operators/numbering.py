@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gymfold.operators.joins import salted_lookup
+from gymfold.operators.running import sum_of, with_preceding
 from gymfold.session import shuffle_partitions
-from gymfold.sources.scratch import is_small, known_size, measured, with_size
+from gymfold.sources.scratch import is_small, known_size, measured, sized, with_size
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's index below it.
 _INDEX_BITS = 33
@@ -47,6 +50,46 @@ def with_serial(
     return with_size(numbered, known_size(placed))
 
 
+@dataclass(frozen=True)
+class Ranking:
+    """The places, from 1, of ``count`` different whole numbers in ascending order.
+
+    A row of ``pages`` covers 64 neighbouring numbers, with a bit for each that occurs. Serial ids
+    thus take so few rows that they can mostly be looked up without a shuffle.
+    """
+
+    pages: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Ranking:
+        masks = rows.groupBy(_page(column)).agg(F.bit_or(_shifted(1, column)).alias("_mask"))
+        size = F.bit_count("_mask")
+        masks, found = measured(masks.withColumn("all", F.lit(0)), F.sum(size).alias("count"))
+        pages = with_preceding(masks, ["all"], ["_page"], _before=sum_of(size))
+        return cls(sized(pages.drop("all")), found["count"] or 0)
+
+    def with_place(self, rows: DataFrame, column: str, name: str, stored: DataFrame) -> DataFrame:
+        """Set ``name`` to the place of ``column``, which is null or one of the ranked numbers.
+
+        Hot values are looked for in ``stored``, a cheap frame with that column, and spread by id.
+        """
+        shape = with_size(stored.select(_page(column)), known_size(stored))
+        paged = rows.select("*", _page(column))
+        found = salted_lookup(paged, self.pages, "_page", spread_by=["id"], shaped_like=shape)
+        lower = F.col("_mask").bitwiseAND(F.bitwise_not(_shifted(-1, column)))
+        place = F.col("_before") + F.bit_count(lower) + 1
+        return found.withColumn(name, place).drop(*self.pages.columns)
+
+
+def _page(column: str) -> Column:
+    return F.shiftright(column, 6).alias("_page")
+
+
+def _shifted(bits: int, column: str) -> Column:
+    return F.expr(f"shiftleft({bits}L, INT(`{column}` & 63))")
+
+
 def _most_ranges(rows: DataFrame) -> int:
     spark = rows.sparkSession
     before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

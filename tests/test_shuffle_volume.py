@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from gymfold import open_database
+from gymfold.jobs.seeding import write_seed_script
+from gymfold.operators.numbering import Ranking
 from gymfold.plans.loading import judge_tables
 from gymfold.schema import MACHINES
 from gymfold.session import GROUP_LIMIT
@@ -30,3 +32,19 @@ def test_a_load_shuffles_only_doubtful_rows_whole(spark, empty):
     assert work.shuffled_bytes() < TABLE_BYTES / 4
     counts = sorted(judged.groupBy("outcome", "filas").count().collect())
     assert counts == [("FOREIGN_KEY", 1, 1), ("OK", 1, ROWS - 2), ("OK", 2, 1)]
+
+
+def test_a_seed_script_shuffles_its_rows_once(spark, empty, tmp_path):
+    db = with_machines(spark, empty, more=[])
+    with watched(spark) as work:
+        ids = write_seed_script(spark, db, tmp_path)
+    assert work.shuffled_bytes() < 1.7 * TABLE_BYTES
+    assert ids.where("id_nuevo = if(id < 7, id + 1, id)").count() == ROWS - 1
+
+
+def test_sparse_and_negative_ids_are_ranked_like_dense_ones(spark):
+    ids = [-(2**63), -65, -64, -1, *range(130), *range(1000, 90_000, 999), 2**63 - 1]
+    rows = session_with(spark, {GROUP_LIMIT: 12}).createDataFrame(ids[::-1], "long").toDF("id")
+    ranking = Ranking.of(rows, "id")
+    placed = ranking.with_place(rows, "id", "place", rows).select("place", "id")
+    assert (sorted(placed.collect()), ranking.count) == (list(enumerate(ids, 1)), len(ids))
