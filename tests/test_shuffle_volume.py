@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from gymfold import open_database
+from gymfold.jobs.comparison import write_changes
 from gymfold.jobs.seeding import write_seed_script
 from gymfold.operators.numbering import Ranking
 from gymfold.plans.loading import judge_tables
@@ -11,6 +12,7 @@ from gymfold.session import GROUP_LIMIT
 from gymfold.sources.scratch import stage
 from tests.support.sessions import session_with, watched
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 ROWS = 10_000
 TABLE_BYTES = 128 * ROWS
 
@@ -48,3 +50,12 @@ def test_sparse_and_negative_ids_are_ranked_like_dense_ones(spark):
     ranking = Ranking.of(rows, "id")
     placed = ranking.with_place(rows, "id", "place", rows).select("place", "id")
     assert (sorted(placed.collect()), ranking.count) == (list(enumerate(ids, 1)), len(ids))
+
+
+def test_a_rewritten_table_is_compared_in_one_shuffle(spark, empty, tmp_path):
+    spark = session_with(spark, NO_BROADCAST)
+    old, new = (with_machines(spark, empty, more) for more in ([-1], [-2]))
+    with watched(spark) as work:
+        changes = write_changes(old, new, tmp_path)["maquinas"]
+    assert work.shuffled_bytes() < 3.2 * TABLE_BYTES
+    assert sorted(changes.select("id", "cambio").collect()) == [(-2, "INSERTED"), (-1, "DELETED")]
