@@ -74,9 +74,10 @@ def write_by_key(
             f"parquet.bloom.filter.fpp#{by[0]}": _FALSE_POSITIVES,
         }
     written, held = Observation(), F.sort_array(F.collect_set(BUCKET)).alias("held")
+    # A hash doesn't compress, so it is worked out again after the shuffle instead of being sent.
     (
-        rows.select("*", hash_of(by[0]), bucket_of(by[0], buckets))
-        .repartitionByRange(KEY_HASH, *by[1:], F.hash(*rows.columns))
+        rows.repartitionByRange(hash_of(by[0]), *by[1:], F.hash(*rows.columns))
+        .select("*", hash_of(by[0]), bucket_of(by[0], buckets))
         .observe(written, F.count("*").alias("count"), held, *measures)
         .sortWithinPartitions(BUCKET, KEY_HASH, *by[1:])
         .write.options(**options)

@@ -10,6 +10,7 @@ from gymfold.operators.numbering import Ranking
 from gymfold.plans.loading import judge_tables
 from gymfold.schema import MACHINES
 from gymfold.session import GROUP_LIMIT
+from gymfold.sources.layout import write_by_key
 from gymfold.sources.scratch import stage
 from tests.support.sessions import session_with, watched
 
@@ -70,3 +71,10 @@ def test_report_rows_are_picked_and_compared_in_one_shuffle(spark):
         found = stored_reports._differences(report, keys, old, new).collect()
     assert found == [(report.name, "3", 3, 1, 0, 99)]
     assert sum(map(sum, work.shuffled_rows_per_task())) < 2.1 * ROWS
+
+
+def test_a_layout_does_not_shuffle_its_hashes(spark, tmp_path):
+    with watched(spark) as work:
+        written = write_by_key(spark.range(ROWS), str(tmp_path / "rows"), ["id"], buckets=2)
+    assert written == {"count": ROWS, "held": [0, 1]}
+    assert work.shuffled_bytes() < 8 * ROWS
