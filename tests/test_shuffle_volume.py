@@ -7,11 +7,14 @@ from gymfold.jobs import stored_reports
 from gymfold.jobs.comparison import write_changes
 from gymfold.jobs.seeding import write_seed_script
 from gymfold.operators.numbering import Ranking
+from gymfold.operators.seating import with_seats_taken
+from gymfold.operators.skew import find_hot_groups
 from gymfold.plans.loading import judge_tables
 from gymfold.schema import MACHINES
 from gymfold.session import GROUP_LIMIT
 from gymfold.sources.layout import write_by_key
 from gymfold.sources.scratch import stage
+from tests.support.compare import final_plan, values_of
 from tests.support.sessions import session_with, watched
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -78,3 +81,13 @@ def test_a_layout_does_not_shuffle_its_hashes(spark, tmp_path):
         written = write_by_key(spark.range(ROWS), str(tmp_path / "rows"), ["id"], buckets=2)
     assert written == {"count": ROWS, "held": [0, 1]}
     assert work.shuffled_bytes() < 8 * ROWS
+
+
+def test_seats_are_replayed_in_one_shuffle(spark):
+    rows = spark.range(6).selectExpr(
+        *("id statement", "id seq", "id % 2 id_horario", "id id_usuario"),
+        *("1 change", "if(id = 0, 3L, NULL) released_at"),
+    )
+    replayed = with_seats_taken(rows, find_hot_groups(rows, ["id_horario"]))
+    assert final_plan(replayed).count("Exchange") == 1
+    assert values_of(replayed, "taken") == [0, 0, 1, 1, 1, 2]
