@@ -7,7 +7,8 @@ listed, since one earlier match is enough to remove a line:
 2. Each line's tokens are ordered by rarity in the whole corpus, and its rarest become entries.
 3. A semi-join of the entries, by token and band of sizes, clears the lines that no other comes
    close to, which are nearly all.
-4. Each remaining line is verified against its likeliest match in a few small samples.
+4. Each remaining line is verified against its likeliest match in a few small samples. Where a
+   token is crowded, the lines without a match go on to ever larger ones.
 5. Lines that are still unmatched are verified against all their candidates.
 """
 
@@ -29,11 +30,12 @@ from gymfold.llm.prefix_filter import (
 from gymfold.llm.rarity import Rarity, first_key_above, most_uses
 from gymfold.llm.summaries import sieved
 from gymfold.operators.constraints import any_of
-from gymfold.operators.joins import union_all
+from gymfold.operators.joins import salted_lookup, union_all
 from gymfold.session import defaults_within, group_limit
-from gymfold.sources.scratch import self_contained, stage
+from gymfold.sources.scratch import known_size, self_contained, sized, stage
 
 _SAMPLE_LINES = 16
+_SAMPLE_GROWTH = 8
 # Of the tokens in which two lines differ, about half are used by less than this share of all lines.
 _MIDDLING_SHARE = 0.002
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
@@ -165,7 +167,18 @@ def _repeated_places(lines: DataFrame, entries: DataFrame, percent: int) -> Data
         return similar_pairs(pairs, sets, percent, _tokens).select("id", "place")
 
     earlier = F.col("other_id") < F.col("id")
-    matched = stage(verified(_likeliest_matches(entries, may_be_similar(percent) & earlier)))
+    wanted = may_be_similar(percent) & earlier
+    matched = stage(verified(_likeliest_matches(entries, wanted)))
+
+    # Eight times the sample leaves an eighth of a crowd's lines, so each pass costs about the same.
+    size = _SAMPLE_LINES * _SAMPLE_GROWTH
+    left = crowded = _crowded(entries, size)
+    while known_size(left := sized(left.where(f"crowd > {size}").join(matched, "id", "anti"))):
+        samples, rivals = F.ceil(F.col("crowd") / size), crowded.where(f"crowd > {size}")
+        pairs = sized(_closest(_dealt(left, samples), _dealt(rivals, samples), wanted))
+        if known_size(pairs):
+            matched = matched.union(stage(verified(pairs)))
+        size *= _SAMPLE_GROWTH
     unmatched = entries.join(matched, "id", "anti")
     return matched.union(verified(candidate_pairs(unmatched, entries, earlier, percent)))
 
@@ -177,8 +190,24 @@ def _likeliest_matches(entries: DataFrame, wanted: Column) -> DataFrame:
     a match that is missed here is found when all candidates are verified.
     """
     samples = F.ceil(most_uses(F.col("token")) / _SAMPLE_LINES)
+    dealt = _dealt(entries.where("reach >= size"), samples).repartition("sample")
+    return _closest(dealt, dealt, wanted)
+
+
+def _crowded(entries: DataFrame, size: int) -> DataFrame:
+    """The entries of the tokens that have more than ``size``, with that number as ``crowd``."""
+    counts = entries.groupBy("token").agg(F.count("*").alias("crowd"))
+    crowds = sized(counts.where(F.col("crowd") > size))
+    return sized(salted_lookup(entries, crowds, "token", spread_by=["id"], how="inner"))
+
+
+def _dealt(entries: DataFrame, samples: Column) -> DataFrame:
+    """Put each entry into one of the ``samples`` of its token."""
     sample = F.xxhash64("token", F.pmod(F.xxhash64("id", "token"), samples))
-    dealt = entries.where("reach >= size").withColumn("sample", sample).repartition("sample")
+    return entries.withColumn("sample", sample)
+
+
+def _closest(probes: DataFrame, entries: DataFrame, wanted: Column) -> DataFrame:
     closest = F.min_by("other_id", prefix_filter.least_difference())
-    met = dealt.join(as_other(dealt, "sample"), "sample").where(wanted)
+    met = probes.join(as_other(entries, "sample"), "sample").where(wanted)
     return met.groupBy("id").agg(closest.alias("other_id"))

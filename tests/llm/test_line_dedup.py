@@ -87,6 +87,20 @@ def test_a_crowd_of_similar_lines_costs_few_verifications(spark, monkeypatch):
     assert sum(verified) < 10 * len(texts)
 
 
+def test_lines_that_small_samples_miss_do_not_meet_their_whole_crowd(spark, monkeypatch):
+    listed, list_pairs = [], line_dedup.candidate_pairs
+    texts = [f"a b c d e f g h w{n}" for n in range(6000)]
+
+    def counting(*arguments):
+        listed.append(list_pairs(*arguments).count())
+        return list_pairs(*arguments)
+
+    monkeypatch.setattr(line_dedup, "candidate_pairs", counting)
+    found = remove_repeated_lines(documents(spark, texts))
+    assert column(found, "n_removed") == [0] + [1] * (len(texts) - 1)
+    assert sum(listed) < len(texts)
+
+
 @pytest.mark.parametrize("percent", [55, 80, 100])
 def test_size_bands_join_all_entries_within_reach_and_few_others(spark, percent):
     sizes = spark.range(1, 50).toDF("size")
